@@ -90,6 +90,15 @@ def repeat_for_each(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows that `known` does not hold, comparing all their columns, with nulls equal."""
-    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in rows.columns]
-    return rows.alias("new").join(known.alias("known"), same, "left_anti")
+    """The rows that `known` does not hold, comparing all their columns, with nulls equal.
+
+    `known` is first cut down to its matches, so a small stored `rows` spares it a shuffle.
+    """
+    matches = null_safe_join(known, rows, rows.columns, "left_semi")
+    return null_safe_join(rows, matches, rows.columns, "left_anti")
+
+
+def null_safe_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which nulls equal each other."""
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in on]
+    return rows.alias("rows").join(others.alias("others"), same, how)

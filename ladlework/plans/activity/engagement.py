@@ -49,20 +49,14 @@ def day_totals(days: DataFrame) -> DataFrame:
     )
 
 
-def report_from_totals(totals: DataFrame, top_recipes: DataFrame) -> DataFrame:
-    """The daily report, from each day's totals and top recipe.
+def report_from_totals(days: DataFrame) -> DataFrame:
+    """The daily report, from each day's `DAY_TOTALS` and top `recipe_id`.
 
     A day is listed if it has a recipe event and a session that reaches a recipe.
     """
-    days = (
-        totals.unionByName(top_recipes.select("event_day", "recipe_id"), allowMissingColumns=True)
-        .groupBy("event_day")
-        .agg(F.max("recipe_id").alias("recipe_id"), *[F.max(c).alias(c) for c in DAY_TOTALS])
-    )
     is_dated = F.col("span_count") > 0
-    return days.where(
-        is_dated & (F.col("viewing_sessions") > 0) & F.col("recipe_id").isNotNull()
-    ).select(
+    listed = is_dated & (F.col("viewing_sessions") > 0) & F.col("recipe_id").isNotNull()
+    return days.where(listed).select(
         "event_day",
         "unique_sessions",
         ratio("span_seconds", "span_count").alias("avg_session_length"),
@@ -74,7 +68,12 @@ def report_from_totals(totals: DataFrame, top_recipes: DataFrame) -> DataFrame:
 def daily_engagement(events: DataFrame) -> DataFrame:
     """The daily report. A session that crosses midnight counts on each of its days."""
     top_recipes = top_recipe_per_day(recipe_event_counts(events, event_day()))
-    return report_from_totals(day_totals(session_days(events)), top_recipes)
+    return report_from_totals(
+        day_totals(session_days(events))
+        .unionByName(top_recipes, allowMissingColumns=True)
+        .groupBy("event_day")
+        .agg(*[F.max(name).alias(name) for name in [*DAY_TOTALS, "recipe_id"]])
+    )
 
 
 def overall_engagement(events: DataFrame) -> DataFrame:
