@@ -9,9 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ladlework.session import task_count
+from ladlework.sources.scratch import materialize
 
+MAX_BROADCAST_BYTES = 10 * 2**20
 MAX_BROADCAST_ROWS = 500_000
 MAX_INLINE_ROWS = 500
 MAX_HOT_KEYS = 10_000
@@ -57,21 +60,24 @@ def skew_join(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a large table to one that is expected to be small.
+    """Join a large table to one that is expected to be small, checking that it is.
 
-    The lookup is counted now. If it is small it is broadcast and `rows` is not shuffled at all;
-    otherwise the join is salted.
+    A small lookup is broadcast, so `rows` is not shuffled at all; otherwise the join is salted.
+    Unless the size of its source files shows it to be small, the lookup is computed and counted.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return skew_join(rows, lookup, on, how)
+    if _planned_bytes(lookup) > MAX_BROADCAST_BYTES:
+        lookup = materialize(lookup)
+        if lookup.count() > MAX_BROADCAST_ROWS:
+            return skew_join(rows, lookup, on, how)
+    return rows.join(F.broadcast(lookup), list(on), how)
 
 
 def as_small_array(lookup: DataFrame) -> Column | None:
-    """All rows as one array of structs, or None if a count shows that there are too many."""
-    if lookup.count() > MAX_INLINE_ROWS:
+    """All rows as a constant array of structs, or None if there are over `MAX_INLINE_ROWS`."""
+    head = lookup.select(F.to_json(F.struct(*lookup.columns))).take(MAX_INLINE_ROWS + 1)
+    if len(head) > MAX_INLINE_ROWS:
         return None
-    return lookup.agg(F.collect_list(F.struct(*lookup.columns))).scalar()
+    return F.from_json(F.lit(f"[{','.join(text for (text,) in head)}]"), ArrayType(lookup.schema))
 
 
 def repeat_for_each(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -82,7 +88,7 @@ def repeat_for_each(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     packed = as_small_array(lookup)
     if packed is not None:
-        return rows.withColumn("_lookup", packed).select(*rows.columns, F.inline("_lookup"))
+        return rows.select("*", F.inline(packed))
     shares = task_count(rows.sparkSession)
     dealt = rows.withColumn("_share", F.pmod(F.hash(*rows.columns), F.lit(shares)))
     copied = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
@@ -102,3 +108,8 @@ def null_safe_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: s
     """A semi or anti join in which nulls equal each other."""
     same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in on]
     return rows.alias("rows").join(others.alias("others"), same, how)
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for the rows. It starts from file sizes and credits no filter."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

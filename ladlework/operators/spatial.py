@@ -15,6 +15,7 @@ from ladlework.functions.geo import (
     point,
     unit_vector,
 )
+from ladlework.operators.columns import with_computed_once
 from ladlework.operators.joins import as_small_array, lookup_join, skew_join
 from ladlework.operators.ranking import top_n
 from ladlework.sources.scratch import materialize
@@ -130,10 +131,11 @@ def _compare_in_place(rows: DataFrame, packed_sites: Column, k: int) -> DataFram
             lambda site_id: F.element_at(by_distance, F.array_position(ids, site_id).cast("int")),
         )
 
-    by_distance = F.sort_array(F.transform("_sites", measure))
-    # Exploding a one-element array keeps later filters from repeating the calculation.
-    nearest = F.explode(F.transform(F.array(by_distance), first_of_each_site))
-    return rows.withColumn("_sites", packed_sites).select(*rows.columns, nearest.alias("nearest"))
+    by_distance = F.sort_array(F.transform(packed_sites, measure))
+    if k == 1:
+        return with_computed_once(rows, "nearest", F.slice(by_distance, 1, 1))
+    ranked = with_computed_once(rows, "nearest", by_distance)
+    return with_computed_once(ranked, "nearest", first_of_each_site(F.col("nearest")))
 
 
 def _search_outward(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:

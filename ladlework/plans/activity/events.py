@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.payload import may_mention, payload_fields
 from ladlework.functions.text import lower_key
+from ladlework.operators.columns import with_computed_once
 from ladlework.sources.tables import Tables
 
 SEARCH = "search"
@@ -22,17 +23,11 @@ def with_fields(activity: DataFrame, *fields: str) -> DataFrame:
     A column is named after its key, except that `event_name` holds the key `event`.
     """
     keys = ["event" if field == "event_name" else field for field in fields]
-    parsed = F.array(payload_fields(F.col("event_details"), keys))
-    # Spark would copy the parsing into every later filter on a field. It cannot move a filter
-    # past an explode, so each payload is parsed once.
-    return (
-        activity.withColumn("_payload", parsed)
-        .withColumn("_payload", F.explode_outer("_payload"))
-        .select(
-            *activity.columns,
-            *[F.col("_payload")[key].alias(field) for key, field in zip(keys, fields)],
-            F.col("_payload").isNotNull().alias("payload_ok"),
-        )
+    parsed = with_computed_once(activity, "_payload", payload_fields(F.col("event_details"), keys))
+    return parsed.select(
+        *activity.columns,
+        *[F.col("_payload")[key].alias(field) for key, field in zip(keys, fields)],
+        F.col("_payload").isNotNull().alias("payload_ok"),
     )
 
 

@@ -75,15 +75,15 @@ def with_store_miles(
     Nothing is deduplicated: an address is paired with every gazetteer row for its place and with
     every choice of one gazetteer row per store. If a store is missing there are no rows.
     """
-    places = cities.select(*place_of(), "geo_location")
+    rows = lookup_join(with_place(addresses), cities.select(*place_of(), "geo_location"), PLACE)
     for number, city in enumerate(incident.stores):
         store = cities.where(incident.store_number() == number).select(
             F.col("geo_location").alias("store")
         )
         distance = whole_miles(distance_metres(F.col("geo_location"), F.col("store")))
         column = f"{city.lower().replace(' ', '_')}_store_distance_miles"
-        places = repeat_for_each(places, store).withColumn(column, distance).drop("store")
-    return lookup_join(with_place(addresses), places.drop("geo_location"), PLACE).drop(*PLACE)
+        rows = repeat_for_each(rows, store).withColumn(column, distance).drop("store")
+    return rows.drop(*PLACE, "geo_location")
 
 
 def affected_customer_report(

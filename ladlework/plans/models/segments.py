@@ -11,6 +11,8 @@ from ladlework.plans.menu.preferences import customer_tags
 from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
 
+_SEGMENTS_SCHEMA = "customer_id bigint, tag_count bigint, segment_id bigint, centre_distance double"
+
 
 def taste_segments(held: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Each customer's `segment_id`, from distinct (`customer_id`, `tag`) rows.
@@ -20,7 +22,7 @@ def taste_segments(held: DataFrame, segments: int = 8, seed: int = 0) -> DataFra
     """
     customers = materialize(held.groupBy("customer_id").agg(F.collect_list("tag").alias("tags")))
     if customers.isEmpty():
-        return _with_centre_distance(customers.withColumn("segment_id", F.lit(0)))
+        return held.sparkSession.createDataFrame([], _SEGMENTS_SCHEMA)
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="tags", outputCol="features"),

@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    # Loops and micro-batches repeat their plans; the default cache is too small to hold one pass.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "ladlework",
@@ -14,7 +21,7 @@ def build_session(
 
     Results depend on no session setting, the time zone included, so any other session serves too.
     """
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

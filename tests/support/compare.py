@@ -1,5 +1,6 @@
 """Comparing a job's result with SQL run by DuckDB, or with rows worked out in Python."""
 
+import json
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -40,6 +41,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def read_metrics(folder: Path) -> dict:
+    """The content of the one metrics file in the folder."""
+    (file,) = folder.glob("*.json")
+    return json.loads(file.read_text())
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows as often each, in any order, with doubles equal to nine digits."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
