@@ -55,6 +55,15 @@ def payload_key_types(payload: Column) -> Column:
     return F.get(F.transform(_whole_object(marked, "map<string, string>"), _typed_keys), 0)
 
 
+def payload_outline(payload: Column) -> Column:
+    """The payload with its plain values blanked, which leaves few distinct texts.
+
+    Keys, value types and whether the payload is well formed all stay as they are.
+    """
+    without_words = F.regexp_replace(payload, f": ?+{_PLAIN_STRING}", ':""')
+    return F.regexp_replace(without_words, r'":(?<=\w":) ?+[1-9][0-9]*+', '":1')
+
+
 def may_mention(payload: Column, *words: str) -> Column:
     """A cheap test that passes every payload with one of the words as a key or a string value.
 

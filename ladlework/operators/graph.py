@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladlework.sources.scratch import materialize
 
-_LINKS_PER_TASK = 1_000_000
+_LINKS_PER_ROW = 1000
 _STEPS_PER_CHECK = 8
 
 
@@ -79,24 +79,8 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    outgoing = links.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("out_weight"),
-        F.ceil(F.count("*") / _LINKS_PER_TASK).alias("shares"),
-    )
-    nodes = materialize(nodes.join(outgoing, "node", "left"))
-    # The links of a hub are dealt into shares, and its score is copied to each share.
-    moves = materialize(
-        links.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("target"), "shares").alias("share"),
-            "target",
-            (damping * F.col("weight") / F.col("out_weight")).alias("probability"),
-        )
-    )
-
-    scores = nodes.select("node", "shares", F.lit(1.0).alias("score"), F.lit(0.0).alias("before"))
+    nodes, moves = _number_and_pack(nodes, links, damping)
+    scores = nodes.select("id", "shares", F.lit(1.0).alias("score"), F.lit(0.0).alias("before"))
     while True:
         state = scores.agg(
             F.count("*").alias("nodes"),
@@ -105,29 +89,56 @@ def page_rank(
             F.sum(F.abs(F.col("score") - F.col("before"))).alias("moved"),
         ).first()
         if state.nodes == 0 or state.moved <= tolerance * state.total:
-            return scores.select("node", (F.col("score") / (state.total or 1.0)).alias("score"))
+            share_of_total = F.col("score") / (state.total or 1.0)
+            return nodes.join(scores, "id").select("node", share_of_total.alias("score"))
         # Any fixed jump leads to the same scores up to scale. This one keeps their sum steady,
         # which removes the slowest part of the error without a global sum in every step.
         jump = (state.total - damping * state.linked) / state.nodes
         jumps = scores.select(
-            "node", "shares", F.col("score").alias("before"), F.lit(jump).alias("score")
+            "id", "shares", F.col("score").alias("before"), F.lit(jump).alias("score")
         )
         for _ in range(_STEPS_PER_CHECK):
             scores = _walk_one_step(scores, moves, jumps)
         scores = materialize(scores)
 
 
+def _number_and_pack(
+    nodes: DataFrame, links: DataFrame, damping: float
+) -> tuple[DataFrame, DataFrame]:
+    """Give the nodes a numeric `id`, and pack their links into arrays of `moves`.
+
+    A step then joins one row per node, not one per link. A hub's links are dealt into several
+    `shares`, which keeps every array short and spreads the hub over many tasks.
+    """
+    outgoing = links.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / _LINKS_PER_ROW).alias("shares")
+    )
+    numbered = materialize(
+        nodes.join(outgoing, "node", "left").withColumn("id", F.monotonically_increasing_id())
+    )
+    targets = numbered.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+    probability = (damping * F.col("weight") / F.col("out_weight")).alias("probability")
+    moves = (
+        links.join(numbered.withColumnRenamed("node", "source"), "source")
+        .join(targets, "target")
+        .groupBy("id", F.pmod(F.xxhash64("target"), "shares").alias("share"))
+        .agg(F.collect_list(F.struct("target_id", probability)).alias("moves"))
+    )
+    return numbered, materialize(moves)
+
+
 def _walk_one_step(scores: DataFrame, moves: DataFrame, jumps: DataFrame) -> DataFrame:
     followed = (
         scores.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .join(moves, ["node", "share"])
-        .select(
-            F.col("target").alias("node"), (F.col("score") * F.col("probability")).alias("score")
-        )
+        .hint("shuffle_hash")
+        .join(moves, ["id", "share"])
+        .select("score", F.inline("moves"))
+        .select("target_id", F.col("score") * F.col("probability"))
+        .toDF("id", "score")
     )
     return (
         jumps.unionByName(followed, allowMissingColumns=True)
-        .groupBy("node")
+        .groupBy("id")
         .agg(
             F.sum("score").alias("score"),
             F.max("shares").alias("shares"),

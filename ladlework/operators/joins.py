@@ -30,13 +30,14 @@ def skew_join(
     right: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    rows_per_task: int = 1_000_000,
+    rows_per_task: int = 50_000,
 ) -> DataFrame:
     """An inner, left, semi or anti join that salts the keys which are hot in `left`.
 
     A hot key's left rows are dealt into shares of about `rows_per_task`, and its right rows are
-    copied to each share. All other keys join as usual. The salt is a hash of the row, so a retried
-    task deals the same way. `left` is read twice, the first time for its keys only.
+    copied to each share. All other keys join as usual. The salt is a hash of the row plus the
+    partition it came from, so exact copies are spread too and a retried task deals the same way.
+    `left` is read twice, the first time for its keys only.
     """
     needed = F.ceil(F.col("count") / rows_per_task)
     hot_keys = F.broadcast(
@@ -52,7 +53,8 @@ def skew_join(
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(hot_keys, list(on), "left").select(*rows.columns, salt.alias("_salt"))
 
-    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), shares))
+    row_hash = F.hash(*left.columns).cast("bigint")
+    dealt = salted(left, F.pmod(row_hash + F.spark_partition_id(), shares))
     copied = salted(right, F.explode(F.sequence(F.lit(0), shares - 1)))
     return spread(dealt, *on, "_salt").join(copied, [*on, "_salt"], how).drop("_salt")
 
@@ -95,19 +97,25 @@ def repeat_for_each(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return spread(dealt, "_share").join(copied, "_share").drop("_share")
 
 
-def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows that `known` does not hold, comparing all their columns, with nulls equal.
+def rows_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that equal one of the others in these columns, with nulls equal."""
+    return rows.alias("rows").join(others.alias("others"), _same(on), "left_semi")
 
-    `known` is first cut down to its matches, so a small stored `rows` spares it a shuffle.
+
+def rows_not_in(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], *conditions: Column
+) -> DataFrame:
+    """The rows that equal none of the others in these columns, with nulls equal.
+
+    Any further conditions for a match name columns as `rows.<name>` and `others.<name>`. The
+    others are first cut down to their matches, so a small stored `rows` spares them a shuffle.
     """
-    matches = null_safe_join(known, rows, rows.columns, "left_semi")
-    return null_safe_join(rows, matches, rows.columns, "left_anti")
+    matches = rows_in(others, rows, on).alias("others")
+    return rows.alias("rows").join(matches, [*_same(on), *conditions], "left_anti")
 
 
-def null_safe_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which nulls equal each other."""
-    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in on]
-    return rows.alias("rows").join(others.alias("others"), same, how)
+def _same(names: Sequence[str]) -> list[Column]:
+    return [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in names]
 
 
 def _planned_bytes(rows: DataFrame) -> int:

@@ -41,10 +41,16 @@ def with_previous(
     """Add, as `into`, the last non-null `value` among the earlier rows of the same group.
 
     With a value that is never null this is `lag`; with one that only some rows have, it is an
-    as-of match to those rows. Keys must not be null, and `chunk` must not fall along `order`.
+    as-of match to those rows. `chunk` must not fall along `order`. Rows with a null key belong
+    to no group and are left out.
     """
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    local = rows.withColumns({"_chunk": chunk, "_value": value}).withColumns(
+    # With every column in the order and no null keys, the two uses of `local` below need the same
+    # rows and columns, and so share one shuffle.
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order, *rows.columns)
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    chunked = rows.withColumn("_chunk", chunk).repartition(*keys, "_chunk")
+    local = chunked.withColumn("_value", value).withColumns(
         {
             into: F.last("_value", ignorenulls=True).over(_earlier_rows(in_chunk)),
             "_ends_chunk": F.lead("_chunk").over(in_chunk).isNull(),

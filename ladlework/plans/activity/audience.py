@@ -1,39 +1,40 @@
 """How many people use the site, and whether they come back. All counts are exact."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladlework.functions.numbers import ratio
 from ladlework.functions.times import week_start
+from ladlework.operators.ranking import first_per_group
 from ladlework.operators.sequence import trailing_distinct_counts
 from ladlework.plans.activity.events import event_day, timed_user_rows, with_fields
 from ladlework.sources.tables import Tables
 
 _ACTIVE_WINDOWS = {"users_1d": 1, "users_7d": 7, "users_28d": 28}
 _CUBE_DIMENSIONS = ["week_start", "device", "event_name"]
+# Sort orders whose leading columns, between them, give every subset of the dimensions.
+_SUBSETS_BY_ORDER = {
+    ("week_start", "device", "event_name"): (0, 1, 2, 3),
+    ("device", "event_name"): (1, 2),
+    ("event_name", "week_start"): (1, 2),
+}
 _CUBE_COUNTS = {"event_count": "event_id", "session_count": "session_id", "user_count": "user_id"}
 
 
 def active_user_counts(activity: DataFrame) -> DataFrame:
     """For each day with a signed-in user: first-time users, and users in trailing windows."""
-    user_days = (
-        timed_user_rows(activity).select("user_id", F.unix_date(event_day()).alias("day")).distinct()
-    )
+    day = F.unix_date(event_day()).alias("day")
+    user_days = timed_user_rows(activity).select("user_id", day).distinct()
     active = trailing_distinct_counts(user_days, [], "user_id", "day", _ACTIVE_WINDOWS)
-    arrivals = (
-        user_days.groupBy("user_id")
-        .agg(F.min("day").alias("day"))
-        .groupBy("day")
-        .agg(F.count("*").alias("new_users"))
-    )
+    first_days = first_per_group(user_days, ["user_id"], ["day"])
     return (
-        active.where(F.col("users_1d") > 0)
-        .join(arrivals, "day", "left")
-        .select(
-            F.date_from_unix_date("day").alias("event_day"),
-            F.zeroifnull("new_users").alias("new_users"),
-            *_ACTIVE_WINDOWS,
+        active.unionByName(first_days, allowMissingColumns=True)
+        .groupBy(F.date_from_unix_date("day").alias("event_day"))
+        .agg(
+            F.count("user_id").alias("new_users"),
+            *[F.max(name).alias(name) for name in _ACTIVE_WINDOWS],
         )
+        .where(F.col("users_1d") > 0)
     )
 
 
@@ -59,9 +60,9 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
 def distinct_count_cube(activity: DataFrame) -> DataFrame:
     """Distinct events, sessions and users for every combination of week, device and event name.
 
-    A plain cube with three distinct counts would multiply each row by 24. But an id that occurs
-    in a single cell, as nearly every event does, adds exactly one to each subtotal above it. Such
-    ids are counted per cell first, and only the others keep their identity through the cube.
+    A plain cube with three distinct counts would multiply each row by 24 before a shuffle. Here
+    each id's cells are sorted instead, and the first under each subtotal is marked. The marks
+    can simply be added up, so subtotals are formed only once there is one row per cell.
     """
     timed = activity.where(F.col("event_timestamp").isNotNull())
     ids = [
@@ -79,23 +80,31 @@ def distinct_count_cube(activity: DataFrame) -> DataFrame:
         .where(F.col("id").isNotNull())
         .distinct()
     )
-    in_several_cells = F.count("*").over(Window.partitionBy("measure", "id")) > 1
-    cells = (
-        sightings.withColumn("recurring_id", F.when(in_several_cells, F.col("id")))
-        .groupBy(*_CUBE_DIMENSIONS, "measure", "recurring_id")
-        .agg(F.count_if(F.col("recurring_id").isNull()).alias("lone_ids"))
-    )
-    subsets = [["measure"]]
-    for dimension in _CUBE_DIMENSIONS:
-        subsets += [[*subset, dimension] for subset in subsets]
-    subtotals = cells.groupingSets(subsets, *_CUBE_DIMENSIONS, "measure").agg(
-        (F.sum("lone_ids") + F.count_distinct("recurring_id")).alias("ids")
-    )
-    return subtotals.groupBy(*_CUBE_DIMENSIONS).agg(
-        *[
-            F.sum(F.when(F.col("measure") == measure, F.col("ids")).otherwise(0)).alias(name)
-            for measure, name in enumerate(_CUBE_COUNTS)
-        ]
+    marks = {}
+    for order, lengths in _SUBSETS_BY_ORDER.items():
+        cells_of_id = Window.partitionBy("measure", "id").orderBy(*order)
+        for subset in (order[:length] for length in lengths):
+            marks[subset] = F.row_number().over(cells_of_id) == 1
+            for dimension in subset:
+                marks[subset] |= F.lag(dimension).over(cells_of_id) != F.col(dimension)
+
+    def subtotal(subset: tuple[str, ...], mark: str) -> Column:
+        labels = [name if name in subset else F.lit(None).alias(name) for name in _CUBE_DIMENSIONS]
+        return F.struct(*labels, F.count_if(mark).alias("ids"))
+
+    names = {subset: "_".join(["first", *subset]) for subset in marks}
+    return (
+        sightings.withColumns({names[subset]: mark for subset, mark in marks.items()})
+        .groupBy("measure", *_CUBE_DIMENSIONS)
+        .agg(F.array(*[subtotal(*entry) for entry in names.items()]).alias("subtotals"))
+        .select("measure", F.inline("subtotals"))
+        .groupBy(*_CUBE_DIMENSIONS)
+        .agg(
+            *[
+                F.sum(F.when(F.col("measure") == measure, F.col("ids")).otherwise(0)).alias(name)
+                for measure, name in enumerate(_CUBE_COUNTS)
+            ]
+        )
     )
 
 

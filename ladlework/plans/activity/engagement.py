@@ -34,11 +34,11 @@ def top_recipe_per_day(daily_counts: DataFrame) -> DataFrame:
     return first_per_group(daily_counts, ["event_day"], _most_viewed_first())
 
 
-def day_totals(days: DataFrame) -> DataFrame:
-    """The `DAY_TOTALS` of `session_days`, which must hold all days of each session."""
+def day_totals(days: DataFrame, *by: str) -> DataFrame:
+    """The `DAY_TOTALS` of whole sessions' `session_days`, per day and any columns `by`."""
     return (
-        with_weighted_searches(days)
-        .groupBy("event_day")
+        with_weighted_searches(days, *by)
+        .groupBy("event_day", *by)
         .agg(
             F.count("session_id").alias("unique_sessions"),
             F.count("session_start").alias("span_count"),

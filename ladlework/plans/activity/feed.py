@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlework.functions.payload import payload_key_types
+from ladlework.functions.payload import payload_key_types, payload_outline
 from ladlework.functions.times import interval
 from ladlework.plans.activity.events import with_fields
 from ladlework.sources.tables import Tables
@@ -55,15 +55,18 @@ def daily_feed_faults(
 
 def profile_payload_keys(activity: DataFrame) -> DataFrame:
     """Each top-level key and value type in well-formed payloads: how often and when it came."""
+    outlines = activity.groupBy(payload_outline(F.col("event_details")).alias("outline")).agg(
+        F.count("*").alias("rows"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
     return (
-        activity.select("loaded_at", payload_key_types(F.col("event_details")).alias("keys"))
-        .select("loaded_at", F.inline_outer("keys"))
-        .where(F.col("payload_key").isNotNull())
+        outlines.select("*", F.inline(payload_key_types(F.col("outline"))))
         .groupBy("payload_key", "value_type")
         .agg(
-            F.count("*").alias("row_count"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
+            F.sum("rows").alias("row_count"),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
         )
     )
 

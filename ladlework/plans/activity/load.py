@@ -1,6 +1,6 @@
 """Load on the site: sessions open at once, and sessions too busy to be people."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladlework.functions.times import MICROS_PER_SECOND, interval, micros, midnight
@@ -8,6 +8,7 @@ from ladlework.operators.ranking import first_per_group
 from ladlework.operators.sequence import time_chunk, with_running_totals
 from ladlework.plans.activity.events import timed_session_rows
 from ladlework.plans.activity.sessions import session_day_spans, session_length
+from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
 
 
@@ -15,26 +16,34 @@ def daily_peaks(activity: DataFrame) -> DataFrame:
     """The most sessions open at once on each active day, and the first instant with that many.
 
     A session is open from its first to its last event, both included. It therefore adds one to a
-    running total at its start and takes it back a microsecond after its end.
+    running total at its start and takes it back a microsecond after its end. The total is also
+    read at the midnight of every day with an event, which marks that day as active.
     """
-    spans = session_day_spans(timed_session_rows(activity))
-    days = spans.select("event_day").distinct()
-    sessions = spans.groupBy("session_id").agg(
-        F.min("session_start").alias("opens"),
-        (F.max("session_end") + interval("1 microsecond")).alias("closes"),
+
+    def change(at: Column, by: int) -> Column:
+        return F.struct(at.alias("peak_at"), F.lit(by).alias("change"))
+
+    days_of_session = Window.partitionBy("session_id").orderBy("event_day")
+    changes = F.array(
+        change(midnight("event_day"), 0),
+        F.when(F.col("opens"), change(F.col("session_start"), +1)),
+        F.when(F.col("closes"), change(F.col("session_end") + interval("1 microsecond"), -1)),
     )
-    changes = (
-        sessions.select(F.stack(F.lit(2), "opens", F.lit(1), "closes", F.lit(-1)))
-        .union(days.select(midnight("event_day"), F.lit(0)))
-        .toDF("peak_at", "change")
-        .groupBy("peak_at")
-        .agg(F.sum("change").alias("change"))
+    instants = materialize(
+        session_day_spans(timed_session_rows(activity))
+        .withColumn("opens", F.lag("event_day").over(days_of_session).isNull())
+        .withColumn("closes", F.lead("event_day").over(days_of_session).isNull())
+        .select(F.inline(changes))
+        .where(F.col("peak_at").isNotNull())
+        .groupBy(F.to_date("peak_at").alias("event_day"), "peak_at")
+        .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") == 0).alias("marks_day"))
     )
     levels = with_running_totals(
-        changes, ["peak_at"], time_chunk("peak_at"), {"peak_sessions": F.col("change")}
-    ).select(F.to_date("peak_at").alias("event_day"), "peak_sessions", "peak_at")
+        instants, ["peak_at"], time_chunk("peak_at"), {"peak_sessions": F.col("change")}
+    )
     peaks = first_per_group(levels, ["event_day"], [F.desc("peak_sessions"), "peak_at"])
-    return peaks.join(days, "event_day", "left_semi")
+    active_days = instants.where("marks_day").select("event_day")
+    return peaks.join(active_days, "event_day").select("event_day", "peak_sessions", "peak_at")
 
 
 def session_rates(activity: DataFrame) -> DataFrame:

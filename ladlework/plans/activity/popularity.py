@@ -39,7 +39,9 @@ def daily_trends(activity: DataFrame, n: int = 10, prior_days: int = 7) -> DataF
         .agg(F.count_distinct("session_id").alias("session_count"))
     )
     days_before = (
-        Window.partitionBy("recipe_id").orderBy(F.unix_date("event_day")).rangeBetween(-prior_days, -1)
+        Window.partitionBy("recipe_id")
+        .orderBy(F.unix_date("event_day"))
+        .rangeBetween(-prior_days, -1)
     )
     scored = audiences.withColumn(
         "prior_count", F.zeroifnull(F.sum("session_count").over(days_before))

@@ -25,6 +25,14 @@ def session_length() -> Column:
     return seconds_between("session_start", "session_end").alias("session_length")
 
 
+def joint_span() -> list[Column]:
+    """Aggregates that give the `session_start` and `session_end` of several spans together."""
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+    ]
+
+
 def whole_sessions(events: DataFrame) -> DataFrame:
     """Each session's span and counts. Events without a session form one session."""
     return events.groupBy("session_id").agg(F.count("*").alias("event_count"), *_span(), *_counts())
@@ -50,10 +58,14 @@ def weighted_searches(weight: Column) -> Column:
     return F.when(counted, wide_product("searches", weight)).alias("num_search_events")
 
 
-def with_weighted_searches(days: DataFrame) -> DataFrame:
-    """Add `num_search_events` to `session_days`, which must hold all days of each session."""
-    weight = F.sum("recipe_events").over(Window.partitionBy("session_id"))
-    return days.withColumn("weight", weight).select(*days.columns, weighted_searches(F.col("weight")))
+def with_weighted_searches(days: DataFrame, *by: str) -> DataFrame:
+    """Add `num_search_events` to `session_days`, which must hold all days of each session.
+
+    Rows that differ in the columns `by` are weighted apart.
+    """
+    weight = F.sum("recipe_events").over(Window.partitionBy("session_id", *by))
+    weighted = days.withColumn("weight", weight)
+    return weighted.select(*days.columns, weighted_searches(F.col("weight")))
 
 
 def daily_session_measures(spans: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def user_activity_summary(activity: DataFrame) -> DataFrame:
 def build_profiles(
     customers: DataFrame, valid_ids: DataFrame, survey: DataFrame, activity: DataFrame
 ) -> DataFrame:
-    """Every customer's profile. Each source is reduced to a row per customer before it is joined."""
+    """Every customer's profile. Each source is cut to one row per customer before it is joined."""
     counts = ["food_pref_count", "session_count", "order_count"]
     on_site = user_activity_summary(activity).withColumnRenamed("user_id", "customer_id")
     return (

@@ -1,11 +1,10 @@
 """Recipes for each customer, chosen by the tags they asked for."""
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.functions.text import label_set
+from ladlework.operators.itemsets import wanted_subsets
 from ladlework.operators.joins import lookup_join
 from ladlework.operators.ranking import ascending, top_n
 from ladlework.plans.delivery.places import valid_customer_ids
@@ -60,14 +59,15 @@ def best_matches(
         customers.select("wishes")
         .distinct()
         .withColumn("bits", F.explode(F.sequence(F.lit(1), all_bits)))
-        .select("wishes", F.filter("wishes", lambda _, i: F.bit_get("bits", i) == 1).alias("tags"))
+        .withColumn("subset", F.filter("wishes", lambda _, index: F.bit_get("bits", index) == 1))
     )
-    carriers = _recipes_carrying(recipes, subsets.select("tags").distinct(), slots)
-    lowest = materialize(top_n(carriers, ["tags"], ["recipe_id"], n))
+    tagged = recipes.select("recipe_id", label_set("tag_list").alias("items"))
+    carriers = wanted_subsets(tagged, subsets.select("subset").distinct(), slots)
+    lowest = materialize(top_n(carriers, ["subset"], ["recipe_id"], n))
     candidates = (
-        subsets.join(lowest, "tags")
+        subsets.join(lowest, "subset")
         .groupBy("wishes", "recipe_id")
-        .agg(F.max(F.size("tags")).cast("bigint").alias("matched_tags"))
+        .agg(F.max(F.size("subset")).cast("bigint").alias("matched_tags"))
     )
     order = [F.desc("matched_tags"), "recipe_id"]
     answers = materialize(top_n(candidates, ["wishes"], order, n, "recipe_rank"))
@@ -109,27 +109,3 @@ def best_matching_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _valid_preferences(tables: Tables) -> DataFrame:
     ranked = first_preferences(chosen_labels(tables.customer_survey, tables.recipe_tags))
     return ranked.join(valid_customer_ids(tables.customer_address, tables.us_cities), "customer_id")
-
-
-def _recipes_carrying(recipes: DataFrame, wanted: DataFrame, largest: int) -> DataFrame:
-    """Each `recipe_id` with every one of the `wanted` sets of `tags` that it carries.
-
-    Sets are grown a tag at a time and dropped as soon as nobody wants them, so a long tag list
-    is not expanded to all of its subsets.
-    """
-    grown = recipes.select(
-        "recipe_id",
-        F.array().cast("array<string>").alias("tags"),
-        label_set("tag_list").alias("rest"),
-    )
-    found = []
-    for _ in range(largest):
-        extended = grown.select("*", F.posexplode("rest").alias("position", "next_tag"))
-        extended = extended.withColumn("tags", F.array_append("tags", F.col("next_tag")))
-        grown = lookup_join(extended, wanted, ["tags"], "left_semi").select(
-            "recipe_id",
-            "tags",
-            F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
-        )
-        found.append(grown.drop("rest"))
-    return functools.reduce(DataFrame.unionByName, found)

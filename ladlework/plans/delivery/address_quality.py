@@ -43,12 +43,9 @@ def suggest_repairs(addresses: DataFrame, cities: DataFrame, max_edits: int = 2)
     """Each unknown place that was typed, with the most similar city of its state, if any."""
     known = gazetteer(cities).select(*PLACE).where(_is_filled_in()).distinct()
     unknown = materialize(
-        with_place(addresses)
-        .groupBy(*PLACE)
+        lookup_join(with_place(addresses).where(_is_filled_in()), known, PLACE, "left_anti")
+        .groupBy(F.col("city_name").alias("typed"), "state_abbr")
         .agg(F.count("*").alias("address_rows"))
-        .where(_is_filled_in())
-        .join(known, PLACE, "left_anti")
-        .withColumnRenamed("city_name", "typed")
     )
     repairs = closest_spellings(
         unknown, known.withColumnRenamed("city_name", "known"), ["state_abbr"], max_edits

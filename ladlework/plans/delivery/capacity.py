@@ -64,8 +64,9 @@ def assign_within_capacity(
         first_refused = value_at(contested, "customer_id", overflow.room + 1)
         refused = contested.where(F.col("customer_id") >= first_refused)
 
-        settled.append(queues.where(in_reach).withColumn("below_id", F.when(at_limit, first_refused)))
-        waiting = queues.where(~in_reach).select(*waiting.columns).union(customers_per_point(refused))
+        served, elsewhere = queues.where(in_reach), queues.where(~in_reach)
+        settled.append(served.withColumn("below_id", F.when(at_limit, first_refused)))
+        waiting = elsewhere.select(*waiting.columns).union(customers_per_point(refused))
         routes = routes.where(~at_supplier)
 
     return (

@@ -112,7 +112,9 @@ def affected_customer_report(
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "pairings")))
         .withColumn("customer_name", full_name("first_name", "last_name"))
         .orderBy(*ascending("customer_name", "customer_id", "copy"))
-        .select("customer_name", "customer_city", "customer_state", "food_pref_count", *store_columns)
+        .select(
+            "customer_name", "customer_city", "customer_state", "food_pref_count", *store_columns
+        )
     )
 
 

@@ -47,7 +47,9 @@ def catchment_counts(
 def contiguous_zones(located: DataFrame, longest_hop_miles: float = 15) -> DataFrame:
     """Each customer's zone: everyone who can be reached from them by short hops between homes."""
     homes = materialize(
-        customers_per_point(located).withColumnsRenamed({"lowest_id": "node", "customers": "weight"})
+        customers_per_point(located).select(
+            *POINT, F.col("lowest_id").alias("node"), F.col("customers").alias("weight")
+        )
     )
     hops = within_radius(
         homes.select(F.col("node").alias("a"), *POINT),

@@ -57,7 +57,8 @@ def geocode(addresses: DataFrame, places: DataFrame) -> DataFrame:
 def located_customers(customers: DataFrame, addresses: DataFrame, places: DataFrame) -> DataFrame:
     """`geocode`, for the customers who have an account and whose point has both coordinates."""
     located = geocode(addresses, places).where(is_complete(point())).drop(*PLACE)
-    return located.join(customers, "customer_id", "left_semi")
+    # Spark would move a semi join ahead of the step that leaves one row per customer.
+    return located.join(customers.select("customer_id"), "customer_id")
 
 
 def read_located_customers(tables: Tables) -> DataFrame:

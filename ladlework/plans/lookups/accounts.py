@@ -95,7 +95,7 @@ def customer_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
 
     def size_of(name: str) -> DataFrame:
-        return tables.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        return tables.read(name).agg(F.lit(name), F.count("*")).toDF("table_name", "row_count")
 
     return (
         size_of("customer_data")

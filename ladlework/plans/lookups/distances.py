@@ -28,7 +28,8 @@ def address_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each candidate point of an address longitude first, and whether a map can show it."""
     located = address_candidates(spark, data_dir).withColumn("location", point())
-    return located.select("customer_id", "location.*", is_complete(F.col("location")).alias("mappable"))
+    mappable = is_complete(F.col("location")).alias("mappable")
+    return located.select("customer_id", "location.*", mappable)
 
 
 def metres_to_chicago(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +64,5 @@ def delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the metres of the longest route that each supplier could be asked to drive."""
     metres = distance_metres(point(), point("site_lon", "site_lat"))
-    return delivery_routes(spark, data_dir).groupBy("supplier_id").agg(F.max(metres).alias("metres"))
+    by_supplier = delivery_routes(spark, data_dir).groupBy("supplier_id")
+    return by_supplier.agg(F.max(metres).alias("metres"))

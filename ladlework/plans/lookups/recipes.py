@@ -30,7 +30,8 @@ def unquoted_recipe_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_recipe_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each recipe's tags exactly as they were entered, one per row."""
-    return Tables(spark, data_dir).recipe.select("recipe_id", F.explode("tag_list").alias("raw_tag"))
+    recipes = Tables(spark, data_dir).recipe
+    return recipes.select("recipe_id", F.explode("tag_list").alias("raw_tag"))
 
 
 def example_recipe_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,9 @@ SELECT recipe_id, recipe_name FROM recipe WHERE contains(lower(recipe_name), 'no
 
 SHORT_RECIPES = "SELECT recipe_id, recipe_name FROM recipe WHERE len(ingredients) <= 7"
 
-UNQUOTED_RECIPE_NAMES = "SELECT recipe_id, replace(recipe_name, '\"', '') AS recipe_name FROM recipe"
+UNQUOTED_RECIPE_NAMES = """
+SELECT recipe_id, replace(recipe_name, '"', '') AS recipe_name FROM recipe
+"""
 
 RAW_RECIPE_TAGS = "SELECT recipe_id, unnest(tag_list) AS raw_tag FROM recipe"
 

@@ -3,15 +3,15 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladlework.functions.text import clean_label, label_set
 from ladlework.functions.times import week_start
+from ladlework.operators.columns import with_computed_once
+from ladlework.operators.itemsets import frequent_subsets
 from ladlework.operators.similarity import similar_sets
 from ladlework.plans.activity.events import ORDER_KIT, rows_named
-from ladlework.session import task_count
 from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
 
@@ -29,8 +29,8 @@ def recipe_labels(recipes: DataFrame, source: str, name: str) -> DataFrame:
 
 def ingredient_sets(recipes: DataFrame) -> DataFrame:
     """The `recipe_id` and the set of cleaned `ingredients` of each recipe that has any."""
-    cleaned = recipes.select("recipe_id", label_set("ingredients").alias("ingredients"))
-    return cleaned.where(F.size("ingredients") > 0)
+    cleaned = with_computed_once(recipes, "ingredients", label_set("ingredients"))
+    return cleaned.where(F.size("ingredients") > 0).select("recipe_id", "ingredients")
 
 
 def near_duplicates(recipes: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -45,21 +45,14 @@ def common_bundles(
     recipes: DataFrame, min_recipes: int = 5, min_share: Fraction = Fraction(1, 200)
 ) -> DataFrame:
     """The sets of two or more ingredients found in `min_recipes` and in `min_share` of recipes."""
-    baskets = materialize(ingredient_sets(recipes).select("ingredients"))
-    total = baskets.count()
-    needed = max(min_recipes, math.ceil(min_share * total))
-    # The miner rounds support times total up; half a recipe less is safe from rounding errors.
-    miner = FPGrowth(
-        itemsCol="ingredients",
-        minSupport=(needed - 0.5) / max(total, needed),
-        numPartitions=task_count(recipes.sparkSession),
-    )
-    found = miner.fit(baskets if total >= needed else baskets.limit(0)).freqItemsets
-    quoted = F.transform(F.sort_array("items"), lambda item: F.concat(F.lit('"'), item, F.lit('"')))
-    return found.where(F.size("items") > 1).select(
-        F.array_join(quoted, ",").alias("ingredient_set"),
-        F.size("items").cast("bigint").alias("set_size"),
-        F.col("freq").alias("recipe_count"),
+    sets = materialize(ingredient_sets(recipes))
+    needed = max(min_recipes, math.ceil(min_share * sets.count()))
+    members = sets.select("recipe_id", F.explode("ingredients")).toDF("basket", "item")
+    quoted = F.concat(F.lit('"'), F.array_join("subset", '","'), F.lit('"'))
+    return frequent_subsets(members, needed).select(
+        quoted.alias("ingredient_set"),
+        F.size("subset").cast("bigint").alias("set_size"),
+        F.col("baskets").alias("recipe_count"),
     )
 
 

@@ -18,13 +18,14 @@ def active_answers(survey: DataFrame) -> DataFrame:
 
 
 def count_active_answers(survey: DataFrame) -> DataFrame:
-    """Each customer's `food_pref_count`: their active answers, repeats and unknown tags included."""
+    """Each customer's `food_pref_count` of active answers, repeats and unknown tags included."""
     return active_answers(survey).groupBy("customer_id").agg(F.count("*").alias("food_pref_count"))
 
 
 def chosen_labels(survey: DataFrame, tags: DataFrame) -> DataFrame:
     """The `customer_id` and raw `tag_property` of each active answer with a known tag."""
-    return lookup_join(active_answers(survey), tags, ["tag_id"]).select("customer_id", "tag_property")
+    labelled = lookup_join(active_answers(survey), tags, ["tag_id"])
+    return labelled.select("customer_id", "tag_property")
 
 
 def first_preferences(labels: DataFrame, n: int = PREFERENCE_SLOTS) -> DataFrame:

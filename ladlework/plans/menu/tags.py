@@ -35,7 +35,7 @@ def supply_and_demand(survey: DataFrame, tags: DataFrame, recipes: DataFrame) ->
 
 def tag_affinity(held: DataFrame, min_customers: int = 2) -> DataFrame:
     """Confidence and lift for each ordered pair of tags, from distinct (`customer_id`, `tag`)."""
-    members = materialize(held.select(F.col("customer_id").alias("basket"), F.col("tag").alias("item")))
+    members = materialize(held.withColumnsRenamed({"customer_id": "basket", "tag": "item"}))
     audiences = members.groupBy("item").agg(F.count("*").alias("audience"))
     everyone = members.agg(F.count_distinct("basket")).scalar()
     confidence = ratio("baskets", "audience")

@@ -17,14 +17,16 @@ from ladlework.sources.tables import Tables
 RECOMMENDATIONS = 10
 
 _INTERESTS_PER_USER = 5
-_FAVOURITES_PER_INTEREST = 100
+_FAVOURITES_PER_INTEREST = 50
 # An interest's favourites are damped as if its followers had this many further views.
 _DAMPING = 200
 _RANKS_PER_TASK = 10_000
 _PAIR = ["user_id", "recipe_id"]
 
 
-def user_views(activity: DataFrame, recipes: DataFrame, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def user_views(
+    activity: DataFrame, recipes: DataFrame, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
     """The catalog recipes each user saw, marked `in_history` and `seen_later` by the cutoff."""
     return (
         recipe_rows(timed_user_rows(activity))
@@ -47,14 +49,13 @@ def most_popular_unseen(history: DataFrame, n: int = RECOMMENDATIONS) -> DataFra
     audiences = with_range_chunks(history.groupBy("recipe_id").count(), order)
     ranking = with_running_totals(audiences, order, F.col("chunk"), {"popularity_rank": F.lit(1)})
     depth, first = F.col("depth"), F.col("first")
+    last = F.least(first + _RANKS_PER_TASK - 1, depth)
     unseen = (
         history.groupBy("user_id")
         .agg((F.count("*") + n).alias("depth"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))))
         .transform(spread, "user_id", "first")
-        .withColumn(
-            "popularity_rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_TASK - 1, depth)))
-        )
+        .withColumn("popularity_rank", F.explode(F.sequence(first, last)))
         .join(materialize(ranking.select("recipe_id", "popularity_rank")), "popularity_rank")
         .join(history, _PAIR, "left_anti")
     )
@@ -83,11 +84,17 @@ def interest_scores(history: DataFrame, recipes: DataFrame) -> DataFrame:
         .join(followed.groupBy("tag").agg(F.sum("count").alias("views")), "tag")
         .select("tag", "recipe_id", (F.col("count") / (F.col("views") + _DAMPING)).alias("share"))
     )
+    # Only favourites can be recommended, so a user's list of seen ones stays short.
+    seen = (
+        lookup_join(history, favourites.select("recipe_id"), ["recipe_id"], "left_semi")
+        .groupBy("user_id")
+        .agg(F.collect_list("recipe_id").alias("seen"))
+    )
     return (
-        lookup_join(spread(interests, "user_id"), favourites, ["tag"])
+        lookup_join(spread(interests, "user_id").join(seen, "user_id", "left"), favourites, ["tag"])
+        .where(F.col("seen").isNull() | ~F.array_contains("seen", F.col("recipe_id")))
         .groupBy(*_PAIR)
         .agg(F.round(F.sum(F.col("strength") * F.col("share")), 12).alias("score"))
-        .join(history, _PAIR, "left_anti")
     )
 
 
@@ -101,7 +108,9 @@ def recommend(
     candidates = (
         learned.unionByName(popular, allowMissingColumns=True)
         .groupBy(*_PAIR)
-        .agg(F.zeroifnull(F.max("score")).alias("score"), F.max("popularity_rank").alias("tiebreak"))
+        .agg(
+            F.zeroifnull(F.max("score")).alias("score"), F.max("popularity_rank").alias("tiebreak")
+        )
     )
     order = [F.desc("score"), F.asc_nulls_last("tiebreak"), "recipe_id"]
     ranked = top_n(candidates, ["user_id"], order, n, "recipe_rank")

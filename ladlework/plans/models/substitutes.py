@@ -14,6 +14,8 @@ from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
 
 _COMPANIONS = 20
+# Fewer shared companions than this are put down to chance.
+_LEAST_OVERLAP = 5
 
 
 def find_substitutes(
@@ -40,7 +42,7 @@ def find_substitutes(
     overlap = F.col("shared") / F.greatest("size", "other_size")
     apart = 1 - F.zeroifnull("both") / F.least("uses", "other_uses")
     scored = (
-        pair_counts(companions)
+        pair_counts(companions, at_least=_LEAST_OVERLAP)
         .withColumnRenamed("baskets", "shared")
         .join(pair_counts(uses.select(_food("item").alias("basket"), "item")), pair, "full")
         .join(together.withColumnRenamed("baskets", "both"), pair, "left")

@@ -55,7 +55,8 @@ def suggestion_hits(suggestions: DataFrame, recipes: DataFrame, n: int = 3) -> M
     """The suggested tags that recipes do carry, and the same for the `n` commonest tags."""
     carried = recipe_labels(recipes, "tag_list", "tag")
     commonest = carried.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(n)
-    guessed = carried.join(commonest, "tag", "left_semi").join(suggestions, "recipe_id", "left_semi")
+    scored = suggestions.select("recipe_id").distinct()
+    guessed = carried.join(commonest, "tag", "left_semi").join(scored, "recipe_id")
     return {
         "hits": suggestions.join(carried, ["recipe_id", "tag"]).count(),
         "baseline_hits": guessed.count(),

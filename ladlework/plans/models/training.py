@@ -38,7 +38,8 @@ def with_probability(rows: DataFrame, training: DataFrame, label: str, into: str
         return rows.withColumn(into, F.lit((positives + 1) / (total + 2)))
     examples = training.select("features", F.col(label).cast("double").alias("label"))
     model = LogisticRegression(regParam=0.01, tol=1e-5).fit(examples)
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(into))
+    probability = vector_to_array("probability")[1]
+    return model.transform(rows).select(*rows.columns, probability.alias(into))
 
 
 def area_under_roc(scored: DataFrame, label: str, probability: str) -> float | None:
@@ -50,7 +51,9 @@ def area_under_roc(scored: DataFrame, label: str, probability: str) -> float | N
     return evaluator.evaluate(scored.withColumn("label", F.col(label).cast("double")))
 
 
-def report_metrics(spark: SparkSession, job: str, metrics: Metrics, metrics_dir: str | None) -> None:
+def report_metrics(
+    spark: SparkSession, job: str, metrics: Metrics, metrics_dir: str | None
+) -> None:
     """Log a model's test results, and keep them as a JSON file."""
     output = Folder(spark, metrics_dir or scratch_folder(spark, "metrics"))
     name = f"{job}-{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S%f}.json"

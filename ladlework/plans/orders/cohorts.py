@@ -36,7 +36,7 @@ class Cohort:
         Summaries are restricted after they are computed, so that a customer with very many orders
         reaches this join as a single row.
         """
-        return rows.join(self.customers(customer), "customer_key", "left_semi")
+        return rows.join(self.customers(customer), "customer_key")
 
     def orders(self, customer: DataFrame, orders: DataFrame) -> DataFrame:
         """The headers of the cohort's orders."""

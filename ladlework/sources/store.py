@@ -125,7 +125,8 @@ class Store:
         rows = rows.select(*declared, *({_DELETED} & set(rows.columns)))
         by_day = [table.day_column] if table.day_column else []
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        rows.hint("rebalance", *by_day).write.partitionBy(*by_day).parquet(self._folder.path(folder))
+        balanced = rows.hint("rebalance", *by_day)
+        balanced.write.partitionBy(*by_day).parquet(self._folder.path(folder))
         if not by_day:
             return {_WHOLE_TABLE: [version]}
         return {name: [version] for name in self._folder.names_in(folder) if "=" in name}

@@ -49,7 +49,9 @@ def current_homes(addresses: DataFrame, places: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.min(F.struct(*southernmost_first, "supplier_id", "metres")).alias("home"))
         .select(
-            "customer_id", "home.supplier_id", whole_miles("home.metres").alias("miles_from_customer")
+            "customer_id",
+            "home.supplier_id",
+            whole_miles("home.metres").alias("miles_from_customer"),
         )
     )
 
@@ -70,9 +72,10 @@ def merge_preferences(store: Store, survey: DataFrame, tags: DataFrame) -> Chang
         .groupBy("customer_id")
         .agg(F.sum("food_pref_count").alias("food_pref_count"))
     )
-    labels = chosen_labels(survey, tags).union(known.select("customer_id", F.explode("first_labels")))
+    known_labels = known.select("customer_id", F.explode("first_labels"))
+    ranked = first_preferences(chosen_labels(survey, tags).union(known_labels))
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "tag_property")))["tag_property"]
-    leaders = first_preferences(labels).groupBy("customer_id").agg(in_rank_order.alias("first_labels"))
+    leaders = ranked.groupBy("customer_id").agg(in_rank_order.alias("first_labels"))
     slots = {name: clean_label(F.get("first_labels", i)) for i, name in enumerate(_SLOT_COLUMNS)}
     return {PREFERENCES: totals.join(leaders, "customer_id", "left").withColumns(slots)}
 

@@ -8,7 +8,7 @@ in what they add now.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlework.operators.joins import null_safe_join, rows_not_in
+from ladlework.operators.joins import rows_in, rows_not_in
 from ladlework.plans.activity.engagement import (
     DAY_TOTALS,
     day_totals,
@@ -17,7 +17,7 @@ from ladlework.plans.activity.engagement import (
     top_recipe_per_day,
 )
 from ladlework.plans.activity.events import SEARCH, distinct_events, event_day, is_named
-from ladlework.plans.activity.sessions import session_days
+from ladlework.plans.activity.sessions import joint_span, session_days
 from ladlework.sources.scratch import materialize, scratch_folder
 from ladlework.sources.store import Changes, Store, StoredTable, days_in
 from ladlework.sources.tables import Tables
@@ -30,11 +30,11 @@ COUNTED_EVENTS = StoredTable(
     " recipe_id string, event_day date",
     day_column="event_day",
 )
-SESSION_DAYS = StoredTable(
-    "session_days",
+# What each batch added to each session and day.
+SESSION_DAY_PARTS = StoredTable(
+    "session_day_parts",
     "event_day date, session_id string, session_start timestamp_ntz, session_end timestamp_ntz,"
     " searches bigint, recipe_events bigint",
-    key=("session_id", "event_day"),
 )
 TOTALS = StoredTable(
     "day_totals",
@@ -54,21 +54,17 @@ def merge_daily_report(store: Store, activity: DataFrame) -> Changes:
     """Upsert the days that a batch of raw activity changes. Batches may come in any order."""
     arrivals = materialize(distinct_events(activity).withColumn("event_day", event_day()))
     counted = store.read(COUNTED_EVENTS, days_in(arrivals))
-    fresh = materialize(rows_not_in(arrivals, counted))
+    fresh = materialize(rows_not_in(arrivals, counted, arrivals.columns))
 
+    new_parts = session_days(fresh)
     sessions = fresh.select("session_id").distinct()
-    before = null_safe_join(store.read(SESSION_DAYS), sessions, ["session_id"], "left_semi")
-    after = _combine_session_days(before.unionByName(session_days(fresh)))
-    withdrawn = day_totals(before).select("event_day", *[-F.col(name) for name in DAY_TOTALS])
-    recipe_counts = recipe_event_counts(counted.unionByName(fresh), F.col("event_day"))
-    totals = materialize(
-        _corrected_totals(
-            store.read(TOTALS), day_totals(after).union(withdrawn), top_recipe_per_day(recipe_counts)
-        )
-    )
+    old_parts = rows_in(store.read(SESSION_DAY_PARTS), sessions, ["session_id"])
+    leaders = top_recipe_per_day(recipe_event_counts(counted.unionByName(fresh), event_day()))
+    corrections = _corrections(old_parts, new_parts)
+    totals = materialize(_corrected_totals(store.read(TOTALS), corrections, leaders))
     return {
         COUNTED_EVENTS: fresh.where(is_named(SEARCH) | F.col("recipe_id").isNotNull()),
-        SESSION_DAYS: after,
+        SESSION_DAY_PARTS: new_parts,
         TOTALS: totals,
         DAILY_REPORT: report_from_totals(totals),
     }
@@ -88,26 +84,33 @@ def daily_report_incremental(
     return store.read(DAILY_REPORT)
 
 
-def _combine_session_days(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("event_day", "session_id").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("searches").alias("searches"),
-        F.sum("recipe_events").alias("recipe_events"),
+def _corrections(old_parts: DataFrame, new_parts: DataFrame) -> DataFrame:
+    """The sessions' `DAY_TOTALS` with the new parts, and negated, their totals without them."""
+    both_states = (
+        old_parts.withColumn("sign", F.explode(F.lit([-1, 1])))
+        .unionByName(new_parts.withColumn("sign", F.lit(1)))
+        .groupBy("event_day", "session_id", "sign")
+        .agg(
+            *joint_span(),
+            F.sum("searches").alias("searches"),
+            F.sum("recipe_events").alias("recipe_events"),
+        )
     )
+    signed = [(F.col("sign") * F.col(name)).alias(name) for name in DAY_TOTALS]
+    return day_totals(both_states, "sign").select("event_day", "sign", *signed)
 
 
-def _corrected_totals(stored: DataFrame, corrections: DataFrame, top_recipes: DataFrame) -> DataFrame:
+def _corrected_totals(stored: DataFrame, corrections: DataFrame, leaders: DataFrame) -> DataFrame:
     """The new totals and top recipe of each day that has a correction."""
-    new_leaders = top_recipes.select("event_day", F.col("recipe_id").alias("new_leader"))
+    new_leaders = leaders.select("event_day", F.col("recipe_id").alias("new_leader"))
     return (
-        stored.unionByName(corrections.withColumn("corrected", F.lit(True)), allowMissingColumns=True)
+        stored.unionByName(corrections, allowMissingColumns=True)
         .unionByName(new_leaders, allowMissingColumns=True)
         .groupBy("event_day")
         .agg(
             *[F.sum(name).alias(name) for name in DAY_TOTALS],
             F.coalesce(F.max("new_leader"), F.max("recipe_id")).alias("recipe_id"),
-            F.bool_or("corrected").alias("corrected"),
+            F.count("sign").alias("corrections"),
         )
-        .where(F.col("corrected") & (F.col("span_count") > 0))
+        .where(F.col("event_day").isNotNull() & (F.col("corrections") > 0))
     )

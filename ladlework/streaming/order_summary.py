@@ -34,7 +34,10 @@ def merge_order_summary(store: Store, headers: DataFrame) -> Changes:
     totals = (
         new_totals.union(known.select(*new_totals.columns))
         .groupBy("customer_key")
-        .agg(F.sum("order_count").alias("order_count"), F.max("last_order_date").alias("last_order_date"))
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            F.max("last_order_date").alias("last_order_date"),
+        )
     )
     leaders = known.select("customer_key", F.inline("top_orders")).drop("rank")
     largest = largest_orders(leaders.union(headers.select(*leaders.columns)))

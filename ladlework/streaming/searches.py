@@ -60,13 +60,16 @@ def merge_search_outcomes(store: Store, activity: DataFrame) -> Changes:
     is_view = F.col("recipe_id").isNotNull()
     events = distinct_events(timed_session_rows(activity)).where(is_named(SEARCH) | is_view)
     arrivals = materialize(events.withColumn("event_day", event_day()))
-    new_searches = arrivals.where(is_named(SEARCH)).withColumnRenamed("event_timestamp", "searched_at")
+    new_searches = arrivals.where(is_named(SEARCH)).withColumnRenamed(
+        "event_timestamp", "searched_at"
+    )
     new_views = arrivals.where(is_view).select(
         "event_day", "session_id", F.col("event_timestamp").alias("viewed_at"), "recipe_id"
     )
 
     days = days_in(arrivals, margin=1)
-    old_searches = _near(store.read(SEARCH_OUTCOMES, days), "searched_at", arrivals, periods_after=0)
+    old_outcomes = store.read(SEARCH_OUTCOMES, days)
+    old_searches = _near(old_outcomes, "searched_at", arrivals, periods_after=0)
     old_views = _near(store.read(SHOWN_RECIPES, days), "viewed_at", arrivals, periods_after=1)
     key = SEARCH_OUTCOMES.key
     searches = new_searches.select(*key).union(old_searches.select(*key)).distinct()

@@ -57,7 +57,8 @@ WITH instants AS (
 )
 SELECT starts.user_id, visit_start, max(event_timestamp) AS visit_end,
        sum(events)::BIGINT AS event_count
-FROM instants ASOF JOIN starts ON instants.user_id = starts.user_id AND event_timestamp >= visit_start
+FROM instants
+ASOF JOIN starts ON instants.user_id = starts.user_id AND event_timestamp >= visit_start
 GROUP BY ALL
 """
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.functions.times import bucket_start, interval, time_bucket
-from ladlework.operators.joins import null_safe_join
+from ladlework.operators.joins import rows_not_in
 from ladlework.operators.ranking import top_n
 from ladlework.operators.sequence import trailing_distinct_counts
 from ladlework.plans.activity.events import EVENT_COLUMNS, event_day, recipe_rows, with_fields
-from ladlework.plans.activity.sessions import daily_session_measures, session_day_spans
+from ladlework.plans.activity.sessions import daily_session_measures, joint_span, session_day_spans
 from ladlework.sources.scratch import materialize
 from ladlework.sources.store import Changes, Store, StoredTable, days_in
 from ladlework.sources.tables import Tables
@@ -48,17 +48,15 @@ LATEST_COUNTED_VIEW = "24 hours"
 
 
 def merge_clean_events(store: Store, activity: DataFrame) -> Changes:
-    """Upsert the batch's events, each with the earliest load time known for it."""
-    earliest = F.min("first_loaded_at").alias("first_loaded_at")
+    """Upsert the batch's events that are new, or were loaded earlier than was known."""
     arrivals = materialize(
         with_fields(activity, "event_name", "recipe_id")
-        .withColumnRenamed("loaded_at", "first_loaded_at")
         .groupBy(event_day(), *EVENT_COLUMNS)
-        .agg(earliest)
+        .agg(F.min("loaded_at").alias("first_loaded_at"))
     )
     stored = store.read(CLEAN_EVENTS, days_in(arrivals))
-    repeats = null_safe_join(stored, arrivals, CLEAN_EVENTS.key, "left_semi")
-    return {CLEAN_EVENTS: arrivals.unionByName(repeats).groupBy(*CLEAN_EVENTS.key).agg(earliest)}
+    no_earlier = F.col("rows.first_loaded_at") >= F.col("others.first_loaded_at")
+    return {CLEAN_EVENTS: rows_not_in(arrivals, stored, CLEAN_EVENTS.key, no_earlier)}
 
 
 def merge_daily_sessions(store: Store, activity: DataFrame) -> Changes:
@@ -68,7 +66,7 @@ def merge_daily_sessions(store: Store, activity: DataFrame) -> Changes:
         store.read(SESSION_SPANS, days_in(arrivals))
         .unionByName(arrivals)
         .groupBy("event_day", "session_id")
-        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"))
+        .agg(*joint_span())
     )
     return {SESSION_SPANS: arrivals, DAILY_SESSIONS: daily_session_measures(spans)}
 

@@ -74,7 +74,7 @@ def merge_visits(store: Store, activity: DataFrame) -> Changes:
     days = days_in(arrivals)
     if not days:
         return {}
-    fresh = materialize(rows_not_in(arrivals, store.read(COUNTED_EVENTS, days)))
+    fresh = materialize(rows_not_in(arrivals, store.read(COUNTED_EVENTS, days), arrivals.columns))
 
     recent_days = store.days_from(VISITS, min(days) - datetime.timedelta(days=1))
     before = store.read(VISITS, recent_days).join(

@@ -1,6 +1,7 @@
 """Looking at the plans that Spark ran."""
 
 import contextlib
+import itertools
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,23 +10,35 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 
 
 @contextlib.contextmanager
-def only_scalable_steps(spark: SparkSession) -> Iterator[None]:
-    """Fail if any query run inside, intermediate ones included, has a cross join or runs Python."""
+def recorded_steps(spark: SparkSession) -> Iterator[list[str]]:
+    """Give a list that, on leaving, describes each step of every query run inside.
+
+    Queries that write intermediate tables are included, and a step that is shared counts once.
+    """
     history = spark._jsparkSession.sharedState().statusStore()
 
-    def executions_newest_first():
+    def queries_newest_first() -> Iterator[int]:
         spark._jsc.sc().listenerBus().waitUntilEmpty()
-        executions = history.executionsList().reverseIterator()
-        while executions.hasNext():
-            yield executions.next()
-
-    last_before = next((execution.executionId() for execution in executions_newest_first()), -1)
-    yield
-    for execution in executions_newest_first():
-        if execution.executionId() <= last_before:
-            break
-        plan = execution.physicalPlanDescription()
-        assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
+        queries = history.executionsList().reverseIterator()
+        while queries.hasNext():
+            yield queries.next().executionId()
+
+    steps: list[str] = []
+    last_before = next(queries_newest_first(), -1)
+    yield steps
+    for query in itertools.takewhile(lambda query: query > last_before, queries_newest_first()):
+        nodes = history.planGraph(query).allNodes().iterator()
+        while nodes.hasNext():
+            steps.append(nodes.next().desc())
+
+
+@contextlib.contextmanager
+def only_scalable_steps(spark: SparkSession) -> Iterator[None]:
+    """Fail if any query run inside has a cross join or calls Python."""
+    with recorded_steps(spark) as steps:
+        yield
+    assert steps
+    assert not [step for step in steps if any(name in step for name in UNSCALABLE_STEPS)]
 
 
 def final_plan(result: DataFrame) -> str:

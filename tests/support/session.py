@@ -9,6 +9,7 @@ def start_test_session() -> SparkSession:
     """A local session in a zone with daylight saving, which must not affect any result."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",

@@ -81,7 +81,7 @@ def event(event_id: int, session: str | None, at: str, name: str, user=None, **f
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """Rows drawn from few values, so that ties and repeats abound. Any nullable column has nulls."""
+    """Rows drawn from few values, so that ties and repeats abound, with nulls where allowed."""
     draw = _Draw(seed)
     cities = _cities(draw)
     return {

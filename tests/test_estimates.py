@@ -94,15 +94,17 @@ def test_frequent_searches_under_a_long_tail(spark):
 def test_tag_audience_overlap(spark, data_dir):
     holders = sets_by_key(sql_rows(data_dir, f"SELECT tag, customer_id FROM ({CUSTOMER_TAGS})"))
     expected = [
-        (a, b, near(either := len(holders[a] | holders[b])), near(len(holders[a] & holders[b]), either))
+        (a, b, near(either), near(len(holders[a] & holders[b]), either))
         for a, b in itertools.combinations(sorted(holders), 2)
+        for either in [len(holders[a] | holders[b])]
     ]
     assert sorted(rows_of(menu.approx_tag_audience_overlap(spark, data_dir))) == expected
 
 
 def test_overlap_of_more_customers_than_a_sketch_can_list(spark):
     def audience(tag, start, end):
-        return spark.range(start, end).select(F.col("id").alias("customer_id"), F.lit(tag).alias("tag"))
+        return spark.range(start, end).toDF("customer_id").withColumn("tag", F.lit(tag))
 
     answers = audience("a", 0, 300_000).union(audience("b", 200_000, 400_000))
-    assert rows_of(audience_overlaps(answers)) == [("a", "b", near(400_000), near(100_000, 400_000))]
+    expected = ("a", "b", near(400_000), near(100_000, 400_000))
+    assert rows_of(audience_overlaps(answers)) == [expected]

@@ -203,10 +203,12 @@ def test_forecast_beats_repeating_the_last_week(spark, sample_dir, tmp_path):
     last, actual, forecast = np.array([row[1:] for row in rows]).T
     error, baseline_error = abs(forecast - actual).mean(), abs(last - actual).mean()
     assert (forecast >= 0).all() and error <= 0.95 * baseline_error
-    assert read_metrics(tmp_path) == pytest.approx({"error": error, "baseline_error": baseline_error})
+    metrics = {"error": error, "baseline_error": baseline_error}
+    assert read_metrics(tmp_path) == pytest.approx(metrics)
 
     tables = Tables(spark, sample_dir)
-    blind = forecast_audiences(tables.website_activity.where(is_before(FORECAST_WEEK)), tables.recipe)
+    history = tables.website_activity.where(is_before(FORECAST_WEEK))
+    blind = forecast_audiences(history, tables.recipe)
     assert_same_rows(blind.drop("actual_sessions"), rows_of(result.drop("actual_sessions")))
 
 
@@ -220,6 +222,7 @@ def test_planted_substitutes_are_found(spark, tmp_path):
         for number in range(60)
         for sides in [draw.sample([f"{first}-side{side}" for side in range(8)], 4)]
     ]
-    lists = ranked_lists(models.ingredient_substitutes(spark, write_tables(tmp_path, recipe=recipes)))
+    folder = write_tables(tmp_path, recipe=recipes)
+    lists = ranked_lists(models.ingredient_substitutes(spark, folder))
     for first, second in staples.items():
         assert (lists[first][0], lists[second][0]) == (second, first)
