@@ -1,6 +1,5 @@
 """Taste segments: k-means clusters of customers by the tags they hold."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +13,22 @@ from ladlework.sources.tables import Tables
 _SEGMENTS_SCHEMA = "customer_id bigint, tag_count bigint, segment_id bigint, centre_distance double"
 
 
-def taste_segments(held: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
+def taste_segments(held: DataFrame, segments: int = 8, starts: int = 3) -> DataFrame:
     """Each customer's `segment_id`, from distinct (`customer_id`, `tag`) rows.
 
     A customer is a vector with a one for each tag they hold. `centre_distance` is its squared
-    distance from the mean vector of their segment.
+    distance from the mean vector of their segment. K-means can settle on a poor split, so the
+    best of several `starts` is kept.
     """
     customers = materialize(held.groupBy("customer_id").agg(F.collect_list("tag").alias("tags")))
     if customers.isEmpty():
         return held.sparkSession.createDataFrame([], _SEGMENTS_SCHEMA)
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="tags", outputCol="features"),
-            KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment_id"),
-        ]
-    )
-    assigned = pipeline.fit(customers).transform(customers).drop("features")
+    vocabulary = CountVectorizer(inputCol="tags", outputCol="features").fit(customers)
+    vectors = vocabulary.transform(customers)
+    clustering = KMeans(k=segments, maxIter=50, tol=1e-3, predictionCol="segment_id")
+    attempts = [clustering.setSeed(seed).fit(vectors) for seed in range(starts)]
+    best = min(attempts, key=lambda model: model.summary.trainingCost)
+    assigned = best.transform(vectors).drop("features")
     return _with_centre_distance(materialize(assigned))
 
 

@@ -18,10 +18,10 @@ from ladlework.plans.activity.engagement import (
 )
 from ladlework.plans.activity.events import SEARCH, distinct_events, event_day, is_named
 from ladlework.plans.activity.sessions import joint_span, session_days
-from ladlework.sources.scratch import materialize, scratch_folder
+from ladlework.sources.scratch import materialize
 from ladlework.sources.store import Changes, Store, StoredTable, days_in
 from ladlework.sources.tables import Tables
-from ladlework.streaming.runner import calendar_batches
+from ladlework.streaming.runner import backfill
 
 # Only searches and recipe events are counted, so only they need be recognized when repeated.
 COUNTED_EVENTS = StoredTable(
@@ -73,14 +73,9 @@ def merge_daily_report(store: Store, activity: DataFrame) -> Changes:
 def daily_report_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the daily session report from one batch per load week, resuming after a stop.
-
-    A finished week is never read again, so the input should end with a complete week.
-    """
+    """Keep the daily session report current, taking in one batch per load week."""
     activity = Tables(spark, data_dir).website_activity
-    store = Store(spark, output_dir or scratch_folder(spark, "daily-report"))
-    for name, batch in calendar_batches(activity, "loaded_at", "week"):
-        store.apply(name, batch, merge_daily_report)
+    store = backfill(activity, "loaded_at", "week", merge_daily_report, output_dir)
     return store.read(DAILY_REPORT)
 
 

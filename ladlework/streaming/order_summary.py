@@ -9,10 +9,9 @@ from ladlework.plans.orders.cohorts import (
     largest_orders,
     order_totals,
 )
-from ladlework.sources.scratch import materialize, scratch_folder
 from ladlework.sources.store import Changes, Store, StoredTable
 from ladlework.sources.tables import Tables
-from ladlework.streaming.runner import calendar_batches
+from ladlework.streaming.runner import backfill
 
 ORDER_SUMMARY = StoredTable(
     "order_summary",
@@ -28,7 +27,6 @@ def merge_order_summary(store: Store, headers: DataFrame) -> Changes:
     An order that missed a customer's top places can never regain one, so the stored leaders are
     all that need be remembered of earlier orders.
     """
-    headers = materialize(headers)
     new_totals = order_totals(headers)
     known = store.read(ORDER_SUMMARY).join(new_totals, "customer_key", "left_semi")
     totals = (
@@ -57,12 +55,8 @@ def read_order_summary(store: Store) -> DataFrame:
 def urgent_order_summary_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge urgent automobile orders into a stored top-three summary, one batch per order year.
-
-    A finished year is never read again, so the input should end with a complete year.
-    """
+    """Merge urgent automobile orders into a stored top-three summary, one batch per order year."""
     tables = Tables(spark, data_dir)
-    store = Store(spark, output_dir or scratch_folder(spark, "order-summary"))
-    for name, orders in calendar_batches(tables.orders, "o_orderdate", "year"):
-        store.apply(name, URGENT_AUTOMOBILE.orders(tables.customer, orders), merge_order_summary)
+    headers = URGENT_AUTOMOBILE.orders(tables.customer, tables.orders)
+    store = backfill(headers, "order_date", "year", merge_order_summary, output_dir)
     return read_order_summary(store)

@@ -1,15 +1,12 @@
 """Feeding a store, from a stream or from a table cut into calendar periods."""
 
-import datetime
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ladlework.functions.times import interval, midnight
+from ladlework.sources.files import Folder
 from ladlework.sources.scratch import scratch_folder
-from ladlework.sources.store import Merge, Store, days_in
+from ladlework.sources.store import Merge, Store
 
 
 def start_stream(
@@ -45,18 +42,23 @@ def catch_up(source: DataFrame, merge: Merge, output_dir: str | None) -> Store:
     return Store(source.sparkSession, output_dir)
 
 
-def calendar_batches(rows: DataFrame, timestamp: str, unit: str) -> Iterator[tuple[str, DataFrame]]:
-    """The name and rows of each `week`, `month` or `year` that has any, oldest first.
+def backfill(
+    rows: DataFrame, timestamp: str, unit: str, merge: Merge, output_dir: str | None
+) -> Store:
+    """Merge a table into a store as one batch per `week`, `month` or `year` of the timestamp.
 
-    Undated rows come last. A batch is a plain range of the timestamp, so reading it skips the
-    parts of the table that lie outside.
+    The oldest goes first and undated rows go last. Periods that the store has finished are left
+    out, so the table should end with a complete one. A filter on a timestamp without a zone lets
+    Spark skip no part of a Parquet file, so the batches are first split into folders in one pass.
     """
-    at = F.col(timestamp)
-    first_days = days_in(rows.select(F.trunc(F.to_date(at), unit).alias(unit)), unit)
-    for first_day in sorted(first_days, key=lambda day: day or datetime.date.max):
-        if first_day is None:
-            yield "undated", rows.where(at.isNull())
-        else:
-            start = midnight(F.lit(first_day))
-            end = start + interval(f"1 {unit}")
-            yield f"{unit}-{first_day}", rows.where((at >= start) & (at < end))
+    spark = rows.sparkSession
+    store = Store(spark, output_dir or scratch_folder(spark, "backfill"))
+    period = F.coalesce(F.trunc(F.to_date(timestamp), unit).cast("string"), F.lit("undated"))
+    pending = rows.withColumn("batch", period).where(~F.col("batch").isin(store.finished_batches))
+    staging = Folder(spark, scratch_folder(spark, "batches"))
+    pending.write.partitionBy("batch").parquet(staging.path("pending"))
+    for folder in staging.names_in("pending"):
+        if folder.startswith("batch="):
+            batch = spark.read.schema(rows.schema).parquet(staging.path(f"pending/{folder}"))
+            store.apply(folder.removeprefix("batch="), batch, merge)
+    return store
