@@ -17,8 +17,8 @@ def point(lon: ColumnOrName = "lon", lat: ColumnOrName = "lat") -> Column:
 
 
 def is_complete(location: Column) -> Column:
-    """Whether the point has both coordinates."""
-    return location["lat"].isNotNull() & location["lon"].isNotNull()
+    """Whether both of the point's coordinates are numbers."""
+    return F.nanvl(location["lat"] + location["lon"], F.lit(None)).isNotNull()
 
 
 def distance_metres(a: Column, b: Column) -> Column:

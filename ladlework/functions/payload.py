@@ -6,6 +6,7 @@ follows it. These expressions close both gaps.
 """
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,7 +19,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
-_PLAIN_STRING = r'"[\w .-]*+"'
+# Java checks a class of listed characters with one table lookup, which is faster than ranges.
+_PLAIN_STRING = f'"[{string.ascii_letters}{string.digits}_ .-]*"'
 _ANY_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _TYPE_BY_FIRST_CHARACTER = {
     "s": "string",
@@ -34,7 +36,7 @@ def payload_fields(payload: Column, keys: Sequence[str]) -> Column:
 
     A field is null if it is absent or JSON null. Most payloads are flat objects of plain words and
     whole numbers. One pattern proves those well formed and their fields are cut straight out of
-    the text, at about half the cost of the JSON reader, which gets all the others.
+    the text, which is cheaper than the JSON reader that gets all the others.
     """
     if not all(re.fullmatch(r"\w+", key, re.ASCII) for key in keys):
         raise ValueError(f"Payload keys must be made of letters, digits and underscores: {keys}")

@@ -1,14 +1,19 @@
 """Intermediate tables, kept in the shared folder that `spark.checkpoint.dir` names."""
 
+import contextlib
 import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The address of a new folder that every executor can reach.
@@ -28,10 +33,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    _written_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the new folders that `materialize` made inside, and nothing else.
+
+    This keeps a stream that runs for weeks from filling the shared folder. Results must have been
+    stored elsewhere by then.
+    """
+    written: list[str] = []
+    outer_scope = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer_scope)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -2,8 +2,8 @@
 
 A batch writes only its changed rows, into new folders, and then records those folders in one
 small commit file. Readers follow the latest commit file, so they see all of a batch or none of it
-in every table at once, and a batch that was cut short leaves nothing they would read. Nothing is
-overwritten or removed. A store has one writer at a time.
+in every table at once, and a batch that was cut short leaves nothing they would read. No stored
+file is overwritten or removed. A store has one writer at a time.
 """
 
 import datetime
@@ -20,9 +20,11 @@ from pyspark.sql.types import StructType
 
 from ladlework.operators.ranking import first_per_group
 from ladlework.sources.files import Folder
+from ladlework.sources.scratch import scratch_scope
 
 Day = datetime.date | None
 
+_CALENDAR = range(datetime.date.min.toordinal(), datetime.date.max.toordinal() + 1)
 _COMMITS = "_commits"
 _DELETED = "is_deleted"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -58,8 +60,8 @@ def with_deletions(upserts: DataFrame, deleted_keys: DataFrame) -> DataFrame:
 def days_in(rows: DataFrame, column: str = "event_day", margin: int = 0) -> set[Day]:
     """The dates in a column, and those up to `margin` days before and after them."""
     days = {row[column] for row in rows.select(column).distinct().collect()}
-    shifts = [datetime.timedelta(days=shift) for shift in range(-margin, margin + 1)]
-    return days | {day + shift for day in days if day for shift in shifts}
+    near = {day.toordinal() + shift for day in days if day for shift in range(-margin, margin + 1)}
+    return days | {datetime.date.fromordinal(day) for day in near if day in _CALENDAR}
 
 
 class Store:
@@ -79,7 +81,7 @@ class Store:
         """Commit the changes that `merge` makes of a batch; return False if it was done before."""
         if batch in self.finished_batches:
             return False
-        with ThreadPoolExecutor() as pool:
+        with scratch_scope(self._spark), ThreadPoolExecutor() as pool:
             writes = {
                 table.name: pool.submit(
                     inheritable_thread_target(self._spark)(self._write_changes), table, changes

@@ -1,7 +1,5 @@
 """Each signed-in user's visits: runs of events with no long pause, across site sessions."""
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,12 +69,12 @@ def merge_visits(store: Store, activity: DataFrame) -> Changes:
         .select(event_day(), "user_id", "event_id", "event_timestamp")
         .distinct()
     )
-    days = days_in(arrivals)
+    days = days_in(arrivals, margin=1)
     if not days:
         return {}
     fresh = materialize(rows_not_in(arrivals, store.read(COUNTED_EVENTS, days), arrivals.columns))
 
-    recent_days = store.days_from(VISITS, min(days) - datetime.timedelta(days=1))
+    recent_days = store.days_from(VISITS, min(days))
     before = store.read(VISITS, recent_days).join(
         fresh.select("user_id").distinct(), "user_id", "left_semi"
     )

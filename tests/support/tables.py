@@ -55,12 +55,14 @@ COLUMNS = {
 
 
 def append_rows(folder: Path | str, name: str, rows: Sequence[tuple]) -> None:
-    """Add one file with these rows to a table."""
+    """Add one file with these rows to a table, in such a way that a stream sees it whole."""
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     schema = pa.schema(COLUMNS[name])
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(table, table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
+    draft = table_dir / "_draft"
+    pq.write_table(table, draft)
+    draft.rename(table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:

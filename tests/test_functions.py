@@ -138,6 +138,7 @@ def test_distances(spark):
 
     assert between((10, 20), (10, 20)) == 0
     assert between((10, None), (10, 20)) is None
+    assert between((10, 20), (math.nan, 20)) is None
     assert between((-170, -12.3), (10, 12.3)) == pytest.approx(math.pi * EARTH_RADIUS_METRES)
     assert between((179.5, 0), (-179.5, 0)) == pytest.approx(between((0, 0), (1, 0)))
     assert value_of(spark, whole_miles(F.lit(2.5 * 1609))) == 3

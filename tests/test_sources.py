@@ -3,13 +3,14 @@
 from datetime import date
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from ladlework.sources.files import Folder
-from ladlework.sources.scratch import scratch_folder
-from ladlework.sources.store import Store, StoredTable, with_deletions
+from ladlework.sources.scratch import materialize, scratch_folder, scratch_scope
+from ladlework.sources.store import Store, StoredTable, days_in, with_deletions
 from ladlework.sources.tables import SCHEMAS, InputError, Tables
 from tests.support.compare import assert_same_rows
 
@@ -61,6 +62,20 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch_folder(cluster_session(None), "step")
 
 
+def test_a_scratch_scope_removes_only_the_tables_made_in_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = [Path(urlparse(file).path) for file in materialize(before).inputFiles()]
+        assert inside and all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.count() == 3
+
+
+def test_neighbouring_days_stay_within_the_calendar(batch):
+    days = days_in(batch((date.max, "a", 1), (None, "a", 1)), "day", margin=1)
+    assert days == {date(9999, 12, 30), date.max, None}
+
+
 def test_a_published_table_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_table("numbers", spark.range(3))

@@ -2,13 +2,16 @@
 
 import json
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from ladlework import streaming
 from ladlework.sources.store import Store
+from ladlework.sources.tables import Tables
 from ladlework.streaming import sql
+from ladlework.streaming.runner import start_stream
+from ladlework.streaming.traffic import DAILY_SESSIONS, merge_daily_sessions
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.plans import only_scalable_steps
 from tests.support.tables import append_rows, awkward_tables, event, write_tables
@@ -81,6 +84,20 @@ def test_a_table_in_a_single_file_can_be_streamed(spark, sample_dir):
     assert_matches_sql(result, sample_dir, sql.STREAM_DAILY_SESSIONS)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    first, second = (event(1, session, "2024-01-01", "search") for session in "ab")
+    data_dir = write_tables(tmp_path / "in", website_activity=[first])
+    source, output_dir = Tables(spark, data_dir).stream("website_activity"), str(tmp_path / "out")
+    stream = start_stream(source, merge_daily_sessions, output_dir, every="1 second")
+    try:
+        stream.processAllAvailable()
+        append_rows(data_dir, "website_activity", [second])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(Store(spark, output_dir).read(DAILY_SESSIONS), [(date(2024, 1, 1), 2, 0.0)])
+
+
 def test_a_late_event_joins_two_visits(spark, tmp_path):
     ends = ["2024-01-01 23:30", "2024-01-02 00:30"]
     first, last = map(datetime.fromisoformat, ends)

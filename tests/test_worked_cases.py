@@ -6,8 +6,10 @@ The people and emails are made up for the tests.
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ladlework.plans import activity, customers, delivery, orders
+from ladlework.plans.delivery.suppliers import nearest_supplier_report
 from ladlework.plans.orders.report import recent_customer_report
 from ladlework.sources.tables import Tables
 from tests.support.compare import assert_same_rows, rows_of
@@ -42,6 +44,17 @@ def test_southernmost_point_strict_supplier_match_and_ties(spark, tmp_path):
     assert rows_of(delivery.served_customer_count(spark, folder)) == [(2,)]
 
 
+def test_identifiers_may_be_text(spark, awkward_dir):
+    def with_text_ids(rows):
+        ids = {"customer_id", "supplier_id"} & set(rows.columns)
+        return rows.withColumns({name: F.lpad(name, 12, "0") for name in ids})
+
+    tables = Tables(spark, awkward_dir)
+    inputs = [tables.customer_data, tables.customer_address, tables.us_cities, tables.supplier_info]
+    expected = rows_of(with_text_ids(nearest_supplier_report(*inputs)))
+    assert rows_of(nearest_supplier_report(*map(with_text_ids, inputs))) == expected
+
+
 def test_nobody_is_served_without_a_matched_supplier(spark, tmp_path):
     folder = write_tables(
         tmp_path,
