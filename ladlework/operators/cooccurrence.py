@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladlework.operators.joins import skew_join
+from ladlework.operators.joins import expanding_join
 from ladlework.operators.ranking import top_n
 from ladlework.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def pair_counts(members: DataFrame, at_least: int = 1) -> DataFrame:
     """
     others = members.withColumnRenamed("item", "other_item")
     counts = (
-        skew_join(members, others, ["basket"], rows_per_task=_ITEMS_PER_TASK)
+        expanding_join(members, others, ["basket"], rows_per_task=_ITEMS_PER_TASK)
         .where(F.col("item") < F.col("other_item"))
         .groupBy("item", "other_item")
         .agg(F.count("*").alias("baskets"))

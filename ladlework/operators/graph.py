@@ -130,7 +130,6 @@ def _number_and_pack(
 def _walk_one_step(scores: DataFrame, moves: DataFrame, jumps: DataFrame) -> DataFrame:
     followed = (
         scores.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .hint("shuffle_hash")
         .join(moves, ["id", "share"])
         .select("score", F.inline("moves"))
         .select("target_id", F.col("score") * F.col("probability"))

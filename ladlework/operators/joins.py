@@ -2,7 +2,7 @@
 
 Adaptive execution splits a hot key only where both sides of a join come straight from a shuffle,
 and it judges by input size, which says little about a many-to-many join. These operators cover
-the other cases.
+the other cases. Each broadcasts a side only after checking its size, and salts the join otherwise.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,12 @@ from pyspark.sql.types import ArrayType
 from ladlework.session import task_count
 from ladlework.sources.scratch import materialize
 
-MAX_BROADCAST_BYTES = 10 * 2**20
-MAX_BROADCAST_ROWS = 500_000
-MAX_INLINE_ROWS = 500
-MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_ROWS = 2_000_000
+MAX_INLINE_ROWS = 200
+
+_MAX_HOT_KEYS = 10_000
+_LOOKUPS_PER_TASK = 50_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -25,12 +27,32 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def skew_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = 50_000,
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a large table to one that has few rows per key and may be small.
+
+    A small lookup is broadcast, so `rows` is not shuffled at all. Unless its source files already
+    show it to be small, the lookup is computed now and measured.
+    """
+    if not _is_small(lookup):
+        lookup = materialize(lookup)
+        if not _is_small(lookup) or lookup.count() > MAX_BROADCAST_ROWS:
+            return salted_join(rows, lookup, on, how, _LOOKUPS_PER_TASK)
+    return rows.join(F.broadcast(lookup), list(on), how)
+
+
+def expanding_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_task: int
+) -> DataFrame:
+    """An inner join in which each left row gives rise to many, shared out over all tasks."""
+    if _is_small(right):
+        return spread(left, *left.columns).join(F.broadcast(right), list(on))
+    return salted_join(left, right, on, "inner", rows_per_task)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, rows_per_task: int
 ) -> DataFrame:
     """An inner, left, semi or anti join that salts the keys which are hot in `left`.
 
@@ -39,41 +61,28 @@ def skew_join(
     partition it came from, so exact copies are spread too and a retried task deals the same way.
     `left` is read twice, the first time for its keys only.
     """
-    needed = F.ceil(F.col("count") / rows_per_task)
+    most_shares = 4 * task_count(left.sparkSession)
     hot_keys = F.broadcast(
         left.groupBy(*on)
         .count()
         .where(F.col("count") > rows_per_task)
         .orderBy(F.desc("count"), *on)
-        .limit(MAX_HOT_KEYS)
-        .select(*on, F.least(needed, F.lit(4 * task_count(left.sparkSession))).alias("_shares"))
+        .limit(_MAX_HOT_KEYS)
+        .select(*on, F.ceil(F.col("count") / rows_per_task).alias("_shares"))
     )
-    shares = F.coalesce("_shares", F.lit(1))
+    shares = F.least(F.coalesce("_shares", F.lit(1)), F.lit(most_shares))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(hot_keys, list(on), "left").select(*rows.columns, salt.alias("_salt"))
+        # Null keys match nothing in the end, but they can be as hot as any other on the way.
+        marked = rows.alias("rows").join(hot_keys.alias("others"), _same(on), "left")
+        return marked.select("rows.*", salt.alias("_salt"))
 
-    row_hash = F.hash(*left.columns).cast("bigint")
+    row_hash = F.hash("rows.*").cast("bigint")
     dealt = salted(left, F.pmod(row_hash + F.spark_partition_id(), shares))
     copied = salted(right, F.explode(F.sequence(F.lit(0), shares - 1)))
     return spread(dealt, *on, "_salt").join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join a large table to one that is expected to be small, checking that it is.
-
-    A small lookup is broadcast, so `rows` is not shuffled at all; otherwise the join is salted.
-    Unless the size of its source files shows it to be small, the lookup is computed and counted.
-    """
-    if _planned_bytes(lookup) > MAX_BROADCAST_BYTES:
-        lookup = materialize(lookup)
-        if lookup.count() > MAX_BROADCAST_ROWS:
-            return skew_join(rows, lookup, on, how)
-    return rows.join(F.broadcast(lookup), list(on), how)
-
-
 def as_small_array(lookup: DataFrame) -> Column | None:
     """All rows as a constant array of structs, or None if there are over `MAX_INLINE_ROWS`."""
     head = lookup.select(F.to_json(F.struct(*lookup.columns))).take(MAX_INLINE_ROWS + 1)
@@ -118,6 +127,7 @@ def _same(names: Sequence[str]) -> list[Column]:
     return [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in names]
 
 
-def _planned_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for the rows. It starts from file sizes and credits no filter."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _is_small(rows: DataFrame) -> bool:
+    """Check the optimizer's size for the rows. It starts from file sizes and credits no filter."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= MAX_BROADCAST_BYTES

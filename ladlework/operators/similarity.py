@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladlework.operators.joins import lookup_join, skew_join
+from ladlework.operators.joins import expanding_join, lookup_join
 from ladlework.sources.scratch import materialize
 
 _SETS_PER_TASK = 500
@@ -35,7 +35,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     matches = materialize(_similar_kinds(kinds, threshold).unionByName(with_itself))
 
     ids = materialize(sets.join(kinds, "members").select("kind", "id"))
-    pairs = skew_join(
+    pairs = expanding_join(
         ids.join(matches, "kind"),
         ids.toDF("other_kind", "other_id"),
         ["other_kind"],
@@ -82,7 +82,7 @@ def _similar_kinds(kinds: DataFrame, threshold: Fraction) -> DataFrame:
     ).toDF("other_kind", "other_size", "signature")
 
     candidates = (
-        skew_join(larger, smaller, ["signature"], rows_per_task=_SETS_PER_TASK)
+        expanding_join(larger, smaller, ["signature"], rows_per_task=_SETS_PER_TASK)
         .where(F.struct(other_size, "other_kind") < F.struct(size, "kind"))
         .where(other_size >= smallest_match)
         .select("kind", "other_kind")

@@ -16,7 +16,7 @@ from ladlework.functions.geo import (
     unit_vector,
 )
 from ladlework.operators.columns import with_computed_once
-from ladlework.operators.joins import as_small_array, lookup_join, skew_join
+from ladlework.operators.joins import as_small_array, expanding_join, lookup_join
 from ladlework.operators.ranking import top_n
 from ladlework.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def within_radius(rows: DataFrame, sites: DataFrame, radius_metres: float) -> Da
     is_near = (straight_line < chord - _CHORD_MARGIN) | (
         (straight_line <= reach) & (metres <= radius_metres)
     )
-    pairs = skew_join(placed, offered, _CELL, rows_per_task=_POINTS_PER_TASK).where(is_near)
+    pairs = expanding_join(placed, offered, _CELL, rows_per_task=_POINTS_PER_TASK).where(is_near)
     return pairs.select(*rows.columns, *sites.columns, metres.alias("metres"))
 
 
@@ -113,7 +113,7 @@ def diameters(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     rim = materialize(members.join(limits, keys).where(F.col("offset") >= F.col("rim_offset")))
     far_ends = rim.select(*keys, F.col("here").alias("there"))
     return (
-        skew_join(rim, far_ends, keys, rows_per_task=_POINTS_PER_TASK)
+        expanding_join(rim, far_ends, keys, rows_per_task=_POINTS_PER_TASK)
         .groupBy(*keys, "point_count")
         .agg(F.max(distance_metres(F.col("here"), F.col("there"))).alias("metres"))
     )

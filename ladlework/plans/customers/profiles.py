@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.text import lower_key, without_quotes
 from ladlework.operators.graph import connected_groups
-from ladlework.operators.joins import skew_join
+from ladlework.operators.joins import lookup_join
 from ladlework.operators.ranking import first_per_group
 from ladlework.plans.activity.events import ORDER_KIT, recipe_rows, rows_named
 from ladlework.plans.delivery.places import valid_customer_ids
@@ -70,7 +70,7 @@ def households(customers: DataFrame, activity: DataFrame) -> DataFrame:
         .where(F.col("accounts") > 1)
     )
     accounts = customers.select(F.col("customer_id").alias("node"), F.lit(1).alias("weight"))
-    return connected_groups(accounts, skew_join(uses, lowest, ["kind", "shared"])).select(
+    return connected_groups(accounts, lookup_join(uses, lowest, ["kind", "shared"])).select(
         F.col("node").alias("customer_id"),
         F.col("group_id").alias("household_id"),
         F.col("group_weight").alias("household_size"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.geo import distance_metres, whole_miles
 from ladlework.functions.text import full_name
-from ladlework.operators.joins import lookup_join, repeat_for_each, skew_join
+from ladlework.operators.joins import expanding_join, lookup_join, repeat_for_each
 from ladlework.operators.ranking import ascending, first_per_group
 from ladlework.operators.spatial import with_nearest_sites
 from ladlework.plans.delivery.places import (
@@ -108,7 +108,7 @@ def affected_customer_report(
     )
     store_columns = [name for name in pairings.columns if name not in addresses.columns]
     return (
-        skew_join(pairings, people, ["customer_id"], rows_per_task=_PAIRINGS_PER_TASK)
+        expanding_join(pairings, people, ["customer_id"], rows_per_task=_PAIRINGS_PER_TASK)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "pairings")))
         .withColumn("customer_name", full_name("first_name", "last_name"))
         .orderBy(*ascending("customer_name", "customer_id", "copy"))

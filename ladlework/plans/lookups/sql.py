@@ -1,6 +1,6 @@
 """The lookups' results in plain DuckDB SQL, for the tests to compare with."""
 
-from ladlework.plans.activity.sql import PARSE_DEDUPE_EVENTS, PARSED_ROWS, TIMED_ROWS
+from ladlework.plans.activity.sql import PARSED_ROWS, PARSE_DEDUPE_EVENTS, TIMED_ROWS
 from ladlework.plans.delivery.sql import (
     ADDRESS_MATCHES,
     GEOCODE_FACILITIES,

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.functions.numbers import exact_sum
+from ladlework.operators.joins import lookup_join
 from ladlework.operators.ranking import top_n
 from ladlework.sources.tables import Tables
 
@@ -40,7 +41,7 @@ class Cohort:
 
     def orders(self, customer: DataFrame, orders: DataFrame) -> DataFrame:
         """The headers of the cohort's orders."""
-        return self.restrict(self.priority_orders(orders), customer)
+        return lookup_join(self.priority_orders(orders), self.customers(customer), ["customer_key"])
 
 
 URGENT_AUTOMOBILE = Cohort(segment="AUTOMOBILE", priority="1-URGENT")

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladlework.operators.joins import lookup_join
+from ladlework.plans.orders.cohorts import order_headers
 from ladlework.sources.tables import Tables
 
 
 def faulty_orders(customer: DataFrame, orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """The order keys with no header, no known customer, no lines or a repeated line number."""
-    headers = orders.join(customer, F.col("o_custkey") == F.col("c_custkey"), "left").select(
-        F.col("o_orderkey").alias("order_key"),
-        F.lit(True).alias("has_order"),
-        F.col("c_custkey").isNotNull().alias("has_customer"),
+    known = customer.select("c_custkey", F.lit(True)).toDF("customer_key", "has_customer")
+    placed = order_headers(orders).select("customer_key", "order_key")
+    headers = lookup_join(placed, known, ["customer_key"], "left").select(
+        "order_key", F.lit(True).alias("has_order"), "has_customer"
     )
     lines = (
         lineitem.groupBy(F.col("l_orderkey").alias("order_key"), "l_linenumber")

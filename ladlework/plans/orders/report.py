@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlework.operators.joins import MAX_BROADCAST_ROWS
+from ladlework.operators.joins import lookup_join
 from ladlework.plans.orders.cohorts import (
     TOP_ORDERS,
     URGENT_AUTOMOBILE,
@@ -38,12 +38,11 @@ def recent_customer_report(
     """
     headers = cohort.priority_orders(orders)
     shortlist_size = limit * _SHORTLIST_FACTOR
-    if shortlist_size <= MAX_BROADCAST_ROWS:
-        shortlist = _latest(cohort.restrict(order_totals(headers), customer), shortlist_size)
-        shortlisted = materialize(headers.join(F.broadcast(shortlist), "customer_key", "left_semi"))
-        rows = materialize(_customer_rows(shortlisted, lineitem, n))
-        if rows.count() >= limit or order_totals(shortlisted).count() < shortlist_size:
-            return _latest(rows, limit)
+    shortlist = _latest(cohort.restrict(order_totals(headers), customer), shortlist_size)
+    shortlisted = materialize(lookup_join(headers, shortlist, ["customer_key"], "left_semi"))
+    rows = materialize(_customer_rows(shortlisted, lineitem, n))
+    if rows.count() >= limit or order_totals(shortlisted).count() < shortlist_size:
+        return _latest(rows, limit)
     return _latest(_customer_rows(materialize(cohort.orders(customer, orders)), lineitem, n), limit)
 
 

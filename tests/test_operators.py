@@ -29,19 +29,27 @@ def table(spark):
     return lambda rows, schema: materialize(spark.createDataFrame(list(rows), schema))
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request):
+    if request.param == "salted":
+        request.getfixturevalue("nothing_is_small")
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skew_join_equals_a_plain_join(table, draw, how):
+def test_salted_join_equals_a_plain_join(table, draw, how):
     keys = [0] * 10 + [1] * 5 + [2, 3, None]
     left = table([(draw.choice(keys), draw.randrange(50)) for _ in range(400)], "key int, a int")
     right = table([(0, 1), (0, 1), (2, 2), (None, 3), (9, 4)], "key int, b int")
-    salted = joins.skew_join(left, right, ["key"], how, rows_per_task=10)
+    salted = joins.salted_join(left, right, ["key"], how, rows_per_task=10)
     assert_same_rows(salted, rows_of(left.join(right, "key", how)))
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_skew_join_spreads_exact_copies(spark):
-    copies = spark.range(0, 64_000, numPartitions=64).select(F.least("id", F.lit(0)).alias("id"))
-    joined = joins.skew_join(copies, spark.range(3), ["id"], rows_per_task=1000)
+@pytest.mark.parametrize("key", [0, None])
+def test_salted_join_spreads_exact_copies(spark, key):
+    same_key = F.when(F.col("id") >= 0, key).otherwise(1).cast("bigint").alias("id")
+    copies = spark.range(0, 64_000, numPartitions=64).select(same_key)
+    joined = joins.salted_join(copies, spark.range(3), ["id"], "left", rows_per_task=1000)
     per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(count for _, count in per_task) < 64_000 / 3
 
@@ -107,6 +115,7 @@ def scattered_points(draw, count):
 
 
 @pytest.mark.parametrize("radius", [0, 500, 90_000, 6_000_000, 30_000_000])
+@pytest.mark.usefixtures("either_join")
 def test_within_radius(table, draw, radius):
     points = scattered_points(draw, 150)
     sites = scattered_points(draw, 100) + points[:5]
@@ -137,6 +146,7 @@ def test_nearest_sites(table, draw, monkeypatch, inline_rows):
     assert_same_rows(found.select("lat", "lon", "nearest.site_id"), [*expected, (None, 1.0, None)])
 
 
+@pytest.mark.usefixtures("either_join")
 def test_diameters(table, draw):
     groups = {
         "town": [(draw.uniform(40, 41), draw.uniform(5, 7)) for _ in range(1500)],
@@ -170,6 +180,7 @@ def test_page_rank_of_a_hub_whose_links_fill_several_rows(table):
 
 
 @pytest.mark.parametrize("giant_size", [1000, 20, 1], ids=["no giants", "few", "over 63"])
+@pytest.mark.usefixtures("either_join")
 def test_top_partners(table, draw, giant_size):
     sizes = [60, 60, 45, 30, 25] + [draw.randrange(1, 6) for _ in range(100)]
     contents = [draw.sample(range(60), size) for size in sizes]
@@ -185,6 +196,7 @@ def test_top_partners(table, draw, giant_size):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)], ids=str)
+@pytest.mark.usefixtures("either_join")
 def test_similar_sets(table, draw, threshold):
     sets = []
     for size in [1, 2, 3, 4, 5, 8, 9, 10, 12, 20, 36, 40, 44, 50, 55, 150]:
@@ -202,6 +214,7 @@ def test_similar_sets(table, draw, threshold):
     assert_same_rows(similar_sets(rows, threshold), expected)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_closest_spellings(table, draw):
     def words(count):
         return {"".join(draw.choices("abé😀 ", k=draw.randrange(1, 10))) for _ in range(count)}
