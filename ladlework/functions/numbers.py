@@ -21,6 +21,16 @@ def exact_sum(value: ColumnOrName) -> Column:
     return F.sum(as_column(value).cast("decimal(28,10)")).cast("double")
 
 
+def to_billionths(value: ColumnOrName) -> Column:
+    """A small number as a whole count of billionths, which add up fast and in any order alike."""
+    return F.floor(as_column(value) * 1e9)
+
+
+def from_billionths(count: ColumnOrName) -> Column:
+    """A count of billionths as a double."""
+    return as_column(count) / 1e9
+
+
 def wide_product(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The product of two counts as a decimal, since it can outgrow 64 bits."""
     return as_column(left).cast("decimal(18,0)") * as_column(right).cast("decimal(18,0)")

@@ -21,7 +21,7 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # Later merges are smaller, so they are composed first and the nodes are joined only once.
         final_labels = merges.pop()
         for merge in reversed(merges):
-            final_labels = materialize(_relabel(merge, "label", final_labels))
+            final_labels = _relabel(merge, "label", final_labels)
         labelled = materialize(_relabel(labelled, "label", final_labels))
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("group_id"), F.sum("weight").alias("group_weight")

@@ -49,31 +49,35 @@ def day_totals(days: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def report_from_totals(days: DataFrame) -> DataFrame:
-    """The daily report, from each day's `DAY_TOTALS` and top `recipe_id`.
-
-    A day is listed if it has a recipe event and a session that reaches a recipe.
-    """
-    is_dated = F.col("span_count") > 0
-    listed = is_dated & (F.col("viewing_sessions") > 0) & F.col("recipe_id").isNotNull()
-    return days.where(listed).select(
-        "event_day",
-        "unique_sessions",
-        ratio("span_seconds", "span_count").alias("avg_session_length"),
-        F.col("recipe_id").alias("most_popular_recipe_id"),
-        ratio("search_total", "viewing_sessions").alias("avg_num_search_events"),
+def with_daily_means(days: DataFrame) -> DataFrame:
+    """Add the daily report's two means to rows of `DAY_TOTALS`."""
+    return days.withColumns(
+        {
+            "avg_session_length": ratio("span_seconds", "span_count"),
+            "avg_num_search_events": ratio("search_total", "viewing_sessions"),
+        }
     )
 
 
+def listed_days(days: DataFrame) -> DataFrame:
+    """The report's columns, for days with a recipe event and a session that reaches a recipe."""
+    measures = ["avg_session_length", "most_popular_recipe_id", "avg_num_search_events"]
+    return days.dropna(subset=measures).select("event_day", "unique_sessions", *measures)
+
+
 def daily_engagement(events: DataFrame) -> DataFrame:
     """The daily report. A session that crosses midnight counts on each of its days."""
     top_recipes = top_recipe_per_day(recipe_event_counts(events, event_day()))
-    return report_from_totals(
+    days = (
         day_totals(session_days(events))
         .unionByName(top_recipes, allowMissingColumns=True)
         .groupBy("event_day")
-        .agg(*[F.max(name).alias(name) for name in [*DAY_TOTALS, "recipe_id"]])
+        .agg(
+            *[F.max(name).alias(name) for name in DAY_TOTALS],
+            F.max("recipe_id").alias("most_popular_recipe_id"),
+        )
     )
+    return listed_days(with_daily_means(days))
 
 
 def overall_engagement(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.numbers import ratio
 from ladlework.operators.cooccurrence import pair_counts
-from ladlework.operators.joins import repeat_for_each, spread
+from ladlework.operators.joins import lookup_join, repeat_for_each, spread
 from ladlework.plans.menu.catalog import recipe_labels
 from ladlework.plans.menu.preferences import customer_tags, tag_answers, tag_names
 from ladlework.sources.scratch import materialize
@@ -65,12 +65,11 @@ def audience_overlaps(answers: DataFrame) -> DataFrame:
     )
     others = sketches.toDF("other_tag", "other_audience")
     pairs = repeat_for_each(sketches.select("tag"), others.select("other_tag"))
+    pairs = spread(pairs.where(F.col("tag") < F.col("other_tag")), "tag", "other_tag")
     either = F.theta_union("audience", "other_audience", _AUDIENCE_PRECISION)
     both = F.theta_intersection("audience", "other_audience")
     return (
-        spread(pairs.where(F.col("tag") < F.col("other_tag")), "tag")
-        .join(sketches, "tag")
-        .join(others, "other_tag")
+        lookup_join(lookup_join(pairs, sketches, ["tag"]), others, ["other_tag"])
         .select(
             "tag",
             "other_tag",

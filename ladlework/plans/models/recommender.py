@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladlework.functions.numbers import from_billionths, to_billionths
 from ladlework.functions.text import label_set
 from ladlework.operators.joins import lookup_join, spread
 from ladlework.operators.ranking import top_n
@@ -69,8 +70,9 @@ def interest_scores(history: DataFrame, recipes: DataFrame) -> DataFrame:
     by the recipes that most of its followers saw, and a recipe's score adds up its share of those
     views over the user's interests, each weighted by how strong it is.
     """
+    tagged = recipes.select("recipe_id", label_set("tag_list").alias("tags"))
     tag_views = (
-        history.join(recipes.select("recipe_id", label_set("tag_list").alias("tags")), "recipe_id")
+        lookup_join(history, tagged, ["recipe_id"])
         .select("user_id", F.explode("tags").alias("tag"))
         .groupBy("user_id", "tag")
         .agg(F.count("*").alias("strength"))
@@ -78,11 +80,14 @@ def interest_scores(history: DataFrame, recipes: DataFrame) -> DataFrame:
     interests = materialize(
         top_n(tag_views, ["user_id"], [F.desc("strength"), "tag"], _INTERESTS_PER_USER).drop("rank")
     )
-    followed = history.join(interests, "user_id").groupBy("tag", "recipe_id").count()
+    followed = materialize(
+        lookup_join(history, interests, ["user_id"]).groupBy("tag", "recipe_id").count()
+    )
+    share = F.col("count") / (F.col("views") + _DAMPING)
     favourites = materialize(
         top_n(followed, ["tag"], [F.desc("count"), "recipe_id"], _FAVOURITES_PER_INTEREST)
         .join(followed.groupBy("tag").agg(F.sum("count").alias("views")), "tag")
-        .select("tag", "recipe_id", (F.col("count") / (F.col("views") + _DAMPING)).alias("share"))
+        .select("tag", "recipe_id", to_billionths(share).alias("share"))
     )
     # Only favourites can be recommended, so a user's list of seen ones stays short.
     seen = (
@@ -94,7 +99,7 @@ def interest_scores(history: DataFrame, recipes: DataFrame) -> DataFrame:
         lookup_join(spread(interests, "user_id").join(seen, "user_id", "left"), favourites, ["tag"])
         .where(F.col("seen").isNull() | ~F.array_contains("seen", F.col("recipe_id")))
         .groupBy(*_PAIR)
-        .agg(F.round(F.sum(F.col("strength") * F.col("share")), 12).alias("score"))
+        .agg(from_billionths(F.sum(F.col("strength") * F.col("share"))).alias("score"))
     )
 
 

@@ -1,12 +1,13 @@
 """Taste segments: k-means clusters of customers by the tags they hold."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.operators.joins import lookup_join
 from ladlework.plans.menu.preferences import customer_tags
+from ladlework.session import side_by_side
 from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
 
@@ -25,10 +26,13 @@ def taste_segments(held: DataFrame, segments: int = 8, starts: int = 3) -> DataF
         return held.sparkSession.createDataFrame([], _SEGMENTS_SCHEMA)
     vocabulary = CountVectorizer(inputCol="tags", outputCol="features").fit(customers)
     vectors = vocabulary.transform(customers)
-    clustering = KMeans(k=segments, maxIter=50, tol=1e-3, predictionCol="segment_id")
-    attempts = [clustering.setSeed(seed).fit(vectors) for seed in range(starts)]
+
+    def cluster(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
+
+    attempts = side_by_side(held.sparkSession, cluster, range(starts))
     best = min(attempts, key=lambda model: model.summary.trainingCost)
-    assigned = best.transform(vectors).drop("features")
+    assigned = best.setPredictionCol("segment_id").transform(vectors).drop("features")
     return _with_centre_distance(materialize(assigned))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlework.functions.numbers import exact_sum
+from ladlework.functions.numbers import from_billionths, to_billionths
 from ladlework.functions.text import label_set
 from ladlework.operators.joins import lookup_join, spread
 from ladlework.operators.ranking import top_n
@@ -39,13 +39,13 @@ def suggest_tags(recipes: DataFrame, n: int = 3) -> DataFrame:
     scorable = spread(catalog.where(F.col("words").isNotNull()).drop("tags"), "recipe_id")
     from_words = lookup_join(_each(scorable, "words", "word"), effects, ["fold", "word"])
     commonest = top_n(shares, ["fold"], [F.desc("share"), "tag"], n)
-    by_default = lookup_join(scorable, commonest.withColumn("effect", F.lit(0.0)), ["fold"])
+    by_default = lookup_join(scorable, commonest.withColumn("effect", F.lit(0)), ["fold"])
     columns = ["recipe_id", "tag", "share", "effect"]
     scores = (
         from_words.select(*columns)
         .union(by_default.select(*columns))
         .groupBy("recipe_id", "tag")
-        .agg((F.max("share") + exact_sum("effect")).alias("score"))
+        .agg((F.max("share") + from_billionths(F.sum("effect"))).alias("score"))
     )
     ranked = top_n(scores, ["recipe_id"], [F.desc("score"), "tag"], n, "tag_rank")
     return ranked.select("recipe_id", "tag_rank", "tag", "score")
@@ -89,8 +89,8 @@ def _train(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
         _count_in_other_folds(_each(with_word, "tags", "tag"), ["word", "tag"], "with_both")
         .join(_count_in_other_folds(with_word, ["word"], "with_word"), ["fold", "word"])
         .join(shares, ["fold", "tag"])
-        .select("fold", "word", "tag", "share", effect.alias("effect"))
-        .where(F.col("effect") >= _SMALLEST_EFFECT)
+        .where(effect >= _SMALLEST_EFFECT)
+        .select("fold", "word", "tag", "share", to_billionths(effect).alias("effect"))
     )
     return shares, effects
 

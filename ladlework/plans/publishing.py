@@ -10,8 +10,9 @@ from ladlework.plans.activity import daily_session_report, site_kpi_summary
 from ladlework.plans.customers import recipe_recommendations
 from ladlework.plans.delivery import affected_customers, nearest_supplier
 from ladlework.plans.orders import urgent_order_report
+from ladlework.session import side_by_side
 from ladlework.sources.files import Folder
-from ladlework.sources.scratch import scratch_folder
+from ladlework.sources.scratch import scratch_folder, scratch_scope
 from ladlework.sources.tables import SCHEMAS, Tables
 
 REPORTS = {
@@ -37,19 +38,20 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     Tables(spark, data_dir).check(SCHEMAS)
     output = Folder(spark, output_dir or scratch_folder(spark, "reports"))
-    sizes = []
-    for name, report in REPORTS.items():
-        if output.holds(name):
-            _log.info("Keeping %s, which is already published", output.path(name))
-        else:
-            _log.info("Publishing %s", output.path(name))
-            output.publish_table(name, report(spark, data_dir))
-        stored = output.read_table(name)
-        sizes.append(
-            stored.agg(
-                F.lit(name).alias("report_name"),
-                F.count("*").alias("row_count"),
-                F.lit(len(stored.columns)).cast("bigint").alias("column_count"),
-            )
-        )
-    return functools.reduce(DataFrame.unionByName, sizes)
+
+    def publish(name: str) -> None:
+        with scratch_scope(spark):
+            output.publish_table(name, REPORTS[name](spark, data_dir))
+        _log.info("Published %s", output.path(name))
+
+    side_by_side(spark, publish, [name for name in REPORTS if not output.holds(name)])
+    return functools.reduce(DataFrame.unionByName, [_stored_size(output, name) for name in REPORTS])
+
+
+def _stored_size(output: Folder, name: str) -> DataFrame:
+    stored = output.read_table(name)
+    return stored.agg(
+        F.lit(name).alias("report_name"),
+        F.count("*").alias("row_count"),
+        F.lit(len(stored.columns)).cast("bigint").alias("column_count"),
+    )

@@ -1,9 +1,15 @@
-"""The Spark session that the command line runs jobs in."""
+"""Starting a Spark session, and using its capacity."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_Item = TypeVar("_Item")
+_Result = TypeVar("_Result")
+
 _DEFAULTS = {
     # Loops and micro-batches repeat their plans; the default cache is too small to hold one pass.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -30,3 +36,15 @@ def build_session(
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[_Item], _Result], items: Iterable[_Item]
+) -> list[_Result]:
+    """Run independent Spark actions at once, so that one fills the cores that another leaves idle.
+
+    All of them run to their end before the first error, if there is one, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [run.result() for run in runs]

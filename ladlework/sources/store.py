@@ -10,15 +10,14 @@ import datetime
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ladlework.operators.ranking import first_per_group
+from ladlework.session import side_by_side
 from ladlework.sources.files import Folder
 from ladlework.sources.scratch import scratch_scope
 
@@ -81,14 +80,12 @@ class Store:
         """Commit the changes that `merge` makes of a batch; return False if it was done before."""
         if batch in self.finished_batches:
             return False
-        with scratch_scope(self._spark), ThreadPoolExecutor() as pool:
-            writes = {
-                table.name: pool.submit(
-                    inheritable_thread_target(self._spark)(self._write_changes), table, changes
-                )
-                for table, changes in merge(self, rows).items()
-            }
-        versions = self._versions | {name: write.result() for name, write in writes.items()}
+        with scratch_scope(self._spark):
+            changes = merge(self, rows)
+            written = side_by_side(
+                self._spark, lambda table: self._write_changes(table, changes[table]), changes
+            )
+        versions = self._versions | {table.name: held for table, held in zip(changes, written)}
         commit = f"{_COMMITS}/{len(self.finished_batches):010d}-{batch}.json"
         self._folder.publish_text(commit, json.dumps(versions))
         self._versions = versions

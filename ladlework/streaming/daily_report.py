@@ -8,15 +8,16 @@ in what they add now.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlework.operators.joins import rows_in, rows_not_in
+from ladlework.operators.joins import rows_in
 from ladlework.plans.activity.engagement import (
     DAY_TOTALS,
     day_totals,
+    listed_days,
     recipe_event_counts,
-    report_from_totals,
     top_recipe_per_day,
+    with_daily_means,
 )
-from ladlework.plans.activity.events import SEARCH, distinct_events, event_day, is_named
+from ladlework.plans.activity.events import EVENT_COLUMNS, SEARCH, event_day, is_named, with_fields
 from ladlework.plans.activity.sessions import joint_span, session_days
 from ladlework.sources.scratch import materialize
 from ladlework.sources.store import Changes, Store, StoredTable, days_in
@@ -36,47 +37,58 @@ SESSION_DAY_PARTS = StoredTable(
     "event_day date, session_id string, session_start timestamp_ntz, session_end timestamp_ntz,"
     " searches bigint, recipe_events bigint",
 )
-TOTALS = StoredTable(
-    "day_totals",
-    "event_day date, unique_sessions bigint, span_count bigint, span_seconds bigint,"
-    " viewing_sessions bigint, search_total decimal(38,0), recipe_id string",
-    key=("event_day",),
-)
+# The report's columns, followed by the totals behind them.
 DAILY_REPORT = StoredTable(
     "daily_report",
     "event_day date, unique_sessions bigint, avg_session_length double,"
-    " most_popular_recipe_id string, avg_num_search_events double",
+    " most_popular_recipe_id string, avg_num_search_events double, span_count bigint,"
+    " span_seconds bigint, viewing_sessions bigint, search_total decimal(38,0)",
     key=("event_day",),
 )
 
 
 def merge_daily_report(store: Store, activity: DataFrame) -> Changes:
     """Upsert the days that a batch of raw activity changes. Batches may come in any order."""
-    arrivals = materialize(distinct_events(activity).withColumn("event_day", event_day()))
-    counted = store.read(COUNTED_EVENTS, days_in(arrivals))
-    fresh = materialize(rows_not_in(arrivals, counted, arrivals.columns))
+    counted = store.read(COUNTED_EVENTS, days_in(activity.select(event_day())))
+    fresh = materialize(_uncounted_events(activity, counted))
 
     new_parts = session_days(fresh)
     sessions = fresh.select("session_id").distinct()
     old_parts = rows_in(store.read(SESSION_DAY_PARTS), sessions, ["session_id"])
     leaders = top_recipe_per_day(recipe_event_counts(counted.unionByName(fresh), event_day()))
-    corrections = _corrections(old_parts, new_parts)
-    totals = materialize(_corrected_totals(store.read(TOTALS), corrections, leaders))
+    days = _corrected_days(store.read(DAILY_REPORT), _corrections(old_parts, new_parts), leaders)
     return {
         COUNTED_EVENTS: fresh.where(is_named(SEARCH) | F.col("recipe_id").isNotNull()),
         SESSION_DAY_PARTS: new_parts,
-        TOTALS: totals,
-        DAILY_REPORT: report_from_totals(totals),
+        DAILY_REPORT: with_daily_means(days),
     }
 
 
+def read_daily_report(store: Store) -> DataFrame:
+    """The stored report, as `daily_session_report` would give it for all rows so far."""
+    return listed_days(store.read(DAILY_REPORT))
+
+
 def daily_report_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the daily session report current, taking in one batch per load week."""
     activity = Tables(spark, data_dir).website_activity
     store = backfill(activity, "loaded_at", "week", merge_daily_report, output_dir)
-    return store.read(DAILY_REPORT)
+    return read_daily_report(store)
+
+
+def _uncounted_events(activity: DataFrame, counted: DataFrame) -> DataFrame:
+    """Remove repeats within the batch and repeats of counted events, both in one shuffle."""
+    return (
+        with_fields(activity, "event_name", "recipe_id")
+        .select(*EVENT_COLUMNS, F.lit(False).alias("counted"))
+        .union(counted.select(*EVENT_COLUMNS, F.lit(True)))
+        .groupBy(*EVENT_COLUMNS)
+        .agg(F.bool_or("counted").alias("counted"))
+        .where(~F.col("counted"))
+        .select(*EVENT_COLUMNS, event_day())
+    )
 
 
 def _corrections(old_parts: DataFrame, new_parts: DataFrame) -> DataFrame:
@@ -95,16 +107,16 @@ def _corrections(old_parts: DataFrame, new_parts: DataFrame) -> DataFrame:
     return day_totals(both_states, "sign").select("event_day", "sign", *signed)
 
 
-def _corrected_totals(stored: DataFrame, corrections: DataFrame, leaders: DataFrame) -> DataFrame:
+def _corrected_days(stored: DataFrame, corrections: DataFrame, leaders: DataFrame) -> DataFrame:
     """The new totals and top recipe of each day that has a correction."""
-    new_leaders = leaders.select("event_day", F.col("recipe_id").alias("new_leader"))
+    leader = F.coalesce(F.max("recipe_id"), F.max("most_popular_recipe_id"))
     return (
         stored.unionByName(corrections, allowMissingColumns=True)
-        .unionByName(new_leaders, allowMissingColumns=True)
+        .unionByName(leaders, allowMissingColumns=True)
         .groupBy("event_day")
         .agg(
             *[F.sum(name).alias(name) for name in DAY_TOTALS],
-            F.coalesce(F.max("new_leader"), F.max("recipe_id")).alias("recipe_id"),
+            leader.alias("most_popular_recipe_id"),
             F.count("sign").alias("corrections"),
         )
         .where(F.col("event_day").isNotNull() & (F.col("corrections") > 0))
