@@ -15,8 +15,9 @@ def pair_counts(members: DataFrame, at_least: int = 1) -> DataFrame:
     """The number of `baskets` that hold both `item` and a different `other_item`.
 
     Both directions of a pair are returned but only one is counted. Matches are added up in the
-    task that finds them, and a long basket is shared among many tasks. `members` is read three
-    times, so it should be a stored table.
+    task that finds them, and a long basket is shared among many tasks. The work still grows with
+    the square of a basket's length, so this is for baskets drawn from a limited vocabulary; for
+    others use `top_partners`. `members` is read several times, so it should be a stored table.
     """
     others = members.withColumnRenamed("item", "other_item")
     counts = (

@@ -45,12 +45,12 @@ def frequent_subsets(members: DataFrame, at_least: int) -> DataFrame:
 def _without_rare_items(members: DataFrame, at_least: int) -> DataFrame:
     """The distinct baskets that remain, each with its number of `copies`."""
     common = materialize(members.groupBy("item").count().where(F.col("count") >= at_least))
-    return _merge_copies(
+    baskets = (
         lookup_join(members, common, ["item"], "left_semi")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"), F.lit(1).alias("copies")),
-        "items",
-    ).transform(spread, "items")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"), F.lit(1).alias("copies"))
+    )
+    return spread(_merge_copies(baskets, "items"), "items")
 
 
 def _merge_copies(rows: DataFrame, *columns: str) -> DataFrame:

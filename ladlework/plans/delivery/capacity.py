@@ -37,17 +37,16 @@ def assign_within_capacity(
     customers are looked at only to find where a range is cut.
     """
     located = materialize(located)
-    sites = as_sites(points.select("supplier_id", *POINT).dropna())
+    sites = as_sites(points.select("supplier_id", *POINT).dropna().distinct())
     supplier_count = sites.select("supplier_id").distinct().count()
     capacity = math.ceil(largest_share * located.count() / max(supplier_count, 1))
 
     waiting = customers_per_point(located)
+    metres = distance_metres(point(), point("site_lon", "site_lat"))
     routes = materialize(
-        repeat_for_each(waiting.select(*POINT), sites).select(
-            *POINT,
-            "supplier_id",
-            whole_miles(distance_metres(point(), point("site_lon", "site_lat"))).alias("miles"),
-        )
+        repeat_for_each(waiting.select(*POINT), sites)
+        .groupBy(*POINT, "supplier_id")
+        .agg(whole_miles(F.min(metres)).alias("miles"))
     )
     settled = []
     while True:
