@@ -37,6 +37,11 @@ def first_per_group(
     return top_n(rows, keys, order, 1, rank="_rank").drop("_rank")
 
 
+def at_rank(rank: int, value: ColumnOrName) -> Column:
+    """An aggregate over the result of `top_n`: the value in the group's row of that rank."""
+    return F.max(F.when(F.col("rank") == rank, as_column(value)))
+
+
 def ranked_slots(
     ranked: DataFrame, keys: Sequence[str], slots: Mapping[str, ColumnOrName], n: int
 ) -> DataFrame:
@@ -47,7 +52,7 @@ def ranked_slots(
     """
     return ranked.groupBy(*keys).agg(
         *[
-            F.max(F.when(F.col("rank") == rank, as_column(value))).alias(pattern.format(rank))
+            at_rank(rank, value).alias(pattern.format(rank))
             for rank in range(1, n + 1)
             for pattern, value in slots.items()
         ]

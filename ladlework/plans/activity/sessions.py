@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladlework.functions.numbers import wide_product
+from ladlework.functions.payload import may_mention
 from ladlework.functions.times import seconds_between
-from ladlework.operators.sequence import time_chunk
+from ladlework.operators.joins import lookup_join
 from ladlework.plans.activity.events import (
     SEARCH,
     distinct_events,
     event_day,
     is_named,
     timed_session_rows,
+    with_fields,
 )
+from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
 
 
@@ -76,33 +79,42 @@ def daily_session_measures(spans: DataFrame) -> DataFrame:
     )
 
 
-def count_searches_before_first_view(events: DataFrame) -> DataFrame:
-    """For each session with a recipe event: when the first came, and the searches before it."""
-    is_view = F.col("recipe_id").isNotNull()
-    first_in_chunk = F.min(F.when(is_view, F.col("event_timestamp"))).over(
-        Window.partitionBy("session_id", "chunk")
-    )
-    ahead_of_view = F.coalesce(F.col("event_timestamp") < F.col("first_view_at"), F.lit(True))
-    # Each stretch of a session is counted on its own, up to its own first view if it has one.
-    chunks = (
-        timed_session_rows(events)
-        .where(is_view | is_named(SEARCH))
-        .withColumn("chunk", time_chunk("event_timestamp"))
-        .withColumn("first_view_at", first_in_chunk)
-        .groupBy("session_id", "chunk", "first_view_at")
-        .agg(F.count_if(is_named(SEARCH) & ahead_of_view).alias("searches"))
-    )
-    first_viewing_chunk = F.min(F.when(F.col("first_view_at").isNotNull(), F.col("chunk"))).over(
-        Window.partitionBy("session_id")
-    )
+def searches_in_viewing_sessions(activity: DataFrame) -> DataFrame:
+    """The distinct searches of each session with a recipe event, told apart by user too.
+
+    Only searches have to be deduplicated; a session's other rows collapse before the shuffle.
+    """
     return (
-        chunks.withColumn("counts", F.col("chunk") <= first_viewing_chunk)
-        .where("counts")
+        _searches_and_views(activity)
         .groupBy("session_id")
         .agg(
-            F.min("first_view_at").alias("first_view_at"),
-            F.sum("searches").alias("num_search_events"),
+            F.count_distinct(_search_identity("user_id")).alias("num_search_events"),
+            F.count("recipe_id").alias("views"),
         )
+        .where(F.col("views") > 0)
+        .drop("views")
+    )
+
+
+def count_searches_before_first_view(activity: DataFrame) -> DataFrame:
+    """For each session with a recipe event: when the first came, and the searches before it."""
+    viewed_at = F.when(F.col("recipe_id").isNotNull(), F.col("event_timestamp"))
+    # One row for each distinct search, and one for all the rest of its session.
+    reduced = materialize(
+        _searches_and_views(timed_session_rows(activity))
+        .groupBy("session_id", _search_identity().alias("search"))
+        .agg(F.min(viewed_at).alias("viewed_at"))
+        .select("session_id", F.col("search.event_timestamp").alias("searched_at"), "viewed_at")
+    )
+    first_views = (
+        reduced.where(F.col("viewed_at").isNotNull())
+        .groupBy("session_id")
+        .agg(F.min("viewed_at").alias("first_view_at"))
+    )
+    return (
+        lookup_join(reduced.drop("viewed_at"), first_views, ["session_id"])
+        .groupBy("session_id", "first_view_at")
+        .agg(F.count_if(F.col("searched_at") < F.col("first_view_at")).alias("num_search_events"))
     )
 
 
@@ -145,19 +157,23 @@ def weighted_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converting_session_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the searches of each session that reaches a recipe, without any weighting."""
-    events = distinct_events(Tables(spark, data_dir).website_activity, keep_user=True)
-    relevant = events.where(is_named(SEARCH) | F.col("recipe_id").isNotNull())
-    return (
-        whole_sessions(relevant)
-        .where(F.col("session_id").isNotNull() & (F.col("recipe_events") > 0))
-        .select("session_id", F.col("searches").alias("num_search_events"))
-    )
+    return searches_in_viewing_sessions(Tables(spark, data_dir).website_activity)
 
 
 def searches_before_first_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the searches that each session needed before it first showed a recipe."""
-    events = distinct_events(Tables(spark, data_dir).website_activity)
-    return count_searches_before_first_view(events)
+    return count_searches_before_first_view(Tables(spark, data_dir).website_activity)
+
+
+def _searches_and_views(activity: DataFrame) -> DataFrame:
+    """Parsed rows of sessions, less those whose text shows that they are neither."""
+    screened = activity.where(may_mention(F.col("event_details"), SEARCH, "recipe_id"))
+    return with_fields(screened.where(F.col("session_id").isNotNull()), "event_name", "recipe_id")
+
+
+def _search_identity(*also: str) -> Column:
+    """What tells a session's searches apart; null on other events."""
+    return F.when(is_named(SEARCH), F.struct("event_id", "event_timestamp", "recipe_id", *also))
 
 
 def _span() -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.numbers import exact_sum
 from ladlework.operators.joins import lookup_join
-from ladlework.operators.ranking import top_n
+from ladlework.operators.ranking import at_rank, top_n
 from ladlework.sources.tables import Tables
 
 TOP_ORDERS = 3
@@ -70,9 +70,13 @@ def largest_orders(
 ) -> DataFrame:
     """Each group's `n` dearest orders as the array `top_orders`, and their `total_spent`."""
     ranked = top_n(headers, keys, [F.desc_nulls_last("total_price"), "order_key"], n)
-    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "order_key", "total_price")))
+    slots = [
+        F.struct(*[at_rank(rank, name).alias(name) for name in ("order_key", "total_price")])
+        for rank in range(1, n + 1)
+    ]
+    filled_slots = F.slice(F.array(*slots), 1, F.count("*").cast("int"))
     return ranked.groupBy(*keys).agg(
-        in_rank_order.alias("top_orders"), exact_sum("total_price").alias("total_spent")
+        filled_slots.alias("top_orders"), exact_sum("total_price").alias("total_spent")
     )
 
 

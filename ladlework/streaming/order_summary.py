@@ -16,7 +16,7 @@ from ladlework.streaming.runner import backfill
 ORDER_SUMMARY = StoredTable(
     "order_summary",
     "customer_key bigint, order_count bigint, last_order_date date, total_spent double,"
-    " top_orders array<struct<rank: bigint, order_key: bigint, total_price: double>>",
+    " top_orders array<struct<order_key: bigint, total_price: double>>",
     key=("customer_key",),
 )
 
@@ -37,7 +37,7 @@ def merge_order_summary(store: Store, headers: DataFrame) -> Changes:
             F.max("last_order_date").alias("last_order_date"),
         )
     )
-    leaders = known.select("customer_key", F.inline("top_orders")).drop("rank")
+    leaders = known.select("customer_key", F.inline("top_orders"))
     largest = largest_orders(leaders.union(headers.select(*leaders.columns)))
     return {ORDER_SUMMARY: totals.join(largest, "customer_key")}
 
