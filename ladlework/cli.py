@@ -12,7 +12,7 @@ from ladlework import streaming
 from ladlework.plans import activity, customers, delivery, lookups, menu, models, orders, publishing
 from ladlework.session import build_session
 from ladlework.sources.files import Folder
-from ladlework.sources.tables import InputError
+from ladlework.sources.tables import SCHEMAS, InputError, Tables
 
 Job = Callable[..., DataFrame]
 
@@ -23,12 +23,14 @@ JOBS: dict[str, Job] = {
 
 
 def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> DataFrame:
-    """Run a job and return its result.
+    """Check the input tables that are present, run a job and return its result.
 
     A job that keeps tables of its own is given the folder `<output_dir>/<name>` for them. Any
     other job's result is published there as a Parquet table.
     """
     job = JOBS[name]
+    inputs = Folder(spark, data_dir)
+    Tables(spark, data_dir).check(table for table in SCHEMAS if inputs.holds(f"{table}.parquet"))
     if output_dir is None:
         return job(spark, data_dir)
     output = Folder(spark, output_dir)

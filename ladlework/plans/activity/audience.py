@@ -12,12 +12,13 @@ from ladlework.sources.tables import Tables
 
 _ACTIVE_WINDOWS = {"users_1d": 1, "users_7d": 7, "users_28d": 28}
 _CUBE_DIMENSIONS = ["week_start", "device", "event_name"]
-# Sort orders whose leading columns, between them, give every subset of the dimensions.
-_SUBSETS_BY_ORDER = {
-    ("week_start", "device", "event_name"): (0, 1, 2, 3),
-    ("device", "event_name"): (1, 2),
-    ("event_name", "week_start"): (1, 2),
-}
+_BY_DEVICE = ["device", "event_name"]
+_BY_EVENT = ["event_name", "week_start"]
+# Every subset of the dimensions, as the leading columns of one of just three sort orders.
+_SUBTOTALS = [
+    *[(_CUBE_DIMENSIONS, length) for length in (0, 1, 2, 3)],
+    *[(order, length) for order in (_BY_DEVICE, _BY_EVENT) for length in (1, 2)],
+]
 _CUBE_COUNTS = {"event_count": "event_id", "session_count": "session_id", "user_count": "user_id"}
 
 
@@ -64,39 +65,17 @@ def distinct_count_cube(activity: DataFrame) -> DataFrame:
     each id's cells are sorted instead, and the first under each subtotal is marked. The marks
     can simply be added up, so subtotals are formed only once there is one row per cell.
     """
-    timed = activity.where(F.col("event_timestamp").isNotNull())
-    ids = [
-        F.struct(F.lit(measure).alias("measure"), F.col(source).cast("string").alias("id"))
-        for measure, source in enumerate(_CUBE_COUNTS.values())
-    ]
-    sightings = (
-        with_fields(timed, "event_name", "device")
-        .select(
-            week_start("event_timestamp").alias("week_start"),
-            F.coalesce("device", F.lit("unknown")).alias("device"),
-            F.coalesce("event_name", F.lit("unknown")).alias("event_name"),
-            F.inline(F.array(*ids)),
-        )
-        .where(F.col("id").isNotNull())
-        .distinct()
-    )
-    marks = {}
-    for order, lengths in _SUBSETS_BY_ORDER.items():
-        cells_of_id = Window.partitionBy("measure", "id").orderBy(*order)
-        for subset in (order[:length] for length in lengths):
-            marks[subset] = F.row_number().over(cells_of_id) == 1
-            for dimension in subset:
-                marks[subset] |= F.lag(dimension).over(cells_of_id) != F.col(dimension)
-
-    def subtotal(subset: tuple[str, ...], mark: str) -> Column:
+    marks, subtotals = {}, []
+    for order, length in _SUBTOTALS:
+        subset, mark = order[:length], f"mark_{len(marks)}"
         labels = [name if name in subset else F.lit(None).alias(name) for name in _CUBE_DIMENSIONS]
-        return F.struct(*labels, F.count_if(mark).alias("ids"))
-
-    names = {subset: "_".join(["first", *subset]) for subset in marks}
+        marks[mark] = _is_first_cell_of_id(subset, order)
+        subtotals.append(F.struct(*labels, F.count_if(mark).alias("ids")))
     return (
-        sightings.withColumns({names[subset]: mark for subset, mark in marks.items()})
+        _ids_by_cell(activity)
+        .withColumns(marks)
         .groupBy("measure", *_CUBE_DIMENSIONS)
-        .agg(F.array(*[subtotal(*entry) for entry in names.items()]).alias("subtotals"))
+        .agg(F.array(*subtotals).alias("subtotals"))
         .select("measure", F.inline("subtotals"))
         .groupBy(*_CUBE_DIMENSIONS)
         .agg(
@@ -121,3 +100,32 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events, sessions and users by week, device and event name, with every subtotal."""
     return distinct_count_cube(Tables(spark, data_dir).website_activity)
+
+
+def _ids_by_cell(activity: DataFrame) -> DataFrame:
+    """Each distinct `id` in each cell of the cube, with the number of its `measure`."""
+    timed = activity.where(F.col("event_timestamp").isNotNull())
+    ids = [
+        F.struct(F.lit(measure).alias("measure"), F.col(source).cast("string").alias("id"))
+        for measure, source in enumerate(_CUBE_COUNTS.values())
+    ]
+    return (
+        with_fields(timed, "event_name", "device")
+        .select(
+            week_start("event_timestamp").alias("week_start"),
+            F.coalesce("device", F.lit("unknown")).alias("device"),
+            F.coalesce("event_name", F.lit("unknown")).alias("event_name"),
+            F.inline(F.array(*ids)),
+        )
+        .where(F.col("id").isNotNull())
+        .distinct()
+    )
+
+
+def _is_first_cell_of_id(subset: list[str], order: list[str]) -> Column:
+    """Whether no earlier cell of the same id agrees with this one in `subset`."""
+    cells_of_id = Window.partitionBy("measure", "id").orderBy(*order)
+    is_first = F.row_number().over(cells_of_id) == 1
+    for dimension in subset:
+        is_first |= F.lag(dimension).over(cells_of_id) != F.col(dimension)
+    return is_first

@@ -121,10 +121,10 @@ class Store:
         version = f"{len(self.finished_batches):010d}-{uuid.uuid4().hex}"
         folder = f"{table.name}/version={version}"
         declared = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.schema)]
-        rows = rows.select(*declared, *({_DELETED} & set(rows.columns)))
+        marker = [_DELETED] if _DELETED in rows.columns else []
         by_day = [table.day_column] if table.day_column else []
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        balanced = rows.hint("rebalance", *by_day)
+        balanced = rows.select(*declared, *marker).hint("rebalance", *by_day)
         balanced.write.partitionBy(*by_day).parquet(self._folder.path(folder))
         if not by_day:
             return {_WHOLE_TABLE: [version]}

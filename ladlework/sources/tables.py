@@ -40,7 +40,7 @@ SCHEMAS = {
 
 
 class InputError(ValueError):
-    """An input table is missing, or differs from its declared schema."""
+    """An input table is missing, or is not what a job must be able to assume."""
 
 
 def _table(name: str) -> property:

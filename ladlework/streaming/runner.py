@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ladlework.sources.files import Folder
 from ladlework.sources.scratch import scratch_folder
 from ladlework.sources.store import Merge, Store
+from ladlework.sources.tables import InputError
 
 
 def start_stream(
@@ -48,17 +48,30 @@ def backfill(
     """Merge a table into a store as one batch per `week`, `month` or `year` of the timestamp.
 
     The oldest goes first and undated rows go last. Periods that the store has finished are left
-    out, so the table should end with a complete one. A filter on a timestamp without a zone lets
-    Spark skip no part of a Parquet file, so the batches are first split into folders in one pass.
+    out; if one has since gained or lost rows, `InputError` is raised rather than miss them.
     """
     spark = rows.sparkSession
     store = Store(spark, output_dir or scratch_folder(spark, "backfill"))
-    period = F.coalesce(F.trunc(F.to_date(timestamp), unit).cast("string"), F.lit("undated"))
-    pending = rows.withColumn("batch", period).where(~F.col("batch").isin(store.finished_batches))
-    staging = Folder(spark, scratch_folder(spark, "batches"))
-    pending.write.partitionBy("batch").parquet(staging.path("pending"))
-    for folder in staging.names_in("pending"):
-        if folder.startswith("batch="):
-            batch = spark.read.schema(rows.schema).parquet(staging.path(f"pending/{folder}"))
-            store.apply(folder.removeprefix("batch="), batch, merge)
+    first_day = F.trunc(F.to_date(timestamp), unit).cast("string")
+    dated = rows.withColumn("period", F.coalesce(first_day, F.lit("undated")))
+    pending = _pending_batches(dated, store)
+
+    # A filter on a timestamp without a zone lets Spark skip no part of a Parquet file, so the
+    # periods are split into folders in one pass.
+    staging = scratch_folder(spark, "periods")
+    dated.where(F.col("period").isin(list(pending))).write.partitionBy("period").parquet(staging)
+    for period, name in pending.items():
+        batch = spark.read.schema(rows.schema).parquet(f"{staging}/period={period}")
+        store.apply(name, batch, merge)
     return store
+
+
+def _pending_batches(dated: DataFrame, store: Store) -> dict[str, str]:
+    """The unfinished periods in order, each with a batch name that records its number of rows."""
+    sizes = sorted(dated.groupBy("period").count().collect())
+    names = {period: f"{period}_{size}-rows" for period, size in sizes}
+    finished = {name.partition("_")[0]: name for name in store.finished_batches}
+    changed = [period for period, name in finished.items() if names.get(period, name) != name]
+    if changed:
+        raise InputError(f"The rows of finished periods have changed: {', '.join(changed)}")
+    return {period: name for period, name in names.items() if period not in finished}

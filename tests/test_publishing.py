@@ -63,6 +63,12 @@ def test_run_keeps_the_result_and_will_not_replace_it(spark, awkward_dir, tmp_pa
     assert "exists already" in capsys.readouterr().err
 
 
+def test_run_refuses_a_table_that_lacks_a_column(spark, tmp_path, capsys):
+    spark.range(1).toDF("customer_id").write.parquet(str(tmp_path / "customer_survey.parquet"))
+    assert cli.main(["run", "active_preference_count", "--input", str(tmp_path)]) == 1
+    assert "customer_survey.is_active should be boolean but is missing" in capsys.readouterr().err
+
+
 def test_run_gives_a_job_with_tables_of_its_own_a_folder(spark, awkward_dir, tmp_path):
     cli.main(["run", "address_validation", "--input", awkward_dir, "--output", str(tmp_path)])
 

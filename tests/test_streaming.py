@@ -8,7 +8,7 @@ import pytest
 
 from ladlework import streaming
 from ladlework.sources.store import Store
-from ladlework.sources.tables import Tables
+from ladlework.sources.tables import InputError, Tables
 from ladlework.streaming import sql
 from ladlework.streaming.runner import start_stream
 from ladlework.streaming.traffic import DAILY_SESSIONS, merge_daily_sessions
@@ -73,6 +73,22 @@ def test_batches_resume_after_a_stop_and_apply_once(spark, awkward_dir, tmp_path
             assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), awkward_dir, expected)
 
 
+def test_a_new_year_is_merged_but_a_grown_one_is_refused(spark, tmp_path):
+    def order(key, year):
+        return key, 1, float(key), datetime(year, 1, 1), "1-URGENT"
+
+    data_dir = write_tables(tmp_path / "in", customer=[(1, "AUTOMOBILE")], orders=[order(1, 1995)])
+    arguments = (spark, data_dir, str(tmp_path / "out"))
+    streaming.urgent_order_summary_merge(*arguments)
+    append_rows(data_dir, "orders", [order(2, 1996)])
+    summary = streaming.urgent_order_summary_merge(*arguments)
+    assert_same_rows(summary, [(1, 2, date(1996, 1, 1), 2, 1, None, 3.0)])
+
+    append_rows(data_dir, "orders", [order(3, 1995)])
+    with pytest.raises(InputError, match="1995-01-01"):
+        streaming.urgent_order_summary_merge(*arguments)
+
+
 @pytest.mark.parametrize("name", [*STREAMS, *BATCHED])
 def test_no_input(spark, empty_dir, name):
     job, expected = job_and_sql(name)
