@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladlework.operators.joins import balanced_join, lookup_join
 from ladlework.sources.scratch import materialize
 
 _LINKS_PER_ROW = 1000
@@ -21,12 +22,12 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # Later merges are smaller, so they are composed first and the nodes are joined only once.
         final_labels = merges.pop()
         for merge in reversed(merges):
-            final_labels = _relabel(merge, "label", final_labels)
+            final_labels = materialize(_relabel(merge, "label", final_labels))
         labelled = materialize(_relabel(labelled, "label", final_labels))
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("group_id"), F.sum("weight").alias("group_weight")
     )
-    return labelled.join(materialize(groups), "label").drop("label")
+    return lookup_join(labelled, groups, ["label"]).drop("label")
 
 
 def _contract(edges: DataFrame) -> list[DataFrame]:
@@ -35,8 +36,7 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
     In a pass every node takes the label of whichever of its neighbours, or itself, has the lowest
     hash, and nodes with equal labels merge. A new hash each pass removes a steady share of the
     nodes even from long chains, so passes grow with the logarithm of the largest group (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020). Both sides of each join are
-    stored tables, which lets adaptive execution split a hub's edges over many tasks.
+    Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     while not (edges := materialize(_simple_graph(edges))).isEmpty():
@@ -64,8 +64,8 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` with their labels, where they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    relabelled = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*rows.columns)
+    matched = balanced_join(rows, lookup, [column], "left")
+    return matched.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def page_rank(
@@ -118,9 +118,9 @@ def _number_and_pack(
     )
     targets = numbered.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
     probability = (damping * F.col("weight") / F.col("out_weight")).alias("probability")
+    from_sources = balanced_join(links, numbered.withColumnRenamed("node", "source"), ["source"])
     moves = (
-        links.join(numbered.withColumnRenamed("node", "source"), "source")
-        .join(targets, "target")
+        balanced_join(from_sources, targets, ["target"])
         .groupBy("id", F.pmod(F.xxhash64("target"), "shares").alias("share"))
         .agg(F.collect_list(F.struct("target_id", probability)).alias("moves"))
     )

@@ -15,11 +15,9 @@ from ladlework.session import task_count
 from ladlework.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
-MAX_BROADCAST_ROWS = 2_000_000
 MAX_INLINE_ROWS = 200
-
-_MAX_HOT_KEYS = 10_000
-_LOOKUPS_PER_TASK = 50_000
+MAX_HOT_KEYS = 10_000
+LOOKUPS_PER_TASK = 50_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -27,19 +25,26 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def balanced_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that may have hot keys to a stored table with few rows per key.
+
+    A small table is broadcast, so `rows` is not shuffled at all.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how, LOOKUPS_PER_TASK)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a large table to one that has few rows per key and may be small.
+    """`balanced_join` for a derived lookup, which may be far smaller than its sources.
 
-    A small lookup is broadcast, so `rows` is not shuffled at all. Unless its source files already
-    show it to be small, the lookup is computed now and measured.
+    Unless those already show it to be small, it is computed now so that its true size is known.
     """
-    if not _is_small(lookup):
-        lookup = materialize(lookup)
-        if not _is_small(lookup) or lookup.count() > MAX_BROADCAST_ROWS:
-            return salted_join(rows, lookup, on, how, _LOOKUPS_PER_TASK)
-    return rows.join(F.broadcast(lookup), list(on), how)
+    return balanced_join(rows, lookup if _is_small(lookup) else materialize(lookup), on, how)
 
 
 def expanding_join(
@@ -67,7 +72,7 @@ def salted_join(
         .count()
         .where(F.col("count") > rows_per_task)
         .orderBy(F.desc("count"), *on)
-        .limit(_MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS)
         .select(*on, F.ceil(F.col("count") / rows_per_task).alias("_shares"))
     )
     shares = F.least(F.coalesce("_shares", F.lit(1)), F.lit(most_shares))

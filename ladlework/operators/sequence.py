@@ -2,7 +2,8 @@
 
 A window over a session or a user sends the whole group to one task. These operators cut each
 group into chunks that follow its order, work inside every chunk in parallel, and pass a single
-summary row from each chunk on to the later ones. The chunking never changes the result.
+summary row from each chunk on to the later ones. The chunking never changes the result. What one
+task must hold is a chunk's rows, or a group's summary rows.
 """
 
 from collections.abc import Mapping, Sequence

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladlework.operators.joins import expanding_join, lookup_join
+from ladlework.operators.joins import balanced_join, expanding_join
 from ladlework.sources.scratch import materialize
 
 _SETS_PER_TASK = 500
@@ -34,9 +34,9 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     matches = materialize(_similar_kinds(kinds, threshold).unionByName(with_itself))
 
-    ids = materialize(sets.join(kinds, "members").select("kind", "id"))
+    ids = materialize(balanced_join(sets, kinds, ["members"]).select("kind", "id"))
     pairs = expanding_join(
-        ids.join(matches, "kind"),
+        balanced_join(ids, matches, ["kind"]),
         ids.toDF("other_kind", "other_id"),
         ["other_kind"],
         rows_per_task=_SETS_PER_TASK,
@@ -105,7 +105,7 @@ def _rarest_first(kinds: DataFrame) -> DataFrame:
     uses = materialize(members.groupBy("member").agg(F.count("*").alias("uses")))
     by_rarity = F.sort_array(F.collect_list(F.struct("uses", "member")))["member"]
     return (
-        lookup_join(members, uses, ["member"])
+        balanced_join(members, uses, ["member"])
         .groupBy("kind")
         .agg(by_rarity.alias("members"), F.count("*").alias("size"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.numbers import ratio
 from ladlework.functions.times import MICROS_PER_SECOND, micros
-from ladlework.operators.joins import lookup_join
+from ladlework.operators.joins import balanced_join
 from ladlework.operators.sequence import time_chunk, with_previous
 from ladlework.plans.activity.events import (
     ADD_TO_BOX,
@@ -66,7 +66,7 @@ def daily_funnel(activity: DataFrame, steps: Mapping[str, str] = ORDER_FUNNEL) -
     progress = reached.select("event_day", F.lit(0).alias("step"))
     for step, name in enumerate(names[1:], start=1):
         reached = materialize(
-            lookup_join(rows.where(is_named(name)), reached, ["session_id"])
+            balanced_join(rows.where(is_named(name)), reached, ["session_id"])
             .where(F.col("event_timestamp") > F.col("reached_at"))
             .groupBy("session_id", "event_day")
             .agg(F.min("event_timestamp").alias("reached_at"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.text import lower_key, without_quotes
 from ladlework.operators.graph import connected_groups
-from ladlework.operators.joins import lookup_join
+from ladlework.operators.joins import balanced_join, lookup_join
 from ladlework.operators.ranking import first_per_group
 from ladlework.plans.activity.events import ORDER_KIT, recipe_rows, rows_named
 from ladlework.plans.delivery.places import valid_customer_ids
@@ -57,12 +57,10 @@ def households(customers: DataFrame, activity: DataFrame) -> DataFrame:
     so an email or a kiosk used by very many adds only one link per account.
     """
     by_email = customers.select(F.lit("email"), lower_key("email"), "customer_id")
-    by_session = (
-        activity.select("session_id", F.col("user_id").alias("customer_id"))
-        .distinct()
-        .join(customers.select("customer_id"), "customer_id")
-        .select(F.lit("session"), "session_id", "customer_id")
-    )
+    sign_ins = activity.select("session_id", F.col("user_id").alias("customer_id")).dropna()
+    by_session = balanced_join(
+        sign_ins.distinct(), customers.select("customer_id"), ["customer_id"]
+    ).select(F.lit("session"), "session_id", "customer_id")
     uses = materialize(by_email.union(by_session).toDF("kind", "shared", "a").dropna())
     lowest = (
         uses.groupBy("kind", "shared")
@@ -84,9 +82,11 @@ def ingredient_recall(
     mentions_it = F.exists(
         "ingredients", lambda listed: F.lower(without_quotes(listed)).contains(ingredient.lower())
     )
+    signed_in = activity.where(F.col("user_id").isNotNull())
+    kits = rows_named(signed_in, [ORDER_KIT], "recipe_id")
+    kits = materialize(kits.select("user_id", "recipe_id", "event_id", "event_timestamp"))
     orders = (
-        rows_named(activity.where(F.col("user_id").isNotNull()), [ORDER_KIT], "recipe_id")
-        .join(recipes.where(mentions_it).select("recipe_id"), "recipe_id")
+        lookup_join(kits, recipes.where(mentions_it).select("recipe_id"), ["recipe_id"])
         .groupBy(F.col("user_id").alias("customer_id"))
         .agg(
             F.count_distinct("event_id").alias("order_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.text import label_set
 from ladlework.operators.itemsets import wanted_subsets
-from ladlework.operators.joins import lookup_join
+from ladlework.operators.joins import balanced_join, lookup_join
 from ladlework.operators.ranking import ascending, top_n
 from ladlework.plans.delivery.places import valid_customer_ids
 from ladlework.plans.menu.catalog import expand_labels
@@ -71,7 +71,7 @@ def best_matches(
     )
     order = [F.desc("matched_tags"), "recipe_id"]
     answers = materialize(top_n(candidates, ["wishes"], order, n, "recipe_rank"))
-    return lookup_join(customers, answers, ["wishes"]).select(
+    return balanced_join(customers, answers, ["wishes"]).select(
         "customer_id", "recipe_rank", "recipe_id", "matched_tags"
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.numbers import ratio
 from ladlework.functions.text import label_set
+from ladlework.operators.joins import balanced_join
 from ladlework.operators.ranking import top_n
 from ladlework.plans.activity.events import recipes_seen_by
 from ladlework.plans.delivery.places import valid_addresses
@@ -36,7 +37,7 @@ def top_recipes_per_state(
 ) -> DataFrame:
     """The `n` catalog recipes seen by most customers of each state in their valid addresses."""
     counts = (
-        seen.join(valid.select("customer_id", "state_abbr").distinct(), "customer_id")
+        balanced_join(seen, valid.select("customer_id", "state_abbr").distinct(), ["customer_id"])
         .groupBy("state_abbr", "recipe_id")
         .agg(F.count("*").alias("customer_count"))
         .join(recipes, "recipe_id")
@@ -54,7 +55,7 @@ def views_matching_tags(held: DataFrame, seen: DataFrame, recipes: DataFrame) ->
     so someone who has seen the whole catalog still joins as one row per tag.
     """
     tagged = recipes.select("recipe_id", label_set("tag_list").alias("tags"))
-    views = materialize(seen).join(tagged, "recipe_id")
+    views = balanced_join(materialize(seen), tagged, ["recipe_id"])
     all_views = views.groupBy("customer_id").agg(F.count("*").alias("views"))
     matching = (
         views.withColumn("tag", F.explode_outer("tags"))

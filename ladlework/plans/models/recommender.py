@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.numbers import from_billionths, to_billionths
 from ladlework.functions.text import label_set
-from ladlework.operators.joins import lookup_join, spread
+from ladlework.operators.joins import balanced_join, lookup_join, spread
 from ladlework.operators.ranking import top_n
 from ladlework.operators.sequence import with_range_chunks, with_running_totals
 from ladlework.plans.activity.events import recipe_rows, timed_user_rows
@@ -29,15 +29,15 @@ def user_views(
     activity: DataFrame, recipes: DataFrame, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
     """The catalog recipes each user saw, marked `in_history` and `seen_later` by the cutoff."""
-    return (
+    views = (
         recipe_rows(timed_user_rows(activity))
         .groupBy(*_PAIR)
         .agg(
             F.bool_or(is_before(cutoff)).alias("in_history"),
             F.bool_or(~is_before(cutoff)).alias("seen_later"),
         )
-        .join(recipes.select("recipe_id"), "recipe_id")
     )
+    return balanced_join(materialize(views), recipes.select("recipe_id"), ["recipe_id"])
 
 
 def most_popular_unseen(history: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
@@ -51,15 +51,15 @@ def most_popular_unseen(history: DataFrame, n: int = RECOMMENDATIONS) -> DataFra
     ranking = with_running_totals(audiences, order, F.col("chunk"), {"popularity_rank": F.lit(1)})
     depth, first = F.col("depth"), F.col("first")
     last = F.least(first + _RANKS_PER_TASK - 1, depth)
-    unseen = (
+    wanted = (
         history.groupBy("user_id")
         .agg((F.count("*") + n).alias("depth"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))))
         .transform(spread, "user_id", "first")
-        .withColumn("popularity_rank", F.explode(F.sequence(first, last)))
-        .join(materialize(ranking.select("recipe_id", "popularity_rank")), "popularity_rank")
-        .join(history, _PAIR, "left_anti")
+        .select("user_id", F.explode(F.sequence(first, last)).alias("popularity_rank"))
     )
+    popular = lookup_join(wanted, ranking.drop("count", "chunk"), ["popularity_rank"])
+    unseen = popular.join(history, _PAIR, "left_anti")
     return top_n(unseen, ["user_id"], ["popularity_rank"], n).select(*_PAIR, "popularity_rank")
 
 
@@ -72,7 +72,7 @@ def interest_scores(history: DataFrame, recipes: DataFrame) -> DataFrame:
     """
     tagged = recipes.select("recipe_id", label_set("tag_list").alias("tags"))
     tag_views = (
-        lookup_join(history, tagged, ["recipe_id"])
+        balanced_join(history, tagged, ["recipe_id"])
         .select("user_id", F.explode("tags").alias("tag"))
         .groupBy("user_id", "tag")
         .agg(F.count("*").alias("strength"))
@@ -81,7 +81,7 @@ def interest_scores(history: DataFrame, recipes: DataFrame) -> DataFrame:
         top_n(tag_views, ["user_id"], [F.desc("strength"), "tag"], _INTERESTS_PER_USER).drop("rank")
     )
     followed = materialize(
-        lookup_join(history, interests, ["user_id"]).groupBy("tag", "recipe_id").count()
+        balanced_join(history, interests, ["user_id"]).groupBy("tag", "recipe_id").count()
     )
     share = F.col("count") / (F.col("views") + _DAMPING)
     favourites = materialize(
@@ -91,12 +91,13 @@ def interest_scores(history: DataFrame, recipes: DataFrame) -> DataFrame:
     )
     # Only favourites can be recommended, so a user's list of seen ones stays short.
     seen = (
-        lookup_join(history, favourites.select("recipe_id"), ["recipe_id"], "left_semi")
+        balanced_join(history, favourites.select("recipe_id"), ["recipe_id"], "left_semi")
         .groupBy("user_id")
         .agg(F.collect_list("recipe_id").alias("seen"))
     )
+    followers = spread(interests, "user_id").join(seen, "user_id", "left")
     return (
-        lookup_join(spread(interests, "user_id").join(seen, "user_id", "left"), favourites, ["tag"])
+        balanced_join(followers, favourites, ["tag"])
         .where(F.col("seen").isNull() | ~F.array_contains("seen", F.col("recipe_id")))
         .groupBy(*_PAIR)
         .agg(from_billionths(F.sum(F.col("strength") * F.col("share"))).alias("score"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlework.operators.joins import lookup_join
+from ladlework.operators.joins import balanced_join
 from ladlework.plans.orders.cohorts import order_headers
 from ladlework.sources.tables import Tables
 
@@ -12,7 +12,7 @@ def faulty_orders(customer: DataFrame, orders: DataFrame, lineitem: DataFrame) -
     """The order keys with no header, no known customer, no lines or a repeated line number."""
     known = customer.select("c_custkey", F.lit(True)).toDF("customer_key", "has_customer")
     placed = order_headers(orders).select("customer_key", "order_key")
-    headers = lookup_join(placed, known, ["customer_key"], "left").select(
+    headers = balanced_join(placed, known, ["customer_key"], "left").select(
         "order_key", F.lit(True).alias("has_order"), "has_customer"
     )
     lines = (

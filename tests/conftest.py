@@ -37,7 +37,7 @@ def data_dir(request):
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     """Send lookups of any size down the paths meant for large ones."""
-    for limit in ("MAX_BROADCAST_BYTES", "MAX_BROADCAST_ROWS", "MAX_INLINE_ROWS"):
+    for limit in ("MAX_BROADCAST_BYTES", "MAX_INLINE_ROWS"):
         monkeypatch.setattr(f"ladlework.operators.joins.{limit}", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from ladlework.session import build_session
 
 
-def start_test_session() -> SparkSession:
+def start_test_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """A local session in a zone with daylight saving, which must not affect any result."""
     settings = {
         "spark.driver.memory": "6g",
@@ -14,6 +14,7 @@ def start_test_session() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        **(overrides or {}),
     }
     spark = build_session("ladlework tests", "local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
