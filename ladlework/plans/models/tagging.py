@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.numbers import from_billionths, to_billionths
 from ladlework.functions.text import label_set
-from ladlework.operators.joins import lookup_join, spread
+from ladlework.operators.joins import balanced_join, lookup_join, spread
 from ladlework.operators.ranking import top_n
 from ladlework.plans.menu.catalog import recipe_labels
 from ladlework.plans.models.training import Metrics, report_metrics
@@ -16,6 +16,7 @@ FOLDS = 5
 # A word's effect is damped as if it were also in this many average recipes.
 _DAMPING = 10
 _SMALLEST_EFFECT = 0.02
+_LEAST_WORD_USES = 3
 
 
 def suggest_tags(recipes: DataFrame, n: int = 3) -> DataFrame:
@@ -34,10 +35,10 @@ def suggest_tags(recipes: DataFrame, n: int = 3) -> DataFrame:
             label_set("tag_list").alias("tags"),
         )
     )
-    shares, effects = _train(catalog.where(F.size("tags") > 0))
+    shares, effects = _train(catalog)
 
     scorable = spread(catalog.where(F.col("words").isNotNull()).drop("tags"), "recipe_id")
-    from_words = lookup_join(_each(scorable, "words", "word"), effects, ["fold", "word"])
+    from_words = balanced_join(_each(scorable, "words", "word"), effects, ["fold", "word"])
     commonest = top_n(shares, ["fold"], [F.desc("share"), "tag"], n)
     by_default = lookup_join(scorable, commonest.withColumn("effect", F.lit(0)), ["fold"])
     columns = ["recipe_id", "tag", "share", "effect"]
@@ -74,9 +75,12 @@ def recipe_tag_suggestions(
     return suggestions
 
 
-def _train(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _train(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For each fold: every tag's `share`, and the `effect` of each word that clearly raises it."""
-    with_word = _each(tagged, "words", "word")
+    uses = _each(catalog, "words", "word").groupBy("word").count()
+    vocabulary = materialize(uses.where(F.col("count") >= _LEAST_WORD_USES))
+    tagged = catalog.where(F.size("tags") > 0)
+    with_word = balanced_join(_each(tagged, "words", "word"), vocabulary, ["word"], "left_semi")
     shares = materialize(
         _count_in_other_folds(_each(tagged, "tags", "tag"), ["tag"], "with_tag")
         .join(_count_in_other_folds(tagged, [], "recipes"), "fold")
@@ -111,4 +115,4 @@ def _other_folds() -> Column:
 
 
 def _each(rows: DataFrame, source: str, name: str) -> DataFrame:
-    return rows.withColumn(name, F.explode(source))
+    return rows.withColumn(name, F.explode(source)).drop(source)
