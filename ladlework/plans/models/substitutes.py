@@ -14,8 +14,12 @@ from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
 
 _COMPANIONS = 20
+# A companion is met more than once, and this many standard deviations more often than by chance.
+_LEAST_SURPRISE = 2
 # Fewer shared companions than this are put down to chance.
 _LEAST_OVERLAP = 5
+# A different food must share at least half of its companions to be offered.
+_LEAST_SCORE = 0.25
 
 
 def find_substitutes(
@@ -49,7 +53,7 @@ def find_substitutes(
         .join(profiles, "item")
         .join(profiles.toDF("other_item", "other_uses", "other_size"), "other_item")
         .withColumn("score", (F.zeroifnull(overlap) + same_food.cast("int")) / 2 * apart)
-        .where(F.col("score") > 0)
+        .where((F.col("score") >= _LEAST_SCORE) & (_spelling("item") != _spelling("other_item")))
     )
     return top_n(scored, ["item"], [F.desc("score"), "other_item"], n, "substitute_rank").select(
         F.col("item").alias("ingredient"),
@@ -65,8 +69,13 @@ def ingredient_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_substitutes(Tables(spark, data_dir).recipe)
 
 
+def _spelling(ingredient: str) -> Column:
+    """Equal for names that differ only in case and white space, which are one ingredient."""
+    return F.lower(F.trim(F.regexp_replace(ingredient, r"\s+", " ")))
+
+
 def _food(ingredient: str) -> Column:
-    return F.lower(F.substring_index(ingredient, " ", -1))
+    return F.substring_index(_spelling(ingredient), " ", -1)
 
 
 def _companions(together: DataFrame) -> DataFrame:
@@ -81,7 +90,7 @@ def _companions(together: DataFrame) -> DataFrame:
         met.join(per_item, "item")
         .join(per_food, "basket")
         .withColumn("surprise", (F.col("meetings") - by_chance) / F.sqrt(by_chance))
-        .where(F.col("surprise") > 0)
+        .where((F.col("meetings") > 1) & (F.col("surprise") >= _LEAST_SURPRISE))
     )
     closest = top_n(surprising, ["item"], [F.desc("surprise"), "basket"], _COMPANIONS)
     return closest.select("basket", "item")

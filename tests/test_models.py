@@ -226,3 +226,12 @@ def test_planted_substitutes_are_found(spark, tmp_path):
     lists = ranked_lists(models.ingredient_substitutes(spark, folder))
     for first, second in staples.items():
         assert (lists[first][0], lists[second][0]) == (second, first)
+    assert "salt" not in lists
+
+
+def test_another_form_is_a_substitute_but_another_spelling_is_not(spark, tmp_path):
+    names = ["fresh basil", "Fresh Basil\t", "dried basil"] * 3
+    recipes = [(str(number), None, [name], None) for number, name in enumerate(names)]
+    folder = write_tables(tmp_path, recipe=recipes)
+    lists = ranked_lists(models.ingredient_substitutes(spark, folder))
+    assert lists["fresh basil"] == ["dried basil"]
