@@ -91,7 +91,7 @@ def _best_by_mask(masks: DataFrame, n: int, at_least: int) -> DataFrame:
         "basket", F.explode(F.sequence(F.lit(0), F.lit(_BITS_PER_MASK - 1)))
     ).where(F.bit_get("item", "basket") == 1)
     overlaps = (
-        pair_counts(kind_members, at_least)
+        pair_counts(materialize(kind_members), at_least)
         .union(kinds.select("item", "item", F.bit_count("item")))
         .toDF("mask", "other_mask", "shared")
     )

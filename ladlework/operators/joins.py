@@ -133,6 +133,9 @@ def _same(names: Sequence[str]) -> list[Column]:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    """Check the optimizer's size for the rows. It starts from file sizes and credits no filter."""
+    """Check the optimizer's size for the rows, which starts from file sizes and credits no filter.
+
+    It does not see rows multiply in an explode, so beyond a small fixed factor store those first.
+    """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= MAX_BROADCAST_BYTES

@@ -21,8 +21,10 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     is read several times, so it should be a stored table. The result has `id` below `other_id`,
     the number of `shared` members, and `similarity`.
 
-    Copies of a set are searched as one and paired only at the end.
+    Copies of a set form one `kind`. They are searched as one and paired only at the end.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
     kinds = materialize(
         sets.groupBy("members").agg(F.min("id").alias("kind"), F.count("*").alias("copies"))
     )
@@ -74,6 +76,7 @@ def _similar_kinds(kinds: DataFrame, threshold: Fraction) -> DataFrame:
         combined=(size >= shortest) & (smallest_match <= longest),
         single=(smallest_match < shortest) | (size > longest),
     ).where(smallest_match < size)
+    # Against a set at least as large, a set can afford to miss fewer of its members.
     smaller = _signatures(
         ordered,
         slack=F.floor(size * (bottom - top) / (bottom + top)),
@@ -82,7 +85,7 @@ def _similar_kinds(kinds: DataFrame, threshold: Fraction) -> DataFrame:
     ).toDF("other_kind", "other_size", "signature")
 
     candidates = (
-        expanding_join(larger, smaller, ["signature"], rows_per_task=_SETS_PER_TASK)
+        expanding_join(larger, materialize(smaller), ["signature"], rows_per_task=_SETS_PER_TASK)
         .where(F.struct(other_size, "other_kind") < F.struct(size, "kind"))
         .where(other_size >= smallest_match)
         .select("kind", "other_kind")
@@ -114,6 +117,7 @@ def _rarest_first(kinds: DataFrame) -> DataFrame:
 def _signatures(ordered: DataFrame, slack: Column, combined: Column, single: Column) -> DataFrame:
     """(`kind`, `size`, `signature`), in either or both of the two forms."""
     members = F.col("members")
+    # Sorted by their last position, the choices within a head of any length come first.
     choices = itertools.combinations(range(_LONGEST_COMBINED_HEAD), _SIGNATURE_SIZE)
     by_last_position = sorted(choices, key=max)
     positions = F.expr(f"array({', '.join(f'array{choice}' for choice in by_last_position)})")

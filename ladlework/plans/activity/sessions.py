@@ -1,7 +1,7 @@
 """Sessions, whole and per day: their length, and how much searching it took to reach a recipe.
 
-Every measure starts with an aggregate that is reduced inside each task, so a session of any size
-reaches later joins and windows as a handful of rows.
+Every measure starts with an aggregate that is reduced inside each task, so no task ever receives
+a whole session, however large it is.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

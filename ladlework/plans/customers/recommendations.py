@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.text import label_set
 from ladlework.operators.itemsets import wanted_subsets
-from ladlework.operators.joins import balanced_join, lookup_join
+from ladlework.operators.joins import balanced_join
 from ladlework.operators.ranking import ascending, top_n
 from ladlework.plans.delivery.places import valid_customer_ids
 from ladlework.plans.menu.catalog import expand_labels
@@ -24,12 +24,12 @@ def with_suggested_recipe(slots: DataFrame, recipes: DataFrame) -> DataFrame:
 
     Each tag's recipe is settled first, as the smallest name, so a popular tag joins one row.
     """
-    suggestions = (
+    suggestions = materialize(
         expand_labels(recipes, "tag_list", "food_preference1")
         .groupBy("food_preference1")
         .agg(F.min("recipe_name").alias("recipe_name"))
     )
-    matched = lookup_join(slots, suggestions, ["food_preference1"], "left")
+    matched = balanced_join(slots, suggestions, ["food_preference1"], "left")
     return matched.select(*slots.columns, "recipe_name")
 
 
