@@ -1,5 +1,8 @@
 """Rounding, and sums that do not depend on the order in which rows are added."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +48,8 @@ def mean_as_text(whole_numbers: ColumnOrName) -> Column:
     """The exact mean of whole numbers, with six decimals and no exponent; null without values."""
     total = F.sum(as_column(whole_numbers).cast("decimal(38,0)"))
     return F.try_divide(total, F.count(whole_numbers)).cast("decimal(38,6)").cast("string")
+
+
+def number_at(numbers: Iterable[int], index: ColumnOrName) -> Column:
+    """The entry at that index, counted from 0, of a constant list of whole numbers."""
+    return F.get(F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>"), as_column(index))

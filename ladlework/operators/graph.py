@@ -16,20 +16,26 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     A group is all nodes joined by a chain of edges of any length. Its id is its lowest node, and
     its weight the sum over its nodes. A node without edges is a group of its own.
     """
-    labelled = nodes.withColumn("label", F.col("node"))
-    merges = _contract(edges)
-    if merges:
-        # Later merges are smaller, so they are composed first and the nodes are joined only once.
-        final_labels = merges.pop()
-        for merge in reversed(merges):
-            final_labels = materialize(_relabel(merge, "label", final_labels))
-        labelled = materialize(_relabel(labelled, "label", final_labels))
+    labelled = with_group_labels(nodes, edges)
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("group_id"), F.sum("weight").alias("group_weight")
     )
     return lookup_join(labelled, groups, ["label"]).drop("label")
 
 
+def with_group_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add to each `node` a `label` that it shares with just those that edges (`a`, `b`) lead to."""
+    labelled = nodes.withColumn("label", F.col("node"))
+    merges = _contract(edges)
+    if not merges:
+        return labelled
+    # Later merges are smaller, so they are composed first and the nodes are joined only once.
+    final_labels = merges.pop()
+    for merge in reversed(merges):
+        final_labels = materialize(_relabel(merge, "label", final_labels))
+    return materialize(_relabel(labelled, "label", final_labels))
+
+
 def _contract(edges: DataFrame) -> list[DataFrame]:
     """Shrink the graph until no edge is left, and return the (`node`, `label`) table of each pass.
 

@@ -9,16 +9,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ladlework.session import task_count
 from ladlework.sources.scratch import materialize
 
-MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_INLINE_ROWS = 200
-MAX_HOT_KEYS = 10_000
 LOOKUPS_PER_TASK = 50_000
 
+_SHARES_PER_TASK = 16
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all tasks, for rows that are small now but about to multiply."""
@@ -32,7 +33,7 @@ def balanced_join(
 
     A small table is broadcast, so `rows` is not shuffled at all.
     """
-    if _is_small(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how, LOOKUPS_PER_TASK)
 
@@ -42,16 +43,17 @@ def lookup_join(
 ) -> DataFrame:
     """`balanced_join` for a derived lookup, which may be far smaller than its sources.
 
-    Unless those already show it to be small, it is computed now so that its true size is known.
+    Unless those are small, it is stored first, so that measuring it does not read them again.
     """
-    return balanced_join(rows, lookup if _is_small(lookup) else materialize(lookup), on, how)
+    stored = lookup if _has_small_sources(lookup) else materialize(lookup)
+    return balanced_join(rows, stored, on, how)
 
 
 def expanding_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_task: int
 ) -> DataFrame:
     """An inner join in which each left row gives rise to many, shared out over all tasks."""
-    if _is_small(right):
+    if is_small(right):
         return spread(left, *left.columns).join(F.broadcast(right), list(on))
     return salted_join(left, right, on, "inner", rows_per_task)
 
@@ -61,33 +63,50 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that salts the keys which are hot in `left`.
 
-    A hot key's left rows are dealt into shares of about `rows_per_task`, and its right rows are
-    copied to each share. All other keys join as usual. The salt is a hash of the row plus the
-    partition it came from, so exact copies are spread too and a retried task deals the same way.
-    `left` is read twice, the first time for its keys only.
+    A hot key's left rows are dealt into shares of at least `rows_per_task`, and its right rows are
+    copied to each share. All other keys join as usual. Shares grow with the rows so that there are
+    only a few for each task, which also bounds the broadcast list of hot keys. The salt is a hash
+    of the row plus the partition it came from, so exact copies are spread too and a retried task
+    deals the same way. `left` is read twice, the first time for its keys only.
     """
-    most_shares = 4 * task_count(left.sparkSession)
+    frequent = materialize(
+        left.groupBy(*on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_task)
+    )
+    frequent_rows = frequent.agg(F.sum("_rows")).first()[0]
+    if frequent_rows is None:
+        return spread(left, *on).join(right, list(on), how)
+    share = max(rows_per_task, frequent_rows / (_SHARES_PER_TASK * task_count(left.sparkSession)))
     hot_keys = F.broadcast(
-        left.groupBy(*on)
-        .count()
-        .where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"), *on)
-        .limit(MAX_HOT_KEYS)
-        .select(*on, F.ceil(F.col("count") / rows_per_task).alias("_shares"))
+        frequent.where(F.col("_rows") > share).select(
+            *on, F.ceil(F.col("_rows") / share).alias("_shares")
+        )
     )
-    shares = F.least(F.coalesce("_shares", F.lit(1)), F.lit(most_shares))
+    shares = F.coalesce("_shares", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         # Null keys match nothing in the end, but they can be as hot as any other on the way.
         marked = rows.alias("rows").join(hot_keys.alias("others"), _same(on), "left")
         return marked.select("rows.*", salt.alias("_salt"))
 
-    row_hash = F.hash("rows.*").cast("bigint")
+    hashable = [f"rows.{name}" for name, kind in left.dtypes if "map<" not in kind]
+    row_hash = F.hash(*hashable).cast("bigint")
     dealt = salted(left, F.pmod(row_hash + F.spark_partition_id(), shares))
     copied = salted(right, F.explode(F.sequence(F.lit(0), shares - 1)))
     return spread(dealt, *on, "_salt").join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows take at most `MAX_BROADCAST_BYTES` in memory.
+
+    File sizes can only rule that out, since a small file may hold any number of similar rows and
+    an explode may multiply them. Rows that pass that first test are read and measured.
+    """
+    if not _has_small_sources(rows):
+        return False
+    row_bytes = sum((_bytes_of(rows[f.name], f.dataType) for f in rows.schema), F.lit(16))
+    return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def as_small_array(lookup: DataFrame) -> Column | None:
     """All rows as a constant array of structs, or None if there are over `MAX_INLINE_ROWS`."""
     head = lookup.select(F.to_json(F.struct(*lookup.columns))).take(MAX_INLINE_ROWS + 1)
@@ -132,10 +151,24 @@ def _same(names: Sequence[str]) -> list[Column]:
     return [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in names]
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Check the optimizer's size for the rows, which starts from file sizes and credits no filter.
-
-    It does not see rows multiply in an explode, so beyond a small fixed factor store those first.
-    """
+def _has_small_sources(rows: DataFrame) -> bool:
+    """Check the optimizer's size for the rows, which starts from file sizes."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= MAX_BROADCAST_BYTES
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The room that a value takes in a row: one word, plus its content if that varies in length."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[f.name], f.dataType) for f in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value, F.lit(0).cast("bigint"), lambda total, x: total + _bytes_of(x, kind.elementType)
+        )
+    elif isinstance(kind, MapType):
+        content = F.octet_length(value.cast("string")) + 16 * F.size(value)
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content.cast("bigint"), F.lit(0))

@@ -6,16 +6,19 @@ summary row from each chunk on to the later ones. The chunking never changes the
 task must hold is a chunk's rows, or a group's summary rows.
 """
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ladlework.functions import ColumnOrName
+from ladlework.functions.numbers import number_at
 from ladlework.functions.times import time_bucket
 from ladlework.sources.scratch import materialize
 
-_MAX_TOP_ROWS = 10_000
+# `monotonically_increasing_id` counts a task's rows in this many bits, below the task's number.
+_ROW_BITS = 33
 
 
 def time_chunk(timestamp: ColumnOrName) -> Column:
@@ -31,6 +34,20 @@ def with_range_chunks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFra
     return materialize(rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id()))
 
 
+def with_positions(rows: DataFrame, order: Sequence[ColumnOrName], into: str) -> DataFrame:
+    """Number all rows from 0 in that order, without gaps, in the column `into`.
+
+    Each task numbers one range of the order, and only the sizes of the ranges are brought together.
+    Rows that tie share a task. `rows` is read twice, the first time to choose the ranges.
+    """
+    stored = materialize(rows.orderBy(*order).withColumn(into, F.monotonically_increasing_id()))
+    task = F.shiftright(into, _ROW_BITS)
+    sizes = dict(stored.groupBy(task).count().collect())
+    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    starts = list(itertools.accumulate(earlier_sizes, initial=0))
+    return stored.withColumn(into, number_at(starts, task) + F.col(into) % 2**_ROW_BITS)
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -99,12 +116,8 @@ def with_running_totals(
 
 def value_at(rows: DataFrame, column: str, position: int):
     """The value at that position, counted from 1, among a column's unique values in order."""
-    values = rows.select(column)
-    if position <= _MAX_TOP_ROWS:
-        return values.orderBy(column).limit(position).agg(F.max(column)).first()[0]
-    chunked = with_range_chunks(values, [column])
-    numbered = with_running_totals(chunked, [column], F.col("chunk"), {"_position": F.lit(1)})
-    return numbered.where(F.col("_position") == position).first()[column]
+    numbered = with_positions(rows.select(column), [column], "_position")
+    return numbered.where(F.col("_position") == position - 1).first()[column]
 
 
 def trailing_distinct_counts(

@@ -38,11 +38,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """`publish_bytes` for text."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file that readers see either whole or not at all."""
         draft = self._draft_name()
         stream = self._files.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._move_into_place(draft, name)

@@ -3,11 +3,11 @@
 import contextlib
 import functools
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextvars import ContextVar
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,11 +18,11 @@ _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The address of a new folder that every executor can reach.
 
-    All folders of one application share a parent named after it, which can be removed once the
-    application has ended.
+    All folders of one application share a parent of their own, which is removed when the
+    application's process ends in an orderly way.
     """
-    application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark)}/ladlework-{application}/{label}-{uuid.uuid4().hex}"
+    parent = _application_folder(spark.sparkContext, _shared_root(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,19 +52,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(outer_scope)
         for folder in written:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            files, path = _locate(spark.sparkContext, folder)
+            files.delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder, or else the warehouse if all executors can reach that."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        return _single_machine_root()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if one_machine or not warehouse.startswith("file:"):
+        return warehouse.rstrip("/")
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
 
 
 @functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="ladlework-")
+def _application_folder(context: SparkContext, root: str) -> str:
+    folder = f"{root}/ladlework-{context.applicationId}-{uuid.uuid4().hex[:12]}"
+    files, path = _locate(context, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
+def _locate(context: SparkContext, folder: str):
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -1,5 +1,7 @@
 """The session in which tests run."""
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 from ladlework.session import build_session
@@ -8,6 +10,7 @@ from ladlework.session import build_session
 def start_test_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """A local session in a zone with daylight saving, which must not affect any result."""
     settings = {
+        "spark.checkpoint.dir": tempfile.gettempdir(),
         "spark.driver.memory": "6g",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "America/Chicago",

@@ -1,9 +1,11 @@
 """The general operators against brute force, on inputs with hot keys and hard cases."""
 
 import itertools
+import os
 import random
 from collections import Counter
 from fractions import Fraction
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -63,6 +65,26 @@ def test_only_a_small_lookup_is_broadcast(spark, request):
     assert "SortMergeJoin" in plan()
 
 
+@pytest.mark.parametrize(
+    "rows, value",
+    [
+        (5_000_000, "id % 7"),
+        (5_000, "repeat('x', 10000)"),
+        (500, "named_struct('items', array_repeat('some text', 10000))"),
+    ],
+    ids=["many rows", "long texts", "nested lists"],
+)
+def test_a_small_file_of_much_data_is_not_broadcast(spark, rows, value):
+    stored = materialize(spark.range(rows).select(F.expr(value).alias("value")))
+    assert sum(os.path.getsize(urlparse(file).path) for file in stored.inputFiles()) < 2**20
+    assert not joins.is_small(stored)
+    assert joins.is_small(materialize(stored.limit(10)))
+
+
+def test_an_explode_counts_towards_the_size_of_a_lookup(spark):
+    assert not joins.is_small(spark.range(100).select(F.explode(F.expr("sequence(1, 50000)"))))
+
+
 @pytest.mark.parametrize("inline_rows", [0, 10])
 def test_repeat_for_each_keeps_values_exact(table, monkeypatch, inline_rows):
     monkeypatch.setattr(joins, "MAX_INLINE_ROWS", inline_rows)
@@ -98,6 +120,13 @@ def test_running_totals_across_range_chunks(spark, table, draw):
     assert_same_rows(totals.select("at", "total"), [(at, sum(amounts[at:])) for at in range(500)])
 
 
+@pytest.mark.parametrize("count", [0, 1, 500])
+@pytest.mark.usefixtures("many_partitions")
+def test_positions_follow_the_order_without_gaps(spark, count):
+    numbered = sequence.with_positions(spark.range(count), [F.desc("id")], "place")
+    assert_same_rows(numbered, [(value, count - 1 - value) for value in range(count)])
+
+
 @pytest.mark.parametrize("position", [1, 30, 25_000])
 def test_value_at(spark, position):
     values = spark.range(30_000, 0, -1).select((F.col("id") * 3).alias("value"))

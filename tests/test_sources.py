@@ -45,9 +45,9 @@ def test_check_lists_every_problem(spark, tmp_path):
     ]
 
 
-def cluster_session(checkpoint_dir):
+def cluster_session(checkpoint_dir, warehouse="file:/home/me/spark-warehouse"):
     session = mock.Mock()
-    session.conf.get.return_value = checkpoint_dir
+    session.conf = {"spark.checkpoint.dir": checkpoint_dir, "spark.sql.warehouse.dir": warehouse}
     session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = "yarn"
     return session
@@ -62,6 +62,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch_folder(cluster_session(None), "step")
 
 
+def test_without_a_checkpoint_folder_a_shared_warehouse_serves():
+    assert scratch_folder(cluster_session(None, "hdfs:///dw"), "step").startswith("hdfs:///dw/l")
+
+
 def test_a_scratch_scope_removes_only_the_tables_made_in_it(spark):
     before = materialize(spark.range(3))
     with scratch_scope(spark):
