@@ -49,7 +49,7 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        self._move_into_place(draft, name)
+        self.rename(draft, name)
 
     def publish_table(self, name: str, rows: DataFrame) -> None:
         """Write a new Parquet table that readers see either whole or not at all.
@@ -59,23 +59,24 @@ class Folder:
         """
         draft = self._draft_name()
         rows.write.parquet(self.path(draft))
-        self._move_into_place(draft, name)
+        self.rename(draft, name)
 
     def read_table(self, name: str) -> DataFrame:
         """A table written by `publish_table`."""
         return self._spark.read.parquet(self.path(name))
 
+    def rename(self, old_name: str, name: str) -> None:
+        """Give a file or folder another name inside this one, which must not be taken."""
+        if self.holds(name):
+            raise FileExistsError(self.path(name))
+        target = self._locate(name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._locate(old_name), target):
+            raise OSError(f"Could not rename {self.path(old_name)} to {self.path(name)}")
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
 
     @staticmethod
     def _draft_name() -> str:
         return f"_drafts/{uuid.uuid4().hex}"
-
-    def _move_into_place(self, draft: str, name: str) -> None:
-        if self.holds(name):
-            raise FileExistsError(self.path(name))
-        target = self._locate(name)
-        self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._locate(draft), target):
-            raise OSError(f"Could not rename {self.path(draft)} to {self.path(name)}")
