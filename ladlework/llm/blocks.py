@@ -11,7 +11,7 @@ from enum import IntEnum
 
 import numpy as np
 
-BLOCK_CHARS = 2**19
+BLOCK_CHARS = 2**17
 BLOCK_TEXTS = 2**12
 
 _CODE_POINTS = 0x110000
