@@ -9,14 +9,36 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ladlework import streaming
-from ladlework.plans import activity, customers, delivery, lookups, menu, models, orders, publishing
+from ladlework.plans import (
+    activity,
+    audit,
+    customers,
+    delivery,
+    lookups,
+    menu,
+    models,
+    orders,
+    publishing,
+)
 from ladlework.session import build_session
 from ladlework.sources.files import Folder
+from ladlework.sources.scratch import scratch_scope
 from ladlework.sources.tables import SCHEMAS, InputError, Tables
 
 Job = Callable[..., DataFrame]
 
-SUBJECTS = (publishing, delivery, customers, menu, activity, orders, models, streaming, lookups)
+SUBJECTS = (
+    publishing,
+    audit,
+    delivery,
+    customers,
+    menu,
+    activity,
+    orders,
+    models,
+    streaming,
+    lookups,
+)
 JOBS: dict[str, Job] = {
     name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__
 }
@@ -29,8 +51,8 @@ def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | Non
     other job's result is published there as a Parquet table.
     """
     job = JOBS[name]
-    inputs = Folder(spark, data_dir)
-    Tables(spark, data_dir).check(table for table in SCHEMAS if inputs.holds(f"{table}.parquet"))
+    tables = Tables(spark, data_dir)
+    tables.check(filter(tables.holds, SCHEMAS))
     if output_dir is None:
         return job(spark, data_dir)
     output = Folder(spark, output_dir)
@@ -53,7 +75,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ladlework").setLevel(logging.INFO)
     spark = build_session(f"ladlework {arguments.job}", arguments.master, dict(arguments.conf))
     try:
-        run_job(spark, arguments.job, arguments.input, arguments.output).show(truncate=40)
+        with scratch_scope(spark):
+            run_job(spark, arguments.job, arguments.input, arguments.output).show(truncate=40)
     except (InputError, FileExistsError) as error:
         print(f"ladlework: {error}", file=sys.stderr)
         return 1
@@ -91,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run a job and show its first rows")
     run.add_argument("job", type=_job_name)
-    run.add_argument("--input", required=True, help="the folder of input tables")
+    run.add_argument("--input", required=True, help="a folder of tables, or catalog:[database]")
     run.add_argument("--output", help="the folder in which to keep the result")
     run.add_argument("--master", help="the Spark master, unless spark-submit names it")
     run.add_argument(

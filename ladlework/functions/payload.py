@@ -2,7 +2,8 @@
 
 A payload is well formed only if its whole text is one JSON object. Spark's JSON functions are
 more forgiving: they accept single quotes, and they stop at the first closing brace whatever
-follows it. These expressions close both gaps.
+follows it. These expressions close both gaps. They share the limits of Spark's parser, which takes
+over 1,000 levels of nesting or a number of over 1,000 digits as malformed.
 """
 
 import re
@@ -77,18 +78,31 @@ def may_mention(payload: Column, *words: str) -> Column:
     return found
 
 
+def text_list(text: Column) -> Column:
+    """The elements, as text, of a JSON array; null unless the whole text is one such array."""
+    return F.get(_whole_value(text, "array<string>", '["%s"]', 0), 0)
+
+
 def _whole_object(payload: Column, object_type: str) -> Column:
-    """An array holding the parsed payload, or holding null if the payload is malformed.
+    return _whole_value(payload, object_type, f'{{"{_END}":"%s"}}', _END)
+
+
+def _whole_value(text: Column, value_type: str, marker_form: str, slot: str | int) -> Column:
+    """An array holding the parsed text, or holding null if the text is malformed.
 
-    The payload is read as the first item of a list whose second item is an end marker. The reader
-    finds the marker in that place only if it consumed the payload to its last character.
+    The text is read as the first item of a list whose second item is an end marker. The reader
+    finds the marker in that place only if it consumed the text to its last character. The marker
+    holds the text's own hash, so no text can contain it.
     """
-    wrapped = F.concat(F.lit('{"__items__":['), payload, F.lit(f',{{"{_END}":""}}]}}'))
-    parsed = F.from_json(wrapped, f"__items__ array<{object_type}>, unreadable string", _STRICT)
+    marker = F.format_string(marker_form, F.md5(text))
+    wrapped = F.concat(F.lit('{"__items__":['), text, F.lit(","), marker, F.lit("]}"))
+    parsed = F.from_json(wrapped, f"__items__ array<{value_type}>, unreadable string", _STRICT)
 
     def first_item(result: Column) -> Column:
         items = result["__items__"]
-        reached_end = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+        last = F.get(items, 1)
+        found = F.get(last, slot) if isinstance(slot, int) else last[slot]
+        reached_end = (F.size(items) == 2) & (found == F.md5(text))
         return F.when(result["unreadable"].isNull() & reached_end, F.get(items, 0))
 
     # Mapping over a one-element array names the parsed value, so that it is computed only once.

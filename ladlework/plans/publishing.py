@@ -36,7 +36,7 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     output folder only once it is complete, and one that is already there is kept, so after a stop
     the same call finishes the rest. Use a new folder for each edition.
     """
-    Tables(spark, data_dir).check(SCHEMAS)
+    Tables(spark, data_dir).check(name for name in SCHEMAS if name != "ingredient_swaps")
     output = Folder(spark, output_dir or scratch_folder(spark, "reports"))
 
     def publish(name: str) -> None:

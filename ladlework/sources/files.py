@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -22,6 +23,13 @@ class Folder:
         """Whether that file or folder exists."""
         return self._files.exists(self._locate(name))
 
+    def file_stamp(self, name: str) -> tuple[int, int] | None:
+        """The time of last change and the size of a file; None for anything that is not a file."""
+        if not self._files.isFile(location := self._locate(name)):
+            return None
+        status = self._files.getFileStatus(location)
+        return status.getModificationTime(), status.getLen()
+
     def names_in(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.holds(subfolder):
@@ -61,9 +69,17 @@ class Folder:
         rows.write.parquet(self.path(draft))
         self.rename(draft, name)
 
-    def read_table(self, name: str) -> DataFrame:
-        """A table written by `publish_table`."""
-        return self._spark.read.parquet(self.path(name))
+    def append_table(self, name: str, rows: DataFrame, *partition_by: str) -> None:
+        """Add rows to a Parquet table, making it if need be. A stop may leave only some of them."""
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        writer.parquet(self.path(name), mode="append")
+
+    def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A Parquet table. Given its schema, one that does not exist yet has no rows."""
+        if schema is None:
+            return self._spark.read.parquet(self.path(name))
+        paths = [self.path(name)] if self.holds(name) else []
+        return self._spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def rename(self, old_name: str, name: str) -> None:
         """Give a file or folder another name inside this one, which must not be taken."""

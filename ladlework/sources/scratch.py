@@ -25,7 +25,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows now, once, and return them as a table on shared storage.
 
     This cuts the lineage, survives the loss of any executor, and shows the optimizer the rows'
@@ -33,7 +33,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
     _written_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -1,12 +1,19 @@
-"""The input tables: their declared schemas, and readers for a folder that holds them."""
+"""The input tables: their declared schemas, and readers for a folder or catalog that holds them."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import functools
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ladlework.functions.payload import text_list
+from ladlework.sources.files import Folder
+
+CATALOG = "catalog:"
+
 # The columns that jobs use. The files may hold more.
 SCHEMAS = {
     "us_cities": (
@@ -27,6 +34,9 @@ SCHEMAS = {
         "event_id bigint, session_id string, user_id bigint, event_timestamp timestamp_ntz,"
         " event_details string, loaded_at timestamp_ntz"
     ),
+    "ingredient_swaps": (
+        "swap_id bigint, swapped_at timestamp_ntz, ingredient string, substitute string"
+    ),
     "customer": "c_custkey bigint, c_mktsegment string",
     "orders": (
         "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz,"
@@ -38,6 +48,15 @@ SCHEMAS = {
     ),
 }
 
+# By declared type, the other types in which a column may be stored.
+_ALSO_READ_FROM = {
+    "bigint": ("int", "smallint", "tinyint"),
+    "int": ("bigint", "smallint", "tinyint"),
+    "double": ("float", "decimal"),
+    "timestamp_ntz": ("date",),
+    "array<string>": ("string",),
+}
+
 
 class InputError(ValueError):
     """An input table is missing, or is not what a job must be able to assume."""
@@ -49,10 +68,16 @@ def _table(name: str) -> property:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder in which each input table is a Parquet file or folder called `<name>.parquet`."""
+    """Where the input tables are.
+
+    `source` is a folder in which each table is a Parquet file or folder called `<name>.parquet`, or
+    `catalog:` for tables and views of the session, optionally followed by their database. `names`
+    gives the full catalog name of any table that is to be found elsewhere.
+    """
 
     spark: SparkSession
-    folder: str
+    source: str
+    names: Mapping[str, str] = field(default_factory=dict)
 
     us_cities = _table("us_cities")
     supplier_info = _table("supplier_info")
@@ -62,41 +87,108 @@ class Tables:
     recipe_tags = _table("recipe_tags")
     recipe = _table("recipe")
     website_activity = _table("website_activity")
+    ingredient_swaps = _table("ingredient_swaps")
     customer = _table("customer")
     orders = _table("orders")
     lineitem = _table("lineitem")
 
     def read(self, name: str) -> DataFrame:
-        """The table, read with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        """The table with its declared schema; `InputError` if it or one of its columns is missing.
+
+        A list may be stored as JSON text, and is null where that text is not one whole array.
+        """
+        stored = self._checked_types(name)
+        if listed := self._catalog_name(name):
+            return _conformed(self.spark.table(listed), name, stored)
+        files = self.spark.read.schema(_as_ddl(stored)).parquet(self._path(name))
+        return _conformed(files, name, stored)
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """The table as a stream that picks up files as they are added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """Like `read`, as a stream that picks up files as they are added to the table."""
+        stored = self._checked_types(name)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if listed := self._catalog_name(name):
+            return _conformed(reader.table(listed), name, stored)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        pattern = f"{self.folder}/{{{name}}}.parquet"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        files = reader.schema(_as_ddl(stored)).parquet(self._path(f"{{{name}}}"))
+        return _conformed(files, name, stored)
 
-    def check(self, names: Iterable[str]) -> None:
-        """Raise `InputError`, listing every missing table or column and every wrong type.
+    def holds(self, name: str) -> bool:
+        """Whether the table exists."""
+        if listed := self._catalog_name(name):
+            return self.spark.catalog.tableExists(listed)
+        return Folder(self.spark, self.source).holds(f"{name}.parquet")
 
-        Without this check a column that the files lack is read as all nulls.
-        """
-        problems = [problem for name in names for problem in self._problems(name)]
+    def check(self, names: Iterable[str]) -> None:
+        """Raise `InputError`, listing every missing table or column and every wrong type."""
+        problems = []
+        for name in names:
+            try:
+                self._checked_types(name)
+            except InputError as error:
+                problems.append(str(error))
         if problems:
             raise InputError("; ".join(problems))
 
+    def _catalog_name(self, name: str) -> str | None:
+        if name in self.names or not self.source.startswith(CATALOG):
+            return self.names.get(name)
+        return f"{self.source.removeprefix(CATALOG)}.{name}".removeprefix(".")
+
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.source}/{name}.parquet"
 
-    def _problems(self, name: str) -> list[str]:
+    def _checked_types(self, name: str) -> dict[str, str]:
+        """The type in which each declared column is stored."""
         try:
-            found = dict(self.spark.read.parquet(self._path(name)).dtypes)
+            found = self._stored_types(name)
         except AnalysisException as error:
-            return [f"{name} cannot be read ({error.getCondition()})"]
-        declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
-        return [
-            f"{name}.{column} should be {expected} but is {found.get(column, 'missing')}"
-            for column, expected in declared.items()
-            if found.get(column) != expected
+            shown = self._catalog_name(name) or name
+            raise InputError(f"{shown} cannot be read ({error.getCondition()})") from error
+        problems = [
+            f"{name}.{column} should be {expected} but is {stored}"
+            for column, expected in _declared_types(name).items()
+            for stored in [found.get(column, "missing")]
+            if stored.partition("(")[0] not in (expected, *_ALSO_READ_FROM.get(expected, ()))
         ]
+        if problems:
+            raise InputError("; ".join(problems))
+        return {column: found[column] for column in _declared_types(name)}
+
+    def _stored_types(self, name: str) -> Mapping[str, str]:
+        if listed := self._catalog_name(name):
+            return dict(self.spark.table(listed).dtypes)
+        stamp = Folder(self.spark, self.source).file_stamp(f"{name}.parquet")
+        if stamp:
+            return _types_of_file(self.spark, self._path(name), stamp)
+        try:
+            return dict(self.spark.read.parquet(self._path(name)).dtypes)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A folder that no file has reached yet is an empty table.
+            return _declared_types(name)
+
+
+@functools.cache
+def _declared_types(name: str) -> Mapping[str, str]:
+    return {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
+
+
+@functools.lru_cache(maxsize=256)
+def _types_of_file(spark: SparkSession, path: str, stamp: tuple) -> Mapping[str, str]:
+    """Finding these takes a Spark job, so they are remembered while the file stays the same."""
+    return dict(spark.read.parquet(path).dtypes)
+
+
+def _as_ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in types.items())
+
+
+def _conformed(rows: DataFrame, name: str, stored: Mapping[str, str]) -> DataFrame:
+    def converted(column: str, kind: str) -> Column:
+        value = F.col(column)
+        return (text_list(value) if kind == "array<string>" else value.cast(kind)).alias(column)
+
+    declared = _declared_types(name).items()
+    return rows.select(*[c if stored[c] == kind else converted(c, kind) for c, kind in declared])

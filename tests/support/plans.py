@@ -2,6 +2,7 @@
 
 import contextlib
 import itertools
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,27 @@ def recorded_steps(spark: SparkSession) -> Iterator[list[str]]:
             steps.append(nodes.next().desc())
 
 
+@contextlib.contextmanager
+def recorded_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Give a tally that, on leaving, holds the rows `read` and `shuffled` by all stages inside."""
+    context = spark._jsc.sc()
+
+    def stages_newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        any_status = spark._jvm.java.util.ArrayList()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, any_status)
+        found = stages.iterator()
+        while found.hasNext():
+            yield found.next()
+
+    rows = Counter()
+    last_before = next((stage.stageId() for stage in stages_newest_first()), -1)
+    yield rows
+    for stage in itertools.takewhile(lambda x: x.stageId() > last_before, stages_newest_first()):
+        rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 @contextlib.contextmanager
 def only_scalable_steps(spark: SparkSession) -> Iterator[None]:
     """Fail if any query run inside has a cross join or calls Python."""

@@ -36,6 +36,7 @@ COLUMNS = {
         event_details=_TEXT,
         loaded_at=_TIME,
     ),
+    "ingredient_swaps": dict(swap_id=_ID, swapped_at=_TIME, ingredient=_TEXT, substitute=_TEXT),
     "customer": dict(c_custkey=_ID, c_mktsegment=_TEXT),
     "orders": dict(
         o_orderkey=_ID,

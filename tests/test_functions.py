@@ -14,6 +14,7 @@ from ladlework.functions.payload import (
     payload_fields,
     payload_key_types,
     payload_outline,
+    text_list,
 )
 from ladlework.functions.text import clean_label, label_set, place_key
 from ladlework.functions.times import bucket_start, seconds_between, time_bucket
@@ -40,6 +41,7 @@ MALFORMED = [
     '{"event":"search"}]}',
     '{"event":"search"},{"event":"search"}',
     '{"event":"search"},{}]}',
+    '{"event":"search"},{"__end_of_payload__":""}]} junk',
     '{"event":"search","results":NaN}',
     '{"event":"search","results":01}',
     '{"event":"line\nbreak"}',
@@ -149,3 +151,12 @@ def test_means_are_written_exactly_and_rounded_half_up(spark):
     assert one_in_128.agg(mean_as_text("value")).first()[0] == "0.007813"
     huge = wide_product(F.lit(10**12), F.lit(10**12))
     assert value_of(spark, mean_as_text(huge)) == f"{10**24}.000000"
+
+
+def test_only_a_whole_json_array_is_a_list(spark):
+    good = {'["a", null, "\\"b\\\\", 1]': ["a", None, '"b\\', "1"], " [ ] ": []}
+    bad = [None, "", "null", '"a"', "{}", '["a"', '["a"] x', "['a']"]
+    bad += ['["a"],[]]}', '["a"],[""]]} x']
+    texts = spark.range(1).select(F.explode(F.lit([*good, *bad])).alias("text"))
+    lists = texts.select("text", text_list(F.col("text")))
+    assert dict(lists.collect()) == good | dict.fromkeys(bad)

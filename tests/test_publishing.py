@@ -1,5 +1,6 @@
 """Publishing the standing reports, and running jobs from the command line."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -12,6 +13,7 @@ from ladlework.plans.delivery.sql import AFFECTED_CUSTOMERS, NEAREST_SUPPLIER
 from ladlework.plans.menu.sql import TAG_INDEX
 from ladlework.plans.orders.sql import URGENT_ORDER_REPORT
 from ladlework.plans.publishing import REPORTS, publish_reports
+from ladlework.sources.scratch import scratch_folder
 from ladlework.sources.tables import InputError
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
 
@@ -78,3 +80,10 @@ def test_run_gives_a_job_with_tables_of_its_own_a_folder(spark, awkward_dir, tmp
 
     assert statuses("accepted_addresses") == {"valid", "ambiguous"}
     assert statuses("rejected_addresses") == {"missing", "unknown_state", "unknown_city"}
+
+
+def test_run_leaves_no_intermediate_table_behind(spark, awkward_dir):
+    scratch = Path(scratch_folder(spark, "probe")).parent
+    before = set(scratch.glob("step-*"))
+    assert cli.main(["run", "urgent_order_report", "--input", awkward_dir]) == 0
+    assert set(scratch.glob("step-*")) == before

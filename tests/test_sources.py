@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from ladlework.plans.menu import tag_index
 from ladlework.sources.files import Folder
 from ladlework.sources.scratch import materialize, scratch_folder, scratch_scope
 from ladlework.sources.store import Store, StoredTable, days_in, with_deletions
@@ -45,6 +46,22 @@ def test_check_lists_every_problem(spark, tmp_path):
     ]
 
 
+def test_a_missing_column_is_refused_on_every_read(spark, tmp_path):
+    spark.range(1).toDF("tag_id").write.parquet(f"{tmp_path}/recipe_tags.parquet")
+    for read in (Tables.read, Tables.stream):
+        with pytest.raises(InputError, match="tag_property should be string but is missing"):
+            read(Tables(spark, str(tmp_path)), "recipe_tags")
+
+
+def test_jobs_read_named_tables_and_lists_stored_as_json(spark):
+    # The cut-off list is made up for the test.
+    rows = [("a", "Soup", None, '["vegan", " \\"hot\\""]'), ("b", "Stew", "[]", '["cut"')]
+    schema = "recipe_id string, recipe_name string, ingredients string, tag_list string"
+    spark.createDataFrame(rows, schema).createOrReplaceGlobalTempView("recipe")
+    expected = [("a", "Soup", "vegan"), ("a", "Soup", "hot")]
+    assert_same_rows(tag_index(spark, "catalog:global_temp"), expected)
+
+
 def cluster_session(checkpoint_dir, warehouse="file:/home/me/spark-warehouse"):
     session = mock.Mock()
     session.conf = {"spark.checkpoint.dir": checkpoint_dir, "spark.sql.warehouse.dir": warehouse}
