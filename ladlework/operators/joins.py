@@ -19,6 +19,8 @@ MAX_INLINE_ROWS = 200
 LOOKUPS_PER_TASK = 50_000
 
 _SHARES_PER_TASK = 16
+_MAX_FILTER_WORDS = 2**22
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 5, 32
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -49,6 +51,23 @@ def lookup_join(
     return balanced_join(rows, stored, on, how)
 
 
+def selective_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` that keeps few of many rows.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead. The
+    rows are then read once, and little more than their matches is stored and shuffled. Keys too
+    many for the largest filter are joined without one.
+    """
+    stored = lookup if _has_small_sources(lookup) else materialize(lookup)
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), list(on))
+    keys = stored.count()
+    if keys <= _MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
+        words = min(keys // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+        rows = materialize(_bloom_filtered(rows, stored, on, words))
+    return salted_join(rows, stored, on, "inner", LOOKUPS_PER_TASK)
+
+
 def expanding_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_task: int
 ) -> DataFrame:
@@ -147,6 +166,19 @@ def rows_not_in(
     return rows.alias("rows").join(matches, [*_same(on), *conditions], "left_anti")
 
 
+def _bloom_filtered(rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int) -> DataFrame:
+    """The rows whose key may be among the keys. Each key sets three bits in one 64-bit word."""
+    word = F.pmod(F.xxhash64(*on), F.lit(words)).alias("_word")
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(F.hash(*on), shift))
+        for shift in (0, 6, 12)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(sieve), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
+
+
 def _same(names: Sequence[str]) -> list[Column]:
     return [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in names]
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.functions.numbers import cents, exact_sum, ratio
-from ladlework.operators.joins import lookup_join
+from ladlework.operators.joins import selective_join
 from ladlework.operators.ranking import ascending, ranked_slots, top_n
 from ladlework.operators.sequence import with_range_chunks, with_running_totals
 from ladlework.plans.orders.cohorts import URGENT_AUTOMOBILE
@@ -27,7 +27,7 @@ def order_lines(headers: DataFrame, lineitem: DataFrame) -> DataFrame:
         F.col("l_quantity").alias("quantity"),
         F.col("l_extendedprice").alias("price"),
     )
-    return lookup_join(lines, headers.select("order_key", "customer_key"), ["order_key"])
+    return selective_join(lines, headers.select("order_key", "customer_key"), ["order_key"])
 
 
 def dearest_lines(lines: DataFrame, n: int = TOP_PARTS) -> DataFrame:
