@@ -150,9 +150,16 @@ def session_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the weighted searches per day of each session that reaches a recipe."""
-    facts = session_day_facts(spark, data_dir)
-    return facts.where(F.col("num_search_events").isNotNull()).drop("session_length")
+    """Give the weighted searches per day of each session that reaches a recipe.
+
+    They are a product of two counts, which can outgrow 64 bits, so they are given as decimals.
+    """
+    days = session_days(distinct_events(Tables(spark, data_dir).website_activity))
+    return (
+        with_weighted_searches(days)
+        .dropna(subset=["event_day", "num_search_events"])
+        .select("event_day", "session_id", F.col("num_search_events").cast("decimal(38,0)"))
+    )
 
 
 def converting_session_searches(spark: SparkSession, data_dir: str) -> DataFrame:

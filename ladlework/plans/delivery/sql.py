@@ -87,6 +87,7 @@ FROM (
 ) AS place
 LEFT JOIN ({GEOCODE_FACILITIES}) AS depot
     ON place.lat + place.lon + depot.lat + depot.lon IS NOT NULL
+WHERE length(city_name) * length(state_abbr) > 0
 GROUP BY city_name, state_abbr
 """
 

@@ -137,7 +137,8 @@ def nearest_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the nearest supplier for every place, to quote a delivery before anyone signs up."""
     tables = Tables(spark, data_dir)
     points = supplier_points(tables.supplier_info, tables.us_cities)
-    return with_nearest_suppliers(place_points(tables.us_cities), points).select(
+    named = (F.col("city_name") != "") & (F.col("state_abbr") != "")
+    return with_nearest_suppliers(place_points(tables.us_cities).where(named), points).select(
         "city_name", "state_abbr", "supplier_id", whole_miles("metres").alias("miles")
     )
 

@@ -19,10 +19,10 @@ from ladlework.plans.lookups.distances import (
     address_candidates,
     address_map_points,
     customers_by_miles_to_chicago,
-    delivery_routes,
     longest_delivery_routes,
     metres_to_chicago,
     miles_to_chicago,
+    supplier_reach,
 )
 from ladlework.plans.lookups.recipes import (
     active_answers_per_tag,
@@ -88,7 +88,6 @@ __all__ = [
     "customer_table_sizes",
     "customers_by_miles_to_chicago",
     "dearest_lines_per_part",
-    "delivery_routes",
     "distinct_addresses",
     "distinct_answers",
     "email_channel_list",
@@ -127,6 +126,7 @@ __all__ = [
     "signed_in_rows",
     "signed_in_rows_per_day",
     "standing_answers",
+    "supplier_reach",
     "unquoted_recipe_names",
     "urgently_ordered_parts",
     "user_activity_ranges",

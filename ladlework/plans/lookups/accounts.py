@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.functions.text import full_name
+from ladlework.operators.joins import balanced_join
 from ladlework.operators.ranking import ascending
 from ladlework.plans.delivery.places import PLACE, with_place
 from ladlework.sources.tables import Tables
@@ -43,14 +44,14 @@ def account_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the addresses that belong to a known account, with its email."""
     tables = Tables(spark, data_dir)
     emails = tables.customer_data.select("customer_id", "email")
-    return tables.customer_address.join(emails, "customer_id")
+    return balanced_join(tables.customer_address, emails, ["customer_id"])
 
 
 def address_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all addresses with their owner's last name, which is null if the owner is unknown."""
     tables = Tables(spark, data_dir)
     names = tables.customer_data.select("customer_id", "last_name")
-    return tables.customer_address.join(names, "customer_id", "left")
+    return balanced_join(tables.customer_address, names, ["customer_id"], "left")
 
 
 def distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +81,10 @@ def addresses_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_common_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the place that most addresses name."""
+    """Find the place that most addresses name. One without a city or a state names none."""
     return (
         with_place(Tables(spark, data_dir).customer_address)
+        .where((F.col("city_name") != "") & (F.col("state_abbr") != ""))
         .groupBy(*PLACE)
         .agg(F.count("*").alias("address_count"))
         .orderBy(F.desc("address_count"), *ascending(*PLACE))

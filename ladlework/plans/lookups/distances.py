@@ -1,6 +1,6 @@
 """Quick answers about where customers are, and how far that is from stores and suppliers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.functions.geo import distance_metres, is_complete, miles, point, whole_miles
@@ -17,6 +17,8 @@ from ladlework.plans.delivery.places import (
 from ladlework.plans.delivery.suppliers import supplier_points
 from ladlework.sources.tables import Tables
 
+REACH_MILES = (100, 250, 500)
+
 
 def address_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every gazetteer point that each address could mean."""
@@ -33,10 +35,11 @@ def address_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metres_to_chicago(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the metres from each located customer to each gazetteer row for the Chicago store."""
+    """Give the metres from each located customer to the Chicago store's southernmost point."""
     tables = Tables(spark, data_dir)
     is_store = (F.col("city_name") == "CHICAGO") & (F.col("state_abbr") == "IL")
-    store = tables.us_cities.where(is_store).select("geo_location")
+    points = tables.us_cities.where(is_store & is_complete(F.col("geo_location")))
+    store = points.orderBy("geo_location.lat", "geo_location.lon").limit(1).select("geo_location")
     return repeat_for_each(read_located_customers(tables), store).select(
         "customer_id", distance_metres(point(), F.col("geo_location")).alias("metres")
     )
@@ -50,19 +53,33 @@ def miles_to_chicago(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_by_miles_to_chicago(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the located customers at each whole number of miles from the Chicago store."""
     by_miles = metres_to_chicago(spark, data_dir).groupBy(whole_miles("metres").alias("miles"))
-    return by_miles.agg(F.count_distinct("customer_id").alias("customer_count"))
+    return by_miles.agg(F.count("*").alias("customer_count"))
 
 
-def delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every route from a supplier point to a point where customers live, with their number."""
-    tables = Tables(spark, data_dir)
-    homes = customers_per_point(read_located_customers(tables)).drop("lowest_id")
-    depots = supplier_points(tables.supplier_info, tables.us_cities).select("supplier_id", *POINT)
-    return repeat_for_each(homes, as_sites(depots))
+def supplier_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the located customers within 100, 250 and 500 miles of each supplier."""
+    nearest = (
+        _routes(Tables(spark, data_dir))
+        .groupBy("supplier_id", *POINT, "customers")
+        .agg(miles(F.min("metres")).alias("miles"))
+    )
+
+    def within(limit: int) -> Column:
+        reached = F.when(F.col("miles") <= limit, F.col("customers")).otherwise(0)
+        return F.sum(reached).alias(f"within_{limit}_miles")
+
+    return nearest.groupBy("supplier_id").agg(*map(within, REACH_MILES))
 
 
 def longest_delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the metres of the longest route that each supplier could be asked to drive."""
+    by_supplier = _routes(Tables(spark, data_dir)).groupBy("supplier_id")
+    return by_supplier.agg(F.max("metres").alias("metres"))
+
+
+def _routes(tables: Tables) -> DataFrame:
+    """The `metres` from each supplier point to each gazetteer point at which `customers` live."""
+    homes = customers_per_point(read_located_customers(tables)).drop("lowest_id")
+    depots = supplier_points(tables.supplier_info, tables.us_cities).select("supplier_id", *POINT)
     metres = distance_metres(point(), point("site_lon", "site_lat"))
-    by_supplier = delivery_routes(spark, data_dir).groupBy("supplier_id")
-    return by_supplier.agg(F.max(metres).alias("metres"))
+    return repeat_for_each(homes, as_sites(depots)).withColumn("metres", metres)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.functions.text import without_quotes
+from ladlework.operators.joins import balanced_join
 from ladlework.plans.activity.events import recipe_rows
 from ladlework.plans.menu.catalog import expand_labels
 from ladlework.plans.menu.preferences import chosen_labels, first_preferences
@@ -67,7 +68,8 @@ def preferences_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each active preference with the text of its tag and the email of its account."""
     tables = Tables(spark, data_dir)
     labels = chosen_labels(tables.customer_survey, tables.recipe_tags)
-    return labels.join(tables.customer_data.select("customer_id", "email"), "customer_id")
+    emails = tables.customer_data.select("customer_id", "email")
+    return balanced_join(labels, emails, ["customer_id"])
 
 
 def preference_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from ladlework.functions.numbers import cents, mean_as_text
 from ladlework.operators.joins import lookup_join
 from ladlework.operators.ranking import ascending, top_n
 from ladlework.plans.orders.cohorts import URGENT_AUTOMOBILE, order_headers
+from ladlework.plans.orders.parts import order_lines
 from ladlework.sources.tables import Tables
 
 _RANKS = [1, 2, 3]
@@ -108,22 +109,26 @@ def dearest_lines_per_part(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the three dearest order lines of each part."""
     lines = Tables(spark, data_dir).lineitem.select("l_partkey", "l_orderkey", "l_extendedprice")
     order = [F.desc_nulls_last("price"), *ascending("order_key")]
-    return top_n(lines.toDF("part_key", "order_key", "price"), ["part_key"], order, 3, "line_rank")
+    of_parts = lines.toDF("part_key", "order_key", "price").dropna(subset="part_key")
+    return top_n(of_parts, ["part_key"], order, 3, "line_rank")
 
 
 def urgently_ordered_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, once each, the parts that are on an urgent order."""
     tables = Tables(spark, data_dir)
     urgent = URGENT_AUTOMOBILE.priority_orders(tables.orders)
-    lines = tables.lineitem.join(urgent, F.col("l_orderkey") == F.col("order_key"), "left_semi")
-    return lines.select(F.col("l_partkey").alias("part_key")).distinct()
+    return order_lines(urgent, tables.lineitem).select("part_key").distinct()
+
+
+def _customers_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_ledger(spark, data_dir).where(F.col("customer_key").isNotNull())
 
 
 def _orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    placed = order_ledger(spark, data_dir).where(F.col("customer_key").isNotNull())
-    return placed.groupBy("customer_key").agg(F.count("*").alias("order_count"))
+    by_customer = _customers_orders(spark, data_dir).groupBy("customer_key")
+    return by_customer.agg(F.count("*").alias("order_count"))
 
 
 def _largest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.desc_nulls_last("total_price"), "order_key"]
-    return top_n(order_ledger(spark, data_dir), ["customer_key"], order, len(_RANKS))
+    return top_n(_customers_orders(spark, data_dir), ["customer_key"], order, len(_RANKS))

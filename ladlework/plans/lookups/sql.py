@@ -55,6 +55,7 @@ SELECT state_abbr, count(*) AS address_count FROM ({ADDRESSES_WITH_MATCH_KEYS})
 MOST_COMMON_PLACE = f"""
 SELECT city_name, state_abbr, count(*) AS address_count
 FROM ({ADDRESSES_WITH_MATCH_KEYS})
+WHERE length(city_name) * length(state_abbr) > 0
 GROUP BY ALL
 ORDER BY address_count DESC, city_name, state_abbr
 LIMIT 1
@@ -74,8 +75,12 @@ SELECT customer_id, lon, lat, lat + lon IS NOT NULL AS mappable FROM ({ADDRESS_M
 
 METRES_TO_CHICAGO = f"""
 SELECT customer_id, {metres_between("home", "geo_location")} AS metres
-FROM ({LOCATED_CUSTOMERS}) AS home, us_cities
-WHERE city_name || '/' || state_abbr = 'CHICAGO/IL'
+FROM ({LOCATED_CUSTOMERS}) AS home, (
+    SELECT geo_location FROM us_cities
+    WHERE city_name || '/' || state_abbr = 'CHICAGO/IL'
+        AND geo_location.lat + geo_location.lon IS NOT NULL
+    ORDER BY geo_location.lat, geo_location.lon LIMIT 1
+)
 """
 
 MILES_TO_CHICAGO = f"SELECT customer_id, metres / 1609 AS miles FROM ({METRES_TO_CHICAGO})"
@@ -86,10 +91,15 @@ FROM ({METRES_TO_CHICAGO})
 GROUP BY ALL
 """
 
-DELIVERY_ROUTES = f"""
-SELECT home.*, supplier_id, depot.lat AS site_lat, depot.lon AS site_lon
-FROM (SELECT lat, lon, count(*) AS customers FROM ({LOCATED_CUSTOMERS}) GROUP BY ALL) AS home,
-     ({GEOCODE_FACILITIES}) AS depot
+SUPPLIER_REACH = f"""
+SELECT supplier_id, count(DISTINCT customer_id) FILTER (miles <= 100) AS within_100_miles,
+       count(DISTINCT customer_id) FILTER (miles <= 250) AS within_250_miles,
+       count(DISTINCT customer_id) FILTER (miles <= 500) AS within_500_miles
+FROM (
+    SELECT supplier_id, customer_id, {metres_between("home", "depot")} / 1609 AS miles
+    FROM ({LOCATED_CUSTOMERS}) AS home, ({GEOCODE_FACILITIES}) AS depot
+)
+GROUP BY ALL
 """
 
 LONGEST_DELIVERY_ROUTES = f"""
@@ -191,6 +201,7 @@ FROM ({_ORDERS_PER_CUSTOMER})
 _ORDERS_BY_PRICE = f"""
 SELECT customer_key, list(ledger ORDER BY total_price DESC, order_key) AS best
 FROM ({ORDER_LEDGER}) AS ledger
+WHERE customer_key IS NOT NULL
 GROUP BY customer_key
 """
 
@@ -216,6 +227,7 @@ DEAREST_LINES_PER_PART = """
 SELECT l_partkey AS part_key, l_orderkey AS order_key, l_extendedprice AS price,
        row_number() OVER (PARTITION BY l_partkey ORDER BY price DESC, l_orderkey) AS line_rank
 FROM lineitem
+WHERE l_partkey IS NOT NULL
 QUALIFY line_rank <= 3
 """
 

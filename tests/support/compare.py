@@ -14,6 +14,7 @@ SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
     "DATE": "date",
+    "DECIMAL(38,0)": "decimal(38,0)",
     "DOUBLE": "double",
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
