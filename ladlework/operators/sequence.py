@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from ladlework.functions import ColumnOrName
 from ladlework.functions.numbers import number_at
 from ladlework.functions.times import time_bucket
+from ladlework.session import task_count
 from ladlework.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a task's rows in this many bits, below the task's number.
 _ROW_BITS = 33
+# Chunks reach tasks by a hash, so they must be small enough for several to meet in one.
+_CHUNKS_PER_TASK = 4
 
 
 def time_chunk(timestamp: ColumnOrName) -> Column:
@@ -52,16 +55,30 @@ def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    chunk: Column,
     value: Column,
     into: str,
 ) -> DataFrame:
     """Add, as `into`, the last non-null `value` among the earlier rows of the same group.
 
     With a value that is never null this is `lag`; with one that only some rows have, it is an
-    as-of match to those rows. `chunk` must not fall along `order`. Rows with a null key belong
-    to no group and are left out.
+    as-of match to those rows. Rows with a null key belong to no group and are left out. Groups are
+    cut along the whole order, so even one whose rows all have the same time is shared out.
     """
+    tasks = task_count(rows.sparkSession)
+    ranges = rows.repartitionByRange(_CHUNKS_PER_TASK * tasks, *keys, *order)
+    chunked = materialize(ranges.withColumn("_range", F.spark_partition_id()).coalesce(tasks))
+    return with_previous_by_chunk(chunked, keys, order, F.col("_range"), value, into).drop("_range")
+
+
+def with_previous_by_chunk(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    chunk: Column,
+    value: Column,
+    into: str,
+) -> DataFrame:
+    """`with_previous` for a given `chunk` number, which must not fall along `order`."""
     # With every column in the order and no null keys, the two uses of `local` below need the same
     # rows and columns, and so share one shuffle.
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order, *rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ladlework.functions.numbers import ratio
 from ladlework.functions.times import MICROS_PER_SECOND, micros
 from ladlework.operators.joins import balanced_join
-from ladlework.operators.sequence import time_chunk, with_previous
+from ladlework.operators.sequence import with_previous
 from ladlework.plans.activity.events import (
     ADD_TO_BOX,
     ORDER_KIT,
@@ -40,7 +40,6 @@ def with_previous_step(rows: DataFrame, label: str) -> DataFrame:
         steps.select("session_id", *order).distinct(),
         keys=["session_id"],
         order=order,
-        chunk=time_chunk("event_timestamp"),
         value=F.struct("event_timestamp", label),
         into="previous",
     )
@@ -112,7 +111,6 @@ def credit_search_terms(activity: DataFrame) -> DataFrame:
         rows,
         keys=["session_id"],
         order=["event_timestamp", is_named(SEARCH), "event_id", F.desc("term")],
-        chunk=time_chunk("event_timestamp"),
         value=F.col("term"),
         into="last_term",
     )

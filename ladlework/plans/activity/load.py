@@ -50,14 +50,15 @@ def session_rates(activity: DataFrame) -> DataFrame:
     """Each session's event count, length, and most events in any 60 seconds.
 
     A session is cut into chunks of time, and the events of a chunk's last minute are lent to the
-    next chunk, so that every event finds its whole preceding minute in one task.
+    next chunk, so that every event finds its whole preceding minute in one task. Events of the same
+    instant are first reduced to one row, so a stuck clock fills no chunk.
     """
     events = timed_session_rows(activity).select("session_id", "event_timestamp", "event_id")
     home = time_chunk("event_timestamp")
     a_minute_on = time_chunk(F.col("event_timestamp") + interval("1 minute"))
-    chunked = events.distinct().select(
-        "session_id",
-        "event_timestamp",
+    instants = events.distinct().groupBy("session_id", "event_timestamp").count()
+    chunked = instants.select(
+        "*",
         micros("event_timestamp").alias("at"),
         home.alias("home"),
         F.explode(F.sequence(home, a_minute_on)).alias("chunk"),
@@ -68,12 +69,14 @@ def session_rates(activity: DataFrame) -> DataFrame:
     until_a_minute_ago = in_time_order.rangeBetween(
         Window.unboundedPreceding, -60 * MICROS_PER_SECOND
     )
-    in_last_minute = F.count("*").over(until_now) - F.count("*").over(until_a_minute_ago)
+    in_last_minute = F.sum("count").over(until_now) - F.zeroifnull(
+        F.sum("count").over(until_a_minute_ago)
+    )
     return (
         chunked.withColumn("in_last_minute", in_last_minute)
         .groupBy("session_id")
         .agg(
-            F.count_if(F.col("chunk") == F.col("home")).alias("event_count"),
+            F.sum(F.when(F.col("chunk") == F.col("home"), F.col("count"))).alias("event_count"),
             F.max("in_last_minute").alias("peak_per_minute"),
             F.min("event_timestamp").alias("session_start"),
             F.max("event_timestamp").alias("session_end"),

@@ -1,13 +1,12 @@
 """One row per customer: what is known of them, their household, and whether a recall hits them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.functions.text import lower_key, without_quotes
 from ladlework.operators.graph import connected_groups
 from ladlework.operators.joins import balanced_join, lookup_join
-from ladlework.operators.ranking import first_per_group
-from ladlework.plans.activity.events import ORDER_KIT, recipe_rows, rows_named
+from ladlework.plans.activity.events import ORDER_KIT, is_named, rows_named, with_fields
 from ladlework.plans.delivery.places import valid_customer_ids
 from ladlework.plans.menu.preferences import count_active_answers
 from ladlework.sources.scratch import materialize
@@ -15,24 +14,36 @@ from ladlework.sources.tables import Tables
 
 
 def user_activity_summary(activity: DataFrame) -> DataFrame:
-    """Each signed-in user's sessions, latest event, orders and most viewed recipe."""
-    signed_in = activity.where(F.col("user_id").isNotNull())
-    visits = signed_in.groupBy("user_id").agg(
-        F.count_distinct("session_id").alias("session_count"),
-        F.max("event_timestamp").alias("last_seen_at"),
+    """Each signed-in user's sessions, latest event, orders and most viewed recipe.
+
+    The log is read once. Each row states up to three facts, which are then counted level by level.
+    """
+
+    def fact(kind: str, subject: Column, event_id: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), subject.alias("subject"), event_id.alias("id"))
+
+    recipe, event_id, nothing = F.col("recipe_id"), F.col("event_id"), F.lit(None)
+    facts = F.array(
+        fact("session", F.col("session_id"), nothing),
+        F.when(is_named(ORDER_KIT), fact("order", nothing, event_id)),
+        F.when(recipe.isNotNull(), fact("view", recipe, event_id)),
     )
-    orders = (
-        rows_named(signed_in, [ORDER_KIT])
+    kind, subject, events = F.col("kind"), F.col("subject"), F.col("events")
+    favorite = F.min(F.when(kind == "view", F.struct(-events, subject)))["subject"]
+    return (
+        with_fields(activity.where(F.col("user_id").isNotNull()), "event_name", "recipe_id")
+        .select("user_id", "event_timestamp", F.inline(facts))
+        .where(kind.isNotNull())
+        .groupBy("user_id", kind, subject)
+        .agg(F.count_distinct("id").alias("events"), F.max("event_timestamp").alias("latest"))
         .groupBy("user_id")
-        .agg(F.count_distinct("event_id").alias("order_count"))
-    )
-    views = (
-        recipe_rows(signed_in)
-        .groupBy("user_id", F.col("recipe_id").alias("favorite_recipe_id"))
-        .agg(F.count_distinct("event_id").alias("views"))
+        .agg(
+            F.count(F.when(kind == "session", subject)).alias("session_count"),
+            F.max("latest").alias("last_seen_at"),
+            F.sum(F.when(kind == "order", events)).alias("order_count"),
+            favorite.alias("favorite_recipe_id"),
+        )
     )
-    favorites = first_per_group(views, ["user_id"], [F.desc("views"), "favorite_recipe_id"])
-    return visits.join(orders, "user_id", "left").join(favorites.drop("views"), "user_id", "left")
 
 
 def build_profiles(

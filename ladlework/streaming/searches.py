@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.functions.times import interval, time_bucket
-from ladlework.operators.sequence import time_chunk, with_previous
+from ladlework.operators.sequence import with_previous
 from ladlework.plans.activity.events import (
     SEARCH,
     distinct_events,
@@ -46,7 +46,6 @@ def with_first_view(searches: DataFrame, views: DataFrame) -> DataFrame:
         timeline,
         keys=["session_id"],
         order=[at.desc(), is_view, F.desc("recipe_id")],
-        chunk=-time_chunk(at),
         value=F.when(is_view, F.struct("viewed_at", "recipe_id")),
         into="next_view",
     )

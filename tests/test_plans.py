@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from ladlework.plans import activity, delivery, orders
-from tests.support.plans import final_plan, recorded_steps
+from ladlework.plans import activity, customers, delivery, orders
+from ladlework.plans.orders.sql import TOP_PARTS_BY_SPEND
+from ladlework.sources.tables import Tables
+from tests.support.compare import assert_matches_sql
+from tests.support.plans import final_plan, recorded_rows, recorded_steps
 
 
 @pytest.mark.parametrize(
@@ -19,6 +22,7 @@ from tests.support.plans import final_plan, recorded_steps
         activity.search_to_order_funnel,
         activity.recipe_coviews,
         activity.traffic_cube,
+        customers.customer_profile,
     ],
 )
 def test_the_log_is_read_and_parsed_once(spark, awkward_dir, job):
@@ -48,3 +52,12 @@ def test_cohort_filters_reach_the_files(spark, awkward_dir):
 @pytest.mark.parametrize("job", [orders.top_orders_all_cohorts, delivery.geocode_addresses])
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, awkward_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(job(spark, awkward_dir)))
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_lines_are_read_once_and_filtered_before_their_shuffle(spark, sample_dir):
+    with recorded_steps(spark) as steps, recorded_rows(spark) as rows:
+        result = orders.top_parts_by_spend(spark, sample_dir)
+        assert_matches_sql(result, sample_dir, TOP_PARTS_BY_SPEND)
+    assert sum("lineitem" in step for step in steps) == 1
+    assert rows["shuffled"] < Tables(spark, sample_dir).lineitem.count() / 4
