@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladlework.operators.joins import expanding_join
+from ladlework.operators.joins import balanced_join, expanding_join
 from ladlework.operators.ranking import top_n
 from ladlework.sources.scratch import materialize
 
 _ITEMS_PER_TASK = 250
-_BITS_PER_MASK = 63
 
 
 def pair_counts(members: DataFrame, at_least: int = 1) -> DataFrame:
@@ -36,67 +35,60 @@ def top_partners(
 ) -> DataFrame:
     """Each item's `n` partners with the most shared `baskets`, ties to the lowest, with a `rank`.
 
-    The result is exact, yet the pairs inside giant baskets, such as a crawler's that holds every
-    item, are never listed. An item instead carries one bit for each giant basket it is in, and
-    the bits that two items have in common are added to their count. Giants beyond the 63 largest
-    are counted like any other basket.
+    The result is exact, yet the items inside giant baskets, such as a crawler's that holds every
+    item, are not paired. Items that are in just the same giants are of one kind, and only kinds are
+    paired, however many giants there are. So the work is never more than that of pairing the items.
     """
-    giants = (
-        members.groupBy("basket")
-        .count()
-        .where(F.col("count") > giant_size)
-        .orderBy(F.desc("count"), "basket")
-        .take(_BITS_PER_MASK)
-    )
-    if giants:
-        counts = _counts_with_giants(members, [row.basket for row in giants], n, at_least)
-    else:
+    giants = materialize(members.groupBy("basket").count().where(F.col("count") > giant_size))
+    if giants.isEmpty():
         counts = pair_counts(members, at_least)
+    else:
+        counts = _counts_with_giants(members, giants, n, at_least)
     return top_n(counts, ["item"], [F.desc("baskets"), "other_item"], n)
 
 
-def _counts_with_giants(members: DataFrame, giants: list, n: int, at_least: int) -> DataFrame:
+def _counts_with_giants(members: DataFrame, giants: DataFrame, n: int, at_least: int) -> DataFrame:
     """Exact counts for a set of pairs that includes every item's first `n` partners."""
-    bits = F.map_from_arrays(
-        F.lit(giants), F.array(*[F.lit(1 << bit).cast("bigint") for bit in range(len(giants))])
-    )
-    in_giant = F.col("basket").isin(giants)
-    masks = materialize(
-        members.where(in_giant).groupBy("item").agg(F.bit_or(bits[F.col("basket")]).alias("mask"))
+    in_giants, ordinary = (
+        materialize(balanced_join(members, giants, ["basket"], how))
+        for how in ("left_semi", "left_anti")
     )
+    # A kind is named by a 128-bit hash of its giants, which has a fixed size and needs no order.
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")]
+    kinds = materialize(in_giants.groupBy("item").agg(F.struct(*halves).alias("kind")))
+    overlaps = materialize(_kind_overlaps(in_giants, kinds))
     candidates = (
-        pair_counts(members.where(~in_giant))
-        .unionByName(_best_by_mask(masks, n, at_least).withColumn("baskets", F.lit(0)))
+        pair_counts(ordinary)
+        .unionByName(_best_by_kind(kinds, overlaps, n).withColumn("baskets", F.lit(0)))
         .groupBy("item", "other_item")
         .agg(F.sum("baskets").alias("baskets"))
+        .join(kinds, "item", "left")
+        .join(kinds.toDF("other_item", "other_kind"), "other_item", "left")
     )
-    shared_giants = F.zeroifnull(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))
     return (
-        candidates.join(masks, "item", "left")
-        .join(masks.toDF("other_item", "other_mask"), "other_item", "left")
-        .select("item", "other_item", (F.col("baskets") + shared_giants).alias("baskets"))
+        balanced_join(candidates, overlaps, ["kind", "other_kind"], "left")
+        .select("item", "other_item", (F.col("baskets") + F.zeroifnull("shared")).alias("baskets"))
         .where(F.col("baskets") >= at_least)
     )
 
 
-def _best_by_mask(masks: DataFrame, n: int, at_least: int) -> DataFrame:
+def _kind_overlaps(in_giants: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The number of giants `shared` by a `kind` and an `other_kind`, which may be the same."""
+    held = materialize(
+        in_giants.join(kinds, "item").select("basket", F.col("kind").alias("item")).distinct()
+    )
+    with_itself = held.groupBy("item").count().select("item", "item", "count")
+    return pair_counts(held).union(with_itself).toDF("kind", "other_kind", "shared")
+
+
+def _best_by_kind(kinds: DataFrame, overlaps: DataFrame, n: int) -> DataFrame:
     """The pairs that would lead each item's list if only giant baskets counted.
 
-    Items with equal masks are interchangeable, so masks are compared in place of items, and each
-    is represented by its lowest `n` items plus one, as an item is not its own partner.
+    Items of one kind are interchangeable, so each kind is represented by its lowest `n` items plus
+    one, as an item is not its own partner.
     """
-    masks = masks.where(F.bit_count("mask") >= at_least)
-    kinds = materialize(masks.select(F.col("mask").alias("item")).distinct())
-    kind_members = kinds.withColumn(
-        "basket", F.explode(F.sequence(F.lit(0), F.lit(_BITS_PER_MASK - 1)))
-    ).where(F.bit_get("item", "basket") == 1)
-    overlaps = (
-        pair_counts(materialize(kind_members), at_least)
-        .union(kinds.select("item", "item", F.bit_count("item")))
-        .toDF("mask", "other_mask", "shared")
-    )
-    lowest = top_n(masks.toDF("other_item", "other_mask"), ["other_mask"], ["other_item"], n + 1)
-    offers = overlaps.join(lowest.drop("rank"), "other_mask")
-    best = materialize(top_n(offers, ["mask"], [F.desc("shared"), "other_item"], n + 1))
-    pairs = masks.join(best, "mask").select("item", "other_item")
+    lowest = top_n(kinds.toDF("other_item", "other_kind"), ["other_kind"], ["other_item"], n + 1)
+    offers = overlaps.join(lowest.drop("rank"), "other_kind")
+    best = materialize(top_n(offers, ["kind"], [F.desc("shared"), "other_item"], n + 1))
+    pairs = balanced_join(kinds, best, ["kind"]).select("item", "other_item")
     return pairs.where(F.col("item") != F.col("other_item"))

@@ -18,7 +18,7 @@ from ladlework.operators.spelling import closest_spellings
 from ladlework.sources.scratch import materialize
 from tests.support.brute_force import edit_distance, groups_of, metres_between, sets_by_key
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.plans import final_plan
+from tests.support.plans import final_plan, recorded_rows
 
 
 @pytest.fixture
@@ -103,8 +103,9 @@ def test_with_previous_does_not_depend_on_the_chunks(table, draw, chunk_size):
             last[key] = value
     chunk = F.floor(F.col("at") / chunk_size)
     source = table(rows, "key string, at int, value int")
-    result = sequence.with_previous(source, ["key"], ["at"], chunk, F.col("value"), "previous")
-    assert_same_rows(result, expected)
+    by_key, carried = (source, ["key"], ["at"]), (F.col("value"), "previous")
+    assert_same_rows(sequence.with_previous_by_chunk(*by_key, chunk, *carried), expected)
+    assert_same_rows(sequence.with_previous(*by_key, *carried), expected)
 
 
 def test_running_totals_across_range_chunks(spark, table, draw):
@@ -224,6 +225,25 @@ def test_top_partners(table, draw, giant_size):
     assert_same_rows(found, expected)
 
 
+def test_no_number_of_giant_baskets_makes_their_items_be_paired(spark):
+    baskets, size = 100, 1100
+    members = spark.range(baskets * size).selectExpr(f"id div {size} basket", f"id % {size} item")
+    with recorded_rows(spark) as rows:
+        found = top_partners(materialize(members), 1).collect()
+    assert_same_rows(found, [(item, int(item == 0), baskets, 1) for item in range(size)])
+    assert rows["shuffled"] < 2 * baskets * size < size**2 / 2
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("words", [0, 4, 1000], ids=["no filter", "crowded filter", "roomy filter"])
+def test_selective_join_equals_a_plain_join(table, draw, monkeypatch, words):
+    monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", words)
+    keys = draw.choices([None, *range(-500, 500)], k=2000)
+    rows = table(zip(keys, range(2000)), "key int, a int")
+    lookup = table([(key, 1) for key in [None, *range(-500, 500, 10)]], "key int, b int")
+    assert_same_rows(joins.selective_join(rows, lookup, ["key"]), rows_of(rows.join(lookup, "key")))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)], ids=str)
 @pytest.mark.usefixtures("either_join")
 def test_similar_sets(table, draw, threshold):
