@@ -5,7 +5,7 @@ from ladlework.plans.models.propensity import session_order_propensity
 from ladlework.plans.models.recommender import learned_recipe_recommendations
 from ladlework.plans.models.returning import user_return_prediction
 from ladlework.plans.models.segments import customer_taste_segments
-from ladlework.plans.models.substitutes import ingredient_substitutes
+from ladlework.plans.models.substitutes import ingredient_substitutes, swap_substitutes
 from ladlework.plans.models.tagging import recipe_tag_suggestions
 
 __all__ = [
@@ -15,5 +15,6 @@ __all__ = [
     "recipe_tag_suggestions",
     "recipe_view_forecast",
     "session_order_propensity",
+    "swap_substitutes",
     "user_return_prediction",
 ]

@@ -2,14 +2,13 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ladlework.functions.numbers import from_billionths, to_billionths
 from ladlework.functions.text import label_set
 from ladlework.operators.joins import balanced_join, lookup_join, spread
-from ladlework.operators.ranking import top_n
-from ladlework.operators.sequence import with_range_chunks, with_running_totals
+from ladlework.operators.ranking import first_per_group, top_n
+from ladlework.operators.sequence import with_positions
 from ladlework.plans.activity.events import recipe_rows, timed_user_rows
 from ladlework.plans.models.training import CUTOFF, is_before, report_metrics
 from ladlework.sources.scratch import materialize
@@ -17,9 +16,7 @@ from ladlework.sources.tables import Tables
 
 RECOMMENDATIONS = 10
 
-_INTERESTS_PER_USER = 5
-_FAVOURITES_PER_INTEREST = 50
-# An interest's favourites are damped as if its followers had this many further views.
+# An interest's followers are damped as if they had this many further views like everyone's.
 _DAMPING = 200
 _RANKS_PER_TASK = 10_000
 _PAIR = ["user_id", "recipe_id"]
@@ -41,78 +38,62 @@ def user_views(
 
 
 def most_popular_unseen(history: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
-    """Each user's `n` unseen recipes with the most users, and their overall `popularity_rank`.
+    """Each user's `n` unseen recipes with the most users, and their overall `popularity_rank`."""
+    audiences = history.groupBy("recipe_id").count()
+    ranking = with_positions(audiences, [F.desc("count"), "recipe_id"], "place")
+    users = history.groupBy("user_id").agg(F.lit(0).alias("first"), F.count("*").alias("seen"))
+    unseen = _first_unseen(users, ranking, history, n)
+    return unseen.select(*_PAIR, (F.col("place") + 1).alias("popularity_rank"))
 
-    Someone who has seen s recipes finds them among the s + n most popular, so the work is in
-    proportion to the history and not to users times recipes.
-    """
-    order = [F.desc("count"), F.asc("recipe_id")]
-    audiences = with_range_chunks(history.groupBy("recipe_id").count(), order)
-    ranking = with_running_totals(audiences, order, F.col("chunk"), {"popularity_rank": F.lit(1)})
-    depth, first = F.col("depth"), F.col("first")
-    last = F.least(first + _RANKS_PER_TASK - 1, depth)
-    wanted = (
-        history.groupBy("user_id")
-        .agg((F.count("*") + n).alias("depth"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))))
-        .transform(spread, "user_id", "first")
-        .select("user_id", F.explode(F.sequence(first, last)).alias("popularity_rank"))
+
+def main_interests(history: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Each user's `interest`: the tag whose count in their whole history most exceeds the usual."""
+    tagged = recipes.select("recipe_id", label_set("tag_list").alias("tags"))
+    counts = materialize(
+        balanced_join(history, tagged, ["recipe_id"])
+        .select("user_id", F.explode("tags").alias("interest"))
+        .groupBy("user_id", "interest")
+        .count()
     )
-    popular = lookup_join(wanted, ranking.drop("count", "chunk"), ["popularity_rank"])
-    unseen = popular.join(history, _PAIR, "left_anti")
-    return top_n(unseen, ["user_id"], ["popularity_rank"], n).select(*_PAIR, "popularity_rank")
+    total = counts.agg(F.sum("count")).scalar()
+    usual = counts.groupBy("interest").agg(F.sum("count").alias("usual"))
+    own_total = F.sum("count").over(Window.partitionBy("user_id"))
+    excess = (F.col("count") - own_total * (F.col("usual") / total)).alias("excess")
+    weighed = lookup_join(counts, usual, ["interest"]).select("user_id", "interest", excess)
+    return first_per_group(weighed, ["user_id"], [F.desc("excess"), "interest"]).drop("excess")
 
 
-def interest_scores(history: DataFrame, recipes: DataFrame) -> DataFrame:
-    """The model's `score` for each user and unseen recipe to which it gives any weight.
+def interest_scores(history: DataFrame, recipes: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
+    """Each user's `n` unseen recipes with the best `score`, of all that their interest has seen.
 
-    A user's interests are the tags most common on the recipes they saw. Each interest is described
-    by the recipes that most of its followers saw, and a recipe's score adds up its share of those
-    views over the user's interests, each weighted by how strong it is.
+    A recipe's score is its share of the views of all users with the same main interest, drawn
+    towards its share of everyone's views.
     """
-    tagged = recipes.select("recipe_id", label_set("tag_list").alias("tags"))
-    tag_views = (
-        balanced_join(history, tagged, ["recipe_id"])
-        .select("user_id", F.explode("tags").alias("tag"))
-        .groupBy("user_id", "tag")
-        .agg(F.count("*").alias("strength"))
-    )
-    interests = materialize(
-        top_n(tag_views, ["user_id"], [F.desc("strength"), "tag"], _INTERESTS_PER_USER).drop("rank")
-    )
+    interests = materialize(main_interests(history, recipes))
     followed = materialize(
-        balanced_join(history, interests, ["user_id"]).groupBy("tag", "recipe_id").count()
-    )
-    share = F.col("count") / (F.col("views") + _DAMPING)
-    favourites = materialize(
-        top_n(followed, ["tag"], [F.desc("count"), "recipe_id"], _FAVOURITES_PER_INTEREST)
-        .join(followed.groupBy("tag").agg(F.sum("count").alias("views")), "tag")
-        .select("tag", "recipe_id", to_billionths(share).alias("share"))
+        balanced_join(history, interests, ["user_id"]).groupBy("interest", "recipe_id").count()
     )
-    # Only favourites can be recommended, so a user's list of seen ones stays short.
-    seen = (
-        balanced_join(history, favourites.select("recipe_id"), ["recipe_id"], "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_list("recipe_id").alias("seen"))
-    )
-    followers = spread(interests, "user_id").join(seen, "user_id", "left")
-    return (
-        balanced_join(followers, favourites, ["tag"])
-        .where(F.col("seen").isNull() | ~F.array_contains("seen", F.col("recipe_id")))
-        .groupBy(*_PAIR)
-        .agg(from_billionths(F.sum(F.col("strength") * F.col("share"))).alias("score"))
+    overall = history.groupBy("recipe_id").agg((F.count("*") / history.count()).alias("overall"))
+    views = followed.groupBy("interest").agg(F.sum("count").alias("views"))
+    score = (F.col("count") + _DAMPING * F.col("overall")) / (F.col("views") + _DAMPING)
+    scored = lookup_join(followed.join(overall, "recipe_id"), views, ["interest"]).select(
+        F.col("interest").alias("list"), "recipe_id", score.alias("score")
     )
+    ranking = with_positions(scored, ["list", F.desc("score"), "recipe_id"], "place")
+    starts = ranking.groupBy(F.col("list").alias("interest")).agg(F.min("place").alias("first"))
+    seen = history.groupBy("user_id").agg(F.count("*").alias("seen"))
+    users = lookup_join(interests, starts, ["interest"]).join(seen, "user_id")
+    unseen = _first_unseen(users, ranking, history, n)
+    return unseen.where(F.col("list") == F.col("interest")).select(*_PAIR, "score")
 
 
 def recommend(
     history: DataFrame, recipes: DataFrame, popular: DataFrame, n: int = RECOMMENDATIONS
 ) -> DataFrame:
     """Each user's `n` best-scored unseen recipes, filled up from `most_popular_unseen`."""
-    learned = top_n(
-        interest_scores(history, recipes), ["user_id"], [F.desc("score"), "recipe_id"], n
-    )
     candidates = (
-        learned.unionByName(popular, allowMissingColumns=True)
+        interest_scores(history, recipes, n)
+        .unionByName(popular, allowMissingColumns=True)
         .groupBy(*_PAIR)
         .agg(
             F.zeroifnull(F.max("score")).alias("score"), F.max("popularity_rank").alias("tiebreak")
@@ -138,3 +119,20 @@ def learned_recipe_recommendations(
     }
     report_metrics(spark, "learned_recipe_recommendations", metrics, metrics_dir)
     return recommended
+
+
+def _first_unseen(users: DataFrame, ranking: DataFrame, history: DataFrame, n: int) -> DataFrame:
+    """The first `n` rows of the ranking that each user has not seen, from their `first` place on.
+
+    Someone who has seen s recipes finds them within s + n places, so the work is in proportion to
+    the history and not to users times recipes.
+    """
+    start, last = F.col("start"), F.col("first") + F.col("seen") + n - 1
+    places = F.sequence(start, F.least(start + _RANKS_PER_TASK - 1, last))
+    wanted = (
+        users.withColumn("start", F.explode(F.sequence("first", last, F.lit(_RANKS_PER_TASK))))
+        .transform(spread, "user_id", "start")
+        .withColumn("place", F.explode(places))
+    )
+    unseen = balanced_join(wanted, ranking, ["place"]).join(history, _PAIR, "left_anti")
+    return top_n(unseen, ["user_id"], ["place"], n)

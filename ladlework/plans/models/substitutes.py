@@ -1,96 +1,218 @@
-"""Ingredients that can stand in for one another, learned from the company they keep."""
+"""Ingredients that can stand in for one another, learned from the catalog or from past swaps.
 
-import math
-from fractions import Fraction
+Both models rank an ingredient's substitutes by how often each was used in a narrow `context`, drawn
+towards how often it was used for the ingredient's `food` at large. A food is the last word of a
+name. The vocabulary is never paired with itself, and no ingredient is too rare to take part.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlework.operators.cooccurrence import pair_counts
-from ladlework.operators.joins import lookup_join
-from ladlework.operators.ranking import top_n
-from ladlework.plans.menu.catalog import recipe_labels
+from ladlework.functions import ColumnOrName
+from ladlework.functions.numbers import exact_sum
+from ladlework.functions.text import without_quotes
+from ladlework.operators.joins import balanced_join, lookup_join
+from ladlework.operators.ranking import first_per_group, top_n
+from ladlework.plans.models.training import CUTOFF, Metrics, is_before, report_metrics
 from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
 
-_COMPANIONS = 20
-# A companion is met more than once, and this many standard deviations more often than by chance.
-_LEAST_SURPRISE = 2
-# Fewer shared companions than this are put down to chance.
-_LEAST_OVERLAP = 5
-# A different food must share at least half of its companions to be offered.
-_LEAST_SCORE = 0.25
+SUBSTITUTES = 5
 
+# A context is damped as if it had this many further uses like those of the whole food.
+_COMPANION_DAMPING = 200
+_SWAP_DAMPING = 5
+# A staple is in this share of a context's recipes.
+_STAPLE = 0.2
+# Rivals meet this many standard deviations less often than they would by chance.
+_LEAST_SURPRISE = 4
 
-def find_substitutes(
-    recipes: DataFrame, n: int = 5, min_recipes: int = 3, min_share: Fraction = Fraction(1, 5000)
-) -> DataFrame:
-    """Up to `n` substitutes for each ingredient used often enough to learn about, best first.
 
-    An ingredient's companions are the foods it meets most unusually often, a food being the last
-    word of an ingredient. A `score`, from 0 to 1, is half the overlap of two ingredients'
-    companions, and half whether they are the `same_food`, as fresh and dried basil are. It is cut
-    by the share of recipes that use both, since those complement rather than replace each other.
+def find_substitutes(recipes: DataFrame, n: int = SUBSTITUTES) -> DataFrame:
+    """Up to `n` substitutes for each ingredient, by their use in dishes like its own.
+
+    An ingredient's context is the food that it meets in recipes most often beyond chance. Another
+    form of its own food scores its share among those forms in recipes with that companion. A
+    different food is offered only if it is a rival there, and scores its share of the recipes that
+    go without the ingredient.
     """
-    listed = materialize(recipe_labels(recipes, "ingredients", "item").toDF("basket", "item"))
-    needed = max(min_recipes, math.ceil(min_share * recipes.count()))
-    uses = materialize(
-        listed.groupBy("item").agg(F.count("*").alias("uses")).where(F.col("uses") >= needed)
+    uses = _uses(recipes)
+    met = materialize(
+        _ingredient_lists(recipes)
+        .withColumn("context", F.explode(F.array_distinct(F.transform("items", _food))))
+        .select("context", F.explode_outer("items").alias("substitute"))
+        .groupBy(_food("substitute").alias("food"), "context", "substitute")
+        .count()
+        .where(F.col("food") != F.col("context"))
     )
-    together = materialize(pair_counts(lookup_join(listed, uses, ["item"], "left_semi")))
-    companions = materialize(_companions(together))
-    profiles = uses.join(companions.groupBy("item").agg(F.count("*").alias("size")), "item", "left")
-
-    pair = ["item", "other_item"]
-    same_food = _food("item") == _food("other_item")
-    overlap = F.col("shared") / F.greatest("size", "other_size")
-    apart = 1 - F.zeroifnull("both") / F.least("uses", "other_uses")
-    scored = (
-        pair_counts(companions, at_least=_LEAST_OVERLAP)
-        .withColumnRenamed("baskets", "shared")
-        .join(pair_counts(uses.select(_food("item").alias("basket"), "item")), pair, "full")
-        .join(together.withColumnRenamed("baskets", "both"), pair, "left")
-        .join(profiles, "item")
-        .join(profiles.toDF("other_item", "other_uses", "other_size"), "other_item")
-        .withColumn("score", (F.zeroifnull(overlap) + same_food.cast("int")) / 2 * apart)
-        .where((F.col("score") >= _LEAST_SCORE) & (_spelling("item") != _spelling("other_item")))
+    sizes = uses.groupBy(F.col("food").alias("context")).agg(F.sum("count").alias("dishes"))
+    sized = lookup_join(met, sizes, ["context"])
+    weighed = sized.join(uses.select("substitute", F.col("count").alias("uses")), "substitute")
+    excess = F.col("count") - F.col("uses") * (F.col("dishes") / recipes.count())
+    settings = materialize(first_per_group(weighed, ["substitute"], [excess.desc(), "context"]))
+    wanted = uses.join(settings.select("substitute", "context"), "substitute", "left")
+    forms = _offers(wanted, _shares(uses), met, _COMPANION_DAMPING, n)
+    return _first_others(forms.union(_rivals(settings, sized)), n)
+
+
+def learn_from_swaps(recipes: DataFrame, swaps: DataFrame, n: int = SUBSTITUTES) -> DataFrame:
+    """Up to `n` substitutes for each catalog ingredient, by what customers took in its place.
+
+    An ingredient that was seldom swapped goes by the swaps of its food, and a food that was never
+    swapped by its commonest forms in the catalog. `score` is the chance of being taken.
+    """
+    uses = _uses(recipes)
+    taken = materialize(
+        _catalog_swaps(swaps, uses)
+        .withColumn("food", _food("ingredient"))
+        .withColumnRenamed("ingredient", "context")
     )
-    return top_n(scored, ["item"], [F.desc("score"), "other_item"], n, "substitute_rank").select(
-        F.col("item").alias("ingredient"),
-        "substitute_rank",
-        F.col("other_item").alias("substitute"),
-        "score",
-        same_food.alias("same_food"),
+    by_food = (
+        _shares(uses)
+        .withColumnRenamed("share", "count")
+        .unionByName(taken.groupBy("food", "substitute").agg(F.sum("count").alias("count")))
+        .groupBy("food", "substitute")
+        .agg(F.sum("count").alias("count"))
     )
+    wanted = uses.withColumn("context", F.col("substitute"))
+    return _first_others(_offers(wanted, _shares(materialize(by_food)), taken, _SWAP_DAMPING, n), n)
+
+
+def substitute_hits(
+    offered: DataFrame, recipes: DataFrame, swaps: DataFrame, n: int = SUBSTITUTES
+) -> Metrics:
+    """How many of the swaps were offered, and how many are among the food's `n` commonest forms."""
+    uses = _uses(recipes)
+    forms = top_n(uses, ["food"], [F.desc("count"), "substitute"], n + 1)
+    forms = forms.select("food", "substitute", F.col("count").alias("score"))
+    ingredients = uses.select("food", F.col("substitute").alias("ingredient"))
+    baseline = _first_others(lookup_join(ingredients, forms, ["food"]), n)
+    made = materialize(_catalog_swaps(swaps, uses))
+    pair = ["ingredient", "substitute"]
+    tested = {
+        "swaps": made,
+        "hits": made.join(offered, pair),
+        "baseline_hits": made.join(baseline, pair),
+    }
+    return {name: rows.agg(F.sum("count")).first()[0] or 0 for name, rows in tested.items()}
+
+
+def ingredient_substitutes(
+    spark: SparkSession, data_dir: str, metrics_dir: str | None = None
+) -> DataFrame:
+    """Learn from the catalog which ingredients can stand in for one that is out of stock.
+
+    If there is a table of swaps, the result is tested against it; it is never learned from.
+    """
+    tables = Tables(spark, data_dir)
+    offered = materialize(find_substitutes(tables.recipe))
+    if tables.holds("ingredient_swaps"):
+        metrics = substitute_hits(offered, tables.recipe, tables.ingredient_swaps)
+        report_metrics(spark, "ingredient_substitutes", metrics, metrics_dir)
+    return offered
+
+
+def swap_substitutes(
+    spark: SparkSession, data_dir: str, metrics_dir: str | None = None
+) -> DataFrame:
+    """Learn substitutes from what customers took before the cutoff, and test on later swaps."""
+    tables = Tables(spark, data_dir)
+    swaps, earlier = tables.ingredient_swaps, is_before(CUTOFF, "swapped_at")
+    offered = materialize(learn_from_swaps(tables.recipe, swaps.where(earlier)))
+    metrics = substitute_hits(offered, tables.recipe, swaps.where(~earlier))
+    report_metrics(spark, "swap_substitutes", metrics, metrics_dir)
+    return offered
+
+
+def _spelling(name: ColumnOrName) -> Column:
+    """Equal for names that differ only in quotes, case and white space."""
+    return F.lower(F.trim(F.regexp_replace(without_quotes(name), r"\s+", " ")))
+
 
+def _food(ingredient: ColumnOrName) -> Column:
+    return F.substring_index(ingredient, " ", -1)
 
-def ingredient_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the catalog which ingredients can stand in for one that is out of stock."""
-    return find_substitutes(Tables(spark, data_dir).recipe)
 
+def _ingredient_lists(recipes: DataFrame) -> DataFrame:
+    names = F.filter(F.transform("ingredients", _spelling), lambda name: name != "")
+    return recipes.select(F.array_distinct(names).alias("items"))
 
-def _spelling(ingredient: str) -> Column:
-    """Equal for names that differ only in case and white space, which are one ingredient."""
-    return F.lower(F.trim(F.regexp_replace(ingredient, r"\s+", " ")))
 
+def _uses(recipes: DataFrame) -> DataFrame:
+    """Every ingredient as a `substitute` for its own `food`, with the `count` of its recipes."""
+    listed = _ingredient_lists(recipes).select(F.explode_outer("items").alias("substitute"))
+    food = _food("substitute").alias("food")
+    return materialize(listed.dropna().groupBy(food, "substitute").count())
 
-def _food(ingredient: str) -> Column:
-    return F.substring_index(_spelling(ingredient), " ", -1)
 
+def _shares(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("food").agg(exact_sum("count").alias("total"))
+    share = (F.col("count") / F.col("total")).alias("share")
+    return lookup_join(counts, totals, ["food"]).select("food", "substitute", share)
 
-def _companions(together: DataFrame) -> DataFrame:
-    """Each ingredient (`item`) with the foods (`basket`) it meets farthest above chance."""
-    met = together.groupBy("item", _food("other_item").alias("basket")).agg(
-        F.sum("baskets").alias("meetings")
+
+def _catalog_swaps(swaps: DataFrame, uses: DataFrame) -> DataFrame:
+    """The `count` of swaps of each catalog `ingredient` for another."""
+    return (
+        swaps.groupBy(*[_spelling(name).alias(name) for name in ("ingredient", "substitute")])
+        .count()
+        .where(F.col("ingredient") != F.col("substitute"))
+        .join(uses.select("substitute"), "substitute")
+        .join(uses.select(F.col("substitute").alias("ingredient")), "ingredient")
+    )
+
+
+def _rivals(settings: DataFrame, met: DataFrame) -> DataFrame:
+    """Staples of an ingredient's context that it all but never meets, which chance cannot explain.
+
+    Keeping the same company is not enough, since foods that do are mostly used together. A recipe's
+    length bounds how many staples a context can have.
+    """
+    own, other, dishes = F.col("own"), F.col("other"), F.col("dishes")
+    share = F.col("count") / dishes
+    staples = met.where(share >= _STAPLE).select("context", "substitute", share.alias("other"))
+    ingredients = settings.select(
+        F.col("substitute").alias("ingredient"), "food", "context", dishes, share.alias("own")
     )
-    per_item = met.groupBy("item").agg(F.sum("meetings").alias("item_total"))
-    per_food = met.groupBy("basket").agg(F.sum("meetings").alias("food_total"))
-    by_chance = F.col("item_total") / together.agg(F.sum("baskets")).scalar() * F.col("food_total")
-    surprising = (
-        met.join(per_item, "item")
-        .join(per_food, "basket")
-        .withColumn("surprise", (F.col("meetings") - by_chance) / F.sqrt(by_chance))
-        .where((F.col("meetings") > 1) & (F.col("surprise") >= _LEAST_SURPRISE))
+    meetings = met.select("context", "substitute", "count").toDF("food", "substitute", "together")
+    together, expected = F.zeroifnull("together"), dishes * own * other
+    chance_spread = F.sqrt(expected * (1 - own) * (1 - other))
+    return (
+        lookup_join(ingredients, staples, ["context"])
+        .where(F.col("food") != _food("substitute"))
+        .join(meetings, ["food", "substitute"], "left")
+        .where(10 * together <= expected)
+        .where(expected - together >= _LEAST_SURPRISE * chance_spread)
+        .select("ingredient", "substitute", (other / F.greatest(other, 1 - own)).alias("score"))
     )
-    closest = top_n(surprising, ["item"], [F.desc("surprise"), "basket"], _COMPANIONS)
-    return closest.select("basket", "item")
+
+
+def _offers(
+    wanted: DataFrame, shares: DataFrame, seen: DataFrame, damping: int, n: int
+) -> DataFrame:
+    """The best substitutes for the wanted ingredients, from those `seen` in their context.
+
+    Substitutes that a context has not seen score in the order of their shares, so only the food's
+    leading ones can be among its best. One more than `n` is kept, as no ingredient replaces itself.
+    """
+    group = ["food", "context"]
+    wanted = materialize(wanted.select(F.col("substitute").alias("ingredient"), *group).fillna(""))
+    shares = materialize(shares)
+    leaders = top_n(shares, ["food"], [F.desc("share"), "substitute"], n + 1).drop("rank")
+    contexts = wanted.select(*group).distinct()
+    seen = seen.join(contexts, group, "left_semi")
+    score = (F.zeroifnull("count") + damping * F.col("share")) / (F.zeroifnull("total") + damping)
+    scored = (
+        seen.join(shares, ["food", "substitute"])
+        .join(lookup_join(contexts, leaders, ["food"]), [*group, "substitute", "share"], "full")
+        .join(seen.groupBy(*group).agg(F.sum("count").alias("total")), group, "left")
+        .select(*group, "substitute", score.alias("score"))
+    )
+    best = materialize(top_n(scored, group, [F.desc("score"), "substitute"], n + 1))
+    return balanced_join(wanted, best, group).select("ingredient", "substitute", "score")
+
+
+def _first_others(offers: DataFrame, n: int) -> DataFrame:
+    others = offers.where(F.col("ingredient") != F.col("substitute"))
+    ranked = top_n(others, ["ingredient"], [F.desc("score"), "substitute"], n, "substitute_rank")
+    return ranked.select("ingredient", "substitute_rank", "substitute", "score")

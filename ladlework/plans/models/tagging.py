@@ -15,8 +15,6 @@ from ladlework.sources.tables import Tables
 FOLDS = 5
 # A word's effect is damped as if it were also in this many average recipes.
 _DAMPING = 10
-_SMALLEST_EFFECT = 0.02
-_LEAST_WORD_USES = 3
 
 
 def suggest_tags(recipes: DataFrame, n: int = 3) -> DataFrame:
@@ -76,11 +74,9 @@ def recipe_tag_suggestions(
 
 
 def _train(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For each fold: every tag's `share`, and the `effect` of each word that clearly raises it."""
-    uses = _each(catalog, "words", "word").groupBy("word").count()
-    vocabulary = materialize(uses.where(F.col("count") >= _LEAST_WORD_USES))
+    """For each fold: every tag's `share`, and the `effect` of each word that raises it at all."""
     tagged = catalog.where(F.size("tags") > 0)
-    with_word = balanced_join(_each(tagged, "words", "word"), vocabulary, ["word"], "left_semi")
+    with_word = _each(tagged, "words", "word")
     shares = materialize(
         _count_in_other_folds(_each(tagged, "tags", "tag"), ["tag"], "with_tag")
         .join(_count_in_other_folds(tagged, [], "recipes"), "fold")
@@ -93,7 +89,7 @@ def _train(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         _count_in_other_folds(_each(with_word, "tags", "tag"), ["word", "tag"], "with_both")
         .join(_count_in_other_folds(with_word, ["word"], "with_word"), ["fold", "word"])
         .join(shares, ["fold", "tag"])
-        .where(effect >= _SMALLEST_EFFECT)
+        .where(effect > 0)
         .select("fold", "word", "tag", "share", to_billionths(effect).alias("effect"))
     )
     return shares, effects

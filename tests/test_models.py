@@ -13,10 +13,11 @@ from ladlework.plans.activity.sql import PARSED_ROWS, TIMED_ROWS
 from ladlework.plans.menu.sql import CUSTOMER_TAGS, RECIPE_INGREDIENTS, RECIPE_TAGS
 from ladlework.plans.models.forecast import FORECAST_WEEK, forecast_audiences
 from ladlework.plans.models.propensity import predict_orders
+from ladlework.plans.models.recommender import interest_scores
 from ladlework.plans.models.returning import predict_returns
-from ladlework.plans.models.tagging import suggest_tags
+from ladlework.plans.models.tagging import FOLDS, suggest_tags
 from ladlework.plans.models.training import CUTOFF, is_before
-from ladlework.sources.tables import Tables
+from ladlework.sources.tables import SCHEMAS, Tables
 from tests.support.brute_force import area_under_roc, sets_by_key
 from tests.support.compare import assert_same_rows, read_metrics, rows_of, sql_rows
 from tests.support.plans import only_scalable_steps
@@ -235,3 +236,39 @@ def test_another_form_is_a_substitute_but_another_spelling_is_not(spark, tmp_pat
     folder = write_tables(tmp_path, recipe=recipes)
     lists = ranked_lists(models.ingredient_substitutes(spark, folder))
     assert lists["fresh basil"] == ["dried basil"]
+
+
+def test_substitutes_cover_rare_names_without_chance_matches(spark, sample_dir, tmp_path):
+    lists = ranked_lists(models.ingredient_substitutes(spark, sample_dir, str(tmp_path)))
+    names = {" ".join(name.lower().split()) for _, name in sql_rows(sample_dir, RECIPE_INGREDIENTS)}
+    forms = sets_by_key((name.split()[-1], name) for name in names if name)
+    assert lists.keys() == {name for group in forms.values() if len(group) > 1 for name in group}
+    assert all(set(offered) <= forms[name.split()[-1]] for name, offered in lists.items())
+    metrics = read_metrics(tmp_path)
+    assert metrics["swaps"] > metrics["hits"] >= 0.95 * metrics["baseline_hits"] > 0
+
+
+def test_swaps_teach_better_substitutes_than_the_last_word(spark, sample_dir, tmp_path):
+    ranked_lists(models.swap_substitutes(spark, sample_dir, str(tmp_path)))
+    later = len(sql_rows(sample_dir, f"FROM ingredient_swaps WHERE swapped_at >= '{CUTOFF}'"))
+    metrics = read_metrics(tmp_path)
+    assert later >= metrics["swaps"] > metrics["hits"] >= 1.2 * metrics["baseline_hits"] > 0
+
+
+def test_a_word_met_only_once_still_suggests_its_tag(spark):
+    rows = [(f"plain{n}", None, ["rice"], ["quick"]) for n in range(20)]
+    rows += [("tagged", None, ["saffron"], ["festive"])]
+    rows += [(f"untagged{n}", None, ["saffron"], None) for n in range(10)]
+    recipes = spark.createDataFrame(rows, SCHEMAS["recipe"]).coalesce(1)
+    folds = dict(recipes.select("recipe_id", F.pmod(F.hash("recipe_id"), F.lit(FOLDS))).collect())
+    untagged = suggest_tags(recipes).where(F.col("recipe_id").startswith("untagged"))
+    scores = dict(untagged.where("tag = 'festive'").select("recipe_id", "score").collect())
+    others = {key for key in folds if key.startswith("untagged") and folds[key] != folds["tagged"]}
+    assert scores.keys() == others and min(scores.values()) > 0.12
+
+
+def test_a_recipe_far_down_its_interest_is_scored_for_one_who_saw_all_above(spark):
+    views = [(user, f"r{n:03}") for user in (1, 2) for n in range(119 + user)]
+    history = spark.createDataFrame(views, "user_id bigint, recipe_id string").coalesce(1)
+    recipes = history.select("recipe_id", F.lit(["vegan"]).alias("tag_list")).distinct()
+    assert rows_of(interest_scores(history, recipes).drop("score")) == [(1, "r120")]
