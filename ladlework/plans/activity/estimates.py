@@ -11,12 +11,8 @@ from ladlework.plans.activity.events import (
     timed_session_rows,
 )
 from ladlework.plans.activity.sessions import session_day_spans, session_length
-from ladlework.sources.files import Folder
-from ladlework.sources.scratch import scratch_folder
 from ladlework.sources.tables import Tables
 
-REACH_SKETCHES = "daily_reach_sketches"
-
 # 2**15 registers give distinct counts a standard error of about 0.6%.
 _REACH_PRECISION = 15
 # A quantile's position is off by at most one part in this many.
@@ -98,17 +94,6 @@ def dominant_terms(activity: DataFrame, min_share: float = 0.0045) -> DataFrame:
     )
 
 
-def approx_site_reach(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Estimate sessions and users per day, week and month from stored daily sketches."""
-    output = Folder(spark, output_dir or scratch_folder(spark, "reach"))
-    if not output.holds(REACH_SKETCHES):
-        sketches = daily_reach_sketches(Tables(spark, data_dir).website_activity)
-        output.publish_table(REACH_SKETCHES, sketches)
-    return reach_by_period(output.read_table(REACH_SKETCHES))
-
-
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of session length per day, which outliers cannot distort."""
     return daily_length_quantiles(Tables(spark, data_dir).website_activity)

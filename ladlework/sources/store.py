@@ -7,12 +7,14 @@ file is overwritten or removed. A store has one writer at a time.
 """
 
 import datetime
+import functools
 import json
+import operator
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +33,12 @@ _WHOLE_TABLE = ""
 # A partition spread over more versions than this is folded into one.
 _MAX_VERSIONS = 16
 
+_BUCKET = "bucket"
+_BUCKETS = 1024
+_ROWS_PER_PAGE = 1000
+# Parquet skips pages value by value only for lists up to this long.
+_VALUES_PER_FILTER = 10
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -38,12 +46,21 @@ class StoredTable:
 
     With a `key`, a written row replaces the stored row with that key; without one, rows are
     appended. With a `day_column`, which must be part of any key, it is partitioned by that date.
+
+    With a `bucket_column`, likewise part of any key, each file is sorted by a hash bucket of that
+    column and written in small pages. A batch then reads only the pages of the buckets it touches.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     day_column: str | None = None
+    bucket_column: str | None = None
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        kind = StructType.fromDDL(self.schema)[self.bucket_column].dataType
+        return F.pmod(F.hash(F.col(self.bucket_column).cast(kind)), F.lit(_BUCKETS)).alias(_BUCKET)
 
 
 Changes = Mapping[StoredTable, DataFrame]
@@ -92,13 +109,19 @@ class Store:
         self.finished_batches.append(batch)
         return True
 
-    def read(self, table: StoredTable, days: Iterable[Day] | None = None) -> DataFrame:
-        """The table's current rows. Given `days`, only those partitions are listed and read."""
+    def read(
+        self, table: StoredTable, days: Iterable[Day] | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's current rows. Given `days`, only those partitions are listed and read.
+
+        Given rows as `like`, the result may be narrowed to the buckets that those rows fall in.
+        """
         versions = self._versions.get(table.name, {})
         if days is not None:
             wanted = {f"{table.day_column}={day or _NULL_PARTITION}" for day in days}
             versions = {partition: versions[partition] for partition in wanted & versions.keys()}
-        return self._current_rows(table, versions)
+        narrow = _in_buckets_of(table, like) if versions and like is not None else F.lit(True)
+        return self._current_rows(table, versions, narrow)
 
     def days_from(self, table: StoredTable, first: datetime.date) -> list[datetime.date]:
         """The dates from `first` on for which the table has a partition."""
@@ -114,7 +137,7 @@ class Store:
         crowded = {name: held for name, held in versions.items() if len(held) > _MAX_VERSIONS}
         if crowded:
             versions = {name: held for name, held in versions.items() if name not in crowded}
-            versions |= self._write_version(table, self._current_rows(table, crowded))
+            versions |= self._write_version(table, self._current_rows(table, crowded, F.lit(True)))
         return versions
 
     def _write_version(self, table: StoredTable, rows: DataFrame) -> dict[str, list[str]]:
@@ -123,20 +146,39 @@ class Store:
         declared = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.schema)]
         marker = [_DELETED] if _DELETED in rows.columns else []
         by_day = [table.day_column] if table.day_column else []
+        by_bucket = [_BUCKET] if table.bucket_column else []
+        rows = rows.select(*declared, *marker, *[table.bucket() for _ in by_bucket])
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        balanced = rows.select(*declared, *marker).hint("rebalance", *by_day)
-        balanced.write.partitionBy(*by_day).parquet(self._folder.path(folder))
+        rows = rows.hint("rebalance", *(by_day or by_bucket))
+        options = {}
+        if by_bucket:
+            rows = rows.sortWithinPartitions(*by_day, _BUCKET)
+            options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
+        rows.write.options(**options).partitionBy(*by_day).parquet(self._folder.path(folder))
         if not by_day:
             return {_WHOLE_TABLE: [version]}
         return {name: [version] for name in self._folder.names_in(folder) if "=" in name}
 
-    def _current_rows(self, table: StoredTable, versions: Mapping[str, list[str]]) -> DataFrame:
+    def _current_rows(
+        self, table: StoredTable, versions: Mapping[str, list[str]], narrow: Column
+    ) -> DataFrame:
         if not versions:
             return self._spark.createDataFrame([], table.schema).limit(0)
         root = self._folder.path(table.name)
         paths = [f"{root}/version={v}/{part}" for part, held in versions.items() for v in held]
-        reader = self._spark.read.schema(f"{table.schema}, {_DELETED} boolean, version string")
-        rows = reader.option("basePath", root).parquet(*paths)
+        schema = f"{table.schema}, {_DELETED} boolean, {_BUCKET} int, version string"
+        reader = self._spark.read.schema(schema).option("basePath", root)
+        rows = reader.parquet(*paths).where(narrow)
         if table.key and any(len(held) > 1 for held in versions.values()):
             rows = first_per_group(rows, table.key, [F.desc("version")])
         return rows.where(F.col(_DELETED).isNull()).select(*StructType.fromDDL(table.schema).names)
+
+
+def _in_buckets_of(table: StoredTable, rows: DataFrame) -> Column:
+    """A filter for the rows' buckets, unless they are so many that it would skip little."""
+    buckets = sorted(bucket for (bucket,) in rows.select(table.bucket()).distinct().collect())
+    if len(buckets) > _BUCKETS // 4:
+        return F.lit(True)
+    starts = range(0, len(buckets), _VALUES_PER_FILTER)
+    lists = [F.col(_BUCKET).isin(buckets[at : at + _VALUES_PER_FILTER]) for at in starts]
+    return functools.reduce(operator.or_, lists, F.lit(False))

@@ -4,7 +4,8 @@ Each job is a merge function, which turns a batch of rows into changes to a stor
 `(spark, data_dir, output_dir)`. Run again on the same `output_dir`, it takes in only what is new.
 
 No row is too late for these tables, so they use no watermarks. What must be remembered about
-events is kept in tables partitioned by day, and a batch reads just the days that it touches.
+events is kept in tables ordered by day and hash bucket, and a batch reads just those it touches.
+New rows must arrive as new files; a file that has been taken in is not read again.
 """
 
 from ladlework.streaming.customers import stream_preference_slots, stream_supplier_assignment
@@ -13,6 +14,7 @@ from ladlework.streaming.ingest import load_activity_files
 from ladlework.streaming.order_summary import urgent_order_summary_merge
 from ladlework.streaming.searches import stream_search_outcomes
 from ladlework.streaming.traffic import (
+    approx_site_reach,
     stream_clean_events,
     stream_daily_sessions,
     stream_top_recipes,
@@ -20,6 +22,7 @@ from ladlework.streaming.traffic import (
 from ladlework.streaming.visits import stream_user_visits
 
 __all__ = [
+    "approx_site_reach",
     "daily_report_incremental",
     "load_activity_files",
     "stream_clean_events",

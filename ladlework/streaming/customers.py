@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.geo import whole_miles
 from ladlework.functions.text import clean_label
+from ladlework.operators.joins import balanced_join
+from ladlework.operators.ranking import ascending, first_per_group
 from ladlework.plans.delivery.places import PLACE, POINT, place_points, with_place
 from ladlework.plans.delivery.suppliers import supplier_points, with_nearest_suppliers
 from ladlework.plans.menu.preferences import (
@@ -16,57 +18,42 @@ from ladlework.plans.menu.preferences import (
     first_preferences,
 )
 from ladlework.sources.scratch import materialize
-from ladlework.sources.store import Changes, Store, StoredTable, with_deletions
+from ladlework.sources.store import Changes, Store, StoredTable
 from ladlework.sources.tables import Tables
 from ladlework.streaming.runner import catch_up
 
 _SLOT_COLUMNS = [f"food_preference{slot + 1}" for slot in range(PREFERENCE_SLOTS)]
 
+# The supplier is null for a customer whose point lacks a coordinate.
 ASSIGNMENTS = StoredTable(
     "supplier_assignments",
-    "customer_id bigint, supplier_id bigint, miles_from_customer bigint",
+    "customer_id bigint, supplier_id bigint, miles_from_customer bigint, lat double, lon double",
     key=("customer_id",),
+    bucket_column="customer_id",
 )
 PREFERENCES = StoredTable(
     "preferences",
     "customer_id bigint, food_pref_count bigint, first_labels array<string>, "
     + ", ".join(f"{name} string" for name in _SLOT_COLUMNS),
     key=("customer_id",),
+    bucket_column="customer_id",
 )
 
 
-def current_homes(addresses: DataFrame, places: DataFrame) -> DataFrame:
-    """A running aggregate of each customer's southernmost place, with its supplier and distance.
-
-    Spark keeps one small row of state per customer and emits those that a batch touches.
-    """
-    southernmost_first = [
-        part for name in POINT for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))
-    ]
-    return (
-        with_place(addresses.where(F.col("customer_id").isNotNull()))
-        .join(places, PLACE)
-        .groupBy("customer_id")
-        .agg(F.min(F.struct(*southernmost_first, "supplier_id", "metres")).alias("home"))
-        .select(
-            "customer_id",
-            "home.supplier_id",
-            whole_miles("home.metres").alias("miles_from_customer"),
-        )
-    )
-
-
-def merge_assignments(_: Store, homes: DataFrame, customers: DataFrame) -> Changes:
-    """Upsert account holders' assignments, withdrawing those whose new point lacks a coordinate."""
-    changed = materialize(homes).join(customers.select("customer_id"), "customer_id")
-    assigned = F.col("supplier_id").isNotNull()
-    return {ASSIGNMENTS: with_deletions(changed.where(assigned), changed.where(~assigned))}
+def merge_assignments(store: Store, addresses: DataFrame, places: DataFrame) -> Changes:
+    """Move each customer of the batch to the southernmost of their stored and their new places."""
+    owned = with_place(addresses.where(F.col("customer_id").isNotNull()))
+    matched = balanced_join(owned, places, PLACE)
+    miles = whole_miles("metres").alias("miles_from_customer")
+    new = materialize(matched.select("customer_id", "supplier_id", miles, *POINT).distinct())
+    known = store.read(ASSIGNMENTS, like=new).join(new, "customer_id", "left_semi")
+    return {ASSIGNMENTS: first_per_group(new.union(known), ["customer_id"], ascending(*POINT))}
 
 
 def merge_preferences(store: Store, survey: DataFrame, tags: DataFrame) -> Changes:
     """Add the batch's answers to their customers' counts, and rank them with the stored leaders."""
     counts = materialize(count_active_answers(survey))
-    known = store.read(PREFERENCES).join(counts, "customer_id", "left_semi")
+    known = store.read(PREFERENCES, like=counts).join(counts, "customer_id", "left_semi")
     totals = (
         counts.union(known.select(*counts.columns))
         .groupBy("customer_id")
@@ -87,9 +74,10 @@ def stream_supplier_assignment(
     tables = Tables(spark, data_dir)
     points = supplier_points(tables.supplier_info, tables.us_cities)
     places = materialize(with_nearest_suppliers(place_points(tables.us_cities), points))
-    homes = current_homes(tables.stream("customer_address"), places)
-    merge = functools.partial(merge_assignments, customers=tables.customer_data)
-    return catch_up(homes, merge, output_dir).read(ASSIGNMENTS)
+    merge = functools.partial(merge_assignments, places=places)
+    homes = catch_up(tables.stream("customer_address"), merge, output_dir).read(ASSIGNMENTS)
+    assigned = homes.where(F.col("supplier_id").isNotNull()).drop(*POINT)
+    return assigned.join(tables.customer_data.select("customer_id"), "customer_id")
 
 
 def stream_preference_slots(

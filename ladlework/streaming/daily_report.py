@@ -13,8 +13,6 @@ from ladlework.plans.activity.engagement import (
     DAY_TOTALS,
     day_totals,
     listed_days,
-    recipe_event_counts,
-    top_recipe_per_day,
     with_daily_means,
 )
 from ladlework.plans.activity.events import EVENT_COLUMNS, SEARCH, event_day, is_named, with_fields
@@ -22,7 +20,7 @@ from ladlework.plans.activity.sessions import joint_span, session_days
 from ladlework.sources.scratch import materialize
 from ladlework.sources.store import Changes, Store, StoredTable, days_in
 from ladlework.sources.tables import Tables
-from ladlework.streaming.runner import backfill
+from ladlework.streaming.runner import calendar_period, catch_up
 
 # Only searches and recipe events are counted, so only they need be recognized when repeated.
 COUNTED_EVENTS = StoredTable(
@@ -30,36 +28,48 @@ COUNTED_EVENTS = StoredTable(
     "event_id bigint, session_id string, event_timestamp timestamp_ntz, event_name string,"
     " recipe_id string, event_day date",
     day_column="event_day",
+    bucket_column="event_id",
 )
 # What each batch added to each session and day.
 SESSION_DAY_PARTS = StoredTable(
     "session_day_parts",
     "event_day date, session_id string, session_start timestamp_ntz, session_end timestamp_ntz,"
     " searches bigint, recipe_events bigint",
+    bucket_column="session_id",
+)
+# What each batch added to each recipe and day.
+RECIPE_DAY_PARTS = StoredTable(
+    "recipe_day_parts", "event_day date, recipe_id string, views bigint", bucket_column="recipe_id"
 )
 # The report's columns, followed by the totals behind them.
 DAILY_REPORT = StoredTable(
     "daily_report",
     "event_day date, unique_sessions bigint, avg_session_length double,"
     " most_popular_recipe_id string, avg_num_search_events double, span_count bigint,"
-    " span_seconds bigint, viewing_sessions bigint, search_total decimal(38,0)",
+    " span_seconds bigint, viewing_sessions bigint, search_total decimal(38,0), top_views bigint",
     key=("event_day",),
 )
 
+_RECIPE_DAY = ["event_day", "recipe_id"]
+
 
 def merge_daily_report(store: Store, activity: DataFrame) -> Changes:
     """Upsert the days that a batch of raw activity changes. Batches may come in any order."""
-    counted = store.read(COUNTED_EVENTS, days_in(activity.select(event_day())))
+    counted = store.read(COUNTED_EVENTS, days_in(activity.select(event_day())), like=activity)
     fresh = materialize(_uncounted_events(activity, counted))
 
     new_parts = session_days(fresh)
     sessions = fresh.select("session_id").distinct()
-    old_parts = rows_in(store.read(SESSION_DAY_PARTS), sessions, ["session_id"])
-    leaders = top_recipe_per_day(recipe_event_counts(counted.unionByName(fresh), event_day()))
-    days = _corrected_days(store.read(DAILY_REPORT), _corrections(old_parts, new_parts), leaders)
+    old_parts = rows_in(store.read(SESSION_DAY_PARTS, like=fresh), sessions, ["session_id"])
+    viewed = fresh.where(F.col("recipe_id").isNotNull())
+    new_views = viewed.groupBy(*_RECIPE_DAY).agg(F.count("*").alias("views"))
+    challengers = _challengers(store.read(RECIPE_DAY_PARTS, like=viewed), new_views)
+    corrections = _corrections(old_parts, new_parts)
+    days = _corrected_days(store.read(DAILY_REPORT), corrections, challengers)
     return {
         COUNTED_EVENTS: fresh.where(is_named(SEARCH) | F.col("recipe_id").isNotNull()),
         SESSION_DAY_PARTS: new_parts,
+        RECIPE_DAY_PARTS: new_views,
         DAILY_REPORT: with_daily_means(days),
     }
 
@@ -73,8 +83,8 @@ def daily_report_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the daily session report current, taking in one batch per load week."""
-    activity = Tables(spark, data_dir).website_activity
-    store = backfill(activity, "loaded_at", "week", merge_daily_report, output_dir)
+    activity = Tables(spark, data_dir).stream("website_activity")
+    store = catch_up(activity, merge_daily_report, output_dir, calendar_period("loaded_at", "week"))
     return read_daily_report(store)
 
 
@@ -107,16 +117,28 @@ def _corrections(old_parts: DataFrame, new_parts: DataFrame) -> DataFrame:
     return day_totals(both_states, "sign").select("event_day", "sign", *signed)
 
 
-def _corrected_days(stored: DataFrame, corrections: DataFrame, leaders: DataFrame) -> DataFrame:
+def _challengers(old_views: DataFrame, new_views: DataFrame) -> DataFrame:
+    """The day's total for each recipe that gained views. No other can overtake a day's leader."""
+    return (
+        old_views.join(new_views, _RECIPE_DAY, "left_semi")
+        .unionByName(new_views)
+        .groupBy("event_day", F.col("recipe_id").alias("most_popular_recipe_id"))
+        .agg(F.sum("views").alias("top_views"))
+    )
+
+
+def _corrected_days(stored: DataFrame, corrections: DataFrame, challengers: DataFrame) -> DataFrame:
     """The new totals and top recipe of each day that has a correction."""
-    leader = F.coalesce(F.max("recipe_id"), F.max("most_popular_recipe_id"))
+    views = F.col("top_views")
+    leader = F.min(F.when(views > 0, F.struct(-views, "most_popular_recipe_id")))
     return (
         stored.unionByName(corrections, allowMissingColumns=True)
-        .unionByName(leaders, allowMissingColumns=True)
+        .unionByName(challengers, allowMissingColumns=True)
         .groupBy("event_day")
         .agg(
             *[F.sum(name).alias(name) for name in DAY_TOTALS],
-            leader.alias("most_popular_recipe_id"),
+            leader["most_popular_recipe_id"].alias("most_popular_recipe_id"),
+            F.max(views).alias("top_views"),
             F.count("sign").alias("corrections"),
         )
         .where(F.col("event_day").isNotNull() & (F.col("corrections") > 0))

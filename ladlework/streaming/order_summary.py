@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladlework.operators.joins import balanced_join
 from ladlework.plans.orders.cohorts import (
     TOP_ORDERS,
     URGENT_AUTOMOBILE,
@@ -11,13 +12,14 @@ from ladlework.plans.orders.cohorts import (
 )
 from ladlework.sources.store import Changes, Store, StoredTable
 from ladlework.sources.tables import Tables
-from ladlework.streaming.runner import backfill
+from ladlework.streaming.runner import calendar_period, catch_up
 
 ORDER_SUMMARY = StoredTable(
     "order_summary",
     "customer_key bigint, order_count bigint, last_order_date date, total_spent double,"
     " top_orders array<struct<order_key: bigint, total_price: double>>",
     key=("customer_key",),
+    bucket_column="customer_key",
 )
 
 
@@ -28,7 +30,7 @@ def merge_order_summary(store: Store, headers: DataFrame) -> Changes:
     all that need be remembered of earlier orders.
     """
     new_totals = order_totals(headers)
-    known = store.read(ORDER_SUMMARY).join(new_totals, "customer_key", "left_semi")
+    known = store.read(ORDER_SUMMARY, like=headers).join(new_totals, "customer_key", "left_semi")
     totals = (
         new_totals.union(known.select(*new_totals.columns))
         .groupBy("customer_key")
@@ -57,6 +59,12 @@ def urgent_order_summary_merge(
 ) -> DataFrame:
     """Merge urgent automobile orders into a stored top-three summary, one batch per order year."""
     tables = Tables(spark, data_dir)
-    headers = URGENT_AUTOMOBILE.orders(tables.customer, tables.orders)
-    store = backfill(headers, "order_date", "year", merge_order_summary, output_dir)
+    customer = tables.customer
+
+    def merge(store: Store, headers: DataFrame) -> Changes:
+        in_segment = URGENT_AUTOMOBILE.customers(customer)
+        return merge_order_summary(store, balanced_join(headers, in_segment, ["customer_key"]))
+
+    urgent = URGENT_AUTOMOBILE.priority_orders(tables.stream("orders"))
+    store = catch_up(urgent, merge, output_dir, calendar_period("order_date", "year"))
     return read_order_summary(store)

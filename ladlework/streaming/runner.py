@@ -1,77 +1,66 @@
-"""Feeding a store, from a stream or from a table cut into calendar periods."""
+"""Feeding a store from a stream, as its rows arrive or one calendar period at a time."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ladlework.sources.scratch import scratch_folder
+from ladlework.sources.scratch import materialize, scratch_folder, scratch_scope
 from ladlework.sources.store import Merge, Store
-from ladlework.sources.tables import InputError
 
 
 def start_stream(
-    source: DataFrame, merge: Merge, output_dir: str, every: str | None = None
+    source: DataFrame,
+    merge: Merge,
+    output_dir: str,
+    every: str | None = None,
+    period: Column | None = None,
 ) -> StreamingQuery:
     """Start merging a stream's batches into the store at `output_dir`.
 
     The stream ends once it has caught up, or with `every`, such as `"1 minute"`, runs on. Started
-    again on the same folder it resumes: Spark replays the batch that was under way, and the store
-    ignores it if it had been committed.
+    again on the same folder it resumes: Spark replays the delivery that was under way, and the
+    store ignores what of it had been committed.
+
+    With a `period`, each delivery is merged as one batch per period, in their order. Progress is
+    kept by files and not by periods, so a later delivery may add rows to any period.
     """
     store = Store(source.sparkSession, output_dir)
 
-    def merge_batch(rows: DataFrame, batch_id: int) -> None:
-        if not store.apply(str(batch_id), rows, merge):
-            # An aggregate upstream saves its state only while its batch is being read.
-            rows.write.format("noop").mode("append").save()
+    def merge_delivery(rows: DataFrame, number: int) -> None:
+        if period is None:
+            store.apply(str(number), rows, merge)
+        else:
+            _for_each(rows, period, lambda name, part: store.apply(f"{number}_{name}", part, merge))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        source.writeStream.outputMode("update")
-        .foreachBatch(merge_batch)
+        source.writeStream.foreachBatch(merge_delivery)
         .option("checkpointLocation", f"{output_dir}/_progress")
         .trigger(**trigger)
         .start()
     )
 
 
-def catch_up(source: DataFrame, merge: Merge, output_dir: str | None) -> Store:
+def catch_up(
+    source: DataFrame, merge: Merge, output_dir: str | None, period: Column | None = None
+) -> Store:
     """Merge all that the stream holds now into a store, a new one if no folder is given."""
     output_dir = output_dir or scratch_folder(source.sparkSession, "stream")
-    start_stream(source, merge, output_dir).awaitTermination()
+    start_stream(source, merge, output_dir, period=period).awaitTermination()
     return Store(source.sparkSession, output_dir)
 
 
-def backfill(
-    rows: DataFrame, timestamp: str, unit: str, merge: Merge, output_dir: str | None
-) -> Store:
-    """Merge a table into a store as one batch per `week`, `month` or `year` of the timestamp.
+def calendar_period(timestamp: str, unit: str) -> Column:
+    """The name of a row's `week`, `month` or `year`. Names sort by age, with undated rows last."""
+    return F.coalesce(F.trunc(F.to_date(timestamp), unit).cast("string"), F.lit("undated"))
 
-    The oldest goes first and undated rows go last. Periods that the store has finished are left
-    out; if one has since gained or lost rows, `InputError` is raised rather than miss them.
-    """
-    spark = rows.sparkSession
-    store = Store(spark, output_dir or scratch_folder(spark, "backfill"))
-    first_day = F.trunc(F.to_date(timestamp), unit).cast("string")
-    dated = rows.withColumn("period", F.coalesce(first_day, F.lit("undated")))
-    pending = _pending_batches(dated, store)
 
+def _for_each(rows: DataFrame, period: Column, action: Callable[[str, DataFrame], object]) -> None:
     # A filter on a timestamp without a zone lets Spark skip no part of a Parquet file, so the
-    # periods are split into folders in one pass.
-    staging = scratch_folder(spark, "periods")
-    dated.where(F.col("period").isin(list(pending))).write.partitionBy("period").parquet(staging)
-    for period, name in pending.items():
-        batch = spark.read.schema(rows.schema).parquet(f"{staging}/period={period}")
-        store.apply(name, batch, merge)
-    return store
-
-
-def _pending_batches(dated: DataFrame, store: Store) -> dict[str, str]:
-    """The unfinished periods in order, each with a batch name that records its number of rows."""
-    sizes = sorted(dated.groupBy("period").count().collect())
-    names = {period: f"{period}_{size}-rows" for period, size in sizes}
-    finished = {name.partition("_")[0]: name for name in store.finished_batches}
-    changed = [period for period, name in finished.items() if names.get(period, name) != name]
-    if changed:
-        raise InputError(f"The rows of finished periods have changed: {', '.join(changed)}")
-    return {period: name for period, name in names.items() if period not in finished}
+    # delivery is split into folders in one pass, and those are removed once it is merged.
+    with scratch_scope(rows.sparkSession):
+        staged = materialize(rows.withColumn("period", period), "period")
+        for (name,) in sorted(staged.select("period").distinct().collect()):
+            action(name, staged.where(F.col("period") == name).drop("period"))

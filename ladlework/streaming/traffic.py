@@ -1,12 +1,13 @@
-"""Live tables of site traffic: clean events, daily sessions and the most viewed recipes."""
+"""Live tables of site traffic: clean events, daily sessions, reach and the most viewed recipes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.functions.times import bucket_start, interval, time_bucket
-from ladlework.operators.joins import rows_not_in
+from ladlework.operators.joins import lookup_join, rows_not_in
 from ladlework.operators.ranking import top_n
 from ladlework.operators.sequence import trailing_distinct_counts
+from ladlework.plans.activity.estimates import daily_reach_sketches, reach_by_period
 from ladlework.plans.activity.events import EVENT_COLUMNS, event_day, recipe_rows, with_fields
 from ladlework.plans.activity.sessions import daily_session_measures, joint_span, session_day_spans
 from ladlework.sources.scratch import materialize
@@ -35,17 +36,24 @@ HOURLY_VIEWS = StoredTable(
     "hourly_views",
     "event_day date, hour bigint, recipe_id string, event_id bigint",
     day_column="event_day",
+    bucket_column="recipe_id",
 )
 TOP_RECIPES = StoredTable(
     "top_recipes",
     "window_start timestamp_ntz, recipe_rank bigint, recipe_id string, view_count bigint",
     key=("window_start", "recipe_rank"),
+    bucket_column="window_start",
+)
+REACH_SKETCHES = StoredTable(
+    "daily_reach_sketches", "event_day date, sessions binary, users binary", key=("event_day",)
 )
 
 WINDOW_HOURS = 6
 RECIPES_PER_WINDOW = 3
 LATEST_COUNTED_VIEW = "24 hours"
 
+_RECIPE_HOUR = ["recipe_id", "hour"]
+
 
 def merge_clean_events(store: Store, activity: DataFrame) -> Changes:
     """Upsert the batch's events that are new, or were loaded earlier than was known."""
@@ -72,25 +80,59 @@ def merge_daily_sessions(store: Store, activity: DataFrame) -> Changes:
 
 
 def merge_top_recipes(store: Store, activity: DataFrame) -> Changes:
-    """Keep the batch's timely views by hour, and rank again the windows that they fall in."""
+    """Keep the batch's timely views by hour, and rank again the windows that they fall in.
+
+    Counts only grow, so only the batch's recipes are counted again, against the stored leaders.
+    """
     timely = F.col("loaded_at") <= F.col("event_timestamp") + interval(LATEST_COUNTED_VIEW)
     hour = time_bucket("event_timestamp", "1 hour").alias("hour")
     arrivals = materialize(
         recipe_rows(activity.where(timely)).select(event_day(), hour, "recipe_id", "event_id")
     )
-    views = store.read(HOURLY_VIEWS, days_in(arrivals, margin=1)).unionByName(arrivals).distinct()
-    counts = trailing_distinct_counts(
-        views, ["recipe_id"], "event_id", "hour", {"view_count": WINDOW_HOURS}
+
+    def hours_around(before: int) -> DataFrame:
+        hours = F.sequence(F.col("hour") - before, F.col("hour") + WINDOW_HOURS - 1)
+        touched = arrivals.select(*_RECIPE_HOUR).distinct()
+        return touched.withColumn("hour", F.explode(hours)).distinct()
+
+    stored = store.read(HOURLY_VIEWS, days_in(arrivals, margin=1), like=arrivals)
+    nearby = lookup_join(stored, hours_around(WINDOW_HOURS - 1), _RECIPE_HOUR, "left_semi")
+    views = nearby.unionByName(arrivals).distinct()
+    window_start = bucket_start(F.col("hour") - (WINDOW_HOURS - 1), "1 hour").alias("window_start")
+    counts = materialize(
+        trailing_distinct_counts(views, ["recipe_id"], "event_id", "hour", {"views": WINDOW_HOURS})
+        .join(hours_around(0), _RECIPE_HOUR, "left_semi")
+        .select(window_start, "recipe_id", F.col("views").alias("view_count"))
+    )
+    contenders = (
+        store.read(TOP_RECIPES, like=counts)
+        .join(counts.select("window_start").distinct(), "window_start", "left_semi")
+        .unionByName(counts, allowMissingColumns=True)
+        .groupBy("window_start", "recipe_id")
+        .agg(F.max("view_count").alias("view_count"))
     )
-    last_hours = F.sequence("hour", F.col("hour") + WINDOW_HOURS - 1)
-    changed = arrivals.select("hour").distinct().select(F.explode(last_hours).alias("hour"))
     order = [F.desc("view_count"), "recipe_id"]
-    ranked = top_n(counts, ["hour"], order, RECIPES_PER_WINDOW, "recipe_rank")
-    window_start = bucket_start(F.col("hour") - (WINDOW_HOURS - 1), "1 hour")
-    leaders = ranked.join(changed, "hour", "left_semi").withColumn("window_start", window_start)
+    leaders = top_n(contenders, ["window_start"], order, RECIPES_PER_WINDOW, "recipe_rank")
     return {HOURLY_VIEWS: arrivals, TOP_RECIPES: leaders}
 
 
+def merge_reach_sketches(store: Store, activity: DataFrame) -> Changes:
+    """Unite the batch's sketch of each day with the stored one."""
+    arrivals = materialize(daily_reach_sketches(activity))
+    known = store.read(REACH_SKETCHES).join(arrivals, "event_day", "left_semi")
+    united = [F.hll_union_agg(name).alias(name) for name in ("sessions", "users")]
+    return {REACH_SKETCHES: known.union(arrivals).groupBy("event_day").agg(*united)}
+
+
+def approx_site_reach(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate sessions and users per day, week and month from daily sketches kept current."""
+    activity = Tables(spark, data_dir).stream("website_activity")
+    store = catch_up(activity, merge_reach_sketches, output_dir)
+    return reach_by_period(store.read(REACH_SKETCHES))
+
+
 def stream_clean_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ladlework import streaming
 from ladlework.plans import activity, menu
 from ladlework.plans.activity.estimates import daily_reach_sketches, dominant_terms, reach_by_period
 from ladlework.plans.activity.sql import PARSED_ROWS, SESSION_DAY_DURATIONS
@@ -28,7 +29,7 @@ def test_site_reach(spark, data_dir):
            WHERE event_timestamp IS NOT NULL GROUP BY ALL ORDER BY ALL""",
     )
     expected = [(*period, near(sessions), near(users)) for *period, sessions, users in exact]
-    assert sorted(rows_of(activity.approx_site_reach(spark, data_dir))) == expected
+    assert sorted(rows_of(streaming.approx_site_reach(spark, data_dir))) == expected
 
 
 def test_reach_of_more_sessions_than_a_sketch_can_list(spark):

@@ -1,5 +1,6 @@
 """Live tables end up the same however their rows are ordered, batched and interrupted."""
 
+import functools
 import json
 import random
 from datetime import date, datetime
@@ -8,13 +9,13 @@ import pytest
 
 from ladlework import streaming
 from ladlework.sources.store import Store
-from ladlework.sources.tables import InputError, Tables
+from ladlework.sources.tables import Tables
 from ladlework.streaming import sql
 from ladlework.streaming.runner import start_stream
 from ladlework.streaming.traffic import DAILY_SESSIONS, merge_daily_sessions
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.plans import only_scalable_steps
-from tests.support.tables import append_rows, awkward_tables, event, write_tables
+from tests.support.plans import only_scalable_steps, recorded_rows
+from tests.support.tables import append_rows, awkward_tables, city, event, write_tables
 
 STREAMS = {
     "stream_clean_events": "website_activity",
@@ -73,7 +74,7 @@ def test_batches_resume_after_a_stop_and_apply_once(spark, awkward_dir, tmp_path
             assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), awkward_dir, expected)
 
 
-def test_a_new_year_is_merged_but_a_grown_one_is_refused(spark, tmp_path):
+def test_a_new_year_is_merged_and_so_is_more_of_an_earlier_one(spark, tmp_path):
     def order(key, year):
         return key, 1, float(key), datetime(year, 1, 1), "1-URGENT"
 
@@ -85,8 +86,49 @@ def test_a_new_year_is_merged_but_a_grown_one_is_refused(spark, tmp_path):
     assert_same_rows(summary, [(1, 2, date(1996, 1, 1), 2, 1, None, 3.0)])
 
     append_rows(data_dir, "orders", [order(3, 1995)])
-    with pytest.raises(InputError, match="1995-01-01"):
-        streaming.urgent_order_summary_merge(*arguments)
+    for _ in range(2):
+        summary = streaming.urgent_order_summary_merge(*arguments)
+        assert_same_rows(summary, [(1, 3, date(1996, 1, 1), 3, 2, 1, 6.0)])
+
+
+def test_more_of_an_open_week_is_taken_in(spark, tmp_path):
+    monday = [event(1, "a", "2024-01-01", "search")]
+    monday += [event(2, "a", "2024-01-01", "x", recipe_id="p")]
+    tuesday = [event(key, f"s{key}", "2024-01-02", "x", recipe_id="q") for key in range(3, 53)]
+    late = [event(key, "a", "2024-01-01", "x", recipe_id="q") for key in (60, 61)]
+    data_dir = write_tables(tmp_path / "in")
+    for delivery in (monday, monday + tuesday + late):
+        append_rows(data_dir, "website_activity", delivery)
+        report = streaming.daily_report_incremental(spark, data_dir, str(tmp_path / "report"))
+        assert_matches_sql(report, data_dir, sql.DAILY_REPORT_INCREMENTAL)
+        reach = streaming.approx_site_reach(spark, data_dir, str(tmp_path / "reach"))
+    expected = [("day", 1), ("day", 50), ("month", 51), ("week", 51)]
+    assert_same_rows(reach.select("grain", "approx_sessions"), expected)
+
+
+def view(key):
+    return event(key, f"s{key}", f"2024-01-01 {key % 24:02}:00", "x", recipe_id=f"r{key % 5000}")
+
+
+@pytest.mark.parametrize(
+    "name, source, row",
+    [
+        ("daily_report_incremental", "website_activity", view),
+        ("stream_top_recipes", "website_activity", view),
+        ("stream_preference_slots", "customer_survey", lambda key: (key, 1, True)),
+        ("stream_supplier_assignment", "customer_address", lambda key: (key, "GARY", "IN")),
+    ],
+)
+def test_a_batch_of_one_row_touches_little_of_the_store(spark, tmp_path, name, source, row):
+    stored = 40_000
+    tables = {"us_cities": [city("GARY", "IN", 1, 1)], source: [*map(row, range(stored))]}
+    data_dir = write_tables(tmp_path / "in", **tables)
+    run = functools.partial(getattr(streaming, name), spark, data_dir, str(tmp_path / "out"))
+    run()
+    append_rows(data_dir, source, [row(stored)])
+    with recorded_rows(spark) as rows:
+        run()
+    assert 0 < rows["read"] < stored / 4 and rows["shuffled"] < stored / 40
 
 
 @pytest.mark.parametrize("name", [*STREAMS, *BATCHED])
