@@ -10,7 +10,6 @@ from ladlework.plans.activity.engagement import (
 from ladlework.plans.activity.estimates import (
     approx_frequent_searches,
     approx_session_length_quantiles,
-    approx_site_reach,
 )
 from ladlework.plans.activity.events import parse_dedupe_events
 from ladlework.plans.activity.feed import event_feed_quality, payload_key_profile
@@ -34,17 +33,18 @@ from ladlework.plans.activity.sessions import (
     session_summary,
     weighted_search_counts,
 )
+from ladlework.plans.activity.stitching import guest_event_stitching
 
 __all__ = [
     "approx_frequent_searches",
     "approx_session_length_quantiles",
-    "approx_site_reach",
     "converting_session_searches",
     "daily_session_report",
     "daily_session_stats",
     "daily_top_item",
     "event_feed_quality",
     "event_transitions",
+    "guest_event_stitching",
     "overall_top_item",
     "parse_dedupe_events",
     "payload_key_profile",

@@ -48,7 +48,7 @@ GROUP BY event_day, session_id
 SESSION_DAY_DURATIONS = f"SELECT event_day, session_id, session_length FROM ({SESSION_DAY_FACTS})"
 
 WEIGHTED_SEARCH_COUNTS = f"""
-SELECT event_day, session_id, num_search_events
+SELECT event_day, session_id, num_search_events::DECIMAL(38, 0) AS num_search_events
 FROM ({SESSION_DAY_FACTS})
 WHERE num_search_events IS NOT NULL
 """
@@ -325,3 +325,18 @@ SELECT payload_key,
 FROM (SELECT *, unnest(list_distinct(json_keys(payload))) AS payload_key FROM ({PARSED_ROWS}))
 GROUP BY ALL
 """
+
+GUEST_EVENT_STITCHING = f"""
+SELECT event_id, session_id, event_timestamp, coalesce(own, earlier, later) AS resolved_user_id,
+       CASE WHEN own IS NOT NULL THEN 'signed_in' WHEN earlier IS NOT NULL THEN 'carried'
+            WHEN later IS NOT NULL THEN 'backfilled' ELSE 'anonymous' END AS basis
+FROM (
+    SELECT *, lag(own IGNORE NULLS) OVER steps AS earlier,
+           lead(own IGNORE NULLS) OVER steps AS later
+    FROM (
+        SELECT event_id, session_id, event_timestamp, min(user_id) AS own
+        FROM ({TIMED_ROWS}) GROUP BY ALL
+    )
+    WINDOW steps AS (PARTITION BY session_id ORDER BY event_timestamp, event_id)
+)
+"""

@@ -7,6 +7,8 @@ from ladlework.plans.menu.catalog import (
     tag_index,
     weekly_ingredient_demand,
 )
+from ladlework.plans.menu.coverage import search_catalog_coverage
+from ladlework.plans.menu.ingest import load_recipe_export
 from ladlework.plans.menu.preferences import active_preference_count
 from ladlework.plans.menu.tags import (
     approx_tag_audience_overlap,
@@ -19,7 +21,9 @@ __all__ = [
     "approx_tag_audience_overlap",
     "frequent_ingredient_sets",
     "ingredient_index",
+    "load_recipe_export",
     "preference_affinity",
+    "search_catalog_coverage",
     "similar_recipes",
     "tag_index",
     "tag_supply_demand",

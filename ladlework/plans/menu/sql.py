@@ -88,3 +88,24 @@ FROM demand
 LEFT JOIN demand AS earlier
     ON earlier.ingredient = demand.ingredient AND earlier.week_start = demand.week_start - 7
 """
+
+
+def _words(text: str) -> str:
+    return rf"list_distinct(regexp_extract_all(lower({text}), '[\p{{L}}\p{{Nd}}]+'))"
+
+
+_RECIPE_TEXT = "array_to_string(list_concat([recipe_name], ingredients, tag_list), ' ')"
+
+SEARCH_CATALOG_COVERAGE = f"""
+SELECT term, search_count, count(recipe_id) AS recipe_count,
+       first(recipe_id ORDER BY len(list_intersect(asked, named)) DESC, recipe_id) AS best_recipe_id
+FROM (
+    SELECT term, {_words("term")} AS asked, count(DISTINCT event_id) AS search_count
+    FROM ({PARSED_ROWS}) WHERE event_name = 'search' AND term IS NOT NULL GROUP BY term
+)
+LEFT JOIN (
+    SELECT recipe_id, {_words("coalesce(recipe_name, '')")} AS named, {_words(_RECIPE_TEXT)} AS held
+    FROM recipe
+) ON len(asked) > 0 AND list_has_all(held, asked)
+GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ from ladlework.plans.orders.cohorts import (
     top_orders_all_cohorts,
     top_orders_rollup,
 )
+from ladlework.plans.orders.dispatch import kit_order_dispatch
 from ladlework.plans.orders.parts import (
     top_lines_wide,
     top_parts_by_spend,
@@ -16,6 +17,7 @@ from ladlework.plans.orders.report import urgent_order_report
 
 __all__ = [
     "cohort_orders",
+    "kit_order_dispatch",
     "last_order_date",
     "order_line_reconciliation",
     "top_lines_wide",

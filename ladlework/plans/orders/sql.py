@@ -1,5 +1,8 @@
 """The order jobs' results in plain DuckDB SQL, for the tests to compare with."""
 
+from ladlework.plans.activity.sql import PARSED_ROWS
+from ladlework.plans.delivery.sql import NEAREST_SUPPLIER
+
 COHORT_ORDERS = """
 SELECT o_custkey AS customer_key, o_orderdate::DATE AS order_date, o_orderkey AS order_key,
        o_totalprice AS total_price
@@ -103,3 +106,22 @@ FULL JOIN lineitem ON l_orderkey = o_orderkey
 GROUP BY ALL
 HAVING NOT has_order OR NOT has_customer OR line_count = 0 OR repeated_lines > 0
 """
+
+KIT_ORDER_DISPATCH = f"""
+SELECT event_id, event_timestamp AS ordered_at, user_id AS customer_id, placed.recipe_id,
+       CASE WHEN event_timestamp IS NULL THEN 'no_timestamp'
+            WHEN account.customer_id IS NULL THEN 'unknown_customer'
+            WHEN recipe.recipe_id IS NULL THEN 'unknown_recipe'
+            WHEN route.miles_from_customer IS NULL THEN 'no_route'
+            ELSE 'dispatched'
+       END AS status,
+       if(status = 'dispatched', route.supplier_id, NULL) AS supplier_id,
+       if(status = 'dispatched', route.miles_from_customer, NULL) AS miles_from_customer
+FROM (
+    SELECT DISTINCT ON (event_id) * FROM ({PARSED_ROWS}) WHERE event_name = 'order_kit'
+    ORDER BY loaded_at, event_timestamp, user_id, recipe_id
+) AS placed
+LEFT JOIN customer_data AS account ON account.customer_id = user_id
+LEFT JOIN recipe ON recipe.recipe_id = placed.recipe_id
+LEFT JOIN ({NEAREST_SUPPLIER}) AS route ON route.customer_id = user_id
+"""

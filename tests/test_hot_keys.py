@@ -42,6 +42,12 @@ BALANCED_JOBS = [
     "top_parts_by_spend",
     "order_line_reconciliation",
 ]
+ORDERED_JOBS = [
+    "event_transitions",
+    "guest_event_stitching",
+    "robot_sessions",
+    "search_term_attribution",
+]
 PLAIN_WINDOW = "plain window over sessions"
 TASKS = 16
 LARGEST_SHARE = 0.25
@@ -61,11 +67,11 @@ HOT_DAY = "DATE '2024-03-01'"
 HOT_PAYLOAD = "SELECT json_object('event', 'order_kit', 'recipe_id', min(recipe_id)) FROM recipe"
 
 
-def write_hot_tables(sample_dir: str, folder: Path) -> None:
+def write_hot_tables(sample_dir: str, folder: Path, stuck_clock: bool) -> None:
     """Give every third row the hot values, and another third of the events one recipe.
 
-    All events are moved to one day. That makes the day a hot key too, and gives each time chunk
-    many events, as in a large table: a session's summary rows, one per chunk, do go to one task.
+    All events are moved to one day, which makes the day a hot key too. With `stuck_clock`, all
+    those of the hot session also have one and the same timestamp.
     """
     with connect(sample_dir) as database:
         for table in SCHEMAS:
@@ -75,10 +81,12 @@ def write_hot_tables(sample_dir: str, folder: Path) -> None:
             if table == "website_activity":
                 database.sql(f"UPDATE hot SET event_details = ({HOT_PAYLOAD}) WHERE rowid % 3 = 1")
                 database.sql(f"UPDATE hot SET event_timestamp = {HOT_DAY} + event_timestamp::TIME")
+                stuck = f"{stuck_clock} AND session_id = 'kiosk'"
+                database.sql(f"UPDATE hot SET event_timestamp = {HOT_DAY} WHERE {stuck}")
             database.sql(f"COPY hot TO '{folder}/{table}.parquet'")
 
 
-def run_jobs(data_dir: str, log_dir: str) -> None:
+def run_jobs(data_dir: str, stuck_dir: str, log_dir: str) -> None:
     joins.MAX_BROADCAST_BYTES, joins.LOOKUPS_PER_TASK = 0, 100
     spark = start_test_session(
         {
@@ -94,6 +102,9 @@ def run_jobs(data_dir: str, log_dir: str) -> None:
     for name in BALANCED_JOBS:
         spark.sparkContext.setLocalProperty("job", name)
         JOBS[name](spark, data_dir).write.format("noop").mode("append").save()
+    for name in ORDERED_JOBS:
+        spark.sparkContext.setLocalProperty("job", f"stuck {name}")
+        JOBS[name](spark, stuck_dir).write.format("noop").mode("append").save()
     spark.sparkContext.setLocalProperty("job", PLAIN_WINDOW)
     activity = Tables(spark, data_dir).website_activity
     activity.selectExpr("count(*) OVER (PARTITION BY session_id)").collect()
@@ -103,10 +114,11 @@ def run_jobs(data_dir: str, log_dir: str) -> None:
 @pytest.fixture(scope="module")
 def largest_shares(sample_dir, tmp_path_factory):
     """For each job, the largest share that one task read of any shuffle worth the name."""
-    data_dir, log_dir = tmp_path_factory.mktemp("hot"), tmp_path_factory.mktemp("events")
-    write_hot_tables(sample_dir, data_dir)
+    data_dir, stuck_dir, log_dir = map(tmp_path_factory.mktemp, ["hot", "stuck", "events"])
+    write_hot_tables(sample_dir, data_dir, stuck_clock=False)
+    write_hot_tables(sample_dir, stuck_dir, stuck_clock=True)
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
-        process.submit(run_jobs, str(data_dir), str(log_dir)).result()
+        process.submit(run_jobs, str(data_dir), str(stuck_dir), str(log_dir)).result()
 
     job_of_stage, rows_read = {}, defaultdict(list)
     (log,) = log_dir.glob("local-*")
@@ -128,5 +140,10 @@ def test_job_stays_balanced(largest_shares, name):
     assert largest_shares[name] <= LARGEST_SHARE
 
 
+@pytest.mark.parametrize("name", ORDERED_JOBS)
+def test_job_stays_balanced_when_a_clock_is_stuck(largest_shares, name):
+    assert largest_shares[f"stuck {name}"] <= LARGEST_SHARE
+
+
 def test_the_tables_do_unbalance_a_plain_window(largest_shares):
     assert largest_shares[PLAIN_WINDOW] > LARGEST_SHARE

@@ -9,14 +9,14 @@ from tests.support.compare import assert_matches_sql
 from tests.support.plans import only_scalable_steps
 
 
-def jobs_with_sql(*subjects, only=None):
+def jobs_with_sql(*subjects):
     """Each job with the constant of the same name in its package's `sql` module."""
     return [
         pytest.param(getattr(subject, name), getattr(sql, name.upper()), id=name)
         for subject in subjects
         for sql in [importlib.import_module(f"{subject.__name__}.sql")]
         for name in subject.__all__
-        if hasattr(sql, name.upper()) and (only is None or name in only)
+        if hasattr(sql, name.upper())
     ]
 
 
@@ -33,14 +33,7 @@ def test_lookup(spark, awkward_dir, job, sql):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize(
-    "job, sql",
-    jobs_with_sql(
-        customers,
-        delivery,
-        only={"nearest_supplier", "affected_customers", "recipe_recommendations"},
-    ),
-)
+@pytest.mark.parametrize("job, sql", jobs_with_sql(activity, customers, delivery, menu, orders))
 def test_job_when_lookups_are_too_large_to_broadcast(spark, awkward_dir, job, sql):
     with only_scalable_steps(spark):
         assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)
