@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladlework.llm.jaccard.shingles import Similarity
@@ -32,8 +32,35 @@ class Entry(NamedTuple):
     tile: int
 
 
+def count_unshared(held: DataFrame, owner: str) -> DataFrame:
+    """From distinct rows of an owner and a `shingle`: how many shingles each owner holds alone."""
+    return (
+        held.groupBy("shingle")
+        .agg(F.min(owner).alias(owner), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy(owner)
+        .agg(F.count("*").alias("unshared"))
+    )
+
+
+def outgoing_families(families: DataFrame, similarity: Similarity) -> DataFrame:
+    """The families that share enough with all others together to have a link to one of them.
+
+    Most do not, as the partners of their members are members too. Only these need be indexed.
+    """
+    shared = F.col("vocabulary") - F.zeroifnull("unshared")
+    outgoing = materialize(
+        _bounds(families)
+        .join(count_unshared(_holdings(families), "family"), "family", "left")
+        .where(shared * 100 >= F.col("size") * similarity.percent)
+        .select("family")
+    )
+    chosen = balanced_join(families.select("*", _family()), outgoing, ["family"], "left_semi")
+    return materialize(chosen.drop("family"))
+
+
 def candidate_pairs(families: DataFrame, similarity: Similarity) -> DataFrame:
-    """Distinct pairs of leaders' ids (`a`, `b`), among them all of families with a link between them.
+    """Distinct pairs of leaders' ids (`a`, `b`), among them all whose families are linked.
 
     A long list is cut into tiles, and every two tiles are searched by a task of their own.
     """
@@ -81,23 +108,38 @@ def search_list(entries: Iterable[Entry], similarity: Similarity) -> Iterator[tu
         blocks.setdefault(probe.size, []).append(probe)
 
 
-def _entries(families: DataFrame, similarity: Similarity) -> DataFrame:
-    """An entry for each shingle that could be the first which a family shares with another."""
-    own = F.size("leader")
+def _family() -> Column:
+    return F.col("set_ids")[0].alias("family")
+
+
+def _vocabulary() -> Column:
+    """All shingles of a family, the leader's first."""
+    return F.concat("leader", F.array_distinct(F.flatten("added")))
+
+
+def _bounds(families: DataFrame) -> DataFrame:
+    own = F.size("leader").cast("bigint")
     sizes = F.zip_with("added", "removed", lambda added, gone: own + F.size(added) - F.size(gone))
-    bounds = families.select(
-        F.col("set_ids")[0].alias("family"),
+    return families.select(
+        _family(),
         F.array_min(sizes).alias("size"),
         F.array_max(sizes).alias("largest"),
         F.array_max(F.transform("added", lambda added: F.size(added))).alias("most_added"),
+        F.size(_vocabulary()).alias("vocabulary"),
     )
-    held = families.select(
-        F.col("set_ids")[0].alias("family"),
-        own.alias("own"),
-        F.concat("leader", F.array_distinct(F.flatten("added"))).alias("shingles"),
+
+
+def _holdings(families: DataFrame) -> DataFrame:
+    return (
+        families.select(_family(), F.size("leader").alias("own"), _vocabulary().alias("shingles"))
+        .select("family", "own", F.posexplode_outer("shingles").alias("at", "shingle"))
+        .select("family", "shingle", (F.col("at") < F.col("own")).alias("in_leader"))
     )
-    held = held.select("family", "own", F.posexplode_outer("shingles").alias("at", "shingle"))
-    held = held.select("family", "shingle", (F.col("at") < F.col("own")).alias("in_leader"))
+
+
+def _entries(families: DataFrame, similarity: Similarity) -> DataFrame:
+    """An entry for each shingle that could be the first which a family shares with another."""
+    held = _holdings(families)
     # Shingles of a single family come first in the order, and can be in no overlap.
     shared = materialize(held.groupBy("shingle").count().where(F.col("count") > 1))
     from_here_on = (
@@ -107,11 +149,12 @@ def _entries(families: DataFrame, similarity: Similarity) -> DataFrame:
     )
     of_leader = F.count_if("in_leader").over(from_here_on)
     of_others = F.least(F.count_if(~F.col("in_leader")).over(from_here_on), "most_added")
+    reach = F.least(of_leader + of_others, "largest").alias("reach")
     return (
         balanced_join(held, shared, ["shingle"])
-        .join(bounds, "family")
-        .select("shingle", "family", "size", F.least(of_leader + of_others, "largest").alias("reach"))
-        .where(F.col("reach") * 100 >= F.col("size").cast("bigint") * similarity.percent)
+        .join(_bounds(families), "family")
+        .select("shingle", "family", "size", reach)
+        .where(F.col("reach") * 100 >= F.col("size") * similarity.percent)
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladlework.llm.columns import packed, unpacked, with_fields
 from ladlework.llm.jaccard.families import FAMILY, form_families, list_links, sum_up_links
-from ladlework.llm.jaccard.index import candidate_pairs
+from ladlework.llm.jaccard.index import candidate_pairs, count_unshared, outgoing_families
 from ladlework.llm.jaccard.shingles import Similarity
 from ladlework.llm.workers import per_text, readable
 from ladlework.operators.graph import with_group_labels
@@ -143,15 +143,8 @@ def _suspects(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     Linked sets share at least the margin of their prefixes. A set whose prefix shares less than that
     with all other prefixes together, as most do, needs no further look.
     """
-    unshared = (
-        balanced_join(rows.select("set_id", "prefix"), sets.select("set_id"), ["set_id"], "left_semi")
-        .select("set_id", F.explode("prefix").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("set_id")
-        .agg(F.count("*").alias("unshared"))
-    )
+    distinct = balanced_join(rows, sets.select("set_id"), ["set_id"], "left_semi")
+    prefixes = distinct.select("set_id", F.explode("prefix").alias("shingle"))
     outlines = rows.select(
         "set_id",
         "n_shingles",
@@ -161,7 +154,7 @@ def _suspects(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     shared = F.col("prefix_length") - F.zeroifnull("unshared")
     return (
         sets.join(outlines, "set_id")
-        .join(unshared, "set_id", "left")
+        .join(count_unshared(prefixes, "set_id"), "set_id", "left")
         .where(shared * 100 >= F.col("n_shingles") * similarity.margin)
         .select("set_id", "origin", "copies", "marks")
     )
@@ -189,11 +182,12 @@ def _families(texts: DataFrame, suspects: DataFrame, similarity: Similarity) ->
 
 def _comparisons(families: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of a `left` and a `right` family; `right` is null for the links inside a family."""
+    outgoing = outgoing_families(families, similarity)
 
     def side(key: str, name: str) -> DataFrame:
-        return families.select(F.col("set_ids")[0].alias(key), F.struct("*").alias(name))
+        return outgoing.select(F.col("set_ids")[0].alias(key), F.struct("*").alias(name))
 
-    pairs = materialize(candidate_pairs(families, similarity))
+    pairs = materialize(candidate_pairs(outgoing, similarity))
     with_left = expanding_join(pairs, side("a", "left"), ["a"], _FAMILY_PAIRS_PER_TASK)
     between = balanced_join(with_left, side("b", "right"), ["b"]).select("left", "right")
     inside = families.where(F.size("set_ids") > 1).select(F.struct("*").alias("left"))
