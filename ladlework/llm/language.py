@@ -18,6 +18,8 @@ from ladlework.operators.ranking import top_n
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 FEATURE_BITS = 18
+# Each language adds a megabyte to the model, which is broadcast.
+MAX_LANGUAGES = 256
 
 _FEATURES = 2**FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -39,7 +41,8 @@ class LanguageModel:
         best, scores = np.full(len(block), len(self.languages)), np.zeros(len(block))
         if self.languages:
             owners, features, values = _tf_idf(self.idf, block)
-            logits = [np.bincount(owners, values * x.take(features), len(block)) for x in self.weights]
+            terms = (values * row.take(features) for row in self.weights)
+            logits = [np.bincount(owners, term, len(block)) for term in terms]
             chances = softmax(np.column_stack(logits) / self.temperature)
             lettered = np.array([any(map(str.isalpha, text or "")) for text in block.texts], bool)
             best[lettered] = chances[lettered].argmax(axis=1)
@@ -74,6 +77,8 @@ def fit_language_model(
         .toArrow()
     )
     languages = sorted(sample["lang"].unique().to_pylist())
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"lang has {len(languages)} values, but a model holds {MAX_LANGUAGES}")
     learned, kept_back = [], []
     keys = zip(*(sample[name].to_pylist() for name in ("lang", "rank", "part")))
     for (lang, rank, _), row in sorted(zip(keys, sample["vector"]), key=lambda pair: pair[0]):
@@ -90,8 +95,9 @@ def fit_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole text, and `score`, its probability.
 
-    A null text or one without a letter gets `und` and 0, as does every text if the model has learned
-    nothing. A tie goes to the language that sorts first. Copies agree, and nothing is shuffled.
+    A null text or one without a letter gets `und` and 0, as does every text if the model has
+    learned nothing. A tie goes to the language that sorts first. Copies agree, and nothing is
+    shuffled.
     """
     prediction = per_text(documents.sparkSession, model.predict, "lang_pred string, score double")
     return with_fields(documents, prediction("text"))
@@ -164,7 +170,7 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _sample(known: DataFrame, per_language: int, max_examples: int) -> DataFrame:
-    """Texts numbered by `rank` within their language. The languages take turns to fill the bound."""
+    """Texts numbered by `rank` within their language. Languages take turns to fill the bound."""
     keyed = known.select("lang", F.xxhash64("doc_id").alias("draw"), "text")
     ranked = top_n(keyed.drop("text").distinct(), ["lang"], ["draw"], per_language)
     chosen = ranked.orderBy("rank", "lang").limit(max_examples)
