@@ -20,7 +20,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Kind(IntEnum):
-    """Classes of characters. Those from `DIGIT` on make words; from `LETTER` on they are letters."""
+    """Classes of characters. Those from `DIGIT` on are parts of words."""
 
     SPACE = 0
     STOP = 1

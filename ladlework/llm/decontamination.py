@@ -41,7 +41,7 @@ class Matching:
 
     def __post_init__(self):
         if not 0 <= self.error_percent < 100 or not 0 < 2 * self.min_words <= self.max_words:
-            raise ValueError("error_percent must be under 100, and max_words twice min_words or more")
+            raise ValueError("error_percent must be under 100, and max_words at least 2 min_words")
 
     def budget(self, words: int) -> int:
         """The number of edits allowed for an item of that many words."""
@@ -56,9 +56,10 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Add `contaminated` and `matches`: the items (`item_id`, `text`) that each text holds.
 
-    A match gives the `item_id`, the least edit `distance` in words, and the code points from `start`
-    up to `end`, counted from 0, of the first passage that is so close. Null and wordless texts match
-    nothing, on either side. Repeated items give one match, and repeated documents the same matches.
+    A match gives the `item_id`, the least edit `distance` in words, and the code points from
+    `start` up to `end`, counted from 0, of the first passage that is so close. Null and wordless
+    texts match nothing, on either side. Repeated items give one match, and repeated documents the
+    same matches.
 
     The benchmark is broadcast in parts of at most `index_chars` characters (or one item), with a
     pass over the documents for each part. The documents are never shuffled.
@@ -168,7 +169,7 @@ class ItemIndex:
     def _verify(
         self, pattern: list[int], text: np.ndarray, positions: list[int]
     ) -> Iterator[tuple[int, int, int]]:
-        """The distance, first word and last word of close passages that start near the positions."""
+        """The distance, first word and last word of close passages near the positions."""
         if len(pattern) < self._matching.min_words and len(text) != len(pattern):
             return
         budget = self._matching.budget(len(pattern))

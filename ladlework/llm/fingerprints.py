@@ -16,7 +16,7 @@ from ladlework.operators.columns import with_computed_once
 from ladlework.operators.joins import balanced_join
 from ladlework.sources.scratch import materialize
 
-# The share of the lexicon in each random subset. Thin subsets survive heavier edits of longer texts.
+# The share of the lexicon in each random subset. The thinner one is, the more edits it survives.
 SUBSET_SHARES = tuple(1 / 2**halvings for halvings in range(1, 7) for _ in range(3))
 
 _SEPARATOR = "-"
@@ -25,7 +25,8 @@ _SEPARATOR = "-"
 def build_lexicon(documents: DataFrame, min_idf: float = 2.0, max_idf: float = 8.0) -> DataFrame:
     """Each `term` whose `idf`, ln(documents / documents that hold it), lies within the band.
 
-    Terms are runs of letters and digits in lower case. Every row counts, and a null text holds none.
+    Terms are runs of letters and digits in lower case. Every row counts, and a null text holds
+    none.
     """
     idf = F.log(documents.count() / F.count("*")).alias("idf")
     return materialize(
@@ -48,11 +49,11 @@ def fingerprint(
 
     `fingerprint` strings together a hash for the whole lexicon and one for each subset, which is
     empty if the text has no term of it. `signatures` lists the hashes that rest on at least
-    `min_terms` terms: documents that share one are near copies. A text with fewer lexicon terms than
-    that has the hash of all its characters first, so that it matches only its exact copies.
+    `min_terms` terms: documents that share one are near copies. A text with fewer lexicon terms
+    than that has the hash of all its characters first, so that it matches only its exact copies.
 
-    Null is the empty text, null keys are kept, and repeated rows give one. Other columns are dropped.
-    Terms cross the shuffle as 32-bit codes, and are sorted as such.
+    Null is the empty text, null keys are kept, and repeated rows give one. Other columns are
+    dropped. Terms cross the shuffle as 32-bit codes, and are sorted as such.
     """
     text = F.coalesce("text", F.lit(""))
     key_columns = [f"key_{number}" for number in range(len(keys))]

@@ -135,8 +135,8 @@ def sum_up_links(
 ) -> Iterator[pa.RecordBatch]:
     """For rows of two families, one row per linked set, however many links it has.
 
-    The row gives its `set_id`, the number of documents it is linked with, and a `root` that it shares
-    with all sets which these links lead to.
+    The row gives its `set_id`, the number of documents it is linked with, and a `root` that it
+    shares with all sets which these links lead to.
     """
     for batch in batches:
         parts = [

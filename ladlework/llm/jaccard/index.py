@@ -1,8 +1,8 @@
 """An inverted index of families' rarest shingles, which yields the pairs worth comparing.
 
-Shingles are put in one order, rarest first. Linked sets have a first shingle in common, and from its
-position on each must still hold the whole overlap. An entry states its position as its `reach`: the
-most shingles that any member of the family has from there on.
+Shingles are put in one order, rarest first. Linked sets have a first shingle in common, and from
+its position on each must still hold the whole overlap. An entry states its position as its `reach`:
+the most shingles that any member of the family has from there on.
 """
 
 import functools

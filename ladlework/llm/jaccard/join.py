@@ -22,9 +22,10 @@ _FAMILY_PAIRS_PER_TASK = 2000
 class JaccardJoin:
     """All links between documents (`doc_id`, `text`). Creating it runs the search for them.
 
-    Every row is a document, so rows that repeat an id or a text are linked like any others. Null and
-    wordless texts have no shingles and no links. Other columns play no part. Each step is stored on
-    shared storage, and a group of copies is split over tasks and never expanded into pairs of rows.
+    Every row is a document, so rows that repeat an id or a text are linked like any others. Null
+    and wordless texts have no shingles and no links. Other columns play no part. Each step is
+    stored on shared storage, and a group of copies is split over tasks and never expanded into
+    pairs of rows.
     """
 
     def __init__(self, documents: DataFrame, similarity: Similarity = Similarity()):
@@ -46,8 +47,9 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
-        `component_id` is the smallest id that links lead to, the row's own included; it is null only
-        if all of those are. `n_links` counts the other rows that the row is linked with directly.
+        `component_id` is the smallest id that links lead to, the row's own included; it is null
+        only if all of those are. `n_links` counts the other rows that the row is linked with
+        directly.
         """
         rows = lookup_join(self._rows.drop("prefix"), self._linked_sets, ["digest"], "left")
         return rows.select(
@@ -140,8 +142,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 def _suspects(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that may have a partner, each with its lowest hashes as `marks`.
 
-    Linked sets share at least the margin of their prefixes. A set whose prefix shares less than that
-    with all other prefixes together, as most do, needs no further look.
+    Linked sets share at least the margin of their prefixes. A set whose prefix shares less than
+    that with all other prefixes together, as most do, needs no further look.
     """
     distinct = balanced_join(rows, sets.select("set_id"), ["set_id"], "left_semi")
     prefixes = distinct.select("set_id", F.explode("prefix").alias("shingle"))

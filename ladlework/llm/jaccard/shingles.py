@@ -15,7 +15,8 @@ class Similarity:
     """Texts are linked if at least `percent` of all their `width`-word shingles are in both.
 
     Words are separated by ASCII white space, and only A to Z are put in lower case. A text of fewer
-    words is a single shingle, and one without words has none. Shingles are compared by 64-bit hashes.
+    words is a single shingle, and one without words has none. Shingles are compared by 64-bit
+    hashes.
     """
 
     width: int = 5

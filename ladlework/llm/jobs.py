@@ -60,7 +60,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every page: the policy's, or else that of rules mined from the policy's verdicts."""
+    """A verdict on every page: the policy's, or else that of rules mined from its verdicts."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     rules = urls.mine_rules(urls.apply_listed_rules(pages, URL_POLICY))
     return urls.filter_urls(pages, URL_POLICY, rules).select(
@@ -70,7 +70,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, learned from the labels that are not held out."""
-    scored = score_quality(read_table(spark, data_dir, "documents"), _quality_model(spark, data_dir))
+    documents = read_table(spark, data_dir, "documents")
+    scored = score_quality(documents, _quality_model(spark, data_dir))
     return scored.select("doc_id", held_out(), "score", "predicted")
 
 
@@ -106,7 +107,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row, unchanged, of each group of copies and near copies. Null and empty texts all stay."""
+    """One row, unchanged, of each group of near copies. Null and empty texts all stay."""
     return JaccardJoin(docs).survivors()
 
 
@@ -121,8 +122,8 @@ def tokenize(
     spark: SparkSession, docs: DataFrame, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Per row: `doc_id`, `token_ids` (null for a null text), `n_tokens` and `round_trip`."""
-    encoded = tokens.encode(docs.select("doc_id", "text"), tokens.load_model(model_path), verify=True)
-    return encoded.drop("text")
+    model = tokens.load_model(model_path)
+    return tokens.encode(docs.select("doc_id", "text"), model, verify=True).drop("text")
 
 
 def _quality_model(spark: SparkSession, data_dir: str) -> Forest:

@@ -21,9 +21,9 @@ def maximal_segments(rises: Iterable[tuple[int, float, float]]) -> list[Segment]
     """All maximal-scoring segments: the best one, then the best of what is left, and so on.
 
     `rises` gives, in order, the position of each positive score with the running total before and
-    after it. The time is linear, because every segment points to the nearest earlier one that starts
-    lower (Ruzzo and Tompa, "A linear time algorithm for finding all maximal scoring subsequences",
-    1999).
+    after it. The time is linear, because every segment points to the nearest earlier one that
+    starts lower (Ruzzo and Tompa, "A linear time algorithm for finding all maximal scoring
+    subsequences", 1999).
     """
     segments: list[Segment] = []
     starts_lower: list[int] = []

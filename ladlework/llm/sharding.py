@@ -1,8 +1,9 @@
 """Sharding on a consistent-hash ring with bounded loads, in built-in functions only.
 
-A key belongs to the next virtual node clockwise. If that node's shard is full, the key travels on to
-the next node of a shard with room (Mirrokni, Thorup and Zadimoghaddam, "Consistent hashing with
-bounded loads", 2018). So no shard exceeds its bound, and a new shard moves few keys between old ones.
+A key belongs to the next virtual node clockwise. If that node's shard is full, the key travels on
+to the next node of a shard with room (Mirrokni, Thorup and Zadimoghaddam, "Consistent hashing with
+bounded loads", 2018). So no shard exceeds its bound, and a new shard moves few keys between old
+ones.
 """
 
 import itertools
@@ -99,8 +100,9 @@ def assign_shards(rows: DataFrame, key: ColumnOrName, ring: Ring) -> DataFrame:
     second hash of the key until it is full. Only those turned away take part in the next pass, and
     every pass closes a shard. Rows are numbered in ranges, so no task holds a whole shard.
 
-    Null is a key like any other. Rows that share a key overflow like others, so even a key with most
-    of the rows cannot break the bound; among themselves they go in the order in which they are read.
+    Null is a key like any other. Rows that share a key overflow like others, so even a key with
+    most of the rows cannot break the bound; among themselves they go in the order in which they are
+    read.
     """
     waiting = materialize(
         packed(

@@ -23,7 +23,8 @@ _BLOCK_CHARS = 2**21
 def load_model(path: str | None = None) -> UnigramModel:
     """Read a SentencePiece model file; by default `DEFAULT_MODEL_FILE` in `$TOKENIZER_DIR`.
 
-    Only its pieces, their scores and its rule on a leading space are used. Texts are not normalized.
+    Only its pieces, their scores and its rule on a leading space are used. Texts are not
+    normalized.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     stored = SentencePieceProcessor(model_file=path)

@@ -1,8 +1,9 @@
 """Finding toxic passages as maximum-scoring segments of word log-odds.
 
-Every word has a score, the log-odds that it comes from a toxic document, less a small toll. A passage
-is a maximal segment of these scores. Each passage is weighed against what chance produces in clean
-texts of the same length, and a document's score follows from the surprise of all its passages.
+Every word has a score, the log-odds that it comes from a toxic document, less a small toll. A
+passage is a maximal segment of these scores. Each passage is weighed against what chance produces
+in clean texts of the same length, and a document's score follows from the surprise of all its
+passages.
 """
 
 import functools
@@ -59,11 +60,10 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel
     own share taken out of the counts. Only tables of a fixed size leave the executors. Without both
     labels no word is loaded, and so no text is found toxic.
     """
-    examples = materialize(
-        lookup_join(documents.select("doc_id", "text"), labels.select("doc_id", "label"), ["doc_id"])
-        .select(F.monotonically_increasing_id().alias("example"), "label", "text")
-    )
-    examples = _with_weights(examples)
+    texts = documents.select("doc_id", "text")
+    labelled = lookup_join(texts, labels.select("doc_id", "label"), ["doc_id"]).drop("doc_id")
+    numbered = materialize(labelled.withColumn("example", F.monotonically_increasing_id()))
+    examples = _with_weights(numbered)
     toxic, clean = _word_counts(examples)
     base_rate = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
 
@@ -85,8 +85,8 @@ def score_toxicity(
 
     `passages` lists each passage whose `p_value` is at most `significance`, with its `log_odds` and
     the code points from `start` up to `end`, counted from 0. A word repeated within 50 words counts
-    only the first time. Null and empty texts have no passage and the lowest score, which is below one
-    half. Copies agree, and nothing is shuffled.
+    only the first time. Null and empty texts have no passage and the lowest score, which is below
+    one half. Copies agree, and nothing is shuffled.
     """
     scans = _with_passages(packed(documents, text=F.col("text")), model.word_scores)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(model.chance)))
@@ -244,7 +244,7 @@ def _log_beta(a, b):
 
 
 def _fit_chance_law(clean_scans: DataFrame) -> ChanceLaw:
-    """Fit an exponential tail to the passages of clean texts, starting from one imagined passage."""
+    """Fit an exponential tail to the passages of clean texts and one imagined passage."""
     excess = F.aggregate(
         "passages", F.lit(0.0), lambda total, x: total + x.log_odds - _MIN_PASSAGE_SCORE
     )

@@ -1,4 +1,4 @@
-"""Allowing or blocking URLs by a written list, and by association rules mined from labelled URLs."""
+"""Allowing or blocking URLs by a written list, and by association rules mined from labels."""
 
 import string
 from collections.abc import Sequence
@@ -33,8 +33,8 @@ def apply_listed_rules(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFr
     """Add the `host` and `path` of each `url`, and the longest `rule` that fits with its `verdict`.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case, and the path
-    runs on up to `?` or `#`. Both are empty for a null URL or one without `://`. Where no rule fits,
-    rule and verdict are null. Of equally long rules the first in the list wins.
+    runs on up to `?` or `#`. Both are empty for a null URL or one without `://`. Where no rule
+    fits, rule and verdict are null. Of equally long rules the first in the list wins.
     """
     located = with_fields(pages, F.struct(_host().alias("host"), _part(2).alias("path")))
     fitting = [
@@ -58,9 +58,10 @@ def mine_rules(
     """Rules (`tokens`, `verdict`, `support`, `confidence`, `key`) from rows of `url` and `verdict`.
 
     FP-growth proposes the sets of up to `max_tokens` tokens that are frequent with a verdict, and
-    each is then counted against all the rows. A rule stays if the rows that bear it out are at least
-    `min_urls`, the share `min_support` of all, and the share `min_confidence` of those it fits, and
-    if no subset of its tokens is as confident. `key` is its rarest token, under which it is indexed.
+    each is then counted against all the rows. A rule stays if the rows that bear it out are at
+    least `min_urls`, the share `min_support` of all, and the share `min_confidence` of those it
+    fits, and if no subset of its tokens is as confident. `key` is its rarest token, under which it
+    is indexed.
 
     Repeated rows all count. Rows with no token, or whose verdict is not allow or block, do not.
     """
@@ -90,10 +91,10 @@ def mine_rules(
 
 
 def apply_mined_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add `mined_rule`, `mined_verdict` and `confidence`: the best rule whose tokens the `url` holds.
+    """Add `mined_rule`, `mined_verdict` and `confidence`: the best rule that the `url` fits.
 
-    Confidence decides, then support, then block before allow, then the tokens. All three are null if
-    no rule fits, as for a null URL. URLs with the same tokens are judged once.
+    Confidence decides, then support, then block before allow, then the tokens. All three are null
+    if no rule fits, as for a null URL. URLs with the same tokens are judged once.
     """
     rows = packed(pages, held=url_tokens())
     ranking = F.struct("confidence", "support", "verdict", "tokens")
@@ -111,7 +112,7 @@ def apply_mined_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], rules: DataFrame) -> DataFrame:
-    """Add the columns of both kinds of rule. `verdict` is the listed one, else the mined, else allow."""
+    """Apply both kinds of rule. `verdict` is the listed one, else the mined one, else allow."""
     judged = apply_listed_rules(apply_mined_rules(pages, rules), listed)
     return judged.withColumn("verdict", F.coalesce("verdict", "mined_verdict", F.lit(ALLOW)))
 
@@ -139,15 +140,15 @@ def _host() -> Column:
 def _proposals(examples: DataFrame, needed: float, max_tokens: int) -> DataFrame:
     """The `tokens` that come with a `verdict` in at least `needed` examples, and their `key`."""
     starts = F.explode(F.sequence(F.lit(1), F.size("held"), F.lit(_BASKET_TOKENS)))
-    baskets = examples.withColumn("start", starts).select(
-        F.array_append(F.slice("held", F.col("start"), _BASKET_TOKENS), F.col("label")).alias("items")
-    )
+    items = F.array_append(F.slice("held", F.col("start"), _BASKET_TOKENS), F.col("label"))
+    baskets = examples.withColumn("start", starts).select(items.alias("items"))
     count = baskets.count()
     if count < needed:
         frequent = baskets.limit(0).withColumn("freq", F.lit(0))
     else:
-        growth = FPGrowth(minSupport=needed * (1 - 1e-12) / count)
-        frequent = growth.setNumPartitions(task_count(examples.sparkSession)).fit(baskets).freqItemsets
+        tasks = task_count(examples.sparkSession)
+        growth = FPGrowth(minSupport=needed * (1 - 1e-12) / count, numPartitions=tasks)
+        frequent = growth.fit(baskets).freqItemsets
     verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
     found = materialize(
         frequent.select(

@@ -1,4 +1,4 @@
-"""Writing fetched pages as archives and reading archives as rows, on any storage Spark can reach."""
+"""Writing fetched pages as archives and reading archives as rows, through Spark."""
 
 import functools
 import hashlib
@@ -68,10 +68,8 @@ def write_archives(
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    members = (
-        balanced_join(rows.drop("id"), originals, ["digest"], "left")
-        .mapInArrow(_compress_fetches, "members binary")
-    )
+    marked = balanced_join(rows.drop("id"), originals, ["digest"], "left")
+    members = marked.mapInArrow(_compress_fetches, "members binary")
     # The text writer passes any bytes through but ends each row with a separator. A fetch's last
     # member ends in a zero byte, so that byte is left for the writer to add.
     all_but_last = F.substring("members", F.lit(1), F.length("members") - 1).cast("string")
@@ -86,9 +84,9 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """One row per record of the `.warc` and `.warc.gz` files at that path.
 
-    Beside the main header fields, a row has the `first_line` and header `fields` of an HTTP block, or
-    the `fields` of a metadata block, and the size and SHA-256 of the payload as it was read. Without
-    `payloads`, the `payload` itself stays null. Damage ends its file with a row of the type
+    Beside the main header fields, a row has the `first_line` and header `fields` of an HTTP block,
+    or the `fields` of a metadata block, and the size and SHA-256 of the payload as it was read.
+    Without `payloads`, the `payload` itself stays null. Damage ends its file with a row of the type
     `unreadable`, whose `first_line` gives the reason; the records before it are kept.
 
     A task holds one compressed file at a time, so files must fit its memory and be under 2 GB.
@@ -100,7 +98,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
 
 def _identified(fetches: DataFrame) -> DataFrame:
-    """The rows without nulls, with their payload's `digest` and a `key` to name their records by."""
+    """The rows without nulls, with their payload's `digest` and a `key` for their records."""
     moment = F.coalesce(F.col("fetched_at").cast("timestamp_ntz"), F.expr("timestamp_ntz'1970'"))
     rows = fetches.select(
         "id",

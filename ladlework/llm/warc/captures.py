@@ -30,12 +30,12 @@ _DETAILS = (
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per capture: `capture_id`, `part`, `response`, and lists of `requests` and `metadata`.
+    """One row per capture: `capture_id`, `part`, `response`, and its `requests` and `metadata`.
 
     A capture is a response, revisit or resource record, whose id it takes. A request or metadata
     record joins the capture that is fewest concurrent-to links away, whichever way they point and
-    whatever files the records are in; a tie goes to the smallest id. One that reaches no capture gets
-    a row of its own with a null `response`. Lists are ordered by date and id.
+    whatever files the records are in; a tie goes to the smallest id. One that reaches no capture
+    gets a row of its own with a null `response`. Lists are ordered by date and id.
 
     Records that repeat an id count once, and one without an id is given one from its content. Other
     types of record and other columns are left out. A capture with more than `RECORDS_PER_ROW`
@@ -55,9 +55,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     def of_type(*types: str) -> Column:
         listed = F.filter("records", lambda record: record.record_type.isin(*types))
-        return F.filter(
-            listed, lambda record, at: F.array_position(listed.record_id, record.record_id) == at + 1
-        )
+        ids = listed.record_id
+        return F.filter(listed, lambda one, at: F.array_position(ids, one.record_id) == at + 1)
 
     return (
         placed.groupBy("capture_id", "part")
@@ -73,9 +72,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
-    """Add to each revisit, as `original`, the `response` and `metadata` of the capture it refers to.
+    """Add to each revisit, as `original`, the `response` and `metadata` that it refers to.
 
-    It is null for other captures, and where that capture is not among them. The captures are read
+    It is null for other captures, and where the original is not among them. The captures are read
     several times, so store them first.
     """
     rows = packed(captures, refers_to=F.col("response.refers_to"))
@@ -84,7 +83,8 @@ def with_originals(captures: DataFrame) -> DataFrame:
         F.col("capture_id").alias("refers_to"), F.struct("response", "metadata").alias("original")
     )
     originals = materialize(balanced_join(offered, wanted, ["refers_to"], "left_semi"))
-    return unpacked(balanced_join(rows, originals, ["refers_to"], "left"), original=F.col("original"))
+    resolved = balanced_join(rows, originals, ["refers_to"], "left")
+    return unpacked(resolved, original=F.col("original"))
 
 
 def field_value(records: ColumnOrName, name: str) -> Column:
@@ -112,7 +112,8 @@ def _placements(records: DataFrame) -> DataFrame:
         found.append(reached)
 
     members = reduce(DataFrame.unionByName, found)
-    crowded = materialize(members.groupBy("capture_id").count().where(F.col("count") > RECORDS_PER_ROW))
+    sizes = members.groupBy("capture_id").count()
+    crowded = materialize(sizes.where(F.col("count") > RECORDS_PER_ROW))
     part = F.pmod(F.hash("record_id"), F.ceil(F.col("count") / RECORDS_PER_ROW)).cast("int")
     return materialize(
         balanced_join(members, crowded, ["capture_id"], "left").select(
