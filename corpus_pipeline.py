@@ -1,13 +1,16 @@
 """From raw documents to training tokens: drop junk, toxic text, copies and benchmark leaks.
 
-Each stage takes the documents that the one before it kept. Its result is written as Parquet and read
-back, so a lost executor costs only part of one stage.
+Each stage takes the documents that the one before it kept. Its result is written as Parquet and
+read back, so a lost executor costs only part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ladlework.llm import jobs
 from ladlework.llm.corpus import read_table
+from ladlework.session import build_session
 from ladlework.sources.files import Folder
 from ladlework.sources.scratch import scratch_folder, scratch_scope
 
@@ -35,3 +38,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 output.publish_table(name, stage(spark, docs, sf_dir))
         docs = output.read_table(name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="the folder in which to keep each stage's table")
+    arguments = parser.parse_args()
+    encoded = run(build_session("corpus pipeline"), arguments.input, arguments.output)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
