@@ -6,11 +6,15 @@ from pyspark.sql import SparkSession
 
 from ladlework.session import build_session
 
+# Tests run thousands of tiny queries, whose code is never worth the optimizing compiler's time.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 def start_test_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """A local session in a zone with daylight saving, which must not affect any result."""
     settings = {
         "spark.checkpoint.dir": tempfile.gettempdir(),
+        "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.driver.memory": "6g",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "America/Chicago",
