@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladlework.llm.columns import packed, unpacked, with_fields
-from ladlework.operators.joins import balanced_join, expanding_join
+from ladlework.operators.joins import balanced_join, expanding_join, lookup_join
 from ladlework.session import task_count
 from ladlework.sources.scratch import materialize
 
@@ -83,10 +83,10 @@ def mine_rules(
     longer = confident.select("tokens", "verdict", "confidence").toDF("held", "label", "own")
     needless = _fitting(longer, confident).where(
         (F.col("label") == F.col("verdict"))
-        & (F.size("tokens") < F.size("held"))
+        & (F.size("tokens") < F.size("known"))
         & (F.col("confidence") >= F.col("own"))
     )
-    needless = needless.select("held", "label").toDF("tokens", "verdict")
+    needless = needless.select("known", "label").toDF("tokens", "verdict")
     return materialize(confident.join(needless, ["tokens", "verdict"], "left_anti"))
 
 
@@ -100,11 +100,11 @@ def apply_mined_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ranking = F.struct("confidence", "support", "verdict", "tokens")
     best = (
         _fitting(materialize(rows.select("held").distinct()), rules)
-        .groupBy("held")
+        .groupBy("profile")
         .agg(F.max(ranking).alias("best"))
     )
     return unpacked(
-        balanced_join(rows, materialize(best), ["held"], "left"),
+        balanced_join(rows.select("row", _profile()), materialize(best), ["profile"], "left"),
         mined_rule=F.array_join("best.tokens", " "),
         mined_verdict=F.col("best.verdict"),
         confidence=F.col("best.confidence"),
@@ -167,9 +167,26 @@ def _proposals(examples: DataFrame, needed: float, max_tokens: int) -> DataFrame
     )
 
 
+def _profile() -> Column:
+    """A short name for a list of tokens, `held`."""
+    return F.unhex(F.md5(F.array_join("held", " "))).alias("profile")
+
+
 def _fitting(profiles: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each list of tokens, `held`, with the rules that it fits, through the rules' index."""
-    probes = profiles.withColumn("key", F.explode("held"))
+    """Pair each list of tokens, `held`, with the rules that it fits, through the rules' index.
+
+    A list is replaced by its `profile` and by the tokens in it that are `known` to some rule, so a
+    URL of any length is not copied for each of its tokens.
+    """
+    others = [name for name in profiles.columns if name != "held"]
+    vocabulary = rules.select(F.explode("tokens").alias("token")).distinct()
+    named = profiles.select(*others, _profile(), "held")
+    probes = materialize(
+        named.select(*others, "profile", F.explode("held").alias("token"))
+        .transform(lookup_join, vocabulary, ["token"], "left_semi")
+        .groupBy(*others, "profile")
+        .agg(F.sort_array(F.collect_list("token")).alias("known"))
+    ).withColumn("key", F.explode("known"))
     return expanding_join(probes, rules, ["key"], _PROBES_PER_TASK).where(
-        F.forall("tokens", lambda token: F.array_contains("held", token))
+        F.forall("tokens", lambda token: F.array_contains("known", token))
     )

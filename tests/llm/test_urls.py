@@ -91,8 +91,10 @@ def test_the_index_finds_the_best_rule_of_unseen_urls(spark, rules):
 
 
 def test_listed_rules_come_first_and_odd_rows_are_allowed(spark, rules):
+    names = map("".join, itertools.product("abcdefghij", repeat=5))
+    endless = f"http://free.org/{'/'.join(names)}/games"
     cases = [("http://free.com/games", "allow"), *[("http://free.org/games", "block")] * 2]
-    cases += [(None, "allow"), ("", "allow"), (LONG_URL * 500, "allow")]
+    cases += [(None, "allow"), ("", "allow"), (endless, "block")]
     pages = with_clashing_columns(table(spark, [case[:1] for case in cases], "url string"))
     judged = urls.filter_urls(pages, URL_POLICY, rules)
     assert_columns_kept(judged, "host", "path", "rule", "verdict")
