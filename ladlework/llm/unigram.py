@@ -1,6 +1,7 @@
 """A unigram model of SentencePiece pieces, applied to a block of texts at once."""
 
 import itertools
+from array import array
 from collections.abc import Sequence
 from enum import Enum
 from typing import NamedTuple
@@ -19,6 +20,8 @@ SPACE_MARKER = "▁"
 _UNKNOWN_PENALTY = 10.0
 _REPLACEMENT = "�".encode()
 _UNKNOWN, _INSIDE = -1, -2
+_WINDOW_CHARS = 2**15
+_LONG_WORD_CHARS = 2**10
 
 
 class Role(Enum):
@@ -63,6 +66,7 @@ class UnigramModel:
             raise ValueError("the vocabulary needs a piece for every byte, or an unknown piece")
 
         self._trie = DoubleArrayTrie(texts)
+        self._longest_piece = max(map(len, texts), default=1)
         worst = min((pieces[at].log_score for at in texts.values()), default=0.0)
         self._scores = np.array([*(x.log_score for x in pieces), worst - _UNKNOWN_PENALTY])
         self._surfaces = pa.array([*(x.surface() for x in pieces), _REPLACEMENT], pa.binary())
@@ -98,16 +102,18 @@ class UnigramModel:
         ]
 
     def _encode_words(self, chars: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-        starts, ends, ids = self._trie.occurrences(chars, np.repeat(offsets[1:], np.diff(offsets)))
-        lacks_piece = np.ones(len(chars), bool)
-        lacks_piece[starts[ends - starts == 1]] = False
-        gaps = np.flatnonzero(lacks_piece).astype(np.int32)
-        starts, ends = np.concatenate((starts, gaps)), np.concatenate((ends, gaps + 1))
-        ids = np.concatenate((ids, np.full_like(gaps, _UNKNOWN)))
-
-        path = _best_path(len(chars), starts, ends, self._scores.take(ids))
         chosen = np.full(len(chars), _INSIDE, np.int32)
-        chosen[starts[path]] = ids[path]
+        long = np.flatnonzero(np.diff(offsets) > _LONG_WORD_CHARS)
+        windows = np.searchsorted(offsets, np.arange(0, len(chars), _WINDOW_CHARS))
+        cuts = np.unique(np.concatenate((windows, long, long + 1, [len(offsets) - 1])))
+        for first, end in itertools.pairwise(cuts):
+            low, high = offsets[first], offsets[end]
+            if first in long:
+                starts, ids = self._split_long_word(chars[low:high])
+            else:
+                starts, ids = self._split_words(chars[low:high], offsets[first : end + 1] - low)
+            chosen[low:high][starts] = ids
+
         counts = (chosen != _INSIDE).astype(np.intp)
         unknown = np.flatnonzero(chosen == _UNKNOWN)
         counts[unknown], stand_ins = self._fall_back(chars[unknown])
@@ -115,6 +121,40 @@ class UnigramModel:
         result[result == _UNKNOWN] = stand_ins
         return lists(offsets_of(counts)[offsets], result)
 
+    def _edges(self, chars: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The start, end and id of every piece that occurs, and of each character that has none."""
+        starts, ends, ids = self._trie.occurrences(chars, limits)
+        lacks_piece = np.ones(len(chars), bool)
+        lacks_piece[starts[ends - starts == 1]] = False
+        gaps = np.flatnonzero(lacks_piece).astype(np.int32)
+        unknown = np.full_like(gaps, _UNKNOWN)
+        return tuple(map(np.concatenate, ((starts, gaps), (ends, gaps + 1), (ids, unknown))))
+
+    def _split_words(self, chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The start and id of each piece in the best split of many words."""
+        starts, ends, ids = self._edges(chars, np.repeat(offsets[1:], np.diff(offsets)))
+        path = _best_path(len(chars), starts, ends, self._scores.take(ids))
+        return starts[path], ids[path]
+
+    def _split_long_word(self, chars: np.ndarray) -> tuple[array, array]:
+        """The same for one word, edge by edge, holding only the edges of one window at a time."""
+        best = array("d", [0.0]) + array("d", [-np.inf]) * len(chars)
+        came_from, came_by = (array("i", [0]) * len(best) for _ in range(2))
+        for low in range(0, len(chars), _WINDOW_CHARS):
+            window = chars[low : low + _WINDOW_CHARS + self._longest_piece]
+            starts, ends, ids = self._edges(window, np.full(len(window), len(window)))
+            order = np.argsort(starts)[: np.count_nonzero(starts < _WINDOW_CHARS)]
+            edges = (starts + low, ends + low, ids, self._scores.take(ids))
+            for start, end, piece, score in zip(*(column[order].tolist() for column in edges)):
+                if best[start] + score > best[end]:
+                    best[end], came_from[end], came_by[end] = best[start] + score, start, piece
+
+        starts, ids, end = array("i"), array("i"), len(chars)
+        while end:
+            ids.append(came_by[end])
+            starts.append(end := came_from[end])
+        return starts, ids
+
     def _fall_back(self, chars: np.ndarray) -> tuple[np.ndarray | int, np.ndarray | int]:
         """How many ids stand in for each character that has no piece, and all those ids."""
         if self._byte_ids is None:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from ladlework.llm import tokens
+from ladlework.llm import tokens, unigram
 from ladlework.llm.blocks import code_points
 from ladlework.llm.double_array import DoubleArrayTrie
 from ladlework.llm.unigram import Piece, Role, UnigramModel
@@ -65,6 +65,17 @@ def test_the_split_has_the_best_score(longer, texts):
         assert sum(pieces[at].log_score for at in ids) == best(marked)
 
 
+def test_long_words_are_split_like_short_ones_across_windows(model, draw, monkeypatch):
+    texts = [prose(draw, 100, lang).replace(" ", "") for lang in SYLLABLES]
+    texts += ["a" * 301, " " * 100 + "😀b", prose(draw, 200)]
+    together = model.encode(texts).to_pylist()
+    monkeypatch.setattr(unigram, "_LONG_WORD_CHARS", 5)
+    monkeypatch.setattr(unigram, "_WINDOW_CHARS", 7)
+    # Equal pieces in another order tie, and rounding may settle that either way.
+    assert [*map(sorted, model.encode(texts).to_pylist())] == [*map(sorted, together)]
+    assert model.decode(model.encode(texts)) == texts
+
+
 def test_a_tie_goes_to_the_longer_last_piece_and_unknowns_need_no_bytes():
     small = UnigramModel([UNKNOWN, Piece("a", -1), Piece("aa", -1)], leading_space=False)
     ids = small.encode(["aaa", "aéa"])
