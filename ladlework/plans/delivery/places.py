@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ladlework.functions.geo import is_complete, point
 from ladlework.functions.text import place_key
-from ladlework.operators.joins import lookup_join
+from ladlework.operators.joins import balanced_join, lookup_join
 from ladlework.operators.ranking import ascending, first_per_group
+from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
 
 PLACE = ["city_name", "state_abbr"]
@@ -50,7 +51,7 @@ def geocode(addresses: DataFrame, places: DataFrame) -> DataFrame:
     `places` is `place_points`, perhaps with further columns, which come along. Whatever depends
     only on the point is best added there, so that it is worked out once per place.
     """
-    matches = lookup_join(_owned_places(addresses), places, PLACE)
+    matches = balanced_join(_owned_places(addresses), materialize(places), PLACE)
     return first_per_group(matches, ["customer_id"], ascending(*POINT, "state_abbr", "city_name"))
 
 
