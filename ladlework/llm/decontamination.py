@@ -59,7 +59,8 @@ def find_benchmark_items(
     A match gives the `item_id`, the least edit `distance` in words, and the code points from
     `start` up to `end`, counted from 0, of the first passage that is so close. Null and wordless
     texts match nothing, on either side. Repeated items give one match, and repeated documents the
-    same matches.
+    same matches. Long texts are searched whole. An empty table gives no rows, and input columns
+    named like the results are replaced.
 
     The benchmark is broadcast in parts of at most `index_chars` characters (or one item), with a
     pass over the documents for each part. The documents are never shuffled.

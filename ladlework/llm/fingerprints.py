@@ -53,7 +53,8 @@ def fingerprint(
     than that has the hash of all its characters first, so that it matches only its exact copies.
 
     Null is the empty text, null keys are kept, and repeated rows give one. Other columns are
-    dropped. Terms cross the shuffle as 32-bit codes, and are sorted as such.
+    dropped. Long texts are read whole, and an empty table gives no rows. Terms cross the shuffle as
+    32-bit codes, and are sorted as such.
     """
     text = F.coalesce("text", F.lit(""))
     key_columns = [f"key_{number}" for number in range(len(keys))]

@@ -1,7 +1,10 @@
 """The operators applied to a folder of corpus tables, as reports and as cleaning steps.
 
 A report is a function of a session and the folder. A cleaning step also takes the documents to work
-on, and learns what it needs from the folder's tables.
+on, and learns what it needs from the folder's tables. The steps that drop rows return the others
+with all their columns as they were, whatever those are called, and read every text whole. Repeated
+rows share their fate, except where copies are dropped. No rows in give no rows out, and with no
+labels or no benchmark a step drops nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +98,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows, unchanged, that `score_quality` accepts."""
+    """The rows, unchanged, that `score_quality` accepts. A null text is judged as empty."""
     scored = score_quality(packed(docs, text=F.col("text")), _quality_model(spark, data_dir))
     return unpacked(scored.where(F.col("predicted") == 1))
 

@@ -71,7 +71,8 @@ def score_quality(documents: DataFrame, model: Forest, threshold: float = 0.3) -
     """Add `score`, the chance that the text is good, and `predicted`: 1 from `threshold` up.
 
     The score depends on the text alone, so copies agree, and nothing is shuffled. A null text
-    scores like an empty one, whose statistics are all zero.
+    scores like an empty one, whose statistics are all zero, and a long one is read whole. An empty
+    table gives no rows, and input columns named like the results are replaced.
     """
     judge = functools.partial(_judge, model, threshold)
     verdict = per_text(documents.sparkSession, judge, "score double, predicted int")

@@ -102,7 +102,8 @@ def assign_shards(rows: DataFrame, key: ColumnOrName, ring: Ring) -> DataFrame:
 
     Null is a key like any other. Rows that share a key overflow like others, so even a key with
     most of the rows cannot break the bound; among themselves they go in the order in which they are
-    read.
+    read. Other columns, of any size, come along unchanged. An empty table gives no rows, and input
+    columns named like the results are replaced.
     """
     waiting = materialize(
         packed(

@@ -61,9 +61,10 @@ def encode(documents: DataFrame, model: UnigramModel, verify: bool = False) -> D
 
     A character that has no piece becomes the pieces of its UTF-8 bytes, as does a space marker in
     the text itself, so nothing is lost if the model has byte pieces. With `verify`, the ids are
-    decoded at once and `round_trip` says whether the text came back. A null text has null ids and
-    0 tokens, and an empty one no ids. Of splits that tie, that with the longer last piece is taken,
-    so copies agree. Nothing is shuffled.
+    decoded at once and `round_trip` says whether the text came back. A null text has null ids and 0
+    tokens, and an empty one no ids. Of splits that tie, that with the longer last piece is taken,
+    so copies agree. Nothing is shuffled. An empty table gives no rows, and input columns named like
+    the results are replaced.
     """
     returns = "token_ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
     work = functools.partial(_encode_block, model, verify)

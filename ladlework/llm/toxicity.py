@@ -86,7 +86,8 @@ def score_toxicity(
     `passages` lists each passage whose `p_value` is at most `significance`, with its `log_odds` and
     the code points from `start` up to `end`, counted from 0. A word repeated within 50 words counts
     only the first time. Null and empty texts have no passage and the lowest score, which is below
-    one half. Copies agree, and nothing is shuffled.
+    one half. Long texts are scanned whole, copies agree, and nothing is shuffled. An empty table
+    gives no rows, and input columns named like the results are replaced.
     """
     scans = _with_passages(packed(documents, text=F.col("text")), model.word_scores)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(model.chance)))

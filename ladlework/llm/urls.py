@@ -112,7 +112,11 @@ def apply_mined_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], rules: DataFrame) -> DataFrame:
-    """Apply both kinds of rule. `verdict` is the listed one, else the mined one, else allow."""
+    """Apply both kinds of rule. `verdict` is the listed one, else the mined one, else allow.
+
+    So null and empty URLs are allowed. Long ones are read whole, and repeated rows all stay and
+    agree. An empty table gives no rows, and input columns named like the results are replaced.
+    """
     judged = apply_listed_rules(apply_mined_rules(pages, rules), listed)
     return judged.withColumn("verdict", F.coalesce("verdict", "mined_verdict", F.lit(ALLOW)))
 

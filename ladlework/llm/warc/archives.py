@@ -55,7 +55,8 @@ def write_archives(
 
     A null payload is empty, a null URL `about:blank`, a null time the start of 1970, and a null id
     sorts last. Record ids follow from the row, so repeated rows repeat their records. Other columns
-    are ignored. Spark commits the files, so a failed task leaves none behind.
+    are ignored. An empty table gives an empty archive. Spark commits the files, so a failed task
+    leaves none behind.
     """
     spark = fetches.sparkSession
     prepare_workers(spark)
