@@ -97,7 +97,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text or one without a letter gets `und` and 0, as does every text if the model has
     learned nothing. A tie goes to the language that sorts first. Copies agree, and nothing is
-    shuffled.
+    shuffled. An empty table gives no rows, and input columns named like the results are replaced.
     """
     prediction = per_text(documents.sparkSession, model.predict, "lang_pred string, score double")
     return with_fields(documents, prediction("text"))
