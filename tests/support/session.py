@@ -13,7 +13,6 @@ _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UsePar
 def start_test_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """A local session in a zone with daylight saving, which must not affect any result."""
     settings = {
-        "spark.checkpoint.dir": tempfile.gettempdir(),
         "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.driver.memory": "6g",
         "spark.sql.maxMetadataStringLength": "1000",
@@ -25,4 +24,6 @@ def start_test_session(overrides: dict[str, str] | None = None) -> SparkSession:
     }
     spark = build_session("ladlework tests", "local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.gettempdir())
     return spark

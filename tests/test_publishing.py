@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def test_run_gives_a_job_with_tables_of_its_own_a_folder(spark, awkward_dir, tmp
 
 
 def test_run_leaves_no_intermediate_table_behind(spark, awkward_dir):
-    scratch = Path(scratch_folder(spark, "probe")).parent
+    scratch = Path(urlparse(scratch_folder(spark, "probe")).path).parent
     before = set(scratch.glob("step-*"))
     assert cli.main(["run", "urgent_order_report", "--input", awkward_dir]) == 0
     assert set(scratch.glob("step-*")) == before
