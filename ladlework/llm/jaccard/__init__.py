@@ -6,5 +6,6 @@ set relations in exact set similarity join" (2017):
 - `shingles` turns texts into sets, and `join` sets aside those that can have no partner.
 - `families` stores each remaining set as its differences from a highly similar leader, and derives
   its overlaps from those of the leader.
+- `twins` lets one set stand in for all that differ from it only in shingles of their own.
 - `index` finds the families worth comparing, skipping blocks of each index list by position.
 """

@@ -27,7 +27,7 @@ _MIN_LIKENESS = 0.5
 
 
 class Family:
-    """Sets with their ids and numbers of copies. The first is the leader."""
+    """Sets with their ids and numbers of copies, each as its differences from the leader."""
 
     def __init__(self, set_ids, copies, leader, added, removed):
         self.set_ids, self.copies, self.leader = set_ids, copies, leader

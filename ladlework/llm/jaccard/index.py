@@ -32,6 +32,18 @@ class Entry(NamedTuple):
     tile: int
 
 
+def family_id() -> Column:
+    """A family goes by the id of its first member."""
+    return F.col("set_ids")[0].alias("family")
+
+
+def holdings(families: DataFrame, **about: Column) -> DataFrame:
+    """A row for each family and `shingle` of any member, with whether that is `in_leader`."""
+    described = families.withColumns({**about, "own": F.size("leader"), "shingles": _vocabulary()})
+    held = described.select(*about, "own", F.posexplode_outer("shingles").alias("at", "shingle"))
+    return held.select(*about, "shingle", (F.col("at") < F.col("own")).alias("in_leader"))
+
+
 def count_unshared(held: DataFrame, owner: str) -> DataFrame:
     """From distinct rows of an owner and a `shingle`: how many shingles each owner holds alone."""
     return (
@@ -43,24 +55,26 @@ def count_unshared(held: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def outgoing_families(families: DataFrame, similarity: Similarity) -> DataFrame:
-    """The families that share enough with all others together to have a link to one of them.
+def split_families(families: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The families that share enough with all others together to link to one, and the rest.
 
-    Most do not, as the partners of their members are members too. Only these need be indexed.
+    Most are of the rest, as the partners of their members are members too, and need not be indexed.
     """
     shared = F.col("vocabulary") - F.zeroifnull("unshared")
+    held = holdings(families, family=family_id())
     outgoing = materialize(
         _bounds(families)
-        .join(count_unshared(_holdings(families), "family"), "family", "left")
+        .join(count_unshared(held, "family"), "family", "left")
         .where(shared * 100 >= F.col("size") * similarity.percent)
         .select("family")
     )
-    chosen = balanced_join(families.select("*", _family()), outgoing, ["family"], "left_semi")
-    return materialize(chosen.drop("family"))
+    named = families.select("*", family_id())
+    chosen, rest = (balanced_join(named, outgoing, ["family"], how) for how in ("semi", "anti"))
+    return materialize(chosen.drop("family")), rest.drop("family")
 
 
 def candidate_pairs(families: DataFrame, similarity: Similarity) -> DataFrame:
-    """Distinct pairs of leaders' ids (`a`, `b`), among them all whose families are linked.
+    """Distinct pairs of family ids (`a`, `b`), among them all whose families are linked.
 
     A long list is cut into tiles, and every two tiles are searched by a task of their own.
     """
@@ -108,10 +122,6 @@ def search_list(entries: Iterable[Entry], similarity: Similarity) -> Iterator[tu
         blocks.setdefault(probe.size, []).append(probe)
 
 
-def _family() -> Column:
-    return F.col("set_ids")[0].alias("family")
-
-
 def _vocabulary() -> Column:
     """All shingles of a family, the leader's first."""
     return F.concat("leader", F.array_distinct(F.flatten("added")))
@@ -121,7 +131,7 @@ def _bounds(families: DataFrame) -> DataFrame:
     own = F.size("leader").cast("bigint")
     sizes = F.zip_with("added", "removed", lambda added, gone: own + F.size(added) - F.size(gone))
     return families.select(
-        _family(),
+        family_id(),
         F.array_min(sizes).alias("size"),
         F.array_max(sizes).alias("largest"),
         F.array_max(F.transform("added", lambda added: F.size(added))).alias("most_added"),
@@ -129,17 +139,9 @@ def _bounds(families: DataFrame) -> DataFrame:
     )
 
 
-def _holdings(families: DataFrame) -> DataFrame:
-    return (
-        families.select(_family(), F.size("leader").alias("own"), _vocabulary().alias("shingles"))
-        .select("family", "own", F.posexplode_outer("shingles").alias("at", "shingle"))
-        .select("family", "shingle", (F.col("at") < F.col("own")).alias("in_leader"))
-    )
-
-
 def _entries(families: DataFrame, similarity: Similarity) -> DataFrame:
     """An entry for each shingle that could be the first which a family shares with another."""
-    held = _holdings(families)
+    held = holdings(families, family=family_id())
     # Shingles of a single family come first in the order, and can be in no overlap.
     shared = materialize(held.groupBy("shingle").count().where(F.col("count") > 1))
     from_here_on = (

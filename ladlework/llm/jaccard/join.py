@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ladlework.llm.columns import packed, unpacked, with_fields
 from ladlework.llm.jaccard.families import FAMILY, form_families, list_links, sum_up_links
-from ladlework.llm.jaccard.index import candidate_pairs, count_unshared, outgoing_families
+from ladlework.llm.jaccard.index import candidate_pairs, count_unshared, family_id, split_families
 from ladlework.llm.jaccard.shingles import Similarity
+from ladlework.llm.jaccard.twins import find_twins, without_twins
 from ladlework.llm.workers import per_text, readable
 from ladlework.operators.graph import with_group_labels
 from ladlework.operators.joins import balanced_join, expanding_join, lookup_join
@@ -20,12 +21,12 @@ _FAMILY_PAIRS_PER_TASK = 2000
 
 
 class JaccardJoin:
-    """All links between documents (`doc_id`, `text`). Creating it runs the search for them.
+    """All links between documents (`doc_id`, `text`). Creating it reads and sorts them out.
 
     Every row is a document, so rows that repeat an id or a text are linked like any others. Null
-    and wordless texts have no shingles and no links. Other columns play no part. Each step is
-    stored on shared storage, and a group of copies is split over tasks and never expanded into
-    pairs of rows.
+    and wordless texts have no shingles and no links. Long texts are read whole, other columns play
+    no part, and an empty table gives empty results. Each step is stored on shared storage, and a
+    group of copies is split over tasks and never expanded into pairs of rows.
     """
 
     def __init__(self, documents: DataFrame, similarity: Similarity = Similarity()):
@@ -42,7 +43,7 @@ class JaccardJoin:
         self._sets = materialize(_distinct_sets(self._rows))
         suspects = _with_kinship(materialize(_suspects(self._rows, self._sets, similarity)))
         families = materialize(_families(texts, materialize(suspects), similarity))
-        self._comparisons = _comparisons(families, similarity)
+        self._outgoing, self._closed = split_families(families, similarity)
 
     def components(self) -> DataFrame:
         """Per row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
@@ -65,7 +66,7 @@ class JaccardJoin:
         A set is named by the smallest id among the documents that have it.
         """
         links = materialize(
-            self._comparisons.mapInArrow(
+            _comparisons(self._outgoing, self._closed, self._similarity).mapInArrow(
                 functools.partial(list_links, self._similarity),
                 "a bigint, b bigint, overlap bigint, union bigint",
             )
@@ -98,18 +99,22 @@ class JaccardJoin:
     @functools.cached_property
     def _linked_sets(self) -> DataFrame:
         """For each `digest` with a link: `n_links`, and the first origin of its component."""
+        twins = find_twins(self._outgoing, self._similarity)
+        outgoing = self._outgoing if twins.isEmpty() else without_twins(self._outgoing, twins)
         summaries = materialize(
-            self._comparisons.mapInArrow(
+            _comparisons(outgoing, self._closed, self._similarity).mapInArrow(
                 functools.partial(sum_up_links, self._similarity),
                 "set_id bigint, links bigint, root bigint",
             )
         )
-        totals = summaries.groupBy("set_id").agg(F.sum("links").alias("links"))
+        totals = summaries.groupBy(F.col("set_id").alias("node")).agg(F.sum("links").alias("links"))
         nodes = (
-            self._sets.join(totals, "set_id", "left")
-            .withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
+            balanced_join(self._sets, twins, ["set_id"], "left")
+            .withColumn("node", F.coalesce("stand_in", "set_id"))
+            .transform(lookup_join, totals, ["node"], "left")
+            .withColumn("n_links", F.zeroifnull("links") + F.coalesce("twin_copies", "copies") - 1)
             .where(F.col("n_links") > 0)
-            .select(F.col("set_id").alias("node"), "digest", "origin", "n_links")
+            .select("node", "digest", "origin", "n_links")
         )
         labelled = with_group_labels(nodes, summaries.select("set_id", "root").toDF("a", "b"))
         keepers = materialize(labelled.groupBy("label").agg(_first_origin().alias("keeper")))
@@ -182,15 +187,14 @@ def _families(texts: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     )
 
 
-def _comparisons(families: DataFrame, similarity: Similarity) -> DataFrame:
+def _comparisons(outgoing: DataFrame, closed: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of a `left` and a `right` family; `right` is null for the links inside a family."""
-    outgoing = outgoing_families(families, similarity)
 
     def side(key: str, name: str) -> DataFrame:
-        return outgoing.select(F.col("set_ids")[0].alias(key), F.struct("*").alias(name))
+        return outgoing.select(family_id().alias(key), F.struct("*").alias(name))
 
     pairs = materialize(candidate_pairs(outgoing, similarity))
     with_left = expanding_join(pairs, side("a", "left"), ["a"], _FAMILY_PAIRS_PER_TASK)
     between = balanced_join(with_left, side("b", "right"), ["b"]).select("left", "right")
-    inside = families.where(F.size("set_ids") > 1).select(F.struct("*").alias("left"))
+    inside = outgoing.union(closed).where(F.size("set_ids") > 1).select(F.struct("*").alias("left"))
     return between.unionByName(inside, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ladlework.llm.jaccard import index
 from ladlework.llm.jaccard.families import MAX_MEMBERS, Family
@@ -51,7 +52,7 @@ class AllPairs:
 
 
 def corpus(draw):
-    """Near copies on both sides of the threshold, a long chain, and a passage that many share."""
+    """Near copies on both sides of the threshold, a chain, a common passage and templates."""
     texts = [words(draw, draw.randint(1, 80)) for _ in range(60)]
     for size, copies in [(40, 6), (90, 12), (300, 5), (120, 60)]:
         original = words(draw, size)
@@ -59,6 +60,10 @@ def corpus(draw):
     ribbon, passage = words(draw, 300), words(draw, 50)
     texts += [ribbon[start : start + 74] for start in range(0, 220, 10)]
     texts += [words(draw, draw.randrange(40)) + passage for _ in range(40)]
+    for size in (30, 75, 120):
+        template = words(draw, size)
+        slots = [(n, draw.choice([0, 9, 20])) for n in range(25)]
+        texts += [template, *([*template[:at], f"id{n}", *template[at + 1 :]] for n, at in slots)]
     draw.shuffle(texts)
     cased = ["One two", "ONE\x0b\ttwo\r\n", "one\xa0two", "École", "école", f"{LONG_TEXT} more"]
     return [*enumerate([*map(" ".join, texts), *cased], -20), *ODD_ROWS]
@@ -112,6 +117,20 @@ def test_hot_groups_with_other_settings_tiled_lists_and_no_broadcasts(spark, dra
     assert_same_rows(found, AllPairs(rows, similarity).components())
 
 
+def test_pages_of_one_template_are_compared_as_one(spark, draw, monkeypatch):
+    pages, searched = 6000, []
+
+    def candidate_pairs(families, similarity):
+        searched.append(families.agg(F.sum(F.size("set_ids"))).first()[0])
+        return index.candidate_pairs(families, similarity)
+
+    monkeypatch.setattr("ladlework.llm.jaccard.join.candidate_pairs", candidate_pairs)
+    text = F.format_string(" ".join([*words(draw, 30), "page-%d", *words(draw, 30)]), "doc_id")
+    found = JaccardJoin(spark.range(pages).toDF("doc_id").withColumn("text", text)).components()
+    assert_same_rows(found, [(doc_id, 57, 0, pages - 1) for doc_id in range(pages)])
+    assert searched == [1]
+
+
 def test_empty_table(no_documents):
     join = JaccardJoin(no_documents)
     assert join.components().collect() == join.links().collect() == join.survivors().collect() == []
