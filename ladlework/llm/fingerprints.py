@@ -16,10 +16,14 @@ from ladlework.operators.columns import with_computed_once
 from ladlework.operators.joins import balanced_join
 from ladlework.sources.scratch import materialize
 
-# The share of the lexicon in each random subset. The thinner one is, the more edits it survives.
-SUBSET_SHARES = tuple(1 / 2**halvings for halvings in range(1, 7) for _ in range(3))
+# Chains of random subsets, each within the one before, by their shares of the lexicon. The thinner
+# a subset, the more edits it survives, and a long text needs thinner ones than a short text.
+SUBSET_CHAINS = tuple(tuple(first / 4**step for step in range(8)) for first in (1 / 2, 1 / 4) * 6)
 
 _SEPARATOR = "-"
+_DIGITS = 16
+# In a fingerprint, a subset's hash is only ever compared with the one in the same place of another.
+_SUBSET_DIGITS = 6
 
 
 def build_lexicon(documents: DataFrame, min_idf: float = 2.0, max_idf: float = 8.0) -> DataFrame:
@@ -42,13 +46,13 @@ def fingerprint(
     documents: DataFrame,
     lexicon: DataFrame,
     keys: Sequence[str] = ("doc_id",),
-    subset_shares: Sequence[float] = SUBSET_SHARES,
+    subset_chains: Sequence[Sequence[float]] = SUBSET_CHAINS,
     min_terms: int = 5,
 ) -> DataFrame:
     """The `keys`, `fingerprint` and `signatures` of each distinct combination of keys and text.
 
-    `fingerprint` strings together a hash for the whole lexicon and one for each subset, which is
-    empty if the text has no term of it. `signatures` lists the hashes that rest on at least
+    `fingerprint` strings together a hash for the whole lexicon and a short one for each subset,
+    empty if the text has no term of it. `signatures` lists the full hashes that rest on at least
     `min_terms` terms: documents that share one are near copies. A text with fewer lexicon terms
     than that has the hash of all its characters first, so that it matches only its exact copies.
 
@@ -72,21 +76,21 @@ def fingerprint(
         .agg(F.sort_array(F.collect_set("code")).alias("codes"))
     )
 
-    def subset(number: int, share: float) -> Column:
-        below = int((share - 0.5) * (2**32 - 1))
-        return F.filter("codes", lambda code: F.hash(code, F.lit(number)) <= below)
-
     def signed(codes: Column, number: Column) -> Column:
-        too_few = F.size(codes) < min_terms
-        value = F.when((number == 0) & too_few, F.col("text_hash"))
+        whole, too_few = number == 0, F.size(codes) < min_terms
+        value = F.when(whole & too_few, F.col("text_hash"))
         value = value.when(F.size(codes) > 0, F.xxhash64(number, codes))
-        digits = F.coalesce(F.lower(F.lpad(F.hex(value), 16, "0")), F.lit(""))
-        return F.struct(digits.alias("digits"), ((number == 0) | ~too_few).alias("telling"))
+        digits = F.coalesce(F.lower(F.lpad(F.hex(value), _DIGITS, "0")), F.lit(""))
+        return F.struct(digits.alias("digits"), (whole | ~too_few).alias("telling"))
+
+    def shortened(digits: Column, number: Column) -> Column:
+        return F.when(number == 0, digits).otherwise(F.substring(digits, 1, _SUBSET_DIGITS))
 
-    subsets = F.array("codes", *[subset(*pair) for pair in enumerate(subset_shares, 1)])
+    chains = [_nested_subsets(F.col("codes"), *pair) for pair in enumerate(subset_chains)]
+    subsets = F.concat(F.array("codes"), *chains)
     return with_computed_once(kept, "hashes", F.transform(subsets, signed)).select(
         *[F.col(column).alias(key) for column, key in zip(key_columns, keys)],
-        F.array_join("hashes.digits", _SEPARATOR).alias("fingerprint"),
+        F.array_join(F.transform("hashes.digits", shortened), _SEPARATOR).alias("fingerprint"),
         F.filter("hashes", lambda entry: entry.telling)["digits"].alias("signatures"),
     )
 
@@ -101,5 +105,16 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     return F.size(F.filter(agreements, lambda same: same)) / F.size(F.array_compact(agreements))
 
 
+def _nested_subsets(codes: Column, seed: int, shares: Sequence[float]) -> Column:
+    """The codes in each subset of a chain. Each is sifted from the last, so thin ones are cheap."""
+
+    def sift(subsets: Column, highest: Column) -> Column:
+        kept = F.filter(F.element_at(subsets, -1), lambda x: F.hash(x, F.lit(seed)) <= highest)
+        return F.array_append(subsets, kept)
+
+    bounds = F.lit([int((share - 0.5) * (2**32 - 1)) for share in shares])
+    return F.slice(F.aggregate(bounds, F.array(codes), sift), 2, len(shares))
+
+
 def _terms(text: ColumnOrName) -> Column:
     return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"))

@@ -62,6 +62,19 @@ def test_subsets_link_edited_copies_but_no_strangers(prints_of, draw):
     assert sum(a.signatures[0] == b.signatures[0] for a, b in pairs) < 0.5 * len(TEXTS)
 
 
+@pytest.mark.parametrize("length", [30, 300, 3000])
+def test_half_of_a_text_is_told_from_a_stranger_at_any_length(spark, length):
+    texts = [[f"t{text}w{word}" for word in range(length)] for text in range(40)]
+    halved = [a[: length // 2] + b[: length // 2] for a, b in itertools.pairwise(texts)]
+    documents = table(spark, enumerate(map(" ".join, texts + halved)))
+    prints = [row[1] for row in sorted(fingerprint(documents, build_lexicon(documents)).collect())]
+    triples = zip(prints, prints[len(texts) :], prints[1:])
+    scores = table(spark, triples, "own string, half string, stranger string").select(
+        likeness("own", "half") > likeness("own", "stranger")
+    )
+    assert sum(told for (told,) in scores.collect()) >= 0.8 * len(halved)
+
+
 def test_likeness_counts_the_hashes_that_either_side_has(spark):
     pairs = [("a-b--", "a-b--"), ("a-b-c-", "x-b--"), ("a---", "x---")]
     scores = spark.range(1).select(*[likeness(F.lit(a), F.lit(b)) for a, b in pairs])
