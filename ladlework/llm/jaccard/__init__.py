@@ -7,5 +7,6 @@ set relations in exact set similarity join" (2017):
 - `families` stores each remaining set as its differences from a highly similar leader, and derives
   its overlaps from those of the leader.
 - `twins` lets one set stand in for all that differ from it only in shingles of their own.
+- `crowds` connects many like families through a few hubs, where only the groups are wanted.
 - `index` finds the families worth comparing, skipping blocks of each index list by position.
 """

@@ -76,15 +76,19 @@ def split_families(families: DataFrame, similarity: Similarity) -> tuple[DataFra
 def candidate_pairs(families: DataFrame, similarity: Similarity) -> DataFrame:
     """Distinct pairs of family ids (`a`, `b`), among them all whose families are linked.
 
-    A long list is cut into tiles, and every two tiles are searched by a task of their own.
+    Two families of the same `crowd` may be left out; it is null for those in none. A long list is
+    cut into tiles, and every two tiles are searched by a task of their own. The list's largest
+    crowd has tiles to itself, which are searched only against the others.
     """
     entries = materialize(_entries(families, similarity))
-    lengths = entries.groupBy("shingle").count().where(F.col("count") > 1)
-    tiles = F.ceil(F.col("count") / TILE_ENTRIES)
+    crowded = F.col("crowd") == F.col("largest_crowd")
+    open_tiles, crowd_tiles, draw = F.col("open_tiles"), F.col("crowd_tiles"), F.xxhash64("family")
+    tile = F.when(crowded, open_tiles + F.pmod(draw, crowd_tiles))
+    tiles_to_meet = F.when(crowded, open_tiles).otherwise(open_tiles + crowd_tiles)
     tiled = (
-        balanced_join(entries, materialize(lengths), ["shingle"])
-        .withColumn("tile", F.pmod(F.xxhash64("family"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        balanced_join(entries, materialize(_tile_counts(entries)), ["shingle"])
+        .withColumn("tile", tile.otherwise(F.pmod(draw, open_tiles)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles_to_meet - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     )
     return (
@@ -127,7 +131,7 @@ def _vocabulary() -> Column:
     return F.concat("leader", F.array_distinct(F.flatten("added")))
 
 
-def _bounds(families: DataFrame) -> DataFrame:
+def _bounds(families: DataFrame, *kept: str) -> DataFrame:
     own = F.size("leader").cast("bigint")
     sizes = F.zip_with("added", "removed", lambda added, gone: own + F.size(added) - F.size(gone))
     return families.select(
@@ -136,6 +140,7 @@ def _bounds(families: DataFrame) -> DataFrame:
         F.array_max(sizes).alias("largest"),
         F.array_max(F.transform("added", lambda added: F.size(added))).alias("most_added"),
         F.size(_vocabulary()).alias("vocabulary"),
+        *kept,
     )
 
 
@@ -154,12 +159,31 @@ def _entries(families: DataFrame, similarity: Similarity) -> DataFrame:
     reach = F.least(of_leader + of_others, "largest").alias("reach")
     return (
         balanced_join(held, shared, ["shingle"])
-        .join(_bounds(families), "family")
-        .select("shingle", "family", "size", reach)
+        .join(_bounds(families, "crowd"), "family")
+        .select("shingle", "family", "crowd", "size", reach)
         .where(F.col("reach") * 100 >= F.col("size") * similarity.percent)
     )
 
 
+def _tile_counts(entries: DataFrame) -> DataFrame:
+    """For each list worth a search: its `largest_crowd`, and the tiles of that and of the rest."""
+    largest = F.max(F.when(F.col("crowd").isNotNull(), F.struct("count", "crowd")))
+    length, crowded = F.col("length"), F.zeroifnull("largest.count")
+    return (
+        entries.groupBy("shingle", "crowd")
+        .count()
+        .groupBy("shingle")
+        .agg(F.sum("count").alias("length"), largest.alias("largest"))
+        .where((length > 1) & (length > crowded))
+        .select(
+            "shingle",
+            F.col("largest.crowd").alias("largest_crowd"),
+            F.ceil(crowded / TILE_ENTRIES).alias("crowd_tiles"),
+            F.ceil((length - crowded) / TILE_ENTRIES).alias("open_tiles"),
+        )
+    )
+
+
 def _search_lists(
     similarity: Similarity, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladlework.llm.columns import packed, unpacked, with_fields
+from ladlework.llm.jaccard.crowds import hub_pairs, with_crowds
 from ladlework.llm.jaccard.families import FAMILY, form_families, list_links, sum_up_links
 from ladlework.llm.jaccard.index import candidate_pairs, count_unshared, family_id, split_families
 from ladlework.llm.jaccard.shingles import Similarity
@@ -18,6 +19,7 @@ from ladlework.sources.scratch import materialize
 
 _MARKS = 8
 _FAMILY_PAIRS_PER_TASK = 2000
+_SUMMARY = "set_id bigint, links bigint, root bigint"
 
 
 class JaccardJoin:
@@ -66,7 +68,7 @@ class JaccardJoin:
         A set is named by the smallest id among the documents that have it.
         """
         links = materialize(
-            _comparisons(self._outgoing, self._closed, self._similarity).mapInArrow(
+            self._comparisons(_in_no_crowd(self._outgoing)).mapInArrow(
                 functools.partial(list_links, self._similarity),
                 "a bigint, b bigint, overlap bigint, union bigint",
             )
@@ -81,9 +83,10 @@ class JaccardJoin:
         """The documents with all their columns, but of each component only one row.
 
         It is that with the smallest id; a hash of the text decides between rows that share the id.
+        No links are counted, so near copies that are already connected are not compared further.
         """
         grouped = materialize(
-            lookup_join(self._rows.select("origin", "digest"), self._linked_sets, ["digest"])
+            lookup_join(self._rows.select("origin", "digest"), self._grouped_sets, ["digest"])
             .groupBy("origin", (F.col("origin") == F.col("keeper")).alias("stays"))
             .count()
             .where(~F.col("stays") | (F.col("count") > 1))
@@ -96,27 +99,55 @@ class JaccardJoin:
             kept = kept.unionByName(alike.dropDuplicates(["origin"]))
         return unpacked(kept)
 
+    @functools.cached_property
+    def _twins(self) -> DataFrame:
+        return find_twins(self._outgoing, self._similarity)
+
+    @functools.cached_property
+    def _searched(self) -> DataFrame:
+        """The families that may link to others, with one stand-in for each group of twins."""
+        if self._twins.isEmpty():
+            return self._outgoing
+        return without_twins(self._outgoing, self._twins)
+
     @functools.cached_property
     def _linked_sets(self) -> DataFrame:
-        """For each `digest` with a link: `n_links`, and the first origin of its component."""
-        twins = find_twins(self._outgoing, self._similarity)
-        outgoing = self._outgoing if twins.isEmpty() else without_twins(self._outgoing, twins)
-        summaries = materialize(
-            _comparisons(outgoing, self._closed, self._similarity).mapInArrow(
-                functools.partial(sum_up_links, self._similarity),
-                "set_id bigint, links bigint, root bigint",
-            )
-        )
+        """For each `digest` with a link: `n_links`, and its component's first origin, `keeper`."""
+        return self._connect(self._sum_up(self._comparisons(_in_no_crowd(self._searched))))
+
+    @functools.cached_property
+    def _grouped_sets(self) -> DataFrame:
+        """Like `_linked_sets` without `n_links`, which spares the comparisons within crowds."""
+        pairs = hub_pairs(self._searched)
+        if pairs.isEmpty():
+            return self._linked_sets.drop("n_links")
+        to_hubs = self._sum_up(_paired(self._searched, pairs))
+        others = self._sum_up(self._comparisons(with_crowds(self._searched, _edges(to_hubs))))
+        return self._connect(to_hubs.union(others)).drop("n_links")
+
+    def _comparisons(self, families: DataFrame) -> DataFrame:
+        """Rows of a `left` and a `right` family; `right` is null for the links inside a family."""
+        pairs = materialize(candidate_pairs(families, self._similarity))
+        families = families.drop("crowd")
+        several = families.union(self._closed).where(F.size("set_ids") > 1)
+        inside = several.select(F.struct("*").alias("left"))
+        return _paired(families, pairs).unionByName(inside, allowMissingColumns=True)
+
+    def _sum_up(self, comparisons: DataFrame) -> DataFrame:
+        sum_up = functools.partial(sum_up_links, self._similarity)
+        return materialize(comparisons.mapInArrow(sum_up, _SUMMARY))
+
+    def _connect(self, summaries: DataFrame) -> DataFrame:
         totals = summaries.groupBy(F.col("set_id").alias("node")).agg(F.sum("links").alias("links"))
         nodes = (
-            balanced_join(self._sets, twins, ["set_id"], "left")
+            balanced_join(self._sets, self._twins, ["set_id"], "left")
             .withColumn("node", F.coalesce("stand_in", "set_id"))
             .transform(lookup_join, totals, ["node"], "left")
             .withColumn("n_links", F.zeroifnull("links") + F.coalesce("twin_copies", "copies") - 1)
             .where(F.col("n_links") > 0)
             .select("node", "digest", "origin", "n_links")
         )
-        labelled = with_group_labels(nodes, summaries.select("set_id", "root").toDF("a", "b"))
+        labelled = with_group_labels(nodes, _edges(summaries))
         keepers = materialize(labelled.groupBy("label").agg(_first_origin().alias("keeper")))
         return materialize(
             balanced_join(labelled, keepers, ["label"]).select("digest", "n_links", "keeper")
@@ -187,14 +218,19 @@ def _families(texts: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     )
 
 
-def _comparisons(outgoing: DataFrame, closed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of a `left` and a `right` family; `right` is null for the links inside a family."""
+def _in_no_crowd(families: DataFrame) -> DataFrame:
+    return families.withColumn("crowd", F.lit(None).cast("bigint"))
+
+
+def _paired(families: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The `left` and `right` family for each pair of ids (`a`, `b`)."""
 
     def side(key: str, name: str) -> DataFrame:
-        return outgoing.select(family_id().alias(key), F.struct("*").alias(name))
+        return families.select(family_id().alias(key), F.struct("*").alias(name))
 
-    pairs = materialize(candidate_pairs(outgoing, similarity))
     with_left = expanding_join(pairs, side("a", "left"), ["a"], _FAMILY_PAIRS_PER_TASK)
-    between = balanced_join(with_left, side("b", "right"), ["b"]).select("left", "right")
-    inside = outgoing.union(closed).where(F.size("set_ids") > 1).select(F.struct("*").alias("left"))
-    return between.unionByName(inside, allowMissingColumns=True)
+    return balanced_join(with_left, side("b", "right"), ["b"]).select("left", "right")
+
+
+def _edges(summaries: DataFrame) -> DataFrame:
+    return summaries.select("set_id", "root").toDF("a", "b")

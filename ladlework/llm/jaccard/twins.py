@@ -5,10 +5,11 @@ overlap any other set alike, so one can stand in for all, as for exact copies. A
 then costs as much as its few kinds, where comparing its families would grow with its square.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladlework.llm.jaccard.index import family_id, holdings
+from ladlework.llm.jaccard.index import holdings
+from ladlework.llm.jaccard.members import members_of, regrouped, xor
 from ladlework.llm.jaccard.shingles import Similarity
 from ladlework.operators.joins import balanced_join
 from ladlework.sources.scratch import materialize
@@ -20,7 +21,7 @@ def find_twins(families: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `set_id` that is linked with twins, their `stand_in`, and all their `twin_copies`."""
     shared, size = F.col("shared"), F.col("size")
     kinds = materialize(
-        _members(families)
+        members_of(families)
         .join(_private_shingles(families), "set_id", "left")
         .withColumn("shared", size - F.zeroifnull("private"))
         .withColumn("shared_hash", F.col("set_hash").bitwiseXOR(F.zeroifnull("private_hash")))
@@ -40,38 +41,13 @@ def find_twins(families: DataFrame, similarity: Similarity) -> DataFrame:
 
 def without_twins(families: DataFrame, twins: DataFrame) -> DataFrame:
     """The families with each group of twins replaced by its stand-in."""
-    member = F.struct(
-        F.col("set_id").alias("set_ids"),
-        F.coalesce("twin_copies", "copies").alias("copies"),
-        "added",
-        "removed",
-    )
     remaining = (
-        _members(families)
+        members_of(families)
         .join(twins, "set_id", "left")
         .where(F.coalesce("stand_in", "set_id") == F.col("set_id"))
-        .groupBy("family")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .join(families.select(family_id(), "leader"), "family")
-    )
-    columns = [name if name == "leader" else f"members.{name}" for name in families.columns]
-    return materialize(remaining.select(*columns))
-
-
-def _members(families: DataFrame) -> DataFrame:
-    """A row per member, with its `size` and, as `set_hash`, the exclusive or of its shingles."""
-    members = families.select(
-        family_id(),
-        F.size("leader").cast("bigint").alias("leader_size"),
-        _xor("leader").alias("leader_hash"),
-        F.arrays_zip("set_ids", "copies", "added", "removed").alias("members"),
-    )
-    return (
-        members.select("family", "leader_size", "leader_hash", F.inline_outer("members"))
-        .withColumnRenamed("set_ids", "set_id")
-        .withColumn("size", F.col("leader_size") + F.size("added") - F.size("removed"))
-        .withColumn("set_hash", F.col("leader_hash").bitwiseXOR(_xor(F.concat("added", "removed"))))
+        .withColumn("copies", F.coalesce("twin_copies", "copies"))
     )
+    return regrouped(remaining, families)
 
 
 def _private_shingles(families: DataFrame) -> DataFrame:
@@ -80,9 +56,9 @@ def _private_shingles(families: DataFrame) -> DataFrame:
     A leader's shingle counts for all members, and each difference corrects that for one. Where a
     single holder is left, the exclusive or of the ids so counted is that holder's.
     """
-    held = holdings(families, holders=F.size("set_ids"), set_id=_xor("set_ids"))
+    held = holdings(families, holders=F.size("set_ids"), set_id=xor("set_ids"))
     counted = held.where("in_leader").select("shingle", "holders", "set_id")
-    members = _members(families)
+    members = members_of(families)
     for change, holders in (("added", 1), ("removed", -1)):
         counted = counted.union(members.select(F.explode(change), F.lit(holders), "set_id"))
     return (
@@ -92,7 +68,3 @@ def _private_shingles(families: DataFrame) -> DataFrame:
         .groupBy("set_id")
         .agg(F.count("*").alias("private"), F.bit_xor("shingle").alias("private_hash"))
     )
-
-
-def _xor(numbers: Column | str) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))

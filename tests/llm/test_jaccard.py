@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ladlework.llm.jaccard import index
-from ladlework.llm.jaccard.families import MAX_MEMBERS, Family
+from ladlework.llm.jaccard import crowds, index
+from ladlework.llm.jaccard.families import FAMILY, MAX_MEMBERS, Family
 from ladlework.llm.jaccard.index import Entry, search_list
 from ladlework.llm.jaccard.join import JaccardJoin
 from ladlework.llm.jaccard.shingles import Similarity
@@ -131,6 +131,51 @@ def test_pages_of_one_template_are_compared_as_one(spark, draw, monkeypatch):
     assert searched == [1]
 
 
+def variants(draw, count):
+    """Near copies of one text, in which every change is shared with many others."""
+    original = words(draw, 200)
+    places = draw.sample(list(itertools.combinations(range(200), 2)), count)
+    return [[("x" if at in two else word) for at, word in enumerate(original)] for two in places]
+
+
+def test_a_crowd_is_connected_without_pairing_its_families(spark, draw, monkeypatch):
+    searched = []
+
+    def candidate_pairs(families, similarity):
+        pairs = index.candidate_pairs(families, similarity)
+        searched.append((families.count(), pairs.count()))
+        return pairs
+
+    monkeypatch.setattr("ladlework.llm.jaccard.join.candidate_pairs", candidate_pairs)
+    documents = table(spark, enumerate(map(" ".join, variants(draw, 12_000))))
+    assert [row.doc_id for row in JaccardJoin(documents).survivors().collect()] == [0]
+    [(families, pairs)] = searched
+    assert families > crowds.FEW_FAMILIES and pairs < families
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_crowds_lose_no_link_to_other_sets(spark, draw, monkeypatch):
+    monkeypatch.setattr(crowds, "FEW_FAMILIES", 1)
+    monkeypatch.setattr(index, "TILE_ENTRIES", 4)
+    ribbon = words(draw, 120)
+    starts = draw.choices([0, 12, 24, 60, 70], k=500)
+    texts = [edited(draw, ribbon[start : start + 40], draw.randrange(9)) for start in starts]
+    rows, similarity = list(enumerate(map(" ".join, texts))), Similarity(width=2, percent=58)
+    plain = AllPairs(rows, similarity)
+    firsts = [(plain.first_id(plain.groups, group),) for group in set(plain.groups)]
+    survivors = JaccardJoin(table(spark, rows), similarity).survivors()
+    assert_same_rows(survivors.select("doc_id"), firsts)
+
+
+def test_only_pairs_within_the_largest_crowd_of_a_list_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(index, "TILE_ENTRIES", 3)
+    labels = [7] * 8 + [9] * 3 + [None] * 4
+    rows = [([at], [1], list(range(20)), [[]], [[]], crowd) for at, crowd in enumerate(labels)]
+    found = index.candidate_pairs(table(spark, rows, f"{FAMILY}, crowd bigint"), Similarity())
+    pairs = itertools.combinations(range(len(labels)), 2)
+    assert_same_rows(found, [(a, b) for a, b in pairs if not labels[a] == labels[b] == 7])
+
+
 def test_empty_table(no_documents):
     join = JaccardJoin(no_documents)
     assert join.components().collect() == join.links().collect() == join.survivors().collect() == []
