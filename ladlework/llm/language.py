@@ -6,14 +6,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladlework.llm.blocks import Kind, TextBlock, blocks_of, offsets_of
 from ladlework.llm.columns import with_fields
 from ladlework.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from ladlework.llm.workers import lists, per_text, prepare_workers, readable, structs
+from ladlework.operators.joins import balanced_join
 from ladlework.operators.ranking import top_n
+from ladlework.sources.scratch import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -131,6 +133,21 @@ def ngram_counts(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (keys >> FEATURE_BITS).astype(np.intp), (keys % _FEATURES).astype(np.intp), counts
 
 
+def lowest_draws(rows: DataFrame, n: int) -> DataFrame:
+    """The `n` lowest distinct values of `draw`, a 64-bit hash, in each `lang`, with their `rank`.
+
+    Draws are counted in ranges of doubling width, and only the ranges that reach up to the n-th are
+    ranked. One task thus sees at most about twice `n` rows of a language, however common that is.
+    """
+    octave = F.floor(F.log2(F.col("draw") + 2.0**63 + 1))
+    draws = materialize(rows.select("lang", "draw").distinct().withColumn("octave", octave))
+    lower = F.sum("count").over(Window.partitionBy("lang").orderBy("octave")) - F.col("count")
+    octaves = draws.groupBy("lang", "octave").count().withColumn("lower", lower)
+    needed = materialize(octaves.where(F.col("lower") < n))
+    lowest = balanced_join(draws, needed, ["lang", "octave"], "left_semi")
+    return top_n(lowest.drop("octave"), ["lang"], ["draw"], n)
+
+
 def _tf_idf(idf: np.ndarray, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Like `ngram_counts`, with logarithmic counts times IDF, scaled to unit length per text."""
     owners, features, counts = ngram_counts(block)
@@ -172,7 +189,7 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _sample(known: DataFrame, per_language: int, max_examples: int) -> DataFrame:
     """Texts numbered by `rank` within their language. Languages take turns to fill the bound."""
     keyed = known.select("lang", F.xxhash64("doc_id").alias("draw"), "text")
-    ranked = top_n(keyed.drop("text").distinct(), ["lang"], ["draw"], per_language)
+    ranked = lowest_draws(keyed.drop("text"), per_language)
     chosen = ranked.orderBy("rank", "lang").limit(max_examples)
     return (
         keyed.join(F.broadcast(chosen), ["lang", "draw"])

@@ -6,11 +6,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ladlework.llm.blocks import TextBlock
 from ladlework.llm.ftrl import Example, Ftrl, fit_temperature, softmax
-from ladlework.llm.language import fit_language_model, identify_languages, ngram_counts
+from ladlework.llm.language import (
+    fit_language_model,
+    identify_languages,
+    lowest_draws,
+    ngram_counts,
+)
 from tests.llm.samples import ODD_ROWS, SYLLABLES, assert_columns_kept, prose, table
+from tests.support.compare import assert_same_rows
 
 LABELLED = "doc_id bigint, text string, lang string"
 
@@ -56,6 +63,18 @@ def test_the_temperature_undoes_overconfidence():
     assert fit_temperature(4 * logits, labels) == pytest.approx(4, rel=0.1)
 
 
+def test_the_lowest_draws_of_common_and_rare_languages_are_exact(spark):
+    lang = F.when(F.col("id") < 7, "de").when(F.col("id") < 500, "ru").otherwise("en")
+    rows = spark.range(20_000).select(lang, F.xxhash64(F.col("id") % 9000)).toDF("lang", "draw")
+    draws = sorted(set(rows.collect()))
+    expected = [
+        (*row, rank)
+        for name in SYLLABLES
+        for rank, row in enumerate([row for row in draws if row.lang == name][:50], 1)
+    ]
+    assert_same_rows(lowest_draws(rows, 50), expected)
+
+
 def test_unseen_short_texts_get_their_language(spark, model):
     found = identify_languages(table(spark, corpus(2, 12), LABELLED), model).collect()
     assert model.languages == ("de", "en", "ru")
