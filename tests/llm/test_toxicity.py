@@ -33,9 +33,8 @@ def corpus(seed):
     return [(key, text if key % 8 else insulting(draw, text)) for key, text in enumerate(texts)]
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    """Learned from a corpus of which a third are near copies of one toxic text."""
+def fit_model(spark):
+    """Learn from a corpus of which a third are near copies of one toxic text."""
     draw = random.Random(3)
     copies = [(800 + 8 * n, " ".join(edited(draw, MUCH_COPIED + INSULTS, 1))) for n in range(200)]
     rows = corpus(1) + copies
@@ -43,6 +42,11 @@ def model(spark):
     return fit_toxicity_model(table(spark, rows + ODD_ROWS), table(spark, labels, LABELS))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit_model(spark)
+
+
 def best_segments_first(scores, low, high):
     spans = [(first, last) for first in range(low, high) for last in range(first, high)]
     ranked = [(-sum(scores[first : last + 1]), last - first, first, last) for first, last in spans]
@@ -95,3 +99,11 @@ def test_nothing_is_toxic_without_both_labels(spark, no_documents, odd_documents
     untrained = fit_toxicity_model(odd_documents, table(spark, labels, LABELS))
     assert {row.predicted for row in score_toxicity(odd_documents, untrained).collect()} == {0}
     assert score_toxicity(no_documents, untrained).collect() == []
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, model):
+    again = fit_model(spark)
+    assert np.array_equal(again.word_scores, model.word_scores)
+    assert again.chance == model.chance
+    assert (again.intercept, again.slope) == (model.intercept, model.slope)
