@@ -1,7 +1,8 @@
 """Allowing or blocking URLs by a written list, and by association rules mined from labels."""
 
+import functools
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -9,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladlework.llm.columns import packed, unpacked, with_fields
-from ladlework.operators.joins import balanced_join, expanding_join, lookup_join
+from ladlework.operators.joins import balanced_join, expanding_join, lookup_join, spread
 from ladlework.session import task_count
 from ladlework.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# FP-growth lists every subset of a frequent basket, so a URL with more tokens fills several.
+# FP-growth lists every subset of a frequent basket, so wider ones are counted level by level.
 _BASKET_TOKENS = 10
 _PROBES_PER_TASK = 2000
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -57,17 +58,19 @@ def mine_rules(
 ) -> DataFrame:
     """Rules (`tokens`, `verdict`, `support`, `confidence`, `key`) from rows of `url` and `verdict`.
 
-    FP-growth proposes the sets of up to `max_tokens` tokens that are frequent with a verdict, and
-    each is then counted against all the rows. A rule stays if the rows that bear it out are at
-    least `min_urls`, the share `min_support` of all, and the share `min_confidence` of those it
-    fits, and if no subset of its tokens is as confident. `key` is its rarest token, under which it
-    is indexed.
+    The sets of up to `max_tokens` tokens that are frequent with a verdict are proposed from whole
+    URLs: by FP-growth, and level by level for URLs with many frequent tokens. Each is then counted
+    against all the rows. A rule stays if the rows that bear it out are at least `min_urls`, the
+    share `min_support` of all, and the share `min_confidence` of those it fits, and if no subset of
+    its tokens is as confident. `key` is its rarest token, under which it is indexed.
 
     Repeated rows all count. Rows with no token, or whose verdict is not allow or block, do not.
     """
     examples = materialize(
         labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
-            url_tokens().alias("held"), F.col("verdict").alias("label")
+            F.monotonically_increasing_id().alias("example"),
+            url_tokens().alias("held"),
+            F.col("verdict").alias("label"),
         )
     ).where(F.size("held") > 0)
     total = examples.count()
@@ -142,28 +145,27 @@ def _host() -> Column:
 
 
 def _proposals(examples: DataFrame, needed: float, max_tokens: int) -> DataFrame:
-    """The `tokens` that come with a `verdict` in at least `needed` examples, and their `key`."""
-    starts = F.explode(F.sequence(F.lit(1), F.size("held"), F.lit(_BASKET_TOKENS)))
-    items = F.array_append(F.slice("held", F.col("start"), _BASKET_TOKENS), F.col("label"))
-    baskets = examples.withColumn("start", starts).select(items.alias("items"))
-    count = baskets.count()
-    if count < needed:
-        frequent = baskets.limit(0).withColumn("freq", F.lit(0))
-    else:
-        tasks = task_count(examples.sparkSession)
-        growth = FPGrowth(minSupport=needed * (1 - 1e-12) / count, numPartitions=tasks)
-        frequent = growth.fit(baskets).freqItemsets
-    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    found = materialize(
-        frequent.select(
-            F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
-            F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
-            "freq",
-        ).where(F.size("tokens").between(1, max_tokens))
+    """The `tokens` that come with a `verdict` in at least `needed` examples, and their `key`.
+
+    A URL's basket holds all its frequent tokens. A frequent set either lies in some wide basket, or
+    is frequent among the narrow ones alone, so the two searches together miss no rule.
+    """
+    uses = examples.select("example", "label", F.explode("held").alias("key"))
+    rarity = materialize(
+        uses.groupBy("key").agg(F.count("*").alias("freq")).where(F.col("freq") >= needed)
+    )
+    baskets = materialize(
+        balanced_join(uses, rarity, ["key"], "left_semi")
+        .groupBy("example", "label")
+        .agg(F.sort_array(F.collect_list("key")).alias("items"))
+        .select("items", "label", (F.size("items") > _BASKET_TOKENS).alias("wide"))
     )
-    single = found.where(F.col("verdict").isNull() & (F.size("tokens") == 1))
-    rarity = single.select(F.col("tokens")[0].alias("key"), "freq")
-    keyed = found.dropna().select("tokens", "verdict", F.explode("tokens").alias("key"))
+    found = functools.reduce(
+        DataFrame.unionByName,
+        _sets_by_level(baskets, needed, max_tokens),
+        _sets_by_growth(baskets.where(~F.col("wide")), needed),
+    ).where(F.size("tokens") <= max_tokens)
+    keyed = materialize(found).withColumn("key", F.explode("tokens"))
     return materialize(
         balanced_join(keyed, rarity, ["key"])
         .groupBy("tokens", "verdict")
@@ -171,6 +173,69 @@ def _proposals(examples: DataFrame, needed: float, max_tokens: int) -> DataFrame
     )
 
 
+def _sets_by_growth(baskets: DataFrame, needed: float) -> DataFrame:
+    """All `tokens` that come with a `verdict` in at least `needed` of these baskets."""
+    count = baskets.count()
+    labelled = baskets.select(F.array_append("items", F.col("label")).alias("items"))
+    if count < needed:
+        frequent = labelled.limit(0)
+    else:
+        tasks = task_count(baskets.sparkSession)
+        growth = FPGrowth(minSupport=needed * (1 - 1e-12) / count, numPartitions=tasks)
+        frequent = growth.fit(labelled).freqItemsets
+    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
+    return frequent.select(
+        F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
+        F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
+    ).where((F.size("tokens") > 0) & F.col("verdict").isNotNull())
+
+
+def _sets_by_level(baskets: DataFrame, needed: float, max_tokens: int) -> Iterator[DataFrame]:
+    """By size, the `tokens` of wide baskets that come with a `verdict` in `needed` of all baskets.
+
+    A set is not grown if its URLs all have one verdict, and is dropped if it fits the same URLs as
+    a subset. In both cases whatever holds it has a subset that is as confident, and is no rule.
+    """
+    if baskets.where("wide").isEmpty():
+        return
+    totals = [*[F.sum(name).alias(name) for name in (ALLOW, BLOCK)], F.max("wide").alias("wide")]
+    fits = F.col(ALLOW) + F.col(BLOCK)
+    verdicts = F.array(*[F.when(F.col(name) >= needed, name) for name in (ALLOW, BLOCK)])
+    subsets = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    grown = baskets.select(
+        F.array().cast("array<string>").alias("tokens"),
+        "items",
+        "wide",
+        *[(F.col("label") == name).cast("int").alias(name) for name in (ALLOW, BLOCK)],
+    )
+    undecided = None
+    for size in range(1, max_tokens + 1):
+        # Baskets that agree in all that is still to be chosen from go on as one.
+        merged = materialize(grown.groupBy("tokens", "items").agg(*totals))
+        extended = (
+            spread(merged, "tokens", "items")
+            .select("*", F.posexplode("items").alias("at", "token"))
+            .withColumn("tokens", F.array_append("tokens", F.col("token")))
+        )
+        counted = extended.groupBy("tokens").agg(*totals)
+        sets = materialize(counted.where(F.col("wide") & (F.greatest(ALLOW, BLOCK) >= needed)))
+        if undecided is not None:
+            smaller = undecided.select(F.col("tokens").alias("subset"), fits.alias("subset_fits"))
+            sets = materialize(
+                balanced_join(sets.withColumn("subset", F.explode(subsets)), smaller, ["subset"])
+                .where(fits < F.col("subset_fits"))
+                .groupBy("tokens", ALLOW, BLOCK)
+                .count()
+                .where(F.col("count") == size)
+            )
+        yield sets.select("tokens", F.explode(F.array_compact(verdicts)).alias("verdict"))
+        undecided = sets.where(F.least(ALLOW, BLOCK) > 0)
+        if undecided.isEmpty():
+            return
+        grown = balanced_join(extended, undecided.select("tokens"), ["tokens"], "left_semi")
+        grown = grown.withColumn("items", F.slice("items", F.col("at") + 2, F.size("items")))
+
+
 def _profile() -> Column:
     """A short name for a list of tokens, `held`."""
     return F.unhex(F.md5(F.array_join("held", " "))).alias("profile")

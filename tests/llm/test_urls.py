@@ -106,6 +106,21 @@ def test_a_repeated_url_of_many_tokens_is_mined_whole(spark):
     assert [len(rule.tokens) for rule in mined.collect()] == [1] * 51
 
 
+def test_tokens_far_apart_decide_together(spark):
+    cases = [
+        (f"{LONG_URL.replace('long', host)}?{query}", "block" if bad else "allow")
+        for host, query in itertools.product(["free", "news"], ["games", "cars"])
+        for bad in [(host, query) == ("free", "games")]
+    ]
+    # The rule needs three URLs, which neither the long ones nor the short one are alone.
+    rows = [*cases * 2, *cases[1:], ("http://free.example?games", "block")]
+    mined = urls.mine_rules(table(spark, rows, LABELLED))
+    blocking = mined.where("verdict = 'block'").select("tokens", "support", "confidence")
+    assert_same_rows(blocking, [(["host:free", "query:games"], 3 / len(rows), 1.0)])
+    pages = table(spark, [case[:1] for case in cases], "url string")
+    assert_same_rows(urls.filter_urls(pages, [], mined).select("url", "verdict"), cases)
+
+
 def test_empty_table(spark):
     nothing = table(spark, [], LABELLED)
     assert urls.filter_urls(nothing, [], urls.mine_rules(nothing)).collect() == []
