@@ -6,6 +6,7 @@ well lets some hashes survive edits to lexicon terms too (Kolcz, Chowdhury and A
 robustness of signature-based near-replica detection via lexicon randomization", 2004).
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ladlework.functions import ColumnOrName
 from ladlework.operators.columns import with_computed_once
-from ladlework.operators.joins import balanced_join
+from ladlework.operators.joins import balanced_join, lookup_join
 from ladlework.sources.scratch import materialize
 
 # Chains of random subsets, each within the one before, by their shares of the lexicon. The thinner
@@ -24,21 +25,39 @@ _SEPARATOR = "-"
 _DIGITS = 16
 # In a fingerprint, a subset's hash is only ever compared with the one in the same place of another.
 _SUBSET_DIGITS = 6
+_MARKS = 7
+_MARK_WORDS = 3
+# Whole-numbered weights add up alike in any order, and small groups divide this one evenly.
+_FULL_WEIGHT = math.lcm(*range(1, 19))
 
 
 def build_lexicon(documents: DataFrame, min_idf: float = 2.0, max_idf: float = 8.0) -> DataFrame:
-    """Each `term` whose `idf`, ln(documents / documents that hold it), lies within the band.
+    """Each `term` that is not too rare, its `idf`, and whether it is `common`: below the band.
 
-    Terms are runs of letters and digits in lower case. Every row counts, and a null text holds
-    none.
+    The idf is ln(documents / documents that hold the term), where a group of exact or near copies
+    counts as about one document, so that no group can make its own terms common. Nor does that make
+    them too rare: a term is left out only if it is also above the band when every row counts.
+
+    Terms are runs of letters and digits in lower case. A null text is empty, and holds none.
     """
-    idf = F.log(documents.count() / F.count("*")).alias("idf")
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    groups = _copy_groups(texts)
+    weight = F.ceil(_FULL_WEIGHT / F.coalesce("copies", F.lit(1)))
+    all_rows, all_weight = groups.agg(F.sum("rows"), F.sum(F.col("rows") * weight)).first()
+    copied = groups.where(F.col("copies") > 1).select("text_hash", "copies")
     return materialize(
-        documents.select(F.explode(_terms("text")).alias("term"))
+        balanced_join(texts, materialize(copied), ["text_hash"], "left")
+        .select(weight.alias("weight"), "text")
+        .select("weight", F.explode(_terms("text")).alias("term"))
         .where(F.col("term") != "")
         .groupBy("term")
-        .agg(idf)
-        .where(F.col("idf").between(min_idf, max_idf))
+        .agg(
+            F.log(F.lit(all_weight) / F.sum("weight")).alias("idf"),
+            F.log(F.lit(all_rows) / F.count("*")).alias("row_idf"),
+        )
+        .where(F.least("idf", "row_idf") <= max_idf)
+        .select("term", "idf", (F.col("idf") < min_idf).alias("common"))
     )
 
 
@@ -51,10 +70,14 @@ def fingerprint(
 ) -> DataFrame:
     """The `keys`, `fingerprint` and `signatures` of each distinct combination of keys and text.
 
-    `fingerprint` strings together a hash for the whole lexicon and a short one for each subset,
-    empty if the text has no term of it. `signatures` lists the full hashes that rest on at least
-    `min_terms` terms: documents that share one are near copies. A text with fewer lexicon terms
-    than that has the hash of all its characters first, so that it matches only its exact copies.
+    `fingerprint` strings together a hash for the lexicon's whole band and a short one for each
+    subset, empty if the text has no term of it. `signatures` lists the full hashes that rest on at
+    least `min_terms` terms: documents that share one are near copies.
+
+    For a text with fewer terms than that in the band, the band is widened: to the common terms if
+    that gives enough and at least half of the text's terms, and otherwise to all terms. Only a text
+    of under `min_terms` terms in all has the hash of its characters first, so that it matches just
+    its exact copies.
 
     Null is the empty text, null keys are kept, and repeated rows give one. Other columns are
     dropped. Long texts are read whole, and an empty table gives no rows. Terms cross the shuffle as
@@ -66,14 +89,22 @@ def fingerprint(
         documents.select(*keys, "text")
         .toDF(*key_columns, "text")
         .select(*key_columns, F.xxhash64(text).alias("text_hash"), _terms(text).alias("terms"))
-        .select(*key_columns, "text_hash", F.posexplode_outer("terms").alias("at", "term"))
+        .select(*key_columns, "text_hash", F.explode_outer("terms").alias("term"))
+    )
+    code = F.when(F.col("term") != "", F.hash("term"))
+    kinds = {"band": ~F.col("common"), "below": F.col("common"), "above": F.isnull("common")}
+    wider = F.concat("band", "below")
+    chosen = (
+        F.when(F.size("band") >= min_terms, F.col("band"))
+        .when(F.size(wider) >= F.greatest(F.lit(min_terms), F.size("above")), wider)
+        .otherwise(F.concat(wider, "above"))
     )
-    coded = lexicon.select("term", F.hash("term").alias("code"))
     kept = (
-        balanced_join(terms, coded, ["term"], "left")
-        .where(F.col("code").isNotNull() | (F.col("at") == 0))
+        balanced_join(terms, lexicon.select("term", "common"), ["term"], "left")
+        .select("text_hash", *key_columns, "common", code.alias("code"))
         .groupBy("text_hash", *key_columns)
-        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
+        .agg(*[F.collect_list(F.when(x, F.col("code"))).alias(name) for name, x in kinds.items()])
+        .select("text_hash", *key_columns, F.sort_array(F.array_distinct(chosen)).alias("codes"))
     )
 
     def signed(codes: Column, number: Column) -> Column:
@@ -116,5 +147,33 @@ def _nested_subsets(codes: Column, seed: int, shares: Sequence[float]) -> Column
     return F.slice(F.aggregate(bounds, F.array(codes), sift), 2, len(shares))
 
 
+def _copy_groups(texts: DataFrame) -> DataFrame:
+    """For each `text_hash`, its number of `rows` and of `copies`, exact or near (null if alone).
+
+    The latter is the median, over a few min-hashes of runs of words, of the rows that share one.
+    """
+    shifted = [F.slice("words", step + 1, F.size("words")) for step in range(_MARK_WORDS)]
+    least = F.array(*[F.min(F.xxhash64("run", F.lit(seed))) for seed in range(_MARKS)])
+    marked = materialize(
+        texts.select("text_hash", _words("text").alias("words"))
+        .select("text_hash", F.posexplode_outer(F.arrays_zip(*shifted)).alias("at", "run"))
+        .select("text_hash", "at", F.xxhash64("run").alias("run"))
+        .groupBy("text_hash")
+        .agg(F.count_if(F.col("at") == 0).alias("rows"), least.alias("marks"))
+    )
+    marks = marked.select("text_hash", "rows", F.explode("marks").alias("mark"))
+    shared = marks.groupBy("mark").agg(F.sum("rows").alias("sharing")).where(F.col("sharing") > 1)
+    median = F.get(F.sort_array(F.collect_list("sharing"), asc=False), _MARKS // 2)
+    return materialize(
+        lookup_join(marks, shared, ["mark"], "left")
+        .groupBy("text_hash", "rows")
+        .agg(median.alias("copies"))
+    )
+
+
+def _words(text: ColumnOrName) -> Column:
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
+
+
 def _terms(text: ColumnOrName) -> Column:
-    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"))
+    return F.array_distinct(_words(text))

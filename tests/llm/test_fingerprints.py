@@ -39,13 +39,17 @@ def prints_of(spark, lexicon):
 
 
 def test_the_lexicon_holds_the_terms_within_the_band(rows, lexicon):
-    terms = (set(re.findall(r"\w+", (text or "").lower())) for _, text in rows)
-    idfs = [(term, math.log(len(rows) / n)) for term, n in Counter(itertools.chain(*terms)).items()]
-    assert_same_rows(lexicon, [entry for entry in idfs if MIN_IDF <= entry[1] <= MAX_IDF])
+    worded = [tuple(re.findall(r"\w+", (text or "").lower())) for _, text in rows]
+    texts = set(worded)
+    terms = map(set, texts)
+    idfs = [(x, math.log(len(texts) / n)) for x, n in Counter(itertools.chain(*terms)).items()]
+    uses = Counter(itertools.chain(*map(set, worded)))
+    kept = [(x, idf) for x, idf in idfs if min(idf, math.log(len(rows) / uses[x])) <= MAX_IDF]
+    assert_same_rows(lexicon, [(term, idf, idf < MIN_IDF) for term, idf in kept])
 
 
 def test_only_the_set_of_lexicon_terms_counts(prints_of, lexicon):
-    known = {row.term for row in lexicon.collect()}
+    known = {row.term for row in lexicon.collect() if not row.common}
     kept = sorted(known.intersection(TEXTS[0]))
     restyled = [f"{word.upper()}!" for word in reversed(TEXTS[0] * 2)] + ["unheard"]
     original, *alike, other = prints_of([TEXTS[0], kept, restyled, kept[1:]])
@@ -75,6 +79,29 @@ def test_half_of_a_text_is_told_from_a_stranger_at_any_length(spark, length):
     assert sum(told for (told,) in scores.collect()) >= 0.8 * len(halved)
 
 
+def test_near_copies_that_are_a_third_of_the_rows_match(spark, draw):
+    original = words(draw, 200) + words(draw, 200, "de")
+    copies = [[*edited(draw, original, 1), f"serial{n}"] for n in range(len(TEXTS) // 2)]
+    documents = table(spark, enumerate(map(" ".join, TEXTS + copies)))
+    lexicon = build_lexicon(documents)
+    own = set(original).difference(*TEXTS)
+    assert own and own <= {row.term for row in lexicon.where("idf >= 2").collect()}
+    pairs = itertools.combinations(sorted(fingerprint(documents, lexicon).collect()), 2)
+    linked = [(a.doc_id, b.doc_id) for a, b in pairs if set(a.signatures) & set(b.signatures)]
+    assert linked == list(itertools.combinations(range(len(TEXTS), len(TEXTS + copies)), 2))
+
+
+def test_texts_without_terms_in_the_band_match_their_near_copies(prints_of):
+    uses = Counter(term for text in TEXTS for term in sorted(set(text)))
+    common = [term for term, _ in uses.most_common(20)]
+    rare = [f"unheard{number}" for number in range(200)]
+    originals = [common[:10], common[10:], common[:5] + rare[:100], common[:5] + rare[100:]]
+    prints = prints_of([[*text, serial] for text in originals for serial in ("serial1", "serial2")])
+    pairs = itertools.combinations(prints, 2)
+    linked = [(a.doc_id, b.doc_id) for a, b in pairs if set(a.signatures) & set(b.signatures)]
+    assert linked == [(0, 1), (2, 3), (4, 5), (6, 7)]
+
+
 def test_likeness_counts_the_hashes_that_either_side_has(spark):
     pairs = [("a-b--", "a-b--"), ("a-b-c-", "x-b--"), ("a---", "x---")]
     scores = spark.range(1).select(*[likeness(F.lit(a), F.lit(b)) for a, b in pairs])
