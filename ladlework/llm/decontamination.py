@@ -22,8 +22,14 @@ from ladlework.sources.scratch import materialize
 
 _SIEVE_BITS = 23
 _ITEM_OVERHEAD_CHARS = 32
-_MATCH = pa.struct([(name, pa.int64()) for name in ("item_id", "distance", "start", "end")])
-_MATCHES = "array<struct<item_id: bigint, distance: bigint, start: bigint, end: bigint>>"
+_MATCH = pa.struct(
+    [(name, pa.int64()) for name in ("item_id", "distance", "start", "end")]
+    + [(name, pa.bool_()) for name in ("short", "decisive")]
+)
+_MATCHES = (
+    "array<struct<item_id: bigint, distance: bigint, start: bigint, end: bigint,"
+    " short: boolean, decisive: boolean>>"
+)
 
 
 @dataclass(frozen=True)
@@ -31,8 +37,8 @@ class Matching:
     """When an item counts as present. Words are runs of letters and digits, in any case.
 
     Up to `error_percent` of an item's words, rounded down, may be replaced, left out or added. An
-    item of under `min_words` words would turn up by chance, so it matches only a text that has just
-    those words. An item of over `max_words` is cut into equal sections, any of which may match.
+    item of under `min_words` words is short, and must occur exactly. An item of over `max_words` is
+    cut into equal sections, any of which may match.
     """
 
     error_percent: int = 20
@@ -47,6 +53,14 @@ class Matching:
         """The number of edits allowed for an item of that many words."""
         return words * self.error_percent // 100 if words >= self.min_words else 0
 
+    def is_decisive(self, words: int, text_words: int) -> bool:
+        """Whether a match of an item of that many words is beyond chance.
+
+        A short item must be the whole text, or have as many words as the match of an item of
+        `min_words` must leave intact: seven by default.
+        """
+        return words == text_words or words >= self.min_words - self.budget(self.min_words)
+
 
 def find_benchmark_items(
     documents: DataFrame,
@@ -62,6 +76,9 @@ def find_benchmark_items(
     same matches. Long texts are searched whole. An empty table gives no rows, and input columns
     named like the results are replaced.
 
+    Matches of short items are marked `short`. A text is contaminated if a match is `decisive`,
+    which all others are; see `Matching.is_decisive`.
+
     The benchmark is broadcast in parts of at most `index_chars` characters (or one item), with a
     pass over the documents for each part. The documents are never shuffled.
     """
@@ -76,7 +93,7 @@ def find_benchmark_items(
         "matches",
         lambda match, at: (at == 0) | ~match.item_id.eqNullSafe(F.get("matches", at - 1).item_id),
     )
-    return unpacked(rows, contaminated=F.size("matches") > 0, matches=best)
+    return unpacked(rows, contaminated=F.exists("matches", lambda x: x.decisive), matches=best)
 
 
 def closest_end(pattern: Sequence[int], text: Iterable[int]) -> tuple[int, int]:
@@ -141,7 +158,9 @@ class ItemIndex:
                 close = self._verify(pattern.tolist(), words.hashes[own], sorted(positions))
                 if best := min(close, default=None):
                     distance, first, last = best
-                    matches[text].append((item_id, distance, starts[first], ends[last]))
+                    short = len(pattern) < self._matching.min_words
+                    marks = (short, self._matching.is_decisive(len(pattern), len(starts)))
+                    matches[text].append((item_id, distance, starts[first], ends[last], *marks))
         return pa.array(matches, pa.list_(_MATCH))
 
     def _cut(self, words: Words, ids: Iterator[int | None]) -> dict[int, list[tuple]]:
@@ -171,8 +190,6 @@ class ItemIndex:
         self, pattern: list[int], text: np.ndarray, positions: list[int]
     ) -> Iterator[tuple[int, int, int]]:
         """The distance, first word and last word of close passages near the positions."""
-        if len(pattern) < self._matching.min_words and len(text) != len(pattern):
-            return
         budget = self._matching.budget(len(pattern))
         for low, high in _windows(positions, budget, len(pattern) + budget):
             window = text[low:high].tolist()

@@ -74,8 +74,19 @@ def test_a_match_is_located_whatever_its_case_and_punctuation(spark):
     passage = "WHAT is\nthe capital -- of the new kingdom, by the sea"
     text = f"😀 Quiz: {passage}!! Answers below."
     row = find_benchmark_items(table(spark, [(1, text)]), table(spark, [(7, item)], ITEMS)).first()
-    ((item_id, distance, start, end),) = row.matches
-    assert (item_id, distance, text[start:end]) == (7, 1, passage)
+    ((item_id, distance, start, end, short, decisive),) = row.matches
+    assert (item_id, distance, text[start:end], short, decisive) == (7, 1, passage, False, True)
+
+
+def test_short_items_are_reported_inside_longer_texts(spark):
+    # The questions are made up for the test.
+    seven, three = "which river runs through the old kingdom", "name the king"
+    texts = [f"Quiz: {seven}? Go on.", f"Now {three} twice", three, seven.replace("old", "new")]
+    benchmark = table(spark, [(7, seven), (3, three)], ITEMS)
+    rows = sorted(find_benchmark_items(table(spark, enumerate(texts)), benchmark).collect())
+    found = [[(x.text[m.start : m.end], m.short) for m in x.matches] for x in rows]
+    assert found == [[(seven, True)], [(three, True)], [(three, True)], []]
+    assert [row.contaminated for row in rows] == [True, False, True, False]
 
 
 def test_odd_rows_on_both_sides(spark, odd_documents):
@@ -84,7 +95,7 @@ def test_odd_rows_on_both_sides(spark, odd_documents):
     items += [(None, SHORT_TEXT), (7, SHORT_TEXT), (7, SHORT_TEXT)]
     found = find_benchmark_items(odd_documents, table(spark, items, ITEMS))
     assert_columns_kept(found, "contaminated", "matches")
-    expected = {"12 + 34 = 46!": [5], LONG_TEXT: [6], SHORT_TEXT: [None, 7]}
+    expected = {"12 + 34 = 46!": [5], LONG_TEXT: [6], SHORT_TEXT: [None, 4, 7]}
     rows = found.collect()
     assert len(rows) == len(ODD_ROWS)
     for row in rows:
