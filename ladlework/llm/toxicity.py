@@ -84,10 +84,11 @@ def score_toxicity(
     """Add `score` (the chance of being toxic), `predicted` (1 from `threshold` up) and `passages`.
 
     `passages` lists each passage whose `p_value` is at most `significance`, with its `log_odds` and
-    the code points from `start` up to `end`, counted from 0. A word repeated within 50 words counts
-    only the first time. Null and empty texts have no passage and the lowest score, which is below
-    one half. Long texts are scanned whole, copies agree, and nothing is shuffled. An empty table
-    gives no rows, and input columns named like the results are replaced.
+    the code points from `start` up to `end`, counted from 0. Within 50 words of a use that counts
+    in full, the same word counts a half, a third and so on; after those it counts in full again.
+    Null and empty texts have no passage and the lowest score, which is below one half. Long texts
+    are scanned whole, copies agree, and nothing is shuffled. An empty table gives no rows, and
+    input columns named like the results are replaced.
     """
     scans = _with_passages(packed(documents, text=F.col("text")), model.word_scores)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(model.chance)))
@@ -111,10 +112,7 @@ def find_passages(word_scores: np.ndarray, block: TextBlock) -> pa.Array:
     entries = _entries(words)
     scores = word_scores.take(entries).astype(np.float64)
     rising = np.flatnonzero(scores > 0)
-    by_word = rising[np.argsort(entries[rising], kind="stable")]
-    earlier, later = by_word[:-1], by_word[1:]
-    nearby = (later - earlier <= _ECHO_WORDS) & (words.owners[earlier] == words.owners[later])
-    scores[later[nearby & (entries[earlier] == entries[later])]] = -_TOLL
+    scores[rising] /= _echo_ranks(rising, words.owners[rising] << VOCABULARY_BITS | entries[rising])
 
     passages = [[] for _ in block.texts]
     for text in np.unique(words.owners[rising]):
@@ -131,6 +129,18 @@ def find_passages(word_scores: np.ndarray, block: TextBlock) -> pa.Array:
     return structs(words=np.diff(words.offsets), passages=pa.array(passages, pa.list_(_PASSAGE)))
 
 
+def _echo_ranks(positions: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Number each key's uses from 1, starting anew beyond `_ECHO_WORDS` from the last number 1."""
+    order = np.argsort(keys, kind="stable")
+    ranks = np.ones(len(keys), np.int64)
+    at = positions[order]
+    for use in 1 + np.flatnonzero((np.diff(keys[order]) == 0) & (np.diff(at) <= _ECHO_WORDS)):
+        earlier = ranks[order[use - 1]]
+        if at[use] - at[use - earlier] <= _ECHO_WORDS:
+            ranks[order[use]] = earlier + 1
+    return ranks
+
+
 def _with_passages(rows: DataFrame, word_scores: np.ndarray) -> DataFrame:
     scan = per_text(rows.sparkSession, functools.partial(find_passages, word_scores), _SCAN)
     return with_fields(rows, scan("text"))

@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ladlework.llm.blocks import TextBlock
 from ladlework.llm.segments import maximal_segments
-from ladlework.llm.toxicity import fit_toxicity_model, score_toxicity
+from ladlework.llm.toxicity import find_passages, fit_toxicity_model, score_toxicity
 from tests.llm.samples import (
     INSULTS,
     LONG_TEXT,
@@ -82,6 +83,21 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     assert row.passages[0].p_value < row.passages[1].p_value <= 0.05
 
 
+def test_an_insult_repeated_through_a_long_text_keeps_counting(spark, model, draw):
+    stretches = [prose(draw, 39) for _ in range(50)]
+    texts = [f"{INSULTS[0]} {' '.join(stretches)}", f" {INSULTS[0]} ".join(stretches)]
+    once, often = sorted(score_toxicity(table(spark, enumerate(texts)), model).collect())
+    assert often.passages[-1].end > 0.9 * len(often.text)
+    assert often.predicted == 1 and often.score > once.score
+
+
+def test_close_repeats_add_less_and_less(model):
+    block = TextBlock([" ".join(INSULTS[:1] * uses) for uses in (1, 2, 3)])
+    scans = find_passages(model.word_scores, block).to_pylist()
+    odds = [scan["passages"][0]["log_odds"] for scan in scans]
+    assert np.diff(odds) == pytest.approx([odds[0] / 2, odds[0] / 3])
+
+
 def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert score_toxicity(table(spark, [(1, " ".join(MUCH_COPIED))]), model).first().predicted == 0
 
