@@ -5,6 +5,7 @@ intact. Exact hits of pieces are cheap to find, and only the words around a hit
 with the item, by Myers's bit-parallel edit distance.
 """
 
+import functools
 import itertools
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,16 +13,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladlework.llm.blocks import TextBlock, Words, blocks_of
 from ladlework.llm.columns import packed, unpacked, with_fields
-from ladlework.llm.workers import per_text, readable
+from ladlework.llm.workers import lists, per_text, readable, structs
+from ladlework.operators.joins import balanced_join, selective_join, spread
 from ladlework.sources.scratch import materialize
 
 _SIEVE_BITS = 23
 _ITEM_OVERHEAD_CHARS = 32
+_SECTIONS_PER_CHECK = 256
+_RUNS = "array<struct<piece: bigint, position: bigint>>"
+_SECTIONS = f"array<struct<pattern: binary, pieces: {_RUNS}>>"
 _MATCH = pa.struct(
     [(name, pa.int64()) for name in ("item_id", "distance", "start", "end")]
     + [(name, pa.bool_()) for name in ("short", "decisive")]
@@ -79,16 +84,20 @@ def find_benchmark_items(
     Matches of short items are marked `short`. A text is contaminated if a match is `decisive`,
     which all others are; see `Matching.is_decisive`.
 
-    The benchmark is broadcast in parts of at most `index_chars` characters (or one item), with a
-    pass over the documents for each part. The documents are never shuffled.
+    A benchmark of at most `index_chars` characters is broadcast, and the documents are not
+    shuffled. A larger one stays on the executors, where its pieces are joined to the documents.
     """
-    rows = packed(documents, matches=F.array().cast(_MATCHES))
-    for number, items in enumerate(_parts(benchmark, index_chars)):
-        if number:
-            rows = materialize(rows)
-        search = per_text(documents.sparkSession, ItemIndex(items, matching).search, _MATCHES)
-        found = F.concat("matches", search("row.text"))
-        rows = with_fields(rows, F.struct(F.array_sort(found).alias("matches")))
+    items = benchmark.select(F.col("item_id").cast("bigint"), readable("text").alias("text"))
+    items = materialize(items.dropna(subset="text").distinct())
+    if (items.agg(F.sum(F.length("text") + _ITEM_OVERHEAD_CHARS)).first()[0] or 0) <= index_chars:
+        index = ItemIndex(items.collect(), matching)
+        rows = packed(documents)
+        found = per_text(documents.sparkSession, index.search, _MATCHES)("row.text")
+    else:
+        joined = _joined_matches(documents, items, matching)
+        rows = balanced_join(packed(documents, digest=_digest()), joined, ["digest"], "left")
+        found = F.coalesce("found", F.array().cast(_MATCHES))
+    rows = with_fields(rows, F.struct(F.array_sort(found).alias("matches")))
     best = F.filter(
         "matches",
         lambda match, at: (at == 0) | ~match.item_id.eqNullSafe(F.get("matches", at - 1).item_id),
@@ -153,23 +162,16 @@ class ItemIndex:
             for position, pieces in hits:
                 for section, lead in pieces.tolist():
                     alignments[section].add(position - own.start - lead)
-            for section, positions in alignments.items():
-                item_id, pattern = self._sections[section]
-                close = self._verify(pattern.tolist(), words.hashes[own], sorted(positions))
-                if best := min(close, default=None):
-                    distance, first, last = best
-                    short = len(pattern) < self._matching.min_words
-                    marks = (short, self._matching.is_decisive(len(pattern), len(starts)))
-                    matches[text].append((item_id, distance, starts[first], ends[last], *marks))
+            candidates = [(*self._sections[section], at) for section, at in alignments.items()]
+            matches[text] = _matches(self._matching, candidates, words.hashes[own], starts, ends)
         return pa.array(matches, pa.list_(_MATCH))
 
     def _cut(self, words: Words, ids: Iterator[int | None]) -> dict[int, list[tuple]]:
         """Keep the items' sections. Returns by length each piece's start, section and lead-in."""
         pieces = defaultdict(list)
         for (first, end), item_id in zip(itertools.pairwise(words.offsets.tolist()), ids):
-            sections = -((first - end) // self._matching.max_words)
-            for low, high in _equal_parts(first, end, sections):
-                for start, stop in _equal_parts(low, high, self._matching.budget(high - low) + 1):
+            for low, high, bounds in _sections_of(self._matching, first, end):
+                for start, stop in bounds:
                     pieces[stop - start].append((start, len(self._sections), start - low))
                 self._sections.append((item_id, words.hashes[low:high]))
         return pieces
@@ -186,31 +188,115 @@ class ItemIndex:
                 hits[text].append((position, pieces[first:end]))
         return hits
 
-    def _verify(
-        self, pattern: list[int], text: np.ndarray, positions: list[int]
-    ) -> Iterator[tuple[int, int, int]]:
-        """The distance, first word and last word of close passages near the positions."""
-        budget = self._matching.budget(len(pattern))
-        for low, high in _windows(positions, budget, len(pattern) + budget):
-            window = text[low:high].tolist()
-            distance, end = closest_end(pattern, window)
-            if distance <= budget:
-                _, length = closest_end(pattern[::-1], reversed(window[:end]))
-                yield distance, low + end - length, low + end - 1
 
+def _joined_matches(documents: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The matches `found` in each distinct text that has any, by the text's `digest`."""
+    spark = documents.sparkSession
+    cut = per_text(spark, functools.partial(_cut_items, matching), _SECTIONS)
+    sections = materialize(
+        spread(items, "item_id", "text")
+        .select("item_id", F.inline(cut("text")))
+        .withColumn("section", F.monotonically_increasing_id())
+    )
+    pieces = sections.select("section", F.inline("pieces")).withColumnRenamed("position", "lead")
+    sizes = sections.select((F.length("pattern") / 8).cast("int")).distinct().collect()
+    cuts = (_equal_parts(0, size, matching.budget(size) + 1) for (size,) in sizes)
+    lengths = sorted({stop - start for bounds in cuts for start, stop in bounds})
+    runs = per_text(spark, functools.partial(_runs, lengths), _RUNS)
+    texts = materialize(
+        documents.select(_digest(), readable("text").alias("text")).dropna().distinct()
+    )
+    hits = (
+        selective_join(texts.select("digest", F.inline(runs("text"))), pieces, ["piece"])
+        .groupBy("digest", "section")
+        .agg(F.collect_set(F.col("position") - F.col("lead")).alias("positions"))
+    )
+    number = F.row_number().over(Window.partitionBy("digest").orderBy("section"))
+    hits = materialize(hits.withColumn("batch", F.floor(number / _SECTIONS_PER_CHECK)))
+
+    @F.udf(_MATCHES, useArrow=False)
+    def verified(text, candidates):
+        words = TextBlock([text]).words()
+        decoded = [(key, np.frombuffer(pattern, np.uint64), at) for key, pattern, at in candidates]
+        return _matches(matching, decoded, words.hashes, words.starts, words.ends)
+
+    return materialize(
+        balanced_join(hits, sections.drop("pieces"), ["section"])
+        .groupBy("digest", "batch")
+        .agg(F.collect_list(F.struct("item_id", "pattern", "positions")).alias("candidates"))
+        .join(texts.hint("merge"), "digest")
+        .select("digest", F.explode(verified("text", "candidates")).alias("match"))
+        .groupBy("digest")
+        .agg(F.collect_list("match").alias("found"))
+    )
 
-def _parts(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    items = benchmark.select(F.col("item_id").cast("bigint"), readable("text").alias("text"))
-    part, size = [], 0
-    for item_id, text in materialize(items.dropna(subset="text").distinct()).toLocalIterator():
-        cost = len(text) + _ITEM_OVERHEAD_CHARS
-        if part and size + cost > max_chars:
-            yield part
-            part, size = [], 0
-        part.append((item_id, text))
-        size += cost
-    if part:
-        yield part
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(readable("text"), 256)).alias("digest")
+
+
+def _cut_items(matching: Matching, block: TextBlock) -> pa.Array:
+    """Each item's sections: their words' hashes as bytes, and each piece's hash and position."""
+    words = block.words()
+    hashes = functools.cache(lambda length: words.run_hashes(length).view(np.int64))
+    sections = [
+        [
+            (words.hashes[low:high].tobytes(), [(hashes(b - a)[a], a - low) for a, b in bounds])
+            for low, high, bounds in _sections_of(matching, first, end)
+        ]
+        for first, end in itertools.pairwise(words.offsets.tolist())
+    ]
+    pieces = pa.list_(pa.struct([("piece", pa.int64()), ("position", pa.int64())]))
+    return pa.array(sections, pa.list_(pa.struct([("pattern", pa.binary()), ("pieces", pieces)])))
+
+
+def _runs(lengths: Sequence[int], block: TextBlock) -> pa.Array:
+    """For each text, the hash and position of every run of words that has one of these lengths."""
+    words = block.words()
+    hashes = np.empty((len(words.hashes), len(lengths)), np.uint64)
+    for column, length in enumerate(lengths):
+        hashes[:, column] = words.run_hashes(length)
+    at, columns = np.nonzero(words.remaining[:, None] >= np.array(lengths))
+    positions = at - words.offsets[words.owners[at]]
+    found = structs(piece=hashes[at, columns].view(np.int64), position=positions)
+    return lists(np.searchsorted(at, words.offsets), found)
+
+
+def _matches(
+    matching: Matching,
+    candidates: Iterable[tuple[int | None, np.ndarray, Iterable[int]]],
+    text: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+) -> list[tuple]:
+    """The best match of each candidate: an item id, a section's words and where they may begin."""
+    matches = []
+    for item_id, pattern, positions in candidates:
+        size = len(pattern)
+        close = _verify(pattern.tolist(), text, sorted(positions), matching.budget(size))
+        if best := min(close, default=None):
+            distance, first, last = best
+            marks = (size < matching.min_words, matching.is_decisive(size, len(text)))
+            matches.append((item_id, distance, int(starts[first]), int(ends[last]), *marks))
+    return matches
+
+
+def _verify(
+    pattern: list[int], text: np.ndarray, positions: list[int], budget: int
+) -> Iterator[tuple[int, int, int]]:
+    """The distance, first word and last word of close passages near the positions."""
+    for low, high in _windows(positions, budget, len(pattern) + budget):
+        window = text[low:high].tolist()
+        distance, end = closest_end(pattern, window)
+        if distance <= budget:
+            _, length = closest_end(pattern[::-1], reversed(window[:end]))
+            yield distance, low + end - length, low + end - 1
+
+
+def _sections_of(matching: Matching, first: int, end: int) -> Iterator[tuple[int, int, Iterator]]:
+    """The bounds of each section of an item's words, and those of its pieces."""
+    for low, high in _equal_parts(first, end, -((first - end) // matching.max_words)):
+        yield low, high, _equal_parts(low, high, matching.budget(high - low) + 1)
 
 
 def _equal_parts(start: int, end: int, parts: int) -> Iterator[tuple[int, int]]:

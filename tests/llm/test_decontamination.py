@@ -102,6 +102,21 @@ def test_odd_rows_on_both_sides(spark, odd_documents):
         assert [match.item_id for match in row.matches] == expected.get(row.text, [])
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_large_benchmark_gives_the_same_matches_unindexed(spark, odd_documents, monkeypatch):
+    items = [(1, None), (2, "?!"), (3, "12 34"), (4, LONG_TEXT), (None, SHORT_TEXT)]
+    benchmark = table(spark, items + [(key, SHORT_TEXT) for key in range(10, 310)], ITEMS)
+
+    def results(**options):
+        found = find_benchmark_items(odd_documents, benchmark, **options)
+        return sorted(found.collect(), key=str)
+
+    expected = results()
+    monkeypatch.delattr("ladlework.llm.decontamination.ItemIndex")
+    assert results(index_chars=30_000) == expected
+    assert max(len(row.matches) for row in expected) == 301
+
+
 def test_empty_tables(spark, odd_documents, no_documents):
     found = find_benchmark_items(odd_documents, table(spark, [], ITEMS))
     assert [row.contaminated for row in found.collect()] == [False] * len(ODD_ROWS)
