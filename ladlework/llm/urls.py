@@ -1,6 +1,7 @@
 """Allowing or blocking URLs by a written list, and by association rules mined from labels."""
 
 import functools
+import itertools
 import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -54,15 +55,16 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.9,
     min_urls: int = 3,
-    max_tokens: int = 3,
+    max_tokens: int | None = None,
 ) -> DataFrame:
     """Rules (`tokens`, `verdict`, `support`, `confidence`, `key`) from rows of `url` and `verdict`.
 
-    The sets of up to `max_tokens` tokens that are frequent with a verdict are proposed from whole
-    URLs: by FP-growth, and level by level for URLs with many frequent tokens. Each is then counted
-    against all the rows. A rule stays if the rows that bear it out are at least `min_urls`, the
-    share `min_support` of all, and the share `min_confidence` of those it fits, and if no subset of
-    its tokens is as confident. `key` is its rarest token, under which it is indexed.
+    The sets of tokens that are frequent with a verdict are proposed from whole URLs: by FP-growth,
+    and level by level for URLs with many frequent tokens. They are of any size unless `max_tokens`
+    is given. Each is then counted against all the rows. A rule stays if the rows that bear it out
+    are at least `min_urls`, the share `min_support` of all, and the share `min_confidence` of those
+    it fits, and if no subset of its tokens is as confident. `key` is its rarest token, under which
+    it is indexed.
 
     Repeated rows all count. Rows with no token, or whose verdict is not allow or block, do not.
     """
@@ -144,7 +146,7 @@ def _host() -> Column:
     return F.translate(_part(1), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _proposals(examples: DataFrame, needed: float, max_tokens: int) -> DataFrame:
+def _proposals(examples: DataFrame, needed: float, max_tokens: int | None) -> DataFrame:
     """The `tokens` that come with a `verdict` in at least `needed` examples, and their `key`.
 
     A URL's basket holds all its frequent tokens. A frequent set either lies in some wide basket, or
@@ -162,9 +164,11 @@ def _proposals(examples: DataFrame, needed: float, max_tokens: int) -> DataFrame
     )
     found = functools.reduce(
         DataFrame.unionByName,
-        _sets_by_level(baskets, needed, max_tokens),
+        itertools.islice(_sets_by_level(baskets, needed), max_tokens),
         _sets_by_growth(baskets.where(~F.col("wide")), needed),
-    ).where(F.size("tokens") <= max_tokens)
+    )
+    if max_tokens is not None:
+        found = found.where(F.size("tokens") <= max_tokens)
     keyed = materialize(found).withColumn("key", F.explode("tokens"))
     return materialize(
         balanced_join(keyed, rarity, ["key"])
@@ -190,7 +194,7 @@ def _sets_by_growth(baskets: DataFrame, needed: float) -> DataFrame:
     ).where((F.size("tokens") > 0) & F.col("verdict").isNotNull())
 
 
-def _sets_by_level(baskets: DataFrame, needed: float, max_tokens: int) -> Iterator[DataFrame]:
+def _sets_by_level(baskets: DataFrame, needed: float) -> Iterator[DataFrame]:
     """By size, the `tokens` of wide baskets that come with a `verdict` in `needed` of all baskets.
 
     A set is not grown if its URLs all have one verdict, and is dropped if it fits the same URLs as
@@ -209,7 +213,7 @@ def _sets_by_level(baskets: DataFrame, needed: float, max_tokens: int) -> Iterat
         *[(F.col("label") == name).cast("int").alias(name) for name in (ALLOW, BLOCK)],
     )
     undecided = None
-    for size in range(1, max_tokens + 1):
+    for size in itertools.count(1):
         # Baskets that agree in all that is still to be chosen from go on as one.
         merged = materialize(grown.groupBy("tokens", "items").agg(*totals))
         extended = (

@@ -121,6 +121,14 @@ def test_tokens_far_apart_decide_together(spark):
     assert_same_rows(urls.filter_urls(pages, [], mined).select("url", "verdict"), cases)
 
 
+@pytest.mark.parametrize("start", ["http://a", "http://a/b/c/d/e/f/g/h"], ids=["narrow", "wide"])
+def test_a_verdict_that_needs_four_tokens_gets_its_rule(spark, start):
+    choices = itertools.product("sw", "tx", "uy", "vz")
+    rows = [(f"{start}?{'&'.join(x)}", "allow" if at else "block") for at, x in enumerate(choices)]
+    blocking = urls.mine_rules(table(spark, rows * 3, LABELLED)).where("verdict = 'block'")
+    assert [rule.tokens for rule in blocking.collect()] == [[f"query:{x}" for x in "stuv"]]
+
+
 def test_empty_table(spark):
     nothing = table(spark, [], LABELLED)
     assert urls.filter_urls(nothing, [], urls.mine_rules(nothing)).collect() == []
