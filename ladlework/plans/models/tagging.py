@@ -1,20 +1,28 @@
 """Tags for a recipe, predicted from the words in its ingredients."""
 
+import functools
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.functions.numbers import from_billionths, to_billionths
 from ladlework.functions.text import label_set
-from ladlework.operators.joins import balanced_join, lookup_join, spread
+from ladlework.operators.joins import balanced_join, lookup_join
 from ladlework.operators.ranking import top_n
 from ladlework.plans.menu.catalog import recipe_labels
 from ladlework.plans.models.training import Metrics, report_metrics
+from ladlework.session import task_count
 from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
 
 FOLDS = 5
 # A word's effect is damped as if it were also in this many average recipes.
 _DAMPING = 10
+# One block of recipes is scored against one band of tags within a task.
+_RECIPES_PER_BLOCK = 20_000
+_TAGS_PER_BAND = 64
+_FIRST_BANDS, _WIDENING = 2, 8
 
 
 def suggest_tags(recipes: DataFrame, n: int = 3) -> DataFrame:
@@ -23,6 +31,9 @@ def suggest_tags(recipes: DataFrame, n: int = 3) -> DataFrame:
     A tag's score is the share of tagged recipes that carry it, plus the amount by which each of
     the recipe's ingredient words raises that share. Recipes are split into folds, and each fold
     is scored with counts from the others, so no recipe's own tags shape its suggestions.
+
+    The commonest tags are scored first, along with an upper bound for all the others. A recipe
+    for which that bound reaches the top `n` is scored again on more tags, so the result is exact.
     """
     words = F.split(F.lower(F.array_join("ingredients", " ")), r"\s+")
     catalog = materialize(
@@ -35,19 +46,17 @@ def suggest_tags(recipes: DataFrame, n: int = 3) -> DataFrame:
     )
     shares, effects = _train(catalog)
 
-    scorable = spread(catalog.where(F.col("words").isNotNull()).drop("tags"), "recipe_id")
-    from_words = balanced_join(_each(scorable, "words", "word"), effects, ["fold", "word"])
-    commonest = top_n(shares, ["fold"], [F.desc("share"), "tag"], n)
-    by_default = lookup_join(scorable, commonest.withColumn("effect", F.lit(0)), ["fold"])
-    columns = ["recipe_id", "tag", "share", "effect"]
-    scores = (
-        from_words.select(*columns)
-        .union(by_default.select(*columns))
-        .groupBy("recipe_id", "tag")
-        .agg((F.max("share") + from_billionths(F.sum("effect"))).alias("score"))
-    )
-    ranked = top_n(scores, ["recipe_id"], [F.desc("score"), "tag"], n, "tag_rank")
-    return ranked.select("recipe_id", "tag_rank", "tag", "score")
+    pending = catalog.where(F.col("words").isNotNull()).drop("tags")
+    settled, bands = [], _FIRST_BANDS
+    while True:
+        ranked = materialize(_best_tags(pending, shares, effects, bands, n))
+        in_doubt = ranked.where(F.col("tag").isNull()).select(F.col("recipe_id").alias("doubted"))
+        if in_doubt.isEmpty():
+            return functools.reduce(DataFrame.union, settled, ranked)
+        is_doubted = F.col("recipe_id").eqNullSafe(F.col("doubted"))
+        settled.append(ranked.join(in_doubt, is_doubted, "left_anti"))
+        pending = materialize(pending.join(in_doubt, is_doubted, "left_semi"))
+        bands *= _WIDENING
 
 
 def suggestion_hits(suggestions: DataFrame, recipes: DataFrame, n: int = 3) -> Metrics:
@@ -90,11 +99,79 @@ def _train(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(_count_in_other_folds(with_word, ["word"], "with_word"), ["fold", "word"])
         .join(shares, ["fold", "tag"])
         .where(effect > 0)
-        .select("fold", "word", "tag", "share", to_billionths(effect).alias("effect"))
+        .select("fold", "word", "tag", to_billionths(effect).alias("effect"))
     )
     return shares, effects
 
 
+def _best_tags(
+    recipes: DataFrame, shares: DataFrame, effects: DataFrame, bands: int, n: int
+) -> DataFrame:
+    """Each recipe's `n` best among the commonest tags, which fill the slots of `bands` bands.
+
+    The last slot holds a null tag that stands for all remaining ones. It has their highest share
+    and each word's highest effect on them, and wins ties, so none of them can outrank it.
+    """
+    last_slot = bands * _TAGS_PER_BAND - 1
+    slot = F.coalesce("slot", F.lit(last_slot))
+    band = F.floor(slot / _TAGS_PER_BAND).alias("band")
+    slots = materialize(
+        top_n(shares, ["fold"], [F.desc("share"), "tag"], last_slot + 1)
+        .withColumn("slot", F.col("rank") - 1)
+        .select("fold", "slot", F.when(slot < last_slot, F.col("tag")).alias("tag"), "share")
+    )
+    highest = [F.max(F.when(F.col("at") == at, F.col("effect"))) for at in range(_TAGS_PER_BAND)]
+    word_bands = (
+        balanced_join(effects, slots, ["fold", "tag"], "left")
+        .withColumn("at", slot % _TAGS_PER_BAND)
+        .groupBy("fold", "word", band)
+        .agg(F.array(*highest).alias("effects"))
+    )
+    tag_bands = slots.groupBy("fold", band).agg(
+        F.sort_array(F.collect_list(F.struct("slot", "tag", "share"))).alias("tags")
+    )
+
+    def scored(entry: Column, at: Column) -> Column:
+        score = entry["share"] + from_billionths(F.coalesce(F.get("effects", at), F.lit(0)))
+        return F.struct((-score).alias("negated"), entry["tag"].alias("tag"))
+
+    best_of_bands = (
+        lookup_join(_summed_effects(recipes, word_bands, bands), tag_bands, ["fold", "band"])
+        .select("recipe_id", F.inline(F.slice(F.sort_array(F.transform("tags", scored)), 1, n)))
+        .withColumn("score", -F.col("negated"))
+    )
+    order = [F.desc("score"), F.asc_nulls_first("tag")]
+    ranked = top_n(best_of_bands, ["recipe_id"], order, n, "tag_rank")
+    return ranked.select("recipe_id", "tag_rank", "tag", "score")
+
+
+def _summed_effects(recipes: DataFrame, word_bands: DataFrame, bands: int) -> DataFrame:
+    """The `effects` of each recipe's words added up, in the first `band` and any other they touch.
+
+    A word's effects travel once to each block of recipes, not once per recipe. They are added up
+    in the block's task, so the combinations of recipe, word and tag are never shuffled.
+    """
+    blocks = math.ceil(recipes.count() / (FOLDS * _RECIPES_PER_BLOCK)) or 1
+    tasks = max(task_count(recipes.sparkSession), blocks * bands)
+    # The null word matches nothing, which gives every recipe the band of the commonest tags.
+    words = F.array_append("words", F.lit(None).cast("string"))
+    sums = [F.sum(F.get("effects", at)) for at in range(_TAGS_PER_BAND)]
+    return (
+        recipes.withColumn("block", F.pmod(F.xxhash64("recipe_id"), F.lit(blocks)))
+        .repartition(tasks, "fold", "block")
+        .withColumn("word", F.explode(words))
+        .groupBy("fold", "block", "word")
+        .agg(F.collect_list(F.struct("recipe_id")).alias("recipes"))
+        # Mostly empty bands compress so well that Spark would take them for small enough to copy.
+        .join(word_bands.hint("merge"), ["fold", "word"], "left")
+        .withColumn("band", F.zeroifnull("band"))
+        .repartition(tasks, "fold", "block", "band")
+        .select("fold", "block", "band", "effects", F.inline("recipes"))
+        .groupBy("fold", "block", "band", "recipe_id")
+        .agg(F.array(*sums).alias("effects"))
+    )
+
+
 def _count_in_other_folds(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Count once per fold, and credit each count to all the other folds."""
     return (

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -20,7 +20,7 @@ from ladlework.plans.models.training import CUTOFF, is_before
 from ladlework.sources.tables import SCHEMAS, Tables
 from tests.support.brute_force import area_under_roc, sets_by_key
 from tests.support.compare import assert_same_rows, read_metrics, rows_of, sql_rows
-from tests.support.plans import only_scalable_steps
+from tests.support.plans import only_scalable_steps, recorded_rows
 from tests.support.tables import awkward_tables, write_tables
 
 
@@ -139,6 +139,44 @@ def test_own_tags_do_not_shape_suggestions(spark, awkward_dir):
     assert_same_rows(suggest_tags(recipes.withColumn("tag_list", retagged)).where(chosen), before)
 
 
+def random_recipes(spark, count, words, tags):
+    draw = random.Random(0)
+
+    def some(prefix, choices):
+        return [f"{prefix}{number}" for number in draw.sample(range(choices), 6)]
+
+    rows = [(f"r{key}", None, some("w", words), some("t", tags)) for key in range(count)]
+    rows.append(("unheard of", None, ["quince"], None))
+    return spark.createDataFrame(rows, SCHEMAS["recipe"])
+
+
+def test_tag_suggestions_equal_those_from_scoring_every_tag(spark):
+    recipes = random_recipes(spark, 300, words=80, tags=200)
+    rows = recipes.withColumn("fold", F.pmod(F.hash("recipe_id"), F.lit(FOLDS))).collect()
+    expected = []
+    for recipe in rows:
+        training = [row for row in rows if row.fold != recipe.fold and row.tag_list]
+        carried = Counter(tag for row in training for tag in row.tag_list)
+        shares = {tag: count / len(training) for tag, count in carried.items()}
+        raised = Counter()
+        for word in recipe.ingredients:
+            with_word = [row for row in training if word in row.ingredients]
+            for tag, both in Counter(tag for row in with_word for tag in row.tag_list).items():
+                effect = (both - len(with_word) * shares[tag]) / (len(with_word) + 10)
+                raised[tag] += max(math.floor(effect * 1e9), 0)
+        best = sorted((-share - raised[tag] / 1e9, tag) for tag, share in shares.items())[:3]
+        for rank, (negated, tag) in enumerate(best, start=1):
+            expected.append((recipe.recipe_id, rank, tag, -negated))
+    assert_same_rows(suggest_tags(recipes), expected)
+
+
+def test_tag_suggestions_shuffle_no_row_per_recipe_and_tag(spark):
+    count, tags = 4000, 100
+    with recorded_rows(spark) as rows:
+        assert suggest_tags(random_recipes(spark, count, 20, tags)).count() == 3 * (count + 1)
+    assert rows["shuffled"] < count * tags / 2
+
+
 def session_outcomes(folder):
     return sql_rows(
         folder,
