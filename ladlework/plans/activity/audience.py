@@ -1,5 +1,7 @@
 """How many people use the site, and whether they come back. All counts are exact."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from ladlework.functions.times import week_start
 from ladlework.operators.ranking import first_per_group
 from ladlework.operators.sequence import trailing_distinct_counts
 from ladlework.plans.activity.events import event_day, timed_user_rows, with_fields
+from ladlework.session import task_count
+from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
 
 _ACTIVE_WINDOWS = {"users_1d": 1, "users_7d": 7, "users_28d": 28}
@@ -20,6 +24,9 @@ _SUBTOTALS = [
     *[(order, length) for order in (_BY_DEVICE, _BY_EVENT) for length in (1, 2)],
 ]
 _CUBE_COUNTS = {"event_count": "event_id", "session_count": "session_id", "user_count": "user_id"}
+_CUBE_ROWS_PER_TASK = 250_000
+# Runs of rows reach tasks by a hash, so they must be short enough for many to meet in one.
+_RUNS_PER_TASK = 16
 
 
 def active_user_counts(activity: DataFrame) -> DataFrame:
@@ -103,22 +110,36 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ids_by_cell(activity: DataFrame) -> DataFrame:
-    """Each distinct `id` in each cell of the cube, with the number of its `measure`."""
+    """Each `id` in each cell of the cube, with the number of its `measure`, partitioned by both.
+
+    The number of tasks follows the number of rows, so what one task holds does not grow with the
+    log. Repeats are removed within runs of neighbouring rows, which is enough to thin out a busy
+    id; those that remain are never the first of their cell.
+    """
     timed = activity.where(F.col("event_timestamp").isNotNull())
+    parsed = materialize(
+        with_fields(timed, "event_name", "device").select(
+            week_start("event_timestamp").alias("week_start"),
+            F.coalesce("device", F.lit("unknown")).alias("device"),
+            F.coalesce("event_name", F.lit("unknown")).alias("event_name"),
+            *_CUBE_COUNTS.values(),
+        )
+    )
+    rows = parsed.count()
+    tasks = max(task_count(activity.sparkSession), math.ceil(rows / _CUBE_ROWS_PER_TASK))
+    run_length = rows // (tasks * _RUNS_PER_TASK) + 1
     ids = [
         F.struct(F.lit(measure).alias("measure"), F.col(source).cast("string").alias("id"))
         for measure, source in enumerate(_CUBE_COUNTS.values())
     ]
     return (
-        with_fields(timed, "event_name", "device")
-        .select(
-            week_start("event_timestamp").alias("week_start"),
-            F.coalesce("device", F.lit("unknown")).alias("device"),
-            F.coalesce("event_name", F.lit("unknown")).alias("event_name"),
-            F.inline(F.array(*ids)),
-        )
+        parsed.withColumn("run", F.floor(F.monotonically_increasing_id() / run_length))
+        .repartition(tasks, "run")
+        .select("run", *_CUBE_DIMENSIONS, F.inline(F.array(*ids)))
         .where(F.col("id").isNotNull())
         .distinct()
+        .drop("run")
+        .repartition(tasks, "measure", "id")
     )
 
 

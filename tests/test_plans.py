@@ -5,6 +5,8 @@ import re
 import pytest
 
 from ladlework.plans import activity, customers, delivery, orders
+from ladlework.plans.activity import audience
+from ladlework.plans.activity.sql import TRAFFIC_CUBE
 from ladlework.plans.orders.sql import TOP_PARTS_BY_SPEND
 from ladlework.sources.tables import Tables
 from tests.support.compare import assert_matches_sql
@@ -61,3 +63,12 @@ def test_lines_are_read_once_and_filtered_before_their_shuffle(spark, sample_dir
         assert_matches_sql(result, sample_dir, TOP_PARTS_BY_SPEND)
     assert sum("lineitem" in step for step in steps) == 1
     assert rows["shuffled"] < Tables(spark, sample_dir).lineitem.count() / 4
+
+
+def test_a_longer_log_gives_the_cube_more_tasks(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(audience, "_CUBE_ROWS_PER_TASK", 1000, raising=False)
+    with recorded_steps(spark) as steps:
+        assert_matches_sql(activity.traffic_cube(spark, sample_dir), sample_dir, TRAFFIC_CUBE)
+    (tasks,) = re.findall(r"hashpartitioning\(measure#\d+, id#\d+, (\d+)\)", " ".join(steps))
+    timed = Tables(spark, sample_dir).website_activity.dropna(subset="event_timestamp")
+    assert timed.count() / int(tasks) <= 1000
