@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.operators.joins import rows_in
+from ladlework.operators.ranking import first_per_group
 from ladlework.plans.activity.engagement import (
     DAY_TOTALS,
     day_totals,
@@ -55,15 +56,18 @@ _RECIPE_DAY = ["event_day", "recipe_id"]
 
 def merge_daily_report(store: Store, activity: DataFrame) -> Changes:
     """Upsert the days that a batch of raw activity changes. Batches may come in any order."""
-    counted = store.read(COUNTED_EVENTS, days_in(activity.select(event_day())), like=activity)
+    batch_days = days_in(activity.select(event_day()))
+    counted = store.read(COUNTED_EVENTS, batch_days, like=activity)
     fresh = materialize(_uncounted_events(activity, counted))
 
-    new_parts = session_days(fresh)
-    sessions = fresh.select("session_id").distinct()
-    old_parts = rows_in(store.read(SESSION_DAY_PARTS, like=fresh), sessions, ["session_id"])
+    new_parts = materialize(session_days(fresh))
+    sessions = new_parts.select("session_id")
+    old_parts = rows_in(store.read(SESSION_DAY_PARTS, like=sessions), sessions, ["session_id"])
     viewed = fresh.where(F.col("recipe_id").isNotNull())
-    new_views = viewed.groupBy(*_RECIPE_DAY).agg(F.count("*").alias("views"))
-    challengers = _challengers(store.read(RECIPE_DAY_PARTS, like=viewed), new_views)
+    new_views = materialize(viewed.groupBy(*_RECIPE_DAY).agg(F.count("*").alias("views")))
+    on_batch_days = F.col("event_day").isin(sorted(batch_days - {None}))
+    old_views = store.read(RECIPE_DAY_PARTS, like=new_views).where(on_batch_days)
+    challengers = _challengers(old_views, new_views)
     corrections = _corrections(old_parts, new_parts)
     days = _corrected_days(store.read(DAILY_REPORT), corrections, challengers)
     return {
@@ -118,13 +122,14 @@ def _corrections(old_parts: DataFrame, new_parts: DataFrame) -> DataFrame:
 
 
 def _challengers(old_views: DataFrame, new_views: DataFrame) -> DataFrame:
-    """The day's total for each recipe that gained views. No other can overtake a day's leader."""
-    return (
+    """Each day's best total among recipes that gained views. No other can overtake its leader."""
+    totals = (
         old_views.join(new_views, _RECIPE_DAY, "left_semi")
         .unionByName(new_views)
         .groupBy("event_day", F.col("recipe_id").alias("most_popular_recipe_id"))
         .agg(F.sum("views").alias("top_views"))
     )
+    return first_per_group(totals, ["event_day"], [F.desc("top_views"), "most_popular_recipe_id"])
 
 
 def _corrected_days(stored: DataFrame, corrections: DataFrame, challengers: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ladlework.sources.scratch import materialize, scratch_folder, scratch_scope
 from ladlework.sources.store import Merge, Store
 
+# Rows mostly arrive in time order, so a period fills only a file or two. Small pieces let all cores
+# share in reading them.
+_PIECE_BYTES = 2 * 2**20
+
 
 def start_stream(
     source: DataFrame,
@@ -61,6 +65,6 @@ def _for_each(rows: DataFrame, period: Column, action: Callable[[str, DataFrame]
     # A filter on a timestamp without a zone lets Spark skip no part of a Parquet file, so the
     # delivery is split into folders in one pass, and those are removed once it is merged.
     with scratch_scope(rows.sparkSession):
-        staged = materialize(rows.withColumn("period", period), "period")
+        staged = materialize(rows.withColumn("period", period), "period", piece_bytes=_PIECE_BYTES)
         for (name,) in sorted(staged.select("period").distinct().collect()):
             action(name, staged.where(F.col("period") == name).drop("period"))

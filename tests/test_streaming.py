@@ -6,12 +6,13 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ladlework import streaming
 from ladlework.sources.store import Store
 from ladlework.sources.tables import Tables
 from ladlework.streaming import sql
-from ladlework.streaming.runner import start_stream
+from ladlework.streaming.runner import catch_up, start_stream
 from ladlework.streaming.traffic import DAILY_SESSIONS, merge_daily_sessions
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.plans import only_scalable_steps, recorded_rows
@@ -106,6 +107,25 @@ def test_more_of_an_open_week_is_taken_in(spark, tmp_path):
     assert_same_rows(reach.select("grain", "approx_sessions"), expected)
 
 
+def test_a_period_that_came_in_one_file_is_merged_by_several_tasks(spark, tmp_path):
+    delivery = spark.range(300_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS text")
+    delivery.write.parquet(str(tmp_path / "in"))
+    rows_by_task = {}
+
+    def count_rows(_, rows):
+        rows_by_task.update(rows.groupBy(F.spark_partition_id()).count().collect())
+        return {}
+
+    source = spark.readStream.schema(delivery.schema).parquet(str(tmp_path / "in"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "8")
+    try:
+        catch_up(source, count_rows, str(tmp_path / "out"), F.lit("week"))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sum(rows_by_task.values()) == 300_000
+    assert max(rows_by_task.values()) < 150_000
+
+
 def view(key):
     return event(key, f"s{key}", f"2024-01-01 {key % 24:02}:00", "x", recipe_id=f"r{key % 5000}")
 
