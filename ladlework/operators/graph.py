@@ -8,6 +8,8 @@ from ladlework.sources.scratch import materialize
 
 _LINKS_PER_ROW = 1000
 _STEPS_PER_CHECK = 8
+# Kept as one array each, which takes less room in a shuffle than an array of structs.
+_MOVE = ["target_id", "target_shares", "weight"]
 
 
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -100,18 +102,20 @@ def page_rank(
         # Any fixed jump leads to the same scores up to scale. This one keeps their sum steady,
         # which removes the slowest part of the error without a global sum in every step.
         jump = (state.total - damping * state.linked) / state.nodes
-        jumps = scores.select(
-            "id", "shares", F.col("score").alias("before"), F.lit(jump).alias("score")
+        arrivals = _follow_links(scores, moves, 0.0)
+        for _ in range(_STEPS_PER_CHECK - 1):
+            arrivals = _follow_links(arrivals, moves, jump)
+        scores = materialize(
+            scores.select("id", "shares", F.col("score").alias("before"))
+            .join(arrivals, ["id", "shares"], "left")
+            .withColumn("score", F.zeroifnull("score") + jump)
         )
-        for _ in range(_STEPS_PER_CHECK):
-            scores = _walk_one_step(scores, moves, jumps)
-        scores = materialize(scores)
 
 
 def _number_and_pack(
     nodes: DataFrame, links: DataFrame, damping: float
 ) -> tuple[DataFrame, DataFrame]:
-    """Give the nodes a numeric `id`, and pack their links into arrays of `moves`.
+    """Give the nodes a numeric `id`, and pack their links into arrays of moves.
 
     A step then joins one row per node, not one per link. A hub's links are dealt into several
     `shares`, which keeps every array short and spreads the hub over many tasks.
@@ -120,33 +124,43 @@ def _number_and_pack(
         F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / _LINKS_PER_ROW).alias("shares")
     )
     numbered = materialize(
-        nodes.join(outgoing, "node", "left").withColumn("id", F.monotonically_increasing_id())
+        nodes.join(outgoing, "node", "left").withColumns(
+            {"id": F.monotonically_increasing_id(), "shares": F.zeroifnull("shares")}
+        )
+    )
+    sources = numbered.withColumnRenamed("node", "source")
+    hubs = sources.where(F.col("shares") > 1).select("source", "shares")
+    targets = numbered.select("node", "id", "shares").toDF("target", "target_id", "target_shares")
+    share = F.pmod(F.xxhash64("target"), F.coalesce("shares", F.lit(1))).alias("share")
+    # Only hubs are looked up link by link. Other sources get their id once their links are packed.
+    packed = (
+        balanced_join(lookup_join(links, hubs, ["source"], "left"), targets, ["target"])
+        .groupBy("source", share)
+        .agg(F.collect_list(F.struct(*_MOVE)).alias("moves"))
     )
-    targets = numbered.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
-    probability = (damping * F.col("weight") / F.col("out_weight")).alias("probability")
-    from_sources = balanced_join(links, numbered.withColumnRenamed("node", "source"), ["source"])
-    moves = (
-        balanced_join(from_sources, targets, ["target"])
-        .groupBy("id", F.pmod(F.xxhash64("target"), "shares").alias("share"))
-        .agg(F.collect_list(F.struct("target_id", probability)).alias("moves"))
+    moves = packed.join(_each_share(sources).hint("merge"), ["source", "share"]).select(
+        "id",
+        "share",
+        (damping / F.col("out_weight")).alias("per_weight"),
+        *[F.col("moves")[name].alias(name) for name in _MOVE],
     )
     return numbered, materialize(moves)
 
 
-def _walk_one_step(scores: DataFrame, moves: DataFrame, jumps: DataFrame) -> DataFrame:
-    followed = (
-        scores.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .join(moves, ["id", "share"])
-        .select("score", F.inline("moves"))
-        .select("target_id", F.col("score") * F.col("probability"))
-        .toDF("id", "score")
-    )
+def _follow_links(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
+    """The `score` that arrives at nodes along links, when each holds `jump` plus its own score.
+
+    The jump is the same for all nodes, so it is added on the spot and takes no rows in a shuffle.
+    """
+    held = (F.zeroifnull("score") + jump) * F.col("per_weight")
     return (
-        jumps.unionByName(followed, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            F.sum("score").alias("score"),
-            F.max("shares").alias("shares"),
-            F.max("before").alias("before"),
-        )
+        moves.join(_each_share(scores).hint("shuffle_hash"), ["id", "share"], "left")
+        .select(held.alias("held"), F.inline(F.arrays_zip(*_MOVE)))
+        .groupBy(F.col("target_id").alias("id"), F.col("target_shares").alias("shares"))
+        .agg(F.sum(F.col("held") * F.col("weight")).alias("score"))
     )
+
+
+def _each_share(nodes: DataFrame) -> DataFrame:
+    shares = F.when(F.col("shares") > 0, F.sequence(F.lit(0), F.col("shares") - 1))
+    return nodes.withColumn("share", F.explode(shares))

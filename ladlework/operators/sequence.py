@@ -22,6 +22,8 @@ from ladlework.sources.scratch import materialize
 _ROW_BITS = 33
 # Chunks reach tasks by a hash, so they must be small enough for several to meet in one.
 _CHUNKS_PER_TASK = 4
+# Likewise for whole groups. There can be no more than this many larger groups for each task.
+_WHOLE_GROUPS_PER_TASK = 16
 
 
 def time_chunk(timestamp: ColumnOrName) -> Column:
@@ -57,17 +59,46 @@ def with_previous(
     order: Sequence[ColumnOrName],
     value: Column,
     into: str,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add, as `into`, the last non-null `value` among the earlier rows of the same group.
 
     With a value that is never null this is `lag`; with one that only some rows have, it is an
-    as-of match to those rows. Rows with a null key belong to no group and are left out. Groups are
+    as-of match to those rows. Rows with a null key belong to no group and are left out, and with
+    `distinct` so are repeated rows.
+
+    Groups that are a small part of one task's work are shuffled once, whole. The few others are
     cut along the whole order, so even one whose rows all have the same time is shared out.
     """
     tasks = task_count(rows.sparkSession)
-    ranges = rows.repartitionByRange(_CHUNKS_PER_TASK * tasks, *keys, *order)
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    rows = materialize(rows)
+    largest_whole = rows.count() // (_WHOLE_GROUPS_PER_TASK * tasks) + 1
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = F.broadcast(materialize(sizes.where(F.col("_rows") > largest_whole).select(*keys)))
+
+    in_group = Window.partitionBy(*keys).orderBy(*order, *rows.columns)
+    row = F.struct(*rows.columns)
+    is_repeat = F.lag(row).over(in_group).eqNullSafe(row) if distinct else F.lit(False)
+    previous = F.last(value, ignorenulls=True).over(_earlier_rows(in_group))
+    whole = (
+        rows.join(large, list(keys), "left_anti")
+        .repartition(*keys)
+        .select(*rows.columns, previous.alias(into), is_repeat.alias("_is_repeat"))
+        .where(~F.col("_is_repeat"))
+        .drop("_is_repeat")
+    )
+    if large.isEmpty():
+        return whole
+
+    cut = rows.join(large, list(keys), "left_semi").select(*rows.columns)
+    if distinct:
+        cut = cut.distinct()
+    ranges = cut.repartitionByRange(_CHUNKS_PER_TASK * tasks, *keys, *order)
     chunked = materialize(ranges.withColumn("_range", F.spark_partition_id()).coalesce(tasks))
-    return with_previous_by_chunk(chunked, keys, order, F.col("_range"), value, into).drop("_range")
+    cut = with_previous_by_chunk(chunked, keys, order, F.col("_range"), value, into)
+    return whole.unionByName(cut.drop("_range"))
 
 
 def with_previous_by_chunk(

@@ -37,11 +37,12 @@ def with_previous_step(rows: DataFrame, label: str) -> DataFrame:
     order = ["event_timestamp", "event_id", label]
     steps = timed_session_rows(rows).where(F.col(label).isNotNull())
     return with_previous(
-        steps.select("session_id", *order).distinct(),
+        steps.select("session_id", *order),
         keys=["session_id"],
         order=order,
         value=F.struct("event_timestamp", label),
         into="previous",
+        distinct=True,
     )
 
 

@@ -209,6 +209,26 @@ def test_page_rank_of_a_hub_whose_links_fill_several_rows(table):
     assert_same_rows(graph.page_rank(nodes, links), expected)
 
 
+def test_nodes_without_links_are_not_shuffled_in_every_step_of_page_rank(table):
+    size = 5000
+    nodes = table([(node,) for node in range(size)], "node int")
+    links = table([(0, 1, 1)], "source int, target int, weight int")
+    expected = [(node, (1.85 if node == 1 else 1) / (size + 0.85)) for node in range(size)]
+    with recorded_rows(nodes.sparkSession) as rows:
+        assert_same_rows(graph.page_rank(nodes, links), expected)
+    assert rows["shuffled"] < 6 * size
+
+
+def test_with_previous_shuffles_small_groups_once_and_drops_repeats(table):
+    steps = [(key, at) for key in range(1000) for at in range(100 if key == 0 else 5)]
+    twice = table(sorted(steps * 2) + [(None, 1)], "key int, at int")
+    expected = [(key, at, at - 1 if at else None) for key, at in steps]
+    with recorded_rows(twice.sparkSession) as rows:
+        found = sequence.with_previous(twice, ["key"], ["at"], F.col("at"), "before", distinct=True)
+        assert_same_rows(found, expected)
+    assert rows["shuffled"] < 1.25 * twice.count()
+
+
 @pytest.mark.parametrize("giant_size", [1000, 20, 1], ids=["no giants", "few", "over 63"])
 @pytest.mark.usefixtures("either_join")
 def test_top_partners(table, draw, giant_size):
