@@ -1,12 +1,18 @@
 """Connected groups and PageRank, as loops of joins whose state is kept on shared storage."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladlework.operators.joins import balanced_join, lookup_join
+from ladlework.session import task_count
 from ladlework.sources.scratch import materialize
 
 _LINKS_PER_ROW = 1000
+_LINKS_PER_BLOCK = 2_000_000
+# A hub whose links fill more rows than this goes on in the next block.
+_HUB_ROWS_PER_BLOCK = 50
 _STEPS_PER_CHECK = 8
 # Kept as one array each, which takes less room in a shuffle than an array of structs.
 _MOVE = ["target_id", "target_shares", "weight"]
@@ -83,11 +89,19 @@ def page_rank(
 
     The walk follows a link with probability `damping`, in proportion to its weight, and otherwise
     jumps to any node; from a node without links it always jumps. Scores sum to 1. Iteration ends
-    when a run of steps moves all scores together by at most `tolerance`. `links` is read twice.
+    when a run of steps moves all scores together by at most `tolerance`. Every target must be one
+    of the nodes, and a repeated node counts once. `links` is read several times.
+
+    Nodes are dealt into blocks, one for each task. In a step, a block adds up what it sends to each
+    node, and shuffles just those sums: whose they are, the receiving block already knows.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    nodes, moves = _number_and_pack(nodes, links, damping)
+    numbered = _number_nodes(nodes, links)
+    blocks = _block_count(numbered)
+    moves = _pack_links(numbered, links, damping, blocks)
+    routes = _routes(moves, blocks)
+    nodes = numbered.where("listed")
     scores = nodes.select("id", "shares", F.lit(1.0).alias("score"), F.lit(0.0).alias("before"))
     while True:
         state = scores.agg(
@@ -102,65 +116,127 @@ def page_rank(
         # Any fixed jump leads to the same scores up to scale. This one keeps their sum steady,
         # which removes the slowest part of the error without a global sum in every step.
         jump = (state.total - damping * state.linked) / state.nodes
-        arrivals = _follow_links(scores, moves, 0.0)
-        for _ in range(_STEPS_PER_CHECK - 1):
-            arrivals = _follow_links(arrivals, moves, jump)
+        senders = _in_each_block(scores.where(F.col("shares") > 0), blocks)
+        arrivals = senders.repartitionById(blocks, "block")
+        for added in [0.0] + [jump] * (_STEPS_PER_CHECK - 1):
+            arrivals = _receive(_send(arrivals, moves, added, blocks), routes)
         scores = materialize(
-            scores.select("id", "shares", F.col("score").alias("before"))
-            .join(arrivals, ["id", "shares"], "left")
-            .withColumn("score", F.zeroifnull("score") + jump)
+            scores.select("id", "shares", F.col("score").alias("before"), _block(F.lit(0), blocks))
+            .repartitionById(blocks, "block")
+            .join(arrivals.hint("shuffle_hash"), ["block", "id"], "left")
+            .select("id", "shares", "before", (F.zeroifnull("score") + jump).alias("score"))
         )
 
 
-def _number_and_pack(
-    nodes: DataFrame, links: DataFrame, damping: float
-) -> tuple[DataFrame, DataFrame]:
-    """Give the nodes a numeric `id`, and pack their links into arrays of moves.
+def _number_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give a numeric `id` to each node, and to sources that are not `listed` as nodes.
 
-    A step then joins one row per node, not one per link. A hub's links are dealt into several
-    `shares`, which keeps every array short and spreads the hub over many tasks.
+    The id is the node's hash, so a link finds its ends' ids without a shuffle. The few nodes that
+    share a hash get negative ids instead. A node's links are dealt into `shares` of bounded size.
     """
-    outgoing = links.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / _LINKS_PER_ROW).alias("shares")
+    mentions = nodes.select("node", F.lit(True).alias("listed")).unionByName(
+        links.select(F.col("source").alias("node"), "weight"), allowMissingColumns=True
+    )
+    counted = mentions.groupBy("node").agg(
+        (F.count("listed") > 0).alias("listed"),
+        F.sum("weight").alias("out_weight"),
+        F.count("weight").alias("links"),
+        F.ceil(F.count("weight") / _LINKS_PER_ROW).alias("shares"),
     )
-    numbered = materialize(
-        nodes.join(outgoing, "node", "left").withColumns(
-            {"id": F.monotonically_increasing_id(), "shares": F.zeroifnull("shares")}
+    hashed = counted.withColumn("id", _hash_of("node"))
+    is_alone = F.count("*").over(Window.partitionBy("id")) == 1
+    spare_id = -1 - F.monotonically_increasing_id()
+    return materialize(hashed.withColumn("id", F.when(is_alone, F.col("id")).otherwise(spare_id)))
+
+
+def _hash_of(node: str) -> Column:
+    return F.hash(node).cast("bigint") + 2**31
+
+
+def _block_count(numbered: DataFrame) -> int:
+    """Just enough blocks to use all cores and to fit in memory, since fewer send fewer sums."""
+    spark = numbered.sparkSession
+    cores = min(spark.sparkContext.defaultParallelism, task_count(spark))
+    links = numbered.agg(F.sum("links")).first()[0] or 0
+    return max(cores, math.ceil(links / _LINKS_PER_BLOCK))
+
+
+def _pack_links(numbered: DataFrame, links: DataFrame, damping: float, blocks: int) -> DataFrame:
+    """The links of listed nodes as arrays of moves, one row per share, in its `block`."""
+    is_plain = F.col("listed") & (F.col("id") >= 0) & (F.col("shares") <= 1)
+    special = materialize(numbered.where(~is_plain).select("node", "id", "shares", "listed"))
+    links = links.select("source", "target", "weight").dropna(subset=["source", "target"])
+    for end in ("source", "target"):
+        typed = links.withColumn(end, F.col(end).cast(numbered.schema["node"].dataType))
+        links = (
+            balanced_join(typed, special.withColumnRenamed("node", end), [end], "left")
+            .where(F.coalesce("listed", F.lit(True)))
+            .withColumn(f"{end}_id", F.coalesce("id", _hash_of(end)))
+            .withColumn(f"{end}_shares", F.greatest("shares", F.lit(1)))
+            .drop("id", "shares", "listed")
         )
+    share = F.pmod(F.xxhash64("target_id"), F.col("source_shares")).alias("share")
+    packed = links.groupBy(F.col("source_id").alias("id"), share).agg(
+        F.collect_list(F.struct(*_MOVE)).alias("moves")
     )
-    sources = numbered.withColumnRenamed("node", "source")
-    hubs = sources.where(F.col("shares") > 1).select("source", "shares")
-    targets = numbered.select("node", "id", "shares").toDF("target", "target_id", "target_shares")
-    share = F.pmod(F.xxhash64("target"), F.coalesce("shares", F.lit(1))).alias("share")
-    # Only hubs are looked up link by link. Other sources get their id once their links are packed.
-    packed = (
-        balanced_join(lookup_join(links, hubs, ["source"], "left"), targets, ["target"])
-        .groupBy("source", share)
-        .agg(F.collect_list(F.struct(*_MOVE)).alias("moves"))
+    sources = numbered.where(F.col("shares") > 0).withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
     )
-    moves = packed.join(_each_share(sources).hint("merge"), ["source", "share"]).select(
+    moves = packed.join(sources.hint("shuffle_hash"), ["id", "share"]).select(
+        _block(F.col("share"), blocks),
         "id",
-        "share",
         (damping / F.col("out_weight")).alias("per_weight"),
         *[F.col("moves")[name].alias(name) for name in _MOVE],
     )
-    return numbered, materialize(moves)
+    return materialize(moves).repartitionById(blocks, "block")
 
 
-def _follow_links(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
-    """The `score` that arrives at nodes along links, when each holds `jump` plus its own score.
+def _routes(moves: DataFrame, blocks: int) -> DataFrame:
+    """For each block as `sender` and each receiving `block`, the `id`s that it sends to."""
+    routes = _parcels(moves, F.lit(0.0), blocks).select("sender", "block", "parcel.id")
+    return materialize(routes).repartitionById(blocks, "block")
+
+
+def _send(scores: DataFrame, moves: DataFrame, jump: float, blocks: int) -> DataFrame:
+    """The `score`s that take each route, when each node holds `jump` plus its own score.
 
     The jump is the same for all nodes, so it is added on the spot and takes no rows in a shuffle.
     """
     held = (F.zeroifnull("score") + jump) * F.col("per_weight")
+    holders = moves.join(scores.hint("shuffle_hash"), ["block", "id"], "left")
+    sent = _parcels(holders, held, blocks).select("sender", "block", "parcel.score")
+    return sent.repartitionById(blocks, "block")
+
+
+def _receive(sent: DataFrame, routes: DataFrame) -> DataFrame:
+    """The `score` that arrives along links at each `id` of a `block`."""
     return (
-        moves.join(_each_share(scores).hint("shuffle_hash"), ["id", "share"], "left")
-        .select(held.alias("held"), F.inline(F.arrays_zip(*_MOVE)))
-        .groupBy(F.col("target_id").alias("id"), F.col("target_shares").alias("shares"))
-        .agg(F.sum(F.col("held") * F.col("weight")).alias("score"))
+        sent.join(routes.hint("shuffle_hash"), ["block", "sender"])
+        .select("block", F.inline(F.arrays_zip("id", "score")))
+        .groupBy("block", "id")
+        .agg(F.sum("score").alias("score"))
+    )
+
+
+def _parcels(moves: DataFrame, held: Column, blocks: int) -> DataFrame:
+    """What each `sender` has for each `block`: a `parcel` of (`id`, `score`), in order of id."""
+    sums = (
+        moves.select("block", held.alias("held"), F.inline(F.arrays_zip(*_MOVE)))
+        .groupBy("block", "target_id", "target_shares")
+        .agg(F.sum(F.col("held") * F.col("weight")))
+        .toDF("sender", "id", "shares", "score")
     )
+    parcel = F.sort_array(F.collect_list(F.struct("id", "score"))).alias("parcel")
+    return _in_each_block(sums, blocks).groupBy("sender", "block").agg(parcel)
+
+
+def _in_each_block(nodes: DataFrame, blocks: int) -> DataFrame:
+    """Repeat each node once for every `block` that holds any of its shares."""
+    last = F.least("shares", F.lit(blocks * _HUB_ROWS_PER_BLOCK)) - 1
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_HUB_ROWS_PER_BLOCK)))
+    return nodes.withColumn("share", firsts).select(*nodes.columns, _block(F.col("share"), blocks))
 
 
-def _each_share(nodes: DataFrame) -> DataFrame:
-    shares = F.when(F.col("shares") > 0, F.sequence(F.lit(0), F.col("shares") - 1))
-    return nodes.withColumn("share", F.explode(shares))
+def _block(share: Column, blocks: int) -> Column:
+    position = F.col("id") + F.floor(share / _HUB_ROWS_PER_BLOCK)
+    return F.pmod(position, F.lit(blocks)).cast("int").alias("block")

@@ -73,7 +73,7 @@ def with_previous(
     tasks = task_count(rows.sparkSession)
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
-    rows = materialize(rows)
+    rows = materialize(rows, dense=True)
     largest_whole = rows.count() // (_WHOLE_GROUPS_PER_TASK * tasks) + 1
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     large = F.broadcast(materialize(sizes.where(F.col("_rows") > largest_whole).select(*keys)))

@@ -58,11 +58,13 @@ def navigation_scores(activity: DataFrame) -> DataFrame:
     """The PageRank of every viewed recipe, linking each view to the next one in its session."""
     moves = materialize(
         with_previous_step(recipe_rows(activity), "recipe_id")
+        .where(~F.col("recipe_id").eqNullSafe(F.col("previous.recipe_id")))
         .groupBy(F.col("previous.recipe_id").alias("source"), F.col("recipe_id").alias("target"))
-        .agg(F.count("*").alias("weight"))
+        .agg(F.count("*").alias("weight")),
+        dense=True,
     )
-    recipes = moves.select(F.col("target").alias("node")).distinct()
-    links = moves.where(F.col("source") != F.col("target"))
+    recipes = moves.select(F.col("target").alias("node"))
+    links = moves.where(F.col("source").isNotNull())
     return page_rank(recipes, links).withColumnRenamed("node", "recipe_id")
 
 

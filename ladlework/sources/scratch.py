@@ -25,17 +25,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *partition_by: str, piece_bytes: int | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, *partition_by: str, piece_bytes: int | None = None, dense: bool = False
+) -> DataFrame:
     """Compute the rows now, once, and return them as a table on shared storage.
 
     This cuts the lineage, survives the loss of any executor, and shows the optimizer the rows'
     true size in place of an estimate, which in a loop of joins would grow without bound.
 
     `piece_bytes` sets the size of Parquet's row groups, the least that one task can read of a file.
+    `dense` compresses harder, which pays for text keys that are too many for Parquet's dictionary.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     options = {"parquet.block.size": piece_bytes} if piece_bytes else {}
+    if dense:
+        options["compression"] = "zstd"
     rows.write.mode("errorifexists").options(**options).partitionBy(*partition_by).parquet(folder)
     _written_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -219,6 +219,51 @@ def test_nodes_without_links_are_not_shuffled_in_every_step_of_page_rank(table):
     assert rows["shuffled"] < 6 * size
 
 
+def solved_page_rank(names, links):
+    """Each name with its score, from the linear equations. Links from other names are ignored."""
+    position = {name: number for number, name in enumerate(names)}
+    weights = np.zeros((len(names), len(names)))
+    for source, target, weight in links:
+        if source in position:
+            weights[position[source], position[target]] += weight
+    walk = weights / weights.sum(axis=1, keepdims=True).clip(min=1)
+    scores = np.linalg.solve(np.eye(len(names)) - 0.85 * walk.T, np.ones(len(names)))
+    return zip(names, scores / scores.sum())
+
+
+def test_the_steps_of_page_rank_shuffle_no_row_per_node_or_link(table, draw):
+    names = range(1500)
+    links = [(name, draw.choice(names), draw.randint(1, 5)) for name in names for _ in range(10)]
+    nodes = table([(name,) for name in names], "node long")
+    with recorded_rows(nodes.sparkSession) as rows:
+        scores = graph.page_rank(nodes, table(links, "source int, target int, weight int"))
+        assert_same_rows(scores, solved_page_rank(names, links))
+    assert rows["shuffled"] < 3 * len(links)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_page_rank_with_hubs_across_blocks_equal_hashes_and_unknown_sources(
+    spark, table, draw, monkeypatch
+):
+    monkeypatch.setattr(graph, "_LINKS_PER_ROW", 3)
+    monkeypatch.setattr(graph, "_HUB_ROWS_PER_BLOCK", 2)
+    monkeypatch.setattr(graph, "_LINKS_PER_BLOCK", 70)
+    candidates = spark.range(400_000).select(F.xxhash64("id").alias("id"))
+    by_hash = candidates.groupBy(F.hash("id")).agg(F.collect_list("id").alias("ids"))
+    pairs = by_hash.where(F.size("ids") == 2).collect()
+    twins, (known, unknown), *_ = sorted(sorted(pair.ids) for pair in pairs)
+    names = [*range(100), *twins, known]
+    sources = [*names, unknown, None] * 3
+    links = [(source, draw.choice(names), draw.randint(1, 5)) for source in sources]
+    for hub, spokes in {0: names, twins[0]: names[:20]}.items():
+        links += [link for end in spokes for link in [(hub, end, 1), (end, hub, 2)]]
+    scores = graph.page_rank(
+        table([(name,) for name in names * 2], "node long"),
+        table(links, "source long, target long, weight int"),
+    )
+    assert_same_rows(scores, solved_page_rank(names, links))
+
+
 def test_with_previous_shuffles_small_groups_once_and_drops_repeats(table):
     steps = [(key, at) for key in range(1000) for at in range(100 if key == 0 else 5)]
     twice = table(sorted(steps * 2) + [(None, 1)], "key int, at int")
