@@ -37,6 +37,11 @@ class Folder:
         entries = self._files.listStatus(self._locate(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def usage(self, subfolder: str) -> tuple[int, int]:
+        """The number of files in a subfolder, and the bytes that they hold."""
+        summary = self._files.getContentSummary(self._locate(subfolder))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._locate(name))

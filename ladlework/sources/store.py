@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ladlework.operators.ranking import first_per_group
-from ladlework.session import side_by_side
+from ladlework.session import session_setting, side_by_side
 from ladlework.sources.files import Folder
 from ladlework.sources.scratch import scratch_scope
 
@@ -32,6 +32,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 # A partition spread over more versions than this is folded into one.
 _MAX_VERSIONS = 16
+# So is one that a single batch scatters over more files than that, if they average less than this.
+_TINY_FILE_BYTES = 128 * 2**10
+# A task writes to this many days at once. Only if it meets more does it sort its remaining rows.
+_OPEN_FILES = 64
 
 _BUCKET = "bucket"
 _BUCKETS = 1024
@@ -63,8 +67,22 @@ class StoredTable:
         return F.pmod(F.hash(F.col(self.bucket_column).cast(kind)), F.lit(_BUCKETS)).alias(_BUCKET)
 
 
+@dataclass(frozen=True)
+class BulkLoad:
+    """Rows to append to `table`, except that those without a day go to `undated`.
+
+    The rows are computed once and written by the tasks that compute them, with no shuffle. They
+    must have the columns of both tables in their declared types. Neither table may have a key or
+    buckets, and only `table` has a day column.
+    """
+
+    rows: DataFrame
+    table: StoredTable
+    undated: StoredTable
+
+
 Changes = Mapping[StoredTable, DataFrame]
-Merge = Callable[["Store", DataFrame], Changes]
+Merge = Callable[["Store", DataFrame], Changes | BulkLoad]
 
 
 def with_deletions(upserts: DataFrame, deleted_keys: DataFrame) -> DataFrame:
@@ -99,10 +117,8 @@ class Store:
             return False
         with scratch_scope(self._spark):
             changes = merge(self, rows)
-            written = side_by_side(
-                self._spark, lambda table: self._write_changes(table, changes[table]), changes
-            )
-        versions = self._versions | {table.name: held for table, held in zip(changes, written)}
+            write = self._write_load if isinstance(changes, BulkLoad) else self._write_changes
+            versions = self._versions | write(changes)
         commit = f"{_COMMITS}/{len(self.finished_batches):010d}-{batch}.json"
         self._folder.publish_text(commit, json.dumps(versions))
         self._versions = versions
@@ -129,19 +145,58 @@ class Store:
         days = [datetime.date.fromisoformat(name) for name in names if name != _NULL_PARTITION]
         return [day for day in days if day >= first]
 
-    def _write_changes(self, table: StoredTable, rows: DataFrame) -> dict[str, list[str]]:
-        """Write a table's changes, and return its versions as they will be once committed."""
+    def _write_changes(self, changes: Changes) -> dict[str, dict[str, list[str]]]:
+        """Write the changes, and return their tables' versions as they will be once committed."""
+
+        def write(table: StoredTable) -> tuple[str, dict[str, list[str]]]:
+            written = self._write_version(table, changes[table])
+            return table.name, self._versions_with(table, written)
+
+        return dict(side_by_side(self._spark, write, changes))
+
+    def _write_load(self, load: BulkLoad) -> dict[str, dict[str, list[str]]]:
+        """Like `_write_changes`, in one write whose undated partition then changes tables."""
+        table, version = load.table, self._new_version()
+        folder = f"{table.name}/version={version}"
+        writer = load.rows.write.option("compression", "zstd").partitionBy(table.day_column)
+        open_files = "spark.sql.maxConcurrentOutputFileWriters"
+        with session_setting(load.rows.sparkSession, open_files, _OPEN_FILES):
+            writer.parquet(self._folder.path(folder))
+
+        set_aside = {}
+        if self._folder.holds(undated := f"{folder}/{table.day_column}={_NULL_PARTITION}"):
+            self._folder.rename(undated, f"{load.undated.name}/version={version}")
+            set_aside[_WHOLE_TABLE] = [version]
+        days = {name: [version] for name in self._folder.names_in(folder) if "=" in name}
+        scattered = [name for name in days if self._is_scattered(f"{folder}/{name}")]
+        return {
+            table.name: self._versions_with(table, days, scattered),
+            load.undated.name: self._versions_with(load.undated, set_aside),
+        }
+
+    def _is_scattered(self, folder: str) -> bool:
+        files, size = self._folder.usage(folder)
+        return files > _MAX_VERSIONS and size < files * _TINY_FILE_BYTES
+
+    def _versions_with(
+        self, table: StoredTable, written: Mapping[str, list[str]], scattered: Iterable[str] = ()
+    ) -> dict[str, list[str]]:
+        """The table's versions plus those written, after folding crowded and scattered ones."""
         versions = dict(self._versions.get(table.name, {}))
-        for partition, added in self._write_version(table, rows).items():
+        for partition, added in written.items():
             versions[partition] = versions.get(partition, []) + added
         crowded = {name: held for name, held in versions.items() if len(held) > _MAX_VERSIONS}
+        crowded |= {name: versions[name] for name in scattered}
         if crowded:
             versions = {name: held for name, held in versions.items() if name not in crowded}
             versions |= self._write_version(table, self._current_rows(table, crowded, F.lit(True)))
         return versions
 
+    def _new_version(self) -> str:
+        return f"{len(self.finished_batches):010d}-{uuid.uuid4().hex}"
+
     def _write_version(self, table: StoredTable, rows: DataFrame) -> dict[str, list[str]]:
-        version = f"{len(self.finished_batches):010d}-{uuid.uuid4().hex}"
+        version = self._new_version()
         folder = f"{table.name}/version={version}"
         declared = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.schema)]
         marker = [_DELETED] if _DELETED in rows.columns else []

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladlework.plans.activity.events import event_day, with_fields
-from ladlework.sources.scratch import materialize
-from ladlework.sources.store import Changes, Store, StoredTable
+from ladlework.sources.store import BulkLoad, Store, StoredTable
 from ladlework.sources.tables import SCHEMAS
 from ladlework.streaming.runner import catch_up
 
@@ -31,14 +30,11 @@ def with_status(lines: DataFrame) -> DataFrame:
     return with_fields(lines, "event_name").select(*lines.columns, status.alias("status"))
 
 
-def sort_out_lines(_: Store, lines: DataFrame) -> Changes:
+def sort_out_lines(_: Store, lines: DataFrame) -> BulkLoad:
     """Append usable rows to the activity table and the others to the quarantine."""
-    checked = materialize(with_status(lines))
-    usable = F.col("status") == LOADED
-    return {
-        ACTIVITY: checked.where(usable).withColumn("event_day", event_day()),
-        QUARANTINE: checked.where(~usable),
-    }
+    day_if_usable = F.when(F.col("status") == LOADED, event_day())
+    checked = with_status(lines).withColumn("event_day", day_if_usable)
+    return BulkLoad(checked, ACTIVITY, undated=QUARANTINE)
 
 
 def load_activity_files(

@@ -3,12 +3,13 @@
 import functools
 import json
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from ladlework import streaming
+from ladlework.session import session_setting
 from ladlework.sources.store import Store
 from ladlework.sources.tables import Tables
 from ladlework.streaming import sql
@@ -221,3 +222,32 @@ def test_raw_files_load_once_with_reasons_for_rejects(spark, tmp_path):
 
     (drops / "second.json").write_text(lines[0])
     assert_same_rows(streaming.load_activity_files(*arguments), [expected[0], *expected])
+
+
+def write_drops(folder, files, days, session="s"):
+    """Write made-up raw files, each with one event on every day, and return their rows."""
+    folder.mkdir()
+    names = ["event_id", "session_id", "user_id", "event_timestamp", "event_details", "loaded_at"]
+    times = [datetime(2024, 1, 1) + timedelta(days=day) for day in range(days)]
+    rows = [[(number, session, None, at, "{}", at) for at in times] for number in range(files)]
+    for number, held in enumerate(rows):
+        lines = [json.dumps(dict(zip(names, row)), default=datetime.isoformat) for row in held]
+        (folder / f"{number}.json").write_text("\n".join(lines))
+    return [row for held in rows for row in held]
+
+
+@pytest.mark.parametrize(("session", "status"), [("s", "loaded"), (None, "no_session")])
+def test_raw_lines_are_read_once_and_not_shuffled(spark, tmp_path, session, status):
+    written = write_drops(tmp_path / "drops", files=2, days=70, session=session)
+    with recorded_rows(spark) as rows:
+        loaded = streaming.load_activity_files(spark, str(tmp_path / "drops"))
+    assert (rows["read"], rows["shuffled"]) == (len(written), 0)
+    assert_same_rows(loaded, [(*row, status) for row in written])
+
+
+def test_a_day_scattered_over_many_tiny_files_is_gathered(spark, tmp_path):
+    written = write_drops(tmp_path / "drops", files=20, days=3)
+    with session_setting(spark, "spark.sql.files.minPartitionNum", 40):
+        loaded = streaming.load_activity_files(spark, str(tmp_path / "drops"))
+    assert len(loaded.inputFiles()) == 3
+    assert_same_rows(loaded, [(*row, "loaded") for row in written])
