@@ -42,6 +42,8 @@ _BUCKETS = 1024
 _ROWS_PER_PAGE = 1000
 # Parquet skips pages value by value only for lists up to this long.
 _VALUES_PER_FILTER = 10
+# A filter for more buckets than this would skip little.
+_BUCKETS_PER_FILTER = _BUCKETS // 4
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,15 @@ class BulkLoad:
     undated: StoredTable
 
 
-Changes = Mapping[StoredTable, DataFrame]
+@dataclass(frozen=True)
+class Written:
+    """A change that `Store.write` has put on storage, and its `rows` as read from there."""
+
+    rows: DataFrame
+    versions: Mapping[str, list[str]]
+
+
+Changes = Mapping[StoredTable, DataFrame | Written]
 Merge = Callable[["Store", DataFrame], Changes | BulkLoad]
 
 
@@ -139,6 +149,14 @@ class Store:
         narrow = _in_buckets_of(table, like) if versions and like is not None else F.lit(True)
         return self._current_rows(table, versions, narrow)
 
+    def write(self, table: StoredTable, rows: DataFrame) -> Written:
+        """Write a change at once, for a merge that goes on to compute other changes from it.
+
+        It becomes part of the table only if the merge returns it and the batch is committed.
+        """
+        versions = self._write_version(table, rows)
+        return Written(self._current_rows(table, versions, F.lit(True)), versions)
+
     def days_from(self, table: StoredTable, first: datetime.date) -> list[datetime.date]:
         """The dates from `first` on for which the table has a partition."""
         names = [partition.partition("=")[2] for partition in self._versions.get(table.name, {})]
@@ -149,8 +167,9 @@ class Store:
         """Write the changes, and return their tables' versions as they will be once committed."""
 
         def write(table: StoredTable) -> tuple[str, dict[str, list[str]]]:
-            written = self._write_version(table, changes[table])
-            return table.name, self._versions_with(table, written)
+            if isinstance(change := changes[table], Written):
+                return table.name, self._versions_with(table, change.versions)
+            return table.name, self._versions_with(table, self._write_version(table, change))
 
         return dict(side_by_side(self._spark, write, changes))
 
@@ -230,9 +249,16 @@ class Store:
 
 
 def _in_buckets_of(table: StoredTable, rows: DataFrame) -> Column:
-    """A filter for the rows' buckets, unless they are so many that it would skip little."""
-    buckets = sorted(bucket for (bucket,) in rows.select(table.bucket()).distinct().collect())
-    if len(buckets) > _BUCKETS // 4:
+    """A filter for the rows' buckets, unless they are so many that it would skip little.
+
+    The first rows of a large batch mostly prove them too many, which spares a scan of the rest.
+    """
+    of_rows = rows.select(table.bucket())
+    found = of_rows.take(_BUCKETS)
+    if len(found) == _BUCKETS and len(set(found)) <= _BUCKETS_PER_FILTER:
+        found = of_rows.distinct().collect()
+    buckets = sorted({bucket for (bucket,) in found})
+    if len(buckets) > _BUCKETS_PER_FILTER:
         return F.lit(True)
     starts = range(0, len(buckets), _VALUES_PER_FILTER)
     lists = [F.col(_BUCKET).isin(buckets[at : at + _VALUES_PER_FILTER]) for at in starts]

@@ -56,22 +56,29 @@ _RECIPE_DAY = ["event_day", "recipe_id"]
 
 def merge_daily_report(store: Store, activity: DataFrame) -> Changes:
     """Upsert the days that a batch of raw activity changes. Batches may come in any order."""
-    batch_days = days_in(activity.select(event_day()))
+    spans = materialize(_spans(activity))
+    batch_days = days_in(spans)
     counted = store.read(COUNTED_EVENTS, batch_days, like=activity)
-    fresh = materialize(_uncounted_events(activity, counted))
+    fresh = store.write(COUNTED_EVENTS, _uncounted_events(activity, counted))
 
-    new_parts = materialize(session_days(fresh))
-    sessions = new_parts.select("session_id")
+    # The two ends of a span stand in for all the events that are not counted.
+    ends = F.explode(F.array("session_start", "session_end")).alias("event_timestamp")
+    events = fresh.rows.unionByName(spans.select("session_id", ends), allowMissingColumns=True)
+    new_parts = store.write(SESSION_DAY_PARTS, session_days(events))
+    sessions = spans.select("session_id")
     old_parts = rows_in(store.read(SESSION_DAY_PARTS, like=sessions), sessions, ["session_id"])
-    viewed = fresh.where(F.col("recipe_id").isNotNull())
-    new_views = materialize(viewed.groupBy(*_RECIPE_DAY).agg(F.count("*").alias("views")))
+
+    viewed = fresh.rows.where(F.col("recipe_id").isNotNull())
+    views = viewed.groupBy(*_RECIPE_DAY).agg(F.count("*").alias("views"))
+    new_views = store.write(RECIPE_DAY_PARTS, views)
     on_batch_days = F.col("event_day").isin(sorted(batch_days - {None}))
-    old_views = store.read(RECIPE_DAY_PARTS, like=new_views).where(on_batch_days)
-    challengers = _challengers(old_views, new_views)
-    corrections = _corrections(old_parts, new_parts)
+    old_views = store.read(RECIPE_DAY_PARTS, like=viewed).where(on_batch_days)
+
+    challengers = _challengers(old_views, new_views.rows)
+    corrections = _corrections(old_parts, new_parts.rows)
     days = _corrected_days(store.read(DAILY_REPORT), corrections, challengers)
     return {
-        COUNTED_EVENTS: fresh.where(is_named(SEARCH) | F.col("recipe_id").isNotNull()),
+        COUNTED_EVENTS: fresh,
         SESSION_DAY_PARTS: new_parts,
         RECIPE_DAY_PARTS: new_views,
         DAILY_REPORT: with_daily_means(days),
@@ -92,10 +99,18 @@ def daily_report_incremental(
     return read_daily_report(store)
 
 
+def _spans(activity: DataFrame) -> DataFrame:
+    """Each session's span per day, null days included. Neither repeats nor payloads affect it."""
+    at = F.col("event_timestamp")
+    instants = activity.withColumns({"session_start": at, "session_end": at})
+    return instants.groupBy(event_day(), "session_id").agg(*joint_span())
+
+
 def _uncounted_events(activity: DataFrame, counted: DataFrame) -> DataFrame:
-    """Remove repeats within the batch and repeats of counted events, both in one shuffle."""
+    """The searches and recipe events that are not counted yet, each once, found in one shuffle."""
     return (
         with_fields(activity, "event_name", "recipe_id")
+        .where(is_named(SEARCH) | F.col("recipe_id").isNotNull())
         .select(*EVENT_COLUMNS, F.lit(False).alias("counted"))
         .union(counted.select(*EVENT_COLUMNS, F.lit(True)))
         .groupBy(*EVENT_COLUMNS)
@@ -122,10 +137,9 @@ def _corrections(old_parts: DataFrame, new_parts: DataFrame) -> DataFrame:
 
 
 def _challengers(old_views: DataFrame, new_views: DataFrame) -> DataFrame:
-    """Each day's best total among recipes that gained views. No other can overtake its leader."""
+    """Each day's best total among these recipes. Only one with new views can overtake a leader."""
     totals = (
-        old_views.join(new_views, _RECIPE_DAY, "left_semi")
-        .unionByName(new_views)
+        old_views.unionByName(new_views)
         .groupBy("event_day", F.col("recipe_id").alias("most_popular_recipe_id"))
         .agg(F.sum("views").alias("top_views"))
     )

@@ -1,6 +1,7 @@
 """Feeding a store from a stream, as its rows arrive or one calendar period at a time."""
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ def start_stream(
     again on the same folder it resumes: Spark replays the delivery that was under way, and the
     store ignores what of it had been committed.
 
-    With a `period`, each delivery is merged as one batch per period, in their order. Progress is
-    kept by files and not by periods, so a later delivery may add rows to any period.
+    With a `period` that gives every row a name, each delivery is merged as one batch per period,
+    in the order of the names. Progress is kept by files and not by periods, so a later delivery
+    may add rows to any period.
     """
     store = Store(source.sparkSession, output_dir)
 
@@ -66,5 +68,12 @@ def _for_each(rows: DataFrame, period: Column, action: Callable[[str, DataFrame]
     # delivery is split into folders in one pass, and those are removed once it is merged.
     with scratch_scope(rows.sparkSession):
         staged = materialize(rows.withColumn("period", period), "period", piece_bytes=_PIECE_BYTES)
-        for (name,) in sorted(staged.select("period").distinct().collect()):
+        for name in _period_names(staged):
             action(name, staged.where(F.col("period") == name).drop("period"))
+
+
+def _period_names(staged: DataFrame) -> list[str]:
+    """The periods in order, taken from the names of their folders so that no row is read."""
+    folders = {unquote(address.split("/")[-2]) for address in staged.inputFiles()}
+    # A name is escaped once in its folder's name, and once more in a file's address.
+    return sorted(unquote(folder.removeprefix("period=")) for folder in folders)

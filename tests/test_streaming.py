@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ladlework import streaming
 from ladlework.session import session_setting
-from ladlework.sources.store import Store
+from ladlework.sources.store import Store, StoredTable
 from ladlework.sources.tables import Tables
 from ladlework.streaming import sql
 from ladlework.streaming.runner import catch_up, start_stream
@@ -127,6 +127,78 @@ def test_a_period_that_came_in_one_file_is_merged_by_several_tasks(spark, tmp_pa
     assert max(rows_by_task.values()) < 150_000
 
 
+def test_periods_are_listed_in_order_without_reading_their_rows(spark, tmp_path):
+    names = ["10:30", "a b", "a/b=50%", "c+d"]
+    spark.range(1).select(F.explode(F.lit(names)).alias("name")).write.parquet(str(tmp_path / "in"))
+    source = spark.readStream.schema("name string").parquet(str(tmp_path / "in"))
+    batches = []
+    with recorded_rows(spark) as rows, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "apply", lambda _, batch, *rest: batches.append(batch))
+        catch_up(source, None, str(tmp_path / "out"), F.col("name"))
+    assert batches == [f"0_{name}" for name in names]
+    assert rows["read"] == len(names)
+
+
+NUMBERS = StoredTable("numbers", "id bigint", bucket_column="id")
+
+
+def test_a_written_change_counts_only_once_its_batch_returns_it(spark, tmp_path):
+    def write_only(store, rows):
+        assert_same_rows(store.write(NUMBERS, rows).rows, [(0,)])
+        return {}
+
+    store = Store(spark, str(tmp_path))
+    store.apply("a", spark.range(1), write_only)
+    store.apply("b", spark.range(1, 3), lambda store, rows: {NUMBERS: store.write(NUMBERS, rows)})
+    assert_same_rows(Store(spark, str(tmp_path)).read(NUMBERS), [(1,), (2,)])
+
+
+def test_a_large_batch_is_scanned_for_its_buckets_only_if_it_starts_with_few(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.apply("a", spark.range(5000), lambda _, rows: {NUMBERS: rows})
+    varied = spark.range(100_000, numPartitions=1)
+    with recorded_rows(spark) as rows:
+        stored = store.read(NUMBERS, like=varied)
+    assert rows["read"] < 10_000 and stored.count() == 5000
+
+    late_key = varied.select(F.when(F.col("id") < 99_999, 1).otherwise(2).alias("id"))
+    found = {key for (key,) in store.read(NUMBERS, like=late_key).collect()}
+    assert {1, 2} <= found and len(found) < 100
+
+
+def test_the_daily_report_reads_each_week_only_a_few_times(spark, tmp_path):
+    def row(key):
+        at = f"2024-01-{1 + key // 20_000 * 7:02} {key % 24:02}:00"
+        return event(key, f"s{key % 500}", at, "search", recipe_id=f"r{key % 500}")
+
+    data_dir = write_tables(tmp_path, website_activity=[*map(row, range(40_000))])
+    with recorded_rows(spark) as rows:
+        report = streaming.daily_report_incremental(spark, data_dir)
+    assert rows["read"] < 6 * 40_000
+    assert_matches_sql(report, data_dir, sql.DAILY_REPORT_INCREMENTAL)
+
+
+def test_the_daily_report_takes_in_untimed_repeated_and_uncounted_events(spark, tmp_path):
+    def untimed(row):
+        return *row[:3], None, *row[4:]
+
+    first = [
+        event(1, "a", "2024-01-01 10:00", "search"),
+        event(2, "a", "2024-01-01 10:01", "x", recipe_id="q"),
+        event(3, None, "2024-01-01 10:02", "x", recipe_id="p"),
+        untimed(event(4, "a", "2024-01-01", "x", recipe_id="q")),
+        untimed(event(5, "b", "2024-01-01", "page_view")),
+    ]
+    only_pages = [event(6, name, "2024-01-01 12:00", "page_view") for name in ("a", "b", None)]
+    same_id = event(2, "b", "2024-01-01 10:01", "x", recipe_id="q")
+    only_untimed = [first[3], untimed(event(7, "a", "2024-01-01", "x", recipe_id=""))]
+    data_dir = write_tables(tmp_path / "in")
+    for delivery in (first, only_pages, [*first, same_id], only_untimed):
+        append_rows(data_dir, "website_activity", delivery)
+        report = streaming.daily_report_incremental(spark, data_dir, str(tmp_path / "out"))
+        assert_matches_sql(report, data_dir, sql.DAILY_REPORT_INCREMENTAL)
+
+
 def view(key):
     return event(key, f"s{key}", f"2024-01-01 {key % 24:02}:00", "x", recipe_id=f"r{key % 5000}")
 
