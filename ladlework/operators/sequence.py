stream_top_recipes: expand views to windows after the last large shuffle

Symptom: Keeping the top recipes current shuffled six times the size of the activity log.
Evidence: On 3 million rows, 374 of 523 MB were rows made for each recipe and window: two lists of touched hours, the counts, and the same counts again on their way to the stored leaders.
Fix: Hourly totals are partitioned by recipe, then expanded, counted and cut to three per window in one task; one hour range per recipe replaces the lists of hours, and repeats are removed in the shuffle that the count needs anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 826 -> 389 s, shuffle 6.55 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.47 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 805 -> 268 MB; at 6 GB of input CPU 4095 -> 1574 s, shuffle 36.00 -> 7.30 GB, spill 7.59 -> 1.35 GB, read 12.44 -> 8.77 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 3322 -> 470 MB; with hot keys, at 1 GB of input CPU 813 -> 404 s, shuffle 6.54 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 805 -> 268 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ladlework.functions import ColumnOrName
 from ladlework.functions.numbers import number_at
 from ladlework.functions.times import time_bucket
+from ladlework.operators.joins import spread
 from ladlework.session import task_count
 from ladlework.sources.scratch import materialize
 
@@ -180,7 +181,8 @@ def trailing_distinct_counts(
     `sightings` holds distinct rows of keys, member and a whole-numbered period. `lengths` maps
     result columns to window lengths in periods. A sighting counts from its own period until the
     member is seen again or the window has passed it, so no member is counted twice. Sightings
-    that last equally long are added up before they are expanded to windows.
+    that last equally long are added up before they are expanded to windows. That leaves a key only
+    a few rows per period, however hot it is, so one task expands them and no window is shuffled.
     """
     longest = max(lengths.values())
     next_seen = F.lead(period).over(Window.partitionBy(*keys, member).orderBy(period))
@@ -189,6 +191,8 @@ def trailing_distinct_counts(
         .groupBy(*keys, period, "_span")
         .count()
     )
+    if keys:
+        spans = spread(spans, *keys)
     return (
         spans.withColumn("_age", F.explode(F.sequence(F.lit(0), F.col("_span") - 1)))
         .groupBy(*keys, (F.col(period) + F.col("_age")).alias(period))

@@ -52,8 +52,6 @@ WINDOW_HOURS = 6
 RECIPES_PER_WINDOW = 3
 LATEST_COUNTED_VIEW = "24 hours"
 
-_RECIPE_HOUR = ["recipe_id", "hour"]
-
 
 def merge_clean_events(store: Store, activity: DataFrame) -> Changes:
     """Upsert the batch's events that are new, or were loaded earlier than was known."""
@@ -82,7 +80,9 @@ def merge_daily_sessions(store: Store, activity: DataFrame) -> Changes:
 def merge_top_recipes(store: Store, activity: DataFrame) -> Changes:
     """Keep the batch's timely views by hour, and rank again the windows that they fall in.
 
-    Counts only grow, so only the batch's recipes are counted again, against the stored leaders.
+    Counts only grow, so only the batch's recipes are counted again, and only the best of them meet
+    the stored leaders. A window in which a recipe gained nothing may be counted short, which can
+    neither lower a stored count nor win a place.
     """
     timely = F.col("loaded_at") <= F.col("event_timestamp") + interval(LATEST_COUNTED_VIEW)
     hour = time_bucket("event_timestamp", "1 hour").alias("hour")
@@ -90,30 +90,28 @@ def merge_top_recipes(store: Store, activity: DataFrame) -> Changes:
         recipe_rows(activity.where(timely)).select(event_day(), hour, "recipe_id", "event_id")
     )
 
-    def hours_around(before: int) -> DataFrame:
-        hours = F.sequence(F.col("hour") - before, F.col("hour") + WINDOW_HOURS - 1)
-        touched = arrivals.select(*_RECIPE_HOUR).distinct()
-        return touched.withColumn("hour", F.explode(hours)).distinct()
-
     stored = store.read(HOURLY_VIEWS, days_in(arrivals, margin=1), like=arrivals)
-    nearby = lookup_join(stored, hours_around(WINDOW_HOURS - 1), _RECIPE_HOUR, "left_semi")
-    views = nearby.unionByName(arrivals).distinct()
+    # Grouping by event removes repeats in the same shuffle that the count needs anyway.
+    views = (
+        _views_near(stored, arrivals)
+        .unionByName(arrivals)
+        .groupBy("recipe_id", "event_id")
+        .agg(F.collect_set("hour").alias("hours"))
+        .select("recipe_id", "event_id", F.explode("hours").alias("hour"))
+    )
     window_start = bucket_start(F.col("hour") - (WINDOW_HOURS - 1), "1 hour").alias("window_start")
-    counts = materialize(
-        trailing_distinct_counts(views, ["recipe_id"], "event_id", "hour", {"views": WINDOW_HOURS})
-        .join(hours_around(0), _RECIPE_HOUR, "left_semi")
-        .select(window_start, "recipe_id", F.col("views").alias("view_count"))
+    counts = trailing_distinct_counts(
+        views, ["recipe_id"], "event_id", "hour", {"view_count": WINDOW_HOURS}
     )
+    challengers = materialize(_leaders(counts.select(window_start, "recipe_id", "view_count")))
     contenders = (
-        store.read(TOP_RECIPES, like=counts)
-        .join(counts.select("window_start").distinct(), "window_start", "left_semi")
-        .unionByName(counts, allowMissingColumns=True)
+        store.read(TOP_RECIPES, like=challengers)
+        .join(challengers.select("window_start"), "window_start", "left_semi")
+        .unionByName(challengers)
         .groupBy("window_start", "recipe_id")
         .agg(F.max("view_count").alias("view_count"))
     )
-    order = [F.desc("view_count"), "recipe_id"]
-    leaders = top_n(contenders, ["window_start"], order, RECIPES_PER_WINDOW, "recipe_rank")
-    return {HOURLY_VIEWS: arrivals, TOP_RECIPES: leaders}
+    return {HOURLY_VIEWS: arrivals, TOP_RECIPES: _leaders(contenders)}
 
 
 def merge_reach_sketches(store: Store, activity: DataFrame) -> Changes:
@@ -155,3 +153,18 @@ def stream_top_recipes(
     """Keep the three most viewed recipes of each sliding six-hour window current."""
     activity = Tables(spark, data_dir).stream("website_activity")
     return catch_up(activity, merge_top_recipes, output_dir).read(TOP_RECIPES)
+
+
+def _views_near(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored views from a window before their recipe's first arrival to one after its last."""
+    reach = arrivals.groupBy("recipe_id").agg(
+        (F.min("hour") - (WINDOW_HOURS - 1)).alias("first_hour"),
+        (F.max("hour") + (WINDOW_HOURS - 1)).alias("last_hour"),
+    )
+    in_reach = F.col("hour").between(F.col("first_hour"), F.col("last_hour"))
+    return lookup_join(stored, reach, ["recipe_id"]).where(in_reach).select(*stored.columns)
+
+
+def _leaders(counts: DataFrame) -> DataFrame:
+    order = [F.desc("view_count"), "recipe_id"]
+    return top_n(counts, ["window_start"], order, RECIPES_PER_WINDOW, "recipe_rank")

@@ -199,6 +199,46 @@ def test_the_daily_report_takes_in_untimed_repeated_and_uncounted_events(spark,
         assert_matches_sql(report, data_dir, sql.DAILY_REPORT_INCREMENTAL)
 
 
+def test_views_are_not_shuffled_once_for_each_of_their_windows(spark, tmp_path):
+    views = [view(key) for key in range(10_000)]
+    data_dir = write_tables(tmp_path, website_activity=views)
+    with recorded_rows(spark) as rows:
+        top = streaming.stream_top_recipes(spark, data_dir)
+    assert rows["shuffled"] < 5 * len(views)
+    assert_matches_sql(top, data_dir, sql.STREAM_TOP_RECIPES)
+
+
+def test_copies_of_one_view_are_merged_before_they_are_counted(spark, tmp_path):
+    data_dir = write_tables(tmp_path, website_activity=[view(1)] * 10_000)
+    with recorded_rows(spark) as rows:
+        top = streaming.stream_top_recipes(spark, data_dir)
+    # Storing the views takes one shuffle.
+    assert rows["shuffled"] < 10_100
+    assert_same_rows(top.select("recipe_id", "view_count"), [("r1", 1)] * 6)
+
+
+@pytest.mark.parametrize("lookup_bytes", [0, 2**20])
+def test_top_recipes_stay_exact_around_later_views(spark, tmp_path, monkeypatch, lookup_bytes):
+    def seen(key, hour, recipe):
+        at = datetime(2024, 1, 1) + timedelta(hours=hour)
+        return event(key, None, at.isoformat(), "x", recipe_id=recipe)
+
+    monkeypatch.setattr("ladlework.operators.joins.MAX_BROADCAST_BYTES", lookup_bytes)
+    steady = [seen(hour, hour, recipe) for hour in range(14, 34) for recipe in "abcd"]
+    untimed = (50, None, None, None, '{"recipe_id": "d"}', datetime(2024, 1, 2))
+    too_late = (*seen(51, 20, "d")[:5], datetime(2024, 1, 3))
+    deliveries = [
+        [*steady, untimed, too_late, seen(52, 24, None)],
+        [seen(60, 24, "d"), seen(20, 23, "c"), seen(24, 24, "b"), seen(61, 24, "")],
+        [seen(62, 14, "c"), seen(63, 33, "c"), seen(60, 24, "d")],
+    ]
+    data_dir = write_tables(tmp_path / "in")
+    for delivery in deliveries:
+        append_rows(data_dir, "website_activity", delivery)
+        top = streaming.stream_top_recipes(spark, data_dir, str(tmp_path / "out"))
+        assert_matches_sql(top, data_dir, sql.STREAM_TOP_RECIPES)
+
+
 def view(key):
     return event(key, f"s{key}", f"2024-01-01 {key % 24:02}:00", "x", recipe_id=f"r{key % 5000}")
 
