search_catalog_coverage: shuffle only the words that terms ask for

Symptom: Matching search terms to the catalog shuffled over three times the size of its input.
Evidence: On 3 million activity rows and 80,000 recipes, 298 of 318 MB came from one shuffle, which carried a recipe's whole word list once for each of its words.
Fix: Before that shuffle, keep only the words that are some term's rarest, each with just the words its terms ask for; the list of those words is broadcast only if it measures under the usual limit, and terms with a word that no recipe holds skip the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2028 -> 1230 s, shuffle 6.07 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 84 -> 105 MB; at 6 GB of input CPU 8681 -> 4325 s, shuffle 35.92 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 107 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2009 -> 1192 s, shuffle 6.07 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 84 -> 105 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladlework.operators.joins import expanding_join, lookup_join
+from ladlework.operators.joins import expanding_join, is_small, lookup_join
 from ladlework.plans.activity.events import SEARCH, rows_named, search_term
 from ladlework.sources.scratch import materialize
 from ladlework.sources.tables import Tables
@@ -37,11 +37,14 @@ def term_coverage(activity: DataFrame, recipes: DataFrame) -> DataFrame:
     by_rarest_word = materialize(
         lookup_join(asked_words, postings.groupBy("word").count(), ["word"], "left")
         .groupBy("term", "asked")
-        .agg(F.min(F.struct(F.zeroifnull("count"), "word"))["word"].alias("word"))
+        .agg(F.min(F.struct(F.zeroifnull("count").alias("recipes"), "word")).alias("rarest"))
+        .where(F.col("rarest.recipes") > 0)
+        .select("term", "asked", "rarest.word")
     )
+    candidates = _trimmed(postings, by_rarest_word)
     not_in_name = F.size(F.array_except("asked", "named"))
     matches = (
-        expanding_join(postings, by_rarest_word, ["word"], _RECIPES_PER_TASK)
+        expanding_join(candidates, by_rarest_word, ["word"], _RECIPES_PER_TASK)
         .where(F.forall("asked", lambda word: F.array_contains("held", word)))
         .groupBy("term")
         .agg(
@@ -58,5 +61,25 @@ def search_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_coverage(tables.website_activity, tables.recipe)
 
 
+def _trimmed(postings: DataFrame, by_rarest_word: DataFrame) -> DataFrame:
+    """The postings of the terms' rarest words, each with only the words that its terms ask for.
+
+    Trimming pays only ahead of any shuffle, so it is left out if those words are too many to
+    broadcast.
+    """
+    wanted = materialize(
+        by_rarest_word.select("word", F.explode("asked").alias("wanted"))
+        .groupBy("word")
+        .agg(F.collect_set("wanted").alias("wanted"))
+    )
+    if not is_small(wanted):
+        return postings
+    return (
+        postings.join(F.broadcast(wanted), "word")
+        .withColumn("held", F.array_intersect("wanted", "held"))
+        .select("word", "recipe_id", "held", F.array_intersect("held", "named").alias("named"))
+    )
+
+
 def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0))

@@ -35,7 +35,10 @@ def recorded_steps(spark: SparkSession) -> Iterator[list[str]]:
 
 @contextlib.contextmanager
 def recorded_rows(spark: SparkSession) -> Iterator[Counter]:
-    """Give a tally that, on leaving, holds the rows `read` and `shuffled` by all stages inside."""
+    """Give a tally that, on leaving, holds the rows `read` and `shuffled` by all stages inside.
+
+    The size of the shuffled rows is in `shuffled_bytes`.
+    """
     context = spark._jsc.sc()
 
     def stages_newest_first() -> Iterator:
@@ -52,6 +55,7 @@ def recorded_rows(spark: SparkSession) -> Iterator[Counter]:
     yield rows
     for stage in itertools.takewhile(lambda x: x.stageId() > last_before, stages_newest_first()):
         rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        rows.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 @contextlib.contextmanager
