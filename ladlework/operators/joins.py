search_catalog_coverage: shuffle each recipe once, before listing its words

Symptom: A recipe was still shuffled once for each of its words that some term is looked up by.
Evidence: On 3 million activity rows, 80,000 recipes became 1.04 million shuffled rows, 67 of the query's 87 MB.
Fix: expanding_join takes an optional step that unpacks left rows, and runs it after the shuffle when the right side is small; matches are cut to three columns before their sort, so that tasks need no more memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2028 -> 1230 s, shuffle 6.07 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 84 -> 105 MB; at 6 GB of input CPU 8681 -> 4325 s, shuffle 35.92 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 107 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2009 -> 1192 s, shuffle 6.07 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 84 -> 105 MB.

@@ -5,7 +5,7 @@ and it judges by input size, which says little about a many-to-many join. These
 the other cases. Each broadcasts a side only after checking its size, and salts the join otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,12 +69,20 @@ def selective_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Dat
 
 
 def expanding_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_task: int
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    rows_per_task: int,
+    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """An inner join in which each left row gives rise to many, shared out over all tasks."""
+    """An inner join in which each left row gives rise to many, shared out over all tasks.
+
+    A left row that holds several keys is turned into one row for each by `unpack`. If the right
+    side is small that happens after the shuffle, so the row is shuffled once and not once per key.
+    """
     if is_small(right):
-        return spread(left, *left.columns).join(F.broadcast(right), list(on))
-    return salted_join(left, right, on, "inner", rows_per_task)
+        return unpack(spread(left, *left.columns)).join(F.broadcast(right), list(on))
+    return salted_join(unpack(left), right, on, "inner", rows_per_task)
 
 
 def salted_join(

@@ -32,24 +32,26 @@ def term_coverage(activity: DataFrame, recipes: DataFrame) -> DataFrame:
             _words(F.concat_ws(" ", "recipe_name", "ingredients", "tag_list")).alias("held"),
         )
     )
-    postings = catalog.withColumn("word", F.explode("held"))
     asked_words = terms.select("term", "asked", F.explode("asked").alias("word"))
     by_rarest_word = materialize(
-        lookup_join(asked_words, postings.groupBy("word").count(), ["word"], "left")
+        lookup_join(asked_words, _postings(catalog).groupBy("word").count(), ["word"], "left")
         .groupBy("term", "asked")
         .agg(F.min(F.struct(F.zeroifnull("count").alias("recipes"), "word")).alias("rarest"))
         .where(F.col("rarest.recipes") > 0)
         .select("term", "asked", "rarest.word")
     )
-    candidates = _trimmed(postings, by_rarest_word)
-    not_in_name = F.size(F.array_except("asked", "named"))
+
+    def candidates(recipes: DataFrame) -> DataFrame:
+        return _trimmed(_postings(recipes), by_rarest_word)
+
     matches = (
-        expanding_join(candidates, by_rarest_word, ["word"], _RECIPES_PER_TASK)
+        expanding_join(catalog, by_rarest_word, ["word"], _RECIPES_PER_TASK, unpack=candidates)
         .where(F.forall("asked", lambda word: F.array_contains("held", word)))
+        .select("term", "recipe_id", F.size(F.array_except("asked", "named")).alias("not_in_name"))
         .groupBy("term")
         .agg(
             F.count("*").alias("recipe_count"),
-            F.min(F.struct(not_in_name, "recipe_id"))["recipe_id"].alias("best_recipe_id"),
+            F.min(F.struct("not_in_name", "recipe_id"))["recipe_id"].alias("best_recipe_id"),
         )
     )
     return terms.drop("asked").join(matches, "term", "left").fillna({"recipe_count": 0})
@@ -61,10 +63,14 @@ def search_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_coverage(tables.website_activity, tables.recipe)
 
 
+def _postings(catalog: DataFrame) -> DataFrame:
+    return catalog.withColumn("word", F.explode("held"))
+
+
 def _trimmed(postings: DataFrame, by_rarest_word: DataFrame) -> DataFrame:
     """The postings of the terms' rarest words, each with only the words that its terms ask for.
 
-    Trimming pays only ahead of any shuffle, so it is left out if those words are too many to
+    Trimming is not worth a shuffle of its own, so it is left out if those words are too many to
     broadcast.
     """
     wanted = materialize(

@@ -15,20 +15,32 @@ def searches(*queries):
     return [event(key, "s", "2024-01-01", "search", query=q) for key, q in enumerate(queries)]
 
 
-def test_words_that_no_term_asks_for_are_not_shuffled_with_recipes(spark, tmp_path):
+def shuffled_for(spark, folder, recipes, queries):
+    data_dir = write_tables(folder, recipe=recipes, website_activity=searches(*queries))
+    with recorded_rows(spark) as rows:
+        coverage = search_catalog_coverage(spark, data_dir)
+        assert_matches_sql(coverage, data_dir, SEARCH_CATALOG_COVERAGE)
+    return rows
+
+
+def words_and_recipes():
     draw = random.Random(0)
     words = [f"{draw.getrandbits(64):x}" for _ in range(500)]
-    recipes = [(f"r{key}", "soup", draw.sample(words, 60), ["hot"]) for key in range(2000)]
-    asked = searches("hot soup", "soup", *words[:100])
-    data_dir = write_tables(tmp_path, recipe=recipes, website_activity=asked)
-    with recorded_rows(spark) as rows:
-        assert_matches_sql(
-            search_catalog_coverage(spark, data_dir), data_dir, SEARCH_CATALOG_COVERAGE
-        )
+    return words, [(f"r{key}", "soup", draw.sample(words, 60), ["hot"]) for key in range(2000)]
+
+
+def test_words_that_no_term_asks_for_are_not_shuffled_with_recipes(spark, tmp_path):
+    words, recipes = words_and_recipes()
+    rows = shuffled_for(spark, tmp_path, recipes, ["hot soup", "soup", *words[:100]])
     catalog_bytes = sum(len(word) for recipe in recipes for word in recipe[2])
     assert rows["shuffled"] < 20 * len(recipes) and rows["shuffled_bytes"] < catalog_bytes
 
 
+def test_a_recipe_is_shuffled_once_however_many_of_its_words_are_asked_for(spark, tmp_path):
+    words, recipes = words_and_recipes()
+    assert shuffled_for(spark, tmp_path, recipes, words)["shuffled"] < 6 * len(recipes)
+
+
 # The limits let no lookup, only the list of asked words, and every lookup be broadcast.
 @pytest.mark.parametrize("lookup_bytes", [0, 5000, 2**20])
 def test_odd_terms_and_recipes_are_matched(spark, tmp_path, monkeypatch, lookup_bytes):
